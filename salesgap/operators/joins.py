@@ -1,0 +1,53 @@
+"""Joins that stay balanced when one key holds a large part of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesgap.functions import exprs
+
+BLOCK_ROWS = 512
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a table with one row per key. A null key matches a null key.
+
+    Spark broadcasts the lookup if it measures small enough, and otherwise splits the rows of a hot
+    key over several tasks. It only splits a join that reads both sides straight from a shuffle,
+    which a plain join to an aggregate on the same keys does not. The null-safe comparison gives
+    the join a shuffle of its own.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this never brings a group into one task."""
+    return lookup_join(rows, rows.groupBy(*keys).agg(*exprs(*aggregates)), keys)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Inner join on keys that may have many rows on both sides.
+
+    Both sides must carry ``left_rows`` and ``right_rows``, upper bounds on the two row counts of
+    their key. Each side of a key is cut into blocks of about ``block_rows``, and every meeting of
+    two blocks is a join key of its own. So a crowded key is spread over the whole cluster, while an
+    ordinary key is a single tile and is not copied.
+    """
+    tile = [*keys, "_left_block", "_right_block"]
+    # Spark sizes partitions by their input, which says little about this join's output, so the count is fixed.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        tiled = rows.selectExpr(
+            "* EXCEPT (left_rows, right_rows)",
+            f"pmod(xxhash64(*), ceil({own}_rows / {block_rows})) AS _{own}_block",
+            f"explode(sequence(0, ceil({other}_rows / {block_rows}) - 1)) AS _{other}_block",
+        )
+        return tiled.repartition(partitions, *tile)
+
+    return spread(left, "left", "right").join(spread(right, "right", "left").hint("merge"), tile).drop(*tile[-2:])
