@@ -7,6 +7,7 @@ from salesgap.publish import catch_up, publish_all_weeks, publish_week, replay_b
 from salesgap.session import build_session
 from salesgap.sources.report_table import ReportTable
 from salesgap.sources.schemas import SchemaError
+from salesgap.sources.table import read_stored
 
 __all__ = [
     "DirtyInputError",
@@ -17,6 +18,7 @@ __all__ = [
     "catch_up",
     "publish_all_weeks",
     "publish_week",
+    "read_stored",
     "replay_batches",
     "serve_requests",
     "week_baseline",

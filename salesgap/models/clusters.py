@@ -31,17 +31,27 @@ def product_demand_clusters(
     Clusters are numbered by their first product. ``distance`` is to the mean of the cluster's members.
     """
     profiles = materialize(_profiles(product_series(latest_sales_snapshot(spark, data_dir, run)), run))
-    if profiles.isEmpty():
+    first_centres = _k_means(profiles, clusters)
+    if not first_centres:
         return profiles.selectExpr("product_id", "mean_sales", "0 AS cluster", "0D AS distance")
 
-    vectors = profiles.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=clusters, seed=1, maxIter=30, tol=0.02).fit(vectors)
-    centres, groups = refine(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters)
+    centres, groups = refine(profiles, first_centres, clusters)
     return _against_means(profiles, centres, groups).selectExpr(
         "product_id", "mean_sales", "cluster", "distances[cluster] AS distance"
     )
 
 
+def _k_means(profiles: DataFrame, clusters: int) -> Centres:
+    """Centres from MLlib. It fails if two of its starting points coincide, so equal profiles become one weighted row."""
+    shapes = profiles.groupBy("profile").count()
+    some = shapes.take(clusters + 1)
+    if len(some) <= clusters:
+        return [shape.profile for shape in some]
+    k_means = KMeans(k=clusters, weightCol="count", initMode="random", seed=1, maxIter=30, tol=0.02)
+    model = k_means.fit(shapes.withColumn("features", array_to_vector("profile")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def refine(profiles: DataFrame, centres: Centres, clusters: int) -> tuple[Centres, list[Row]]:
     """Improve ``centres`` until no cluster is needlessly empty and almost no product is misplaced.
 

@@ -8,18 +8,14 @@ from salesgap.functions import exprs
 from salesgap.functions.dates import iso_text, month_start
 from salesgap.operators.shares import IS_HELD, feed_columns, select_shares
 from salesgap.parameters import DEFAULT_RUN, RunParameters
+from salesgap.session import materialize
 from salesgap.sources.inputs import read_buy_box, read_published_report
 
 # 2**14 registers give a standard error under 1%, and small sets are counted almost exactly.
 REACH_REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
-# A frequent-items sketch of this size miscounts by less than 0.05% of all rows.
-TRACKED_SELLERS = 6000
-# Halfway between the share at which a seller must be reported, 0.5%, and that at which it must not, 0.4%.
-DOMINANT_SHARE = 0.0045
-# The sketches of the scan tasks are merged in this many groups before the last merge.
-MERGE_GROUPS = 256
+DOMINANT_SHARE = 0.005
 
 
 def approx_seller_reach(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
@@ -45,16 +41,12 @@ def approx_lost_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_dominant_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sellers that make up at least about half a percent of the whole feed, from one scan."""
+    """The sellers that make up at least half a percent of the whole feed.
+
+    Here no sketch is needed. Each scan task sends one counter per seller that it saw, which is
+    already small, so the counting error is zero.
+    """
     names = feed_columns(read_buy_box(spark, data_dir)).selectExpr("buy_box_winning_seller AS seller_name")
-    partial = (
-        names.where("seller_name IS NOT NULL")
-        .selectExpr("*", f"pmod(spark_partition_id(), {MERGE_GROUPS}) AS merge_group")
-        .groupBy("merge_group")
-        .agg(*exprs("count(*) AS row_count", f"approx_top_k_accumulate(seller_name, {TRACKED_SELLERS}) AS sketch"))
-    )
-    merged = partial.selectExpr("sum(row_count) AS total_rows", f"approx_top_k_combine(sketch, {TRACKED_SELLERS}) AS sketch")
-    sellers = merged.where("total_rows > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {TRACKED_SELLERS})) AS (seller_name, estimated_rows)", "total_rows"
-    )
-    return sellers.where(f"estimated_rows >= {DOMINANT_SHARE} * total_rows")
+    sellers = materialize(names.dropna().groupBy("seller_name").agg(*exprs("count(*) AS estimated_rows")))
+    with_total = sellers.withColumn("total_rows", sellers.selectExpr("sum(estimated_rows)").scalar())
+    return with_total.where(f"estimated_rows >= {DOMINANT_SHARE} * total_rows")

@@ -44,17 +44,15 @@ class StoredTable:
         self.spark = spark
         self.schema = schema
         self._root = Folder(spark, path)
-        self._versions = self._root / "versions"
         self._label = partition_by and f"coalesce(CAST({partition_by} AS STRING), 'null')"
         self._layout = {"schema": schema.simpleString(), "partition_by": partition_by}
-        self._version = -1
-        self._folders: dict[str, list[str]] = {}
-        self.notes: Notes = {}
-
-        versions = [name for name in self._versions.names() if name.endswith(".json")]
-        if versions:
-            self._load(versions[-1])
-        else:
+        record = _current_record(self._root) or {"version": -1, "layout": self._layout, "folders": {}, "notes": {}}
+        if record["layout"] != self._layout:
+            raise SchemaError(f"{path} holds {record['layout']}, not {self._layout}")
+        self._version: int = record["version"]
+        self._folders: dict[str, list[str]] = record["folders"]
+        self.notes: Notes = record["notes"]
+        if self._version < 0:
             self.commit({})
 
     @property
@@ -117,9 +115,10 @@ class StoredTable:
         for partition, folder in staged.items():
             folders[partition] = [*folders.get(partition, []), folder]
         notes = {**self.notes, **(notes or {})}
-        record = {"layout": self._layout, "folders": folders, "notes": notes}
-        self._versions.add_text(f"{self._version + 1:010}.json", json.dumps(record, indent=1, sort_keys=True))
-        self._version, self._folders, self.notes = self._version + 1, folders, notes
+        version = self._version + 1
+        record = {"version": version, "layout": self._layout, "folders": folders, "notes": notes}
+        (self._root / "versions").add_text(f"{version:010}.json", json.dumps(record, indent=1, sort_keys=True))
+        self._version, self._folders, self.notes = version, folders, notes
 
     def unused_folders(self) -> list[str]:
         """Writes that this version no longer uses. They can go once no job is reading or writing them."""
@@ -127,11 +126,20 @@ class StoredTable:
         used = {folder.split("/")[1] for folders in self._folders.values() for folder in folders}
         return [(data / name).path for name in data.names() if name not in used]
 
-    def _load(self, name: str) -> None:
-        record = json.loads(self._versions.read_text(name))
-        if record["layout"] != self._layout:
-            raise SchemaError(f"{self.path} holds {record['layout']}, not {self._layout}")
-        self._version, self._folders, self.notes = int(name.removesuffix(".json")), record["folders"], record["notes"]
+
+def _current_record(root: Folder) -> dict | None:
+    versions = root / "versions"
+    names = [name for name in versions.names() if name.endswith(".json")]
+    return json.loads(versions.read_text(names[-1])) if names else None
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has stored."""
+    record = _current_record(Folder(spark, path))
+    if record is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    layout = record["layout"]
+    return StoredTable(spark, path, StructType.fromDDL(layout["schema"]), layout["partition_by"]).read()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

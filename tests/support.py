@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from salesgap.sources.table import StoredTable
+
 _TEXT, _NUMBER, _MOMENT = pa.string(), pa.float64(), pa.timestamp("us")
 _REPORT = {
     "product_id": _TEXT,
@@ -126,3 +130,26 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"got {columns[0]}, expected {columns[1]}"
     assert_rows(actual, expected)
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping_at_commit(table_name: str, after: int = 0, committed: bool = False):
+    """Let ``after`` writes to the named table pass, then stop the job just before or just after the next commit."""
+    commit, passed = StoredTable.commit, 0
+
+    def commit_or_stop(table, staged, *args, **kwargs):
+        nonlocal passed
+        counts = bool(staged) and table.path.endswith(f"/{table_name}")
+        stops = counts and passed == after
+        passed += counts
+        if committed or not stops:
+            commit(table, staged, *args, **kwargs)
+        if stops:
+            raise Stopped
+
+    with mock.patch.object(StoredTable, "commit", commit_or_stop):
+        yield
