@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 from salesgap.functions.names import spelling_key
 from salesgap.operators.components import connected_groups
-from salesgap.operators.joins import lookup_join, with_group_totals
+from salesgap.operators.skew import lookup_join, with_group_totals
 from salesgap.operators.overlap import overlapping_sellers
 from salesgap.operators.shares import HAS_NAMES, IS_HELD, select_shares
 from salesgap.parameters import DEFAULT_RUN, RunParameters
@@ -54,13 +54,13 @@ def seller_alias_resolution(spark: SparkSession, data_dir: str, run: RunParamete
     )
     roots = connected_groups(links.select("seller_a", "seller_b")).withColumnRenamed("member", "account")
     grouped = lookup_join(names, evidence.join(roots, "account", "left"), ["account"])
-    return with_group_totals(
-        grouped.selectExpr("*", "coalesce(root, account) AS owner"),
-        ["owner"],
-        "min_by(seller_name, struct(-wins, seller_name)) AS business",
-        "count(DISTINCT account) AS accounts",
-        "count(*) AS names",
-    ).selectExpr("seller_name", "account", "business", "accounts", "names", "evidence")
+    totals = {
+        "business": "min_by(seller_name, struct(-wins, seller_name))",
+        "accounts": "count(DISTINCT account)",
+        "names": "count(*)",
+    }
+    businesses = with_group_totals(grouped.selectExpr("*", "coalesce(root, account) AS owner"), ["owner"], totals)
+    return businesses.selectExpr("seller_name", "account", *totals, "evidence")
 
 
 def _tenures(listings: DataFrame, names: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _tenures(listings: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("account", "product_id")
         .agg(*exprs("min(entry) AS entry", "max(exit) AS exit"))
     )
-    return with_group_totals(spans, ["product_id"], "min(entry) AS opened", "max(exit) AS closed").selectExpr(
+    return with_group_totals(spans, ["product_id"], {"opened": "min(entry)", "closed": "max(exit)"}).selectExpr(
         "account",
         "product_id",
         f"if(datediff(entry, opened) > {TIMING_SLACK_DAYS}, entry, NULL) AS entry",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from salesgap.functions import exprs
 from salesgap.functions.dates import date_literal, is_sunday, weeks_between
 from salesgap.functions.series import mean_of_last
+from salesgap.operators.filters import where_computed
 from salesgap.operators.series import product_series
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.plans.series import latest_sales_snapshot
@@ -19,6 +20,8 @@ from salesgap.session import materialize
 # A split is accepted once no more than this fraction of the products lies nearer to another cluster's centre.
 MAX_MISPLACED = 0.01
 MAX_REFINEMENTS = 100
+# Below this mean a product sold next to nothing, and its sales have no shape.
+MIN_MEAN_SALES = 0.001
 
 Centres = Sequence[Sequence[float]]
 
@@ -81,8 +84,7 @@ def _profiles(series: DataFrame, run: RunParameters) -> DataFrame:
         f"slice(history, greatest(weeks_to_end - {run.window} + 1, 1), {run.window}) AS recent",
         f"{mean_of_last('recent', run.window)} AS mean_sales",
     )
-    # A plain filter on the mean would be pushed down, and fill every history again for each mention.
-    kept = recent.selectExpr("product_id", "recent", "explode(if(mean_sales > 0.001, array(mean_sales), NULL)) AS mean_sales")
+    kept = where_computed(recent, f"mean_sales > {MIN_MEAN_SALES}")
     return kept.selectExpr("product_id", "mean_sales", "transform(recent, sales -> sales / mean_sales) AS profile")
 
 

@@ -12,7 +12,7 @@ from salesgap.functions.dates import date_literal
 from salesgap.models.regression import cross_products, fit_logistic, fit_median, solve
 from salesgap.operators.allocation import week_baseline
 from salesgap.operators.series import PRODUCT_WEEKS
-from salesgap.operators.shares import current_shares, held_shares, leaders, select_shares
+from salesgap.operators.shares import held_shares, last_loaded, leaders, select_shares, share_loads
 from salesgap.operators.snapshots import observed_sales
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.plans.series import latest_sales_snapshot
@@ -135,7 +135,8 @@ def buy_box_loss_risk(
 
 def storefront_share_effect(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """How a product's log sales move with the buy-box share of the brand's own shop, within products."""
-    own_shares = current_shares(read_buy_box(spark, data_dir), run).where(F.col("seller_name") == run.own_seller)
+    loads = share_loads(read_buy_box(spark, data_dir), run)
+    own_shares = last_loaded(loads.where(F.col("seller_name") == run.own_seller))
     sales = observed_sales(latest_sales_snapshot(spark, data_dir, run))
     points = (
         own_shares.join(sales, ["product_id", "period"])

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
-from salesgap.operators.joins import lookup_join, with_group_totals
-from salesgap.operators.shares import held_shares
+from salesgap.operators.skew import lookup_join, with_group_totals
+from salesgap.operators.shares import has_hot_product, held_shares
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize
 from salesgap.sources.inputs import read_buy_box
@@ -21,20 +21,24 @@ ITERATIONS = 20
 ITERATIONS_PER_SAVE = 5
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_RATING = 64
+_LINE_UP = ("line_up_high", "line_up_low")
 
 
 def seller_strength_ratings(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Each seller's contests, summed shares and rating. Ratings are positive and average 1."""
-    return rate_sellers(held_shares(read_buy_box(spark, data_dir), run))
+    return rate_sellers(read_buy_box(spark, data_dir), run)
 
 
-def rate_sellers(held: DataFrame, iterations: int = ITERATIONS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def rate_sellers(
+    buy_box: DataFrame, run: RunParameters, iterations: int = ITERATIONS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Fit ratings to held shares. A contest is a product and date with at least two sellers.
 
     While all ratings measure no more than ``max_broadcast_bytes``, they are sent to line-ups that
     stay in place. Beyond that, each iteration shuffles instead, with the same result.
     """
-    entries = materialize(_line_ups(held))
+    hot = has_hot_product(buy_box, run)
+    entries = materialize(_line_ups(held_shares(buy_box, run, hot), hot))
     sellers = entries.groupBy("seller_name").agg(*exprs("sum(contests) AS contests", "sum(wins) AS wins"))
     ratings = sellers.selectExpr("*", "1D AS rating")
     size = sellers.selectExpr(f"coalesce(sum(octet_length(seller_name) + {_BYTES_PER_RATING}), 0)").first()[0]
@@ -42,7 +46,7 @@ def rate_sellers(held: DataFrame, iterations: int = ITERATIONS, max_broadcast_by
     in_place = size <= max_broadcast_bytes
     if in_place:
         # A line-up has at most one row per seller, so the size check bounds every window as well.
-        entries = entries.repartition("line_up").sortWithinPartitions("line_up").persist()
+        entries = entries.repartition(*_LINE_UP).sortWithinPartitions(*_LINE_UP).persist()
     try:
         for done in range(1, iterations + 1):
             fields = (_fields_in_place if in_place else _fields_by_shuffle)(entries, ratings.select("seller_name", "rating"))
@@ -56,31 +60,29 @@ def rate_sellers(held: DataFrame, iterations: int = ITERATIONS, max_broadcast_by
     return ratings.withColumn("rating", F.col("rating") / ratings.selectExpr("avg(rating)").scalar())
 
 
-def _line_ups(held: DataFrame) -> DataFrame:
+def _line_ups(held: DataFrame, hot: bool) -> DataFrame:
     """One row per seller and distinct set of competing sellers, with its contests and summed shares there.
 
     The same sellers meet week after week, so the iterations have far fewer rows than the feed. A set
     is named by a 128-bit hash of its members, which needs no list of them.
     """
-    contests = with_group_totals(
-        held,
-        ["product_id", "period"],
-        "count(*) AS sellers",
-        "sum(buy_box_percent) AS total_percent",
-        "struct(bit_xor(xxhash64(1, seller_name)) AS high, bit_xor(xxhash64(2, seller_name)) AS low) AS line_up",
-    )
-    return (
-        contests.where("sellers > 1")
-        .groupBy("line_up", "seller_name")
-        .agg(*exprs("count(*) AS contests", "sum(buy_box_percent / total_percent) AS wins"))
+    totals = {
+        "sellers": "count(*)",
+        "total_percent": "sum(buy_box_percent)",
+        **{half: f"bit_xor(xxhash64('{half}', seller_name))" for half in _LINE_UP},
+    }
+    contests = with_group_totals(held, ["product_id", "period"], totals, hot).where("sellers > 1")
+    return contests.groupBy(*_LINE_UP, "seller_name").agg(
+        *exprs("count(*) AS contests", "sum(buy_box_percent / total_percent) AS wins")
     )
 
 
 def _fields_in_place(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add ``field``, the summed ratings of each entry's line-up."""
-    return entries.join(F.broadcast(ratings), "seller_name").selectExpr("*", "sum(rating) OVER (PARTITION BY line_up) AS field")
+    rated = entries.join(F.broadcast(ratings), "seller_name")
+    return with_group_totals(rated, _LINE_UP, {"field": "sum(rating)"}, hot=False)
 
 
 def _fields_by_shuffle(entries: DataFrame, ratings: DataFrame) -> DataFrame:
-    fields = lookup_join(entries, ratings, ["seller_name"]).groupBy("line_up").agg(*exprs("sum(rating) AS field"))
-    return lookup_join(entries, fields, ["line_up"])
+    fields = lookup_join(entries, ratings, ["seller_name"]).groupBy(*_LINE_UP).agg(*exprs("sum(rating) AS field"))
+    return lookup_join(entries, fields, _LINE_UP)

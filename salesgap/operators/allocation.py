@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 from salesgap.functions.dates import date_literal, is_sunday, iso_text, weeks_between
 from salesgap.functions.measures import lost_sales, short_history_flag
-from salesgap.operators.joins import lookup_join
+from salesgap.operators.skew import lookup_join
 from salesgap.operators.series import baseline, product_series, value_source, with_forecast
 from salesgap.operators.shares import select_shares
 from salesgap.operators.snapshots import latest_snapshot

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from salesgap.functions import exprs
-from salesgap.operators.joins import with_group_totals
+from salesgap.operators.skew import with_group_totals
 from salesgap.session import materialize
 
 
@@ -30,12 +30,12 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _redirect_larger_neighbours(edges: DataFrame) -> DataFrame:
-    around = with_group_totals(_both_ways(edges), ["node"], "min(neighbour) AS smallest")
+    around = with_group_totals(_both_ways(edges), ["node"], {"smallest": "min(neighbour)"})
     return around.where("neighbour > node").selectExpr("neighbour AS member", "least(node, smallest) AS root")
 
 
 def _merge_smaller_neighbours(edges: DataFrame) -> DataFrame:
-    around = with_group_totals(edges, ["member"], "min(root) AS smallest")
+    around = with_group_totals(edges, ["member"], {"smallest": "min(root)"})
     return around.selectExpr("if(root = smallest, member, root) AS member", "smallest AS root").distinct()
 
 

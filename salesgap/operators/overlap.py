@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from salesgap.functions import exprs
-from salesgap.operators.joins import lookup_join, tiled_join, with_group_totals
+from salesgap.operators.skew import lookup_join, match_sides, with_group_totals
 from salesgap.session import materialize
 
 
@@ -22,7 +22,7 @@ def overlapping_sellers(ranges: DataFrame, min_shared: int) -> DataFrame:
     """
     if min_shared < 2:
         raise ValueError(f"min_shared must be at least 2, got {min_shared}")
-    ranked = with_group_totals(ranges, ["product_id"], "count(*) AS popularity")
+    ranked = with_group_totals(ranges, ["product_id"], {"popularity": "count(*)"})
     profiles = materialize(_profiles(ranges, ranked, min_shared))
     proposed = _with_profiles(_propose_pairs(ranked, profiles), profiles)
 
@@ -59,12 +59,10 @@ def _propose_pairs(ranked: DataFrame, profiles: DataFrame) -> DataFrame:
     offered = lookup_join(ranked, profiles.select("seller_name", "cutoff"), ["seller_name"], "inner").where(
         "popularity > 1 AND struct(popularity, product_id) < cutoff"
     )
-    sizes = ("product_id", "popularity AS left_rows", "popularity AS right_rows")
-    meetings = tiled_join(
-        offered.selectExpr("seller_name AS seller_a", *sizes),
-        offered.selectExpr("seller_name AS seller_b", *sizes),
-        ["product_id"],
+    sides = offered.selectExpr(
+        "product_id", "seller_name AS left", "seller_name AS right", "popularity AS left_rows", "popularity AS right_rows"
     )
+    meetings = match_sides(sides, ["product_id"]).toDF("seller_a", "seller_b")
     return meetings.where("seller_a < seller_b").groupBy("seller_a", "seller_b").agg(*exprs("count(*) AS met_on"))
 
 

@@ -26,16 +26,18 @@ from salesgap.parameters import RunParameters
 PRODUCT_WEEKS = "PARTITION BY product_id ORDER BY period"
 
 
-def product_series(snapshots: DataFrame) -> DataFrame:
-    """One row per product of each cleaned snapshot.
+def product_series(snapshots: DataFrame, several: bool = False) -> DataFrame:
+    """One row per product of a cleaned snapshot, or of each of ``several``.
 
     The calendar holds the Sundays between ``first_period`` and ``last_period``. Rows on other
     weekdays stretch it and count in ``weeks_available``, but their sales are ignored. ``history``
     has one value per Sunday, and ``observed_weeks`` lists the Sundays whose value is real.
     """
     known = f"CASE WHEN {is_sunday('period')} AND sales IS NOT NULL THEN struct(period, sales) END"
-    summary = snapshots.groupBy("product_id", "week").agg(
+    keys, constants = (["product_id", "week"], []) if several else (["product_id"], ["max(week) AS week"])
+    summary = snapshots.groupBy(*keys).agg(
         *exprs(
+            *constants,
             "min(period) AS first_period",
             "max(period) AS last_period",
             "count(period) AS weeks_available",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 from salesgap.functions.dates import is_midnight_in, read_midnight, read_moment
 from salesgap.functions.measures import read_measure
+from salesgap.operators.filters import where_computed
+from salesgap.operators.skew import co_locate, has_hot_key
 from salesgap.operators.strict import require_readable
 from salesgap.parameters import RunParameters
 from salesgap.sources.schemas import BUY_BOX, require_columns
 
-SHARE_KEY = ("product_id", "seller_name", "period")
 HAS_NAMES = "product_id <> '' AND seller_name <> ''"
 IS_HELD = "buy_box_percent > 0"
 
@@ -64,7 +66,7 @@ def select_shares(
     rows = marketplace_rows(buy_box, run, days, with_load_time)
     columns = [*_SHARE_COLUMNS, f"{read_midnight(rows, 'period')} AS period"]
     shares = rows.selectExpr(*columns, _LOADED_AT) if with_load_time else rows.selectExpr(*columns)
-    return shares.where("period IS NOT NULL")
+    return where_computed(shares, "period IS NOT NULL") if days is None else shares
 
 
 def share_loads(buy_box: DataFrame, run: RunParameters, days: Iterable[date] | None = None) -> DataFrame:
@@ -72,23 +74,31 @@ def share_loads(buy_box: DataFrame, run: RunParameters, days: Iterable[date] | N
     return select_shares(buy_box, run, days, with_load_time=True).where(HAS_NAMES)
 
 
-def last_loaded(loads: DataFrame, keys: Sequence[str] = SHARE_KEY) -> DataFrame:
-    """One row per key: the one loaded last, ties going to the greatest percent. Nulls lose both comparisons.
+def last_loaded(loads: DataFrame) -> DataFrame:
+    """Per product, seller and date, the row loaded last, ties going to the greatest percent. Nulls lose both.
 
     This is a maximum, so it can be applied to loads in any order and to its own result.
     """
-    latest = loads.groupBy(*keys).agg(*exprs("max(struct(loaded_at, buy_box_percent)) AS latest"))
-    return latest.selectExpr(*keys, "latest.buy_box_percent", "latest.loaded_at")
+    latest = loads.groupBy("product_id", "period", "seller_name").agg(
+        *exprs("max(struct(loaded_at, buy_box_percent)) AS latest")
+    )
+    return latest.selectExpr("product_id", "seller_name", "period", "latest.buy_box_percent", "latest.loaded_at")
+
+
+def has_hot_product(buy_box: DataFrame, run: RunParameters) -> bool:
+    """Whether one product has too many of the run's marketplace rows for a single task."""
+    return has_hot_key(marketplace_rows(buy_box, replace(run, strict=False)), "product_code")
 
 
-def current_shares(buy_box: DataFrame, run: RunParameters, days: Iterable[date] | None = None) -> DataFrame:
-    """The corrected feed: one percent per product, seller and date."""
-    return last_loaded(share_loads(buy_box, run, days))
+def current_shares(buy_box: DataFrame, run: RunParameters, hot: bool | None = None) -> DataFrame:
+    """The corrected feed: one percent per product, seller and date. Pass ``hot`` if it is already measured."""
+    hot = has_hot_product(buy_box, run) if hot is None else hot
+    return last_loaded(co_locate(share_loads(buy_box, run), "product_id", hot))
 
 
-def held_shares(buy_box: DataFrame, run: RunParameters, days: Iterable[date] | None = None) -> DataFrame:
+def held_shares(buy_box: DataFrame, run: RunParameters, hot: bool | None = None) -> DataFrame:
     """The corrected shares of the sellers that really held some of a buy box."""
-    return current_shares(buy_box, run, days).where(IS_HELD).drop("loaded_at")
+    return current_shares(buy_box, run, hot).where(IS_HELD).drop("loaded_at")
 
 
 def leaders(held: DataFrame) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
-from salesgap.functions.dates import is_day_in, is_sunday, read_day
+from salesgap.functions.dates import date_literal, is_day_in, is_sunday, read_day
 from salesgap.functions.measures import read_measure
+from salesgap.operators.filters import where_computed
+from salesgap.operators.skew import co_locate, has_hot_key
 from salesgap.operators.strict import require_readable, require_unique
 from salesgap.sources.schemas import SALES_HISTORY, require_columns
 
@@ -31,8 +34,10 @@ def typed_sales(sales_history: DataFrame) -> DataFrame:
 
 
 def snapshot_weeks(sales_history: DataFrame) -> list[date]:
-    """The dates of all snapshots, oldest first. This scans one column and returns one value per snapshot."""
-    return sorted(week for (week,) in typed_sales(sales_history).select("week").distinct().collect() if week)
+    """The dates of all snapshots, oldest first. This scans one column and parses only its distinct values."""
+    spellings = sales_columns(sales_history).selectExpr("week").distinct()
+    weeks = where_computed(spellings.selectExpr(f"{read_day(spellings, 'week')} AS week"), "week IS NOT NULL")
+    return sorted({week for (week,) in weeks.collect()})
 
 
 def rows_of_snapshots(sales_history: DataFrame, weeks: Iterable[date]) -> DataFrame:
@@ -41,19 +46,24 @@ def rows_of_snapshots(sales_history: DataFrame, weeks: Iterable[date]) -> DataFr
     return rows.where(is_day_in(rows, "week", weeks))
 
 
+def typed_snapshots(sales_history: DataFrame, weeks: Sequence[date]) -> DataFrame:
+    """The typed rows of the given snapshots that name a product, repeats included."""
+    rows = typed_sales(rows_of_snapshots(sales_history, weeks)).where("product_id IS NOT NULL")
+    return rows.withColumn("week", F.expr(date_literal(weeks[0]))) if len(weeks) == 1 else rows
+
+
 def merge_repeated_sales(sales: DataFrame) -> DataFrame:
     """One row per snapshot, product and period, keeping the greatest sales.
 
-    The merging starts before the shuffle, so a much-repeated key never travels whole. Afterwards a
-    product has at most one row per calendar day, which bounds every later per-product step.
+    Afterwards a product has at most one row per snapshot and day, which bounds every later per-product step.
     """
-    keyed = sales.where("product_id IS NOT NULL")
-    return keyed.groupBy("product_id", "week", "period").agg(*exprs("max(sales) AS sales"))
+    return sales.groupBy("product_id", "week", "period").agg(*exprs("max(sales) AS sales"))
 
 
-def clean_snapshots(sales_history: DataFrame, weeks: Iterable[date]) -> DataFrame:
+def clean_snapshots(sales_history: DataFrame, weeks: Sequence[date]) -> DataFrame:
     """The given snapshots, typed, with one row per snapshot, product and period."""
-    return merge_repeated_sales(typed_sales(rows_of_snapshots(sales_history, weeks)))
+    rows = typed_snapshots(sales_history, weeks)
+    return merge_repeated_sales(co_locate(rows, "product_id", has_hot_key(rows, "product_id")))
 
 
 def latest_snapshot(sales_history: DataFrame, strict: bool = False) -> DataFrame:
@@ -61,12 +71,11 @@ def latest_snapshot(sales_history: DataFrame, strict: bool = False) -> DataFrame
 
     With ``strict``, an unreadable date anywhere or a repeated key in that snapshot raises ``DirtyInputError``.
     """
-    rows = sales_columns(sales_history)
-    newest = typed_sales(rows_of_snapshots(rows, snapshot_weeks(rows)[-1:]))
+    newest = snapshot_weeks(sales_history)[-1:]
     if strict:
-        require_readable_dates(rows)
-        require_unique(newest.where("product_id IS NOT NULL"), ["product_id", "period"], "sales_history")
-    return merge_repeated_sales(newest)
+        require_readable_dates(sales_history)
+        require_unique(typed_snapshots(sales_history, newest), ["product_id", "period"], "sales_history")
+    return clean_snapshots(sales_history, newest)
 
 
 def require_readable_dates(sales_history: DataFrame) -> None:

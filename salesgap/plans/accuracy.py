@@ -52,8 +52,8 @@ def forecast_vs_later_actuals(spark: SparkSession, data_dir: str, run: RunParame
     """The forecasts that older snapshots gave, set against the sales in the newest one."""
     sales_history = read_sales_history(spark, data_dir)
     weeks = snapshot_weeks(sales_history)
-    older = with_forecast(product_series(clean_snapshots(sales_history, weeks[:-1])), run, as_of="week")
-    forecasts = forecast_weeks(older).withColumnRenamed("sales", "forecast")
+    older = product_series(clean_snapshots(sales_history, weeks[:-1]), several=True)
+    forecasts = forecast_weeks(with_forecast(older, run, as_of="week")).withColumnRenamed("sales", "forecast")
     actuals = observed_sales(clean_snapshots(sales_history, weeks[-1:])).withColumnRenamed("sales", "actual")
     compared = forecasts.where("forecast IS NOT NULL").join(actuals, ["product_id", "period"])
     return compared.selectExpr(*forecasts.columns, "actual")

@@ -8,7 +8,7 @@ from salesgap.functions import exprs
 from salesgap.functions.measures import total
 from salesgap.functions.names import repaired_code
 from salesgap.operators.allocation import allocate_any_weeks, week_baseline
-from salesgap.operators.joins import lookup_join
+from salesgap.operators.skew import lookup_join
 from salesgap.operators.ordering import with_running_total
 from salesgap.operators.shares import select_shares
 from salesgap.operators.snapshots import typed_sales

@@ -11,7 +11,7 @@ from salesgap.functions import exprs
 from salesgap.functions.dates import iso_text
 from salesgap.functions.measures import total, total_to_cents
 from salesgap.operators.allocation import report_any_weeks
-from salesgap.operators.joins import lookup_join
+from salesgap.operators.skew import lookup_join
 from salesgap.operators.shares import select_shares
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.sources.inputs import read_buy_box, read_published_report, read_report_batches, read_sales_history

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 from salesgap.functions.dates import add_weeks, iso_text
 from salesgap.functions.measures import total_to_cents
-from salesgap.operators.joins import lookup_join
+from salesgap.operators.skew import lookup_join
 from salesgap.operators.ordering import with_running_total
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 from salesgap.functions.dates import is_sunday, month_start, read_day, read_moment
 from salesgap.functions.measures import read_measure, total_to_cents
-from salesgap.operators.joins import lookup_join, with_group_totals
-from salesgap.operators.shares import current_shares, feed_columns, select_shares
+from salesgap.operators.skew import co_locate, lookup_join, with_group_totals
+from salesgap.operators.shares import current_shares, feed_columns, has_hot_product, select_shares
 from salesgap.operators.snapshots import sales_columns, typed_sales
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize, output_path
@@ -112,7 +112,9 @@ def buy_box_input_check(
 
 def buy_box_share_audit(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """The product-weeks whose raw shares would make the report count too much or too little."""
-    shares = select_shares(read_buy_box(spark, data_dir), run).where("product_id IS NOT NULL")
+    buy_box = read_buy_box(spark, data_dir)
+    named = select_shares(buy_box, run).where("product_id IS NOT NULL")
+    shares = co_locate(named, "product_id", has_hot_product(buy_box, run))
     listings = shares.groupBy("product_id", "period").agg(
         *exprs(
             "count(*) AS row_count",
@@ -131,15 +133,17 @@ def monthly_share_reconciliation(spark: SparkSession, data_dir: str, run: RunPar
     A seller's weekly mean counts 0 for the dates on which only other sellers are listed.
     """
     buy_box = read_buy_box(spark, data_dir)
+    monthly_run = replace(run, reporting_range=MONTHLY_RANGE)
+    hot = has_hot_product(buy_box, run) or has_hot_product(buy_box, monthly_run)
     key = ("product_id", "seller_name", f"{month_start('period')} AS month")
     # One bit per day of the month lets a product's distinct dates be counted by merging its sellers' bits.
     weekly = (
-        current_shares(buy_box, run)
+        current_shares(buy_box, run, hot)
         .where("buy_box_percent IS NOT NULL")
         .selectExpr(*key, "buy_box_percent AS weekly", "shiftleft(1L, day(period)) AS days")
     )
     monthly = (
-        current_shares(buy_box, replace(run, reporting_range=MONTHLY_RANGE))
+        current_shares(buy_box, monthly_run, hot)
         .where("buy_box_percent IS NOT NULL AND day(period) = 1")
         .selectExpr(*key, "buy_box_percent AS monthly")
     )
@@ -148,12 +152,12 @@ def monthly_share_reconciliation(spark: SparkSession, data_dir: str, run: RunPar
         .groupBy("product_id", "seller_name", "month")
         .agg(*exprs("max(monthly) AS monthly_percent", "sum(weekly) AS weekly_total", "bit_or(days) AS days"))
     )
-    return with_group_totals(sellers, ["product_id", "month"], "bit_count(bit_or(days)) AS listed_dates").selectExpr(
+    return with_group_totals(sellers, ["product_id", "month"], {"listed_days": "bit_or(days)"}, hot).selectExpr(
         "product_id",
         "seller_name",
         "month",
         "monthly_percent",
-        "weekly_total / listed_dates AS weekly_mean",
+        "weekly_total / bit_count(listed_days) AS weekly_mean",
         f"""CASE WHEN weekly_mean IS NULL THEN 'monthly_only'
                  WHEN monthly_percent IS NULL THEN 'weekly_only'
                  WHEN abs(monthly_percent - weekly_mean) > {MONTHLY_TOLERANCE} THEN 'differs'

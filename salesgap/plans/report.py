@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesgap.functions.dates import add_weeks
 from salesgap.operators.allocation import allocate, as_report, impute_anchors, week_baseline, week_report
-from salesgap.operators.joins import lookup_join, with_group_totals
+from salesgap.operators.skew import lookup_join, with_group_totals
 from salesgap.operators.series import baseline, product_series
-from salesgap.operators.shares import held_shares, select_shares
+from salesgap.operators.shares import IS_HELD, last_loaded, select_shares, share_loads
 from salesgap.operators.snapshots import clean_snapshots, snapshot_weeks
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize
@@ -36,7 +36,7 @@ def lost_sales_point_in_time(spark: SparkSession, data_dir: str, run: RunParamet
     """For each snapshot day, the report on the week before it, from only the data that had arrived by then."""
     sales_history = read_sales_history(spark, data_dir)
     snapshot_days = snapshot_weeks(sales_history)
-    series = product_series(clean_snapshots(sales_history, snapshot_days))
+    series = product_series(clean_snapshots(sales_history, snapshot_days), several=True)
     anchors = baseline(series, run, period=add_weeks("week", -1), as_of="week").drop("week", "weeks_available")
 
     known_on = add_weeks("period", 1)
@@ -48,8 +48,8 @@ def lost_sales_point_in_time(spark: SparkSession, data_dir: str, run: RunParamet
 
 def lost_sales_normalised(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Each product's expected sales split without double counting, by corrected shares scaled to a whole."""
-    held = held_shares(read_buy_box(spark, data_dir), run, [run.start_date])
-    scaled = with_group_totals(held, ["product_id"], "sum(buy_box_percent) AS total_percent")
+    held = last_loaded(share_loads(read_buy_box(spark, data_dir), run, [run.start_date])).where(IS_HELD)
+    scaled = with_group_totals(held.drop("loaded_at"), ["product_id"], {"total_percent": "sum(buy_box_percent)"})
     anchors = week_baseline(read_sales_history(spark, data_dir), run).select("product_id", "anchor")
     return impute_anchors(materialize(lookup_join(scaled, anchors, ["product_id"]))).selectExpr(
         "product_id",

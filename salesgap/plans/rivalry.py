@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesgap.functions import exprs
 from salesgap.functions.dates import add_weeks
-from salesgap.functions.measures import total
 from salesgap.operators.components import connected_groups
-from salesgap.operators.joins import lookup_join, tiled_join, with_group_totals
+from salesgap.operators.skew import lookup_join, match_sides, with_group_totals
 from salesgap.operators.overlap import overlapping_sellers
-from salesgap.operators.shares import held_shares
+from salesgap.operators.shares import has_hot_product, held_shares
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize
 from salesgap.sources.inputs import read_buy_box
@@ -40,7 +39,7 @@ def seller_networks(spark: SparkSession, data_dir: str, run: RunParameters = DEF
         .unionByName(connected_groups(links).selectExpr("member AS seller_name", "root"), True)
     )
     sellers = facts.groupBy("seller_name").agg(*exprs("coalesce(min(root), seller_name) AS network", "count(link) AS links"))
-    return with_group_totals(sellers, ["network"], "count(*) AS network_size").selectExpr(
+    return with_group_totals(sellers, ["network"], {"network_size": "count(*)"}).selectExpr(
         "seller_name", "network", "network_size", "links"
     )
 
@@ -51,32 +50,28 @@ def share_transfer_matrix(spark: SparkSession, data_dir: str, run: RunParameters
     On each listing, what the losers gave up is passed to the gainers in proportion to their gains.
     Only a loser and a gainer that belong in the result ever meet, and crowded listings are tiled.
     """
+    buy_box = read_buy_box(spark, data_dir)
+    hot = has_hot_product(buy_box, run)
     transition = ["product_id", "period"]
-    ends = held_shares(read_buy_box(spark, data_dir), run).selectExpr(
+    # A share is a gain in its own week and a loss in the next. Without both weeks a listing has only one side.
+    ends = held_shares(buy_box, run, hot).selectExpr(
         "product_id",
         "seller_name",
-        f"""stack(2, period, NULL, buy_box_percent, {add_weeks("period", 1)}, buy_box_percent, NULL)
-            AS (period, earlier, later)""",
+        f"stack(2, period, buy_box_percent, {add_weeks('period', 1)}, -buy_box_percent) AS (period, move)",
     )
-    sellers = ends.groupBy(*transition, "seller_name").agg(*exprs("max(earlier) AS earlier", "max(later) AS later"))
-    moves = sellers.selectExpr("*", "coalesce(later, 0) - coalesce(earlier, 0) AS move")
-    transitions = (
-        moves.groupBy(*transition)
-        .agg(
-            *exprs(
-                "count_if(move < 0) AS left_rows",
-                "count_if(move > 0) AS right_rows",
-                f"greatest({total('-move', 'move < 0')}, {total('move', 'move > 0')}) AS moved",
-            )
-        )
-        .where("left_rows > 0 AND right_rows > 0")
+    moves = ends.groupBy(*transition, "seller_name").agg(*exprs("sum(move) AS move")).where("move <> 0")
+    totals = {
+        "left_rows": "count_if(move < 0)",
+        "right_rows": "count_if(move > 0)",
+        "total_loss": "sum(greatest(-move, 0))",
+        "total_gain": "sum(greatest(move, 0))",
+    }
+    sides = with_group_totals(moves, transition, totals, hot).selectExpr(
+        "*",
+        "if(move < 0, struct(seller_name, -move / greatest(total_loss, total_gain) AS part), NULL) AS left",
+        "if(move > 0, struct(seller_name, move AS gain), NULL) AS right",
     )
-    sized = materialize(lookup_join(moves.drop("earlier", "later"), transitions, transition, "inner"))
-    common = (*transition, "left_rows", "right_rows")
-    losers = sized.where("move < 0").selectExpr(*common, "seller_name AS from_seller", "-move AS loss", "moved")
-    gainers = sized.where("move > 0").selectExpr(*common, "seller_name AS to_seller", "move AS gain")
-    return (
-        tiled_join(losers, gainers, transition)
-        .groupBy("from_seller", "to_seller")
-        .agg(*exprs("count(*) AS transitions", "sum(loss * gain / moved) AS points"))
+    transfers = match_sides(sides, transition).selectExpr(
+        "left.seller_name AS from_seller", "right.seller_name AS to_seller", "left.part * right.gain AS points"
     )
+    return transfers.groupBy("from_seller", "to_seller").agg(*exprs("count(*) AS transitions", "sum(points) AS points"))

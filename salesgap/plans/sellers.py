@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 from salesgap.functions.dates import add_weeks, date_literal, is_midnight_in, is_sunday
 from salesgap.functions.names import spelling_key
-from salesgap.operators.joins import lookup_join, with_group_totals
+from salesgap.operators.skew import lookup_join, with_group_totals
 from salesgap.operators.shares import IS_HELD, feed_columns, held_shares, last_loaded, leaders, share_loads, typed_feed
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize, output_path
@@ -84,8 +84,7 @@ def seller_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_group_totals(
         counted.withColumn("spelling", spelling_key("seller_name")),
         ["spelling"],
-        "min_by(seller_name, struct(-row_count, seller_name)) AS canonical_name",
-        "count(*) AS variants",
+        {"canonical_name": "min_by(seller_name, struct(-row_count, seller_name))", "variants": "count(*)"},
     ).drop("spelling")
 
 

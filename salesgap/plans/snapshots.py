@@ -7,7 +7,8 @@ from pyspark.sql.types import DateType, DoubleType, StringType
 
 from salesgap.functions import exprs
 from salesgap.functions.dates import date_literal
-from salesgap.operators.snapshots import merge_repeated_sales, rows_of_snapshots, snapshot_weeks, typed_sales
+from salesgap.operators.filters import where_computed
+from salesgap.operators.snapshots import clean_snapshots, snapshot_weeks, typed_snapshots
 from salesgap.session import output_path
 from salesgap.sources.inputs import read_sales_history
 from salesgap.sources.schemas import schema_of
@@ -28,8 +29,9 @@ _LAST_KNOWN_SALES = schema_of(
 
 def _with_neighbours(sales_history: DataFrame) -> DataFrame:
     """Each cleaned row beside what the snapshots just before and just after it hold for its key."""
-    calendar = f"CAST(array({', '.join(map(date_literal, snapshot_weeks(sales_history)))}) AS ARRAY<DATE>)"
-    rows = merge_repeated_sales(typed_sales(sales_history)).where("week IS NOT NULL AND period IS NOT NULL")
+    weeks = snapshot_weeks(sales_history)
+    calendar = f"CAST(array({', '.join(map(date_literal, weeks))}) AS ARRAY<DATE>)"
+    rows = where_computed(clean_snapshots(sales_history, weeks), "period IS NOT NULL")
     dated = rows.selectExpr(
         "*",
         f"get({calendar}, int(array_position({calendar}, week)) - 2) AS previous_week",
@@ -94,8 +96,7 @@ def sales_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     for week in snapshot_weeks(sales_history):
         note = f"snapshot {week}"
         if note not in table.notes:
-            snapshot = typed_sales(rows_of_snapshots(sales_history, [week]))
-            sightings = snapshot.where("product_id IS NOT NULL AND period IS NOT NULL").selectExpr(
+            sightings = where_computed(typed_snapshots(sales_history, [week]), "period IS NOT NULL").selectExpr(
                 "* EXCEPT (week)", "nvl2(sales, week, NULL) AS source_week", "week AS first_week", "week AS last_week"
             )
             table.merge(sightings, _last_known, notes={note: "merged"})

@@ -15,6 +15,7 @@ from salesgap.operators.allocation import report_any_weeks, week_report
 from salesgap.operators.requests import ACCEPTED, validate_requests
 from salesgap.operators.shares import select_shares
 from salesgap.parameters import RunParameters
+from salesgap.session import materialize
 from salesgap.sources.report_table import ReportTable
 from salesgap.sources.schemas import schema_of
 from salesgap.sources.table import StoredTable
@@ -90,7 +91,7 @@ def serve_requests(
     rows_per_week = {}
     if weeks:
         report = report_any_weeks(select_shares(buy_box, run, weeks), sales_history, run)
-        rows_per_week = target.replace_each_week(report)
+        rows_per_week = target.replace_each_week(materialize(report))
 
     counts = ", ".join(f"{date_literal(week)}, {rows_per_week.get(week.isoformat(), 0)}L" for week in weeks)
     loaded = f"CASE WHEN status = '{ACCEPTED}' THEN map({counts})[start_date] ELSE 0L END" if weeks else "0L"

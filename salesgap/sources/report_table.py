@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesgap.operators.joins import lookup_join
+from salesgap.operators.skew import lookup_join
 from salesgap.parameters import read_date
 from salesgap.sources.schemas import REPORT, SchemaError, conform
 from salesgap.sources.table import Notes, StoredTable

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
-from salesgap.operators.joins import with_group_totals
+from salesgap.operators.skew import with_group_totals
 from salesgap.operators.shares import HAS_NAMES, IS_HELD, last_loaded, leaders, select_shares, share_loads
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import output_path
@@ -27,7 +27,7 @@ def _first_wins(wins: DataFrame) -> DataFrame:
 
 
 def _newcomers(first_wins: DataFrame) -> DataFrame:
-    opened = with_group_totals(first_wins, ["product_id"], "min(first_period) AS opened")
+    opened = with_group_totals(first_wins, ["product_id"], {"opened": "min(first_period)"})
     return opened.where("first_period > opened").drop("opened")
 
 

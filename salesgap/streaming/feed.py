@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
 from salesgap.functions.dates import month_start, read_moment
-from salesgap.operators.joins import lookup_join
+from salesgap.operators.skew import lookup_join
 from salesgap.operators.shares import typed_feed
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import output_path

@@ -11,10 +11,10 @@ from salesgap.functions import exprs
 from salesgap.functions.dates import month_start
 from salesgap.functions.measures import lost_cents, total
 from salesgap.operators.allocation import anchor_any_weeks, expected_sales
-from salesgap.operators.joins import with_group_totals
+from salesgap.operators.skew import with_group_totals
 from salesgap.operators.series import baseline, product_series
 from salesgap.operators.shares import select_shares
-from salesgap.operators.snapshots import merge_repeated_sales, rows_of_snapshots, snapshot_weeks, typed_sales
+from salesgap.operators.snapshots import merge_repeated_sales, snapshot_weeks, typed_sales, typed_snapshots
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize, output_path
 from salesgap.sources.inputs import has_input, read_published_report, read_sales_history
@@ -119,7 +119,7 @@ def stream_sales_baseline(
         if not weeks or weeks[-1] < date.fromisoformat(snapshot.notes.get("week", date.min.isoformat())):
             return
         notes = {"week": weeks[-1].isoformat()}
-        piece = typed_sales(rows_of_snapshots(batch.rows, weeks[-1:]))
+        piece = typed_snapshots(batch.rows, weeks[-1:])
         if snapshot.notes == notes:
             buckets = snapshot.merge(piece, merge_repeated_sales)
             if anchors.notes == notes:
@@ -135,7 +135,7 @@ def stream_sales_baseline(
 
 def _latest_runs(rows: DataFrame) -> DataFrame:
     """The rows of each week and product's greatest batch. Rows without a batch count as the oldest."""
-    marked = with_group_totals(rows, ["period", "product_id"], "max(batch_id) AS latest_batch")
+    marked = with_group_totals(rows, ["period", "product_id"], {"latest_batch": "max(batch_id)"})
     return marked.where("batch_id <=> latest_batch").drop("latest_batch")
 
 

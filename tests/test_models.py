@@ -14,7 +14,6 @@ from salesgap.models.clusters import product_demand_clusters, refine
 from salesgap.models.forecasters import sales_smoothing_fit, seasonal_sales_forecast
 from salesgap.models.predictors import anchor_imputation_model, buy_box_loss_risk, pooled_sales_model
 from salesgap.models.ratings import rate_sellers, seller_strength_ratings
-from salesgap.operators.shares import held_shares
 from salesgap.parameters import DEFAULT_RUN
 from salesgap.plans.sellers_sql import HELD_SHARES
 from salesgap.plans.series_sql import SALES_SERIES_FILLED
@@ -176,8 +175,8 @@ def test_ratings_equal_a_plain_loop(spark, data_dir):
 
 
 def test_ratings_too_large_to_broadcast_come_out_the_same(spark, odd_dir):
-    held = held_shares(read_buy_box(spark, odd_dir), DEFAULT_RUN)
-    assert_rows(rate_sellers(held, iterations=6, max_broadcast_bytes=0), _ratings_by_loops(odd_dir, 6))
+    ratings = rate_sellers(read_buy_box(spark, odd_dir), DEFAULT_RUN, iterations=6, max_broadcast_bytes=0)
+    assert_rows(ratings, _ratings_by_loops(odd_dir, 6))
 
 
 def test_planted_aliases_are_found_and_rivals_are_not(spark, inputs):

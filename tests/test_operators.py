@@ -1,30 +1,30 @@
 """The general operators against brute force, on inputs shaped to reach their large-data paths."""
 
 import random
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesgap.operators.components import connected_groups
-from salesgap.operators.joins import tiled_join
+from salesgap.operators.skew import match_sides
 from salesgap.operators.ordering import with_running_total
 from salesgap.operators.overlap import overlapping_sellers
 from salesgap.session import materialize
 from tests.support import assert_rows
 
 
-def test_a_tiled_join_meets_every_pair_once_and_spreads_a_crowded_key(spark):
+def test_sides_meet_once_and_a_crowded_key_is_spread_over_tasks(spark):
     sizes = {"crowded": (50, 70), "small": (2, 1), "one-sided": (3, 0)}
-
-    def side(index, name):
-        rows = [(key, n % 45, left, right or 1) for key, (left, right) in sizes.items() for n in range((left, right)[index])]
-        return spark.createDataFrame(rows, f"key string, {name} int, left_rows int, right_rows int")
-
-    left, right = side(0, "a"), side(1, "b")
-    joined = tiled_join(left, right, ["key"], block_rows=8)
-    assert_rows(joined, left.join(right, "key").select("key", "a", "b"))
-    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    rows = [
+        (key, f"{key} {n}" if n < left else None, n if n < right else None, left, right)
+        for key, (left, right) in sizes.items()
+        for n in range(max(left, right))
+    ]
+    schema = "key string, left string, right int, left_rows int, right_rows int"
+    meetings = match_sides(spark.createDataFrame(rows, schema), ["key"], block_rows=8)
+    assert_rows(meetings, [(f"{key} {a}", b) for key, size in sizes.items() for a, b in product(*map(range, size))])
+    per_task = meetings.groupBy(F.spark_partition_id()).count().collect()
     assert max(count for _, count in per_task) < 50 * 70 / 3
 
 
