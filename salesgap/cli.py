@@ -99,7 +99,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace, run: RunParameters) -> N
 
 def _job(spark: SparkSession, args: argparse.Namespace, run: RunParameters) -> None:
     job = all_jobs()[args.job]
-    offered = {"run": run, "output_dir": args.output_dir, "options": StreamOptions(args.files_per_batch, args.poll_seconds)}
+    options = StreamOptions(args.files_per_batch, args.poll_seconds)
+    offered = {"run": run, "output_dir": args.output_dir, "options": options}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     _deliver(job(spark, args.data, **taken), args)
 

@@ -2,6 +2,8 @@
 
 from salesgap.functions.dates import add_weeks, weeks_between
 
+_WEEKS_PER_YEAR = 52
+
 
 def fill_gaps(points: str, first_sunday: str, weeks: str) -> str:
     """One value for each of ``weeks`` Sundays, from sorted ``(period, sales)`` points.
@@ -32,13 +34,24 @@ def mean_of_last(values: str, count: int) -> str:
     return f"{summed} / least(size({values}), {count})"
 
 
-def moving_average_forecast(history: str, steps: str, window: int) -> str:
-    """The next ``steps`` values, each the mean of the ``window`` before it, earlier forecasts included."""
-    extended = f"""aggregate(sequence(1, {steps}), {last_values(history, window)},
+def _next_means(values: str, steps: str, window: int) -> str:
+    extended = f"""aggregate(sequence(1, {steps}), {last_values(values, window)},
                              (known, step) -> array_append(known, {mean_of_last("known", window)}))"""
     return f"slice({extended}, -({steps}), {steps})"
 
 
+def moving_average_forecast(history: str, steps: str, window: int) -> str:
+    """The next ``steps`` values, each the mean of the ``window`` before it, earlier forecasts included.
+
+    Appending copies an array, so the steps are taken a year at a time. That keeps a series cheap
+    even if a mistyped date leaves it centuries behind.
+    """
+    year = _next_means("so_far", f"least({_WEEKS_PER_YEAR}, {steps} - done)", window)
+    extended = f"""aggregate(sequence(0, {steps} - 1, {_WEEKS_PER_YEAR}), {last_values(history, window)},
+                             (so_far, done) -> concat(so_far, {year}))"""
+    return f"slice({extended}, -({steps}), {steps})"
+
+
 def forecast_horizon(last_sunday: str, as_of: str, minimum: int) -> str:
     """Weeks to forecast so that the series passes ``as_of``; null for a product without a series."""
     needed = f"{weeks_between(last_sunday, as_of)} + 1"

@@ -2,7 +2,8 @@
 
 SALES_ROWS = r"""
 SELECT product_id, week AS raw_week, period AS raw_period, sales AS raw_sales,
-       CASE WHEN regexp_full_match(week, '\d{4}-\d\d?-\d\d?') AND week >= '0001' THEN try_cast(week AS DATE) END AS week,
+       CASE WHEN regexp_full_match(week, '\d{4}-\d\d?-\d\d?') AND week >= '0001'
+            THEN try_cast(week AS DATE) END AS week,
        CASE WHEN regexp_full_match(period, '\d{4}-\d\d?-\d\d?') AND period >= '0001'
             THEN try_cast(period AS DATE) END AS period,
        CASE WHEN NOT isnan(sales) THEN sales END AS sales

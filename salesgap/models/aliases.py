@@ -40,7 +40,9 @@ def seller_alias_resolution(spark: SparkSession, data_dir: str, run: RunParamete
     """
     wins = select_shares(read_buy_box(spark, data_dir), run).where(f"{HAS_NAMES} AND {IS_HELD}")
     listings = materialize(
-        wins.groupBy("seller_name", "product_id").agg(*exprs("min(period) AS entry", "max(period) AS exit", "count(*) AS wins"))
+        wins.groupBy("seller_name", "product_id").agg(
+            *exprs("min(period) AS entry", "max(period) AS exit", "count(*) AS wins")
+        )
     )
     counted = listings.groupBy("seller_name").agg(*exprs("sum(wins) AS wins"))
     names = materialize(counted.withColumn("account", spelling_key("seller_name")))
@@ -83,8 +85,9 @@ def _distinctive_names(accounts: DataFrame) -> DataFrame:
     words = accounts.selectExpr(
         "account", r"posexplode(array_distinct(regexp_extract_all(account, r'[\p{L}\p{N}]+', 0))) AS (place, word)"
     )
-    counted = with_group_totals(words, ["word"], f"count(*) <= {MAX_ACCOUNTS_PER_WORD} AS is_rare")
-    rare_words = "array_join(sort_array(collect_list(struct(place, word)) FILTER (WHERE is_rare)).word, '')"
+    counted = with_group_totals(words, ["word"], {"accounts": "count(*)"})
+    rare = f"collect_list(struct(place, word)) FILTER (WHERE accounts <= {MAX_ACCOUNTS_PER_WORD})"
+    rare_words = f"array_join(sort_array({rare}).word, '')"
     return counted.groupBy("account").agg(*exprs(f"coalesce(nullif({rare_words}, ''), account) AS core"))
 
 
@@ -106,8 +109,10 @@ def _links(tenures: DataFrame, cores: DataFrame) -> DataFrame:
     # The smaller account's products are looked up in the larger one's.
     others = tenures.toDF("other", "product_id", "other_entry", "other_exit")
     shared = lookup_join(tenures.join(suspects, "account"), others, ["other", "product_id"], "inner")
-    closest_moves = ", ".join(f"abs(datediff({own}, other_{other}))" for own in ("entry", "exit") for other in ("entry", "exit"))
+    moves = ("entry", "exit")
+    closest_moves = ", ".join(f"abs(datediff({own}, other_{other}))" for own in moves for other in moves)
     timing = f"count_if(least({closest_moves}) <= {TIMING_SLACK_DAYS}) / count(*) >= {MIN_TIMING_AGREEMENT} AS timing"
     compared = shared.groupBy("seller_a", "seller_b", "name", "products").agg(F.expr(timing))
     signs = ", ".join(f"if({sign}, '{sign}', NULL)" for sign in ("name", "products", "timing"))
-    return compared.selectExpr("seller_a", "seller_b", f"array_compact(array({signs})) AS signs").where("size(signs) >= 2")
+    weighed = compared.selectExpr("seller_a", "seller_b", f"array_compact(array({signs})) AS signs")
+    return weighed.where("size(signs) >= 2")

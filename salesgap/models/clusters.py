@@ -45,7 +45,7 @@ def product_demand_clusters(
 
 
 def _k_means(profiles: DataFrame, clusters: int) -> Centres:
-    """Centres from MLlib. It fails if two of its starting points coincide, so equal profiles become one weighted row."""
+    """Centres from MLlib. It fails if two starting points coincide, so equal profiles become one weighted row."""
     shapes = profiles.groupBy("profile").count()
     some = shapes.take(clusters + 1)
     if len(some) <= clusters:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesgap.functions import exprs
 from salesgap.functions.dates import add_weeks, is_sunday, sunday_on_or_before
-from salesgap.operators.series import PRODUCT_WEEKS
+from salesgap.operators.series import OBSERVED_SALES, PRODUCT_WEEKS
 from salesgap.operators.snapshots import observed_sales
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.plans.series import latest_sales_snapshot, sales_series_filled
@@ -35,13 +35,14 @@ def forecast_window_selection(spark: SparkSession, data_dir: str, run: RunParame
         "period",
         f"sum(sales) OVER ({PRODUCT_WEEKS}) AS total",
         f"row_number() OVER ({PRODUCT_WEEKS}) AS weeks",
-        f"if(source = 'observed', lead(if(source = 'observed', sales, NULL)) OVER ({PRODUCT_WEEKS}), NULL) AS actual",
+        f"if(source = 'observed', lead({OBSERVED_SALES}) OVER ({PRODUCT_WEEKS}), NULL) AS actual",
     )
     means = summed.selectExpr(
         "*", *(f"(total - lag(total, {w}, 0) OVER ({PRODUCT_WEEKS})) / least(weeks, {w}) AS mean_{w}" for w in windows)
     )
     fits = ", ".join(
-        f"struct({w} AS length, avg(abs(mean_{w} - actual)) AS mae, max_by(mean_{w}, period) AS forecast)" for w in windows
+        f"struct({w} AS length, avg(abs(mean_{w} - actual)) AS mae, max_by(mean_{w}, period) AS forecast)"
+        for w in windows
     )
     products = means.groupBy("product_id").agg(*exprs("count(actual) AS cases", f"array({fits}) AS fits"))
     chosen = products.where(f"cases >= {MIN_CASES}").selectExpr("*", f"{_best_fit('mae')} AS best")
@@ -69,7 +70,9 @@ def sales_smoothing_fit(spark: SparkSession, data_dir: str, run: RunParameters =
                                  state.squares + pow(sales - state.level, 2) AS squares),
         state -> struct(alpha AS alpha, sqrt(state.squares / (points - 1)) AS rmse, state.level AS next_forecast))"""
     alphas = ", ".join(f"{alpha}D" for alpha in ALPHAS)
-    fitted = products.where(f"points >= {MIN_CASES}").selectExpr("*", f"transform(array({alphas}), alpha -> {smooth}) AS fits")
+    fitted = products.where(f"points >= {MIN_CASES}").selectExpr(
+        "*", f"transform(array({alphas}), alpha -> {smooth}) AS fits"
+    )
     return fitted.selectExpr("*", f"{_best_fit('rmse')} AS best").selectExpr("product_id", "points", "best.*")
 
 

@@ -93,7 +93,8 @@ def anchor_imputation_model(spark: SparkSession, data_dir: str, run: RunParamete
         products.where("anchor IS NOT NULL"), features, "log1p(greatest(anchor, 0))", fold=fold, folds=FOLDS
     )
     models = [
-        solve(sum(per_fold[other] for other in range(FOLDS) if other != own), features, ridge=0.01) for own in range(FOLDS)
+        solve(sum(per_fold[other] for other in range(FOLDS) if other != own), features, ridge=0.01)
+        for own in range(FOLDS)
     ]
     # The upper limit only keeps the exponential within a double.
     predicted = f"expm1(least(greatest(array({', '.join(models)})[{fold}], 0), 700))"
@@ -109,14 +110,15 @@ def buy_box_loss_risk(
     used this seller is to holding it.
     """
     week_after = f"({PRODUCT_WEEKS} RANGE BETWEEN 7 FOLLOWING AND 7 FOLLOWING)"
+    so_far = f"OVER ({PRODUCT_WEEKS})"
     weeks_led = "row_number() OVER (PARTITION BY product_id, leader ORDER BY period)"
     features = {
         "lead": "least(leader_percent, 100) / 100",
         "focus": "coalesce(concentration, 1)",
         "crowd": "ln(sellers)",
         "is_new": "coalesce(int(leader <> previous_leader), 0)",
-        "churn": f"(count_if(leader <> previous_leader) OVER ({PRODUCT_WEEKS}) + 1) / (count(previous_leader) OVER ({PRODUCT_WEEKS}) + 4)",
-        "habit": f"{weeks_led} / (row_number() OVER ({PRODUCT_WEEKS}) + 1)",
+        "churn": f"(count_if(leader <> previous_leader) {so_far} + 1) / (count(previous_leader) {so_far} + 4)",
+        "habit": f"{weeks_led} / (row_number() {so_far} + 1)",
     }
     examples = materialize(
         leaders(held_shares(read_buy_box(spark, data_dir), run)).selectExpr(

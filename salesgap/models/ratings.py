@@ -44,12 +44,13 @@ def rate_sellers(
     size = sellers.selectExpr(f"coalesce(sum(octet_length(seller_name) + {_BYTES_PER_RATING}), 0)").first()[0]
 
     in_place = size <= max_broadcast_bytes
+    with_fields = _fields_in_place if in_place else _fields_by_shuffle
     if in_place:
         # A line-up has at most one row per seller, so the size check bounds every window as well.
         entries = entries.repartition(*_LINE_UP).sortWithinPartitions(*_LINE_UP).persist()
     try:
         for done in range(1, iterations + 1):
-            fields = (_fields_in_place if in_place else _fields_by_shuffle)(entries, ratings.select("seller_name", "rating"))
+            fields = with_fields(entries, ratings.selectExpr("seller_name", "rating"))
             ratings = fields.groupBy("seller_name").agg(
                 *exprs("sum(contests) AS contests", "sum(wins) AS wins", "sum(wins) / sum(contests / field) AS rating")
             )

@@ -57,7 +57,10 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, passes: i
     log_odds = "0D"
     for _ in range(passes):
         scored = rows.selectExpr(
-            "*", f"{log_odds} AS _log_odds", "1 / (1 + exp(-_log_odds)) AS _p", "greatest(_p * (1 - _p), 1E-6) AS _slope"
+            "*",
+            f"{log_odds} AS _log_odds",
+            "1 / (1 + exp(-_log_odds)) AS _p",
+            "greatest(_p * (1 - _p), 1E-6) AS _slope",
         )
         log_odds = fit_linear(scored, features, f"_log_odds + (int({label}) - _p) / _slope", "_slope", ridge)
     return f"1 / (1 + exp(-{log_odds}))"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from salesgap.operators.series import PRODUCT_WEEKS
+from salesgap.operators.series import OBSERVED_SALES, PRODUCT_WEEKS
 from salesgap.parameters import RunParameters
 
 
@@ -14,7 +14,7 @@ def with_trailing_total(weeks: DataFrame, window: int) -> DataFrame:
     return weeks.selectExpr(
         "*",
         f"int(count(*) OVER {frame}) AS weeks_used",
-        f"CASE WHEN count(sales) OVER {frame} = count(*) OVER {frame} THEN sum(sales) OVER {frame} END AS trailing_total",
+        f"if(count(sales) OVER {frame} = count(*) OVER {frame}, sum(sales) OVER {frame}, NULL) AS trailing_total",
     )
 
 
@@ -25,7 +25,7 @@ def backtest_cases(weeks: DataFrame, run: RunParameters) -> DataFrame:
     So an origin needs one sum and a few lagged values, instead of a copy of its history.
     """
     steps = range(1, run.min_horizon + 1)
-    known = weeks.selectExpr("product_id", "period", "sales", "if(source = 'observed', sales, NULL) AS observed")
+    known = weeks.selectExpr("product_id", "period", "sales", f"{OBSERVED_SALES} AS observed")
     origins = (
         with_trailing_total(known, run.window)
         .selectExpr(

@@ -37,5 +37,6 @@ def with_running_total(
         )
     )
     so_far = Window.partitionBy(*within, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    shifted = lookup_join(ranged.withColumn("_so_far", F.sum("_value").over(so_far)), F.broadcast(offsets), [*within, "_range"])
+    summed = ranged.withColumn("_so_far", F.sum("_value").over(so_far))
+    shifted = lookup_join(summed, F.broadcast(offsets), [*within, "_range"])
     return shifted.selectExpr(*rows.columns, "_offset + _so_far AS running_total", "grand_total")

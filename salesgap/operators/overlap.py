@@ -60,7 +60,11 @@ def _propose_pairs(ranked: DataFrame, profiles: DataFrame) -> DataFrame:
         "popularity > 1 AND struct(popularity, product_id) < cutoff"
     )
     sides = offered.selectExpr(
-        "product_id", "seller_name AS left", "seller_name AS right", "popularity AS left_rows", "popularity AS right_rows"
+        "product_id",
+        "seller_name AS left",
+        "seller_name AS right",
+        "popularity AS left_rows",
+        "popularity AS right_rows",
     )
     meetings = match_sides(sides, ["product_id"]).toDF("seller_a", "seller_b")
     return meetings.where("seller_a < seller_b").groupBy("seller_a", "seller_b").agg(*exprs("count(*) AS met_on"))

@@ -24,6 +24,8 @@ from salesgap.parameters import RunParameters
 
 # The order of one product's weeks, for window functions over cleaned or filled sales.
 PRODUCT_WEEKS = "PARTITION BY product_id ORDER BY period"
+# Over ``history_weeks``: the sales of a week that was not filled in, else null.
+OBSERVED_SALES = "if(source = 'observed', sales, NULL)"
 
 
 def product_series(snapshots: DataFrame, several: bool = False) -> DataFrame:

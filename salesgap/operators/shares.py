@@ -34,7 +34,8 @@ _LOADED_AT = "CAST(loaded_at AS TIMESTAMP_NTZ) AS loaded_at"
 
 def feed_columns(buy_box: DataFrame, with_load_time: bool = False) -> DataFrame:
     """The required columns, as stored. Only jobs that look at arrival times need ``loaded_at``."""
-    return require_columns(buy_box, [name for name in BUY_BOX.names if with_load_time or name != "loaded_at"], "buy_box")
+    required = [name for name in BUY_BOX.names if with_load_time or name != "loaded_at"]
+    return require_columns(buy_box, required, "buy_box")
 
 
 def typed_feed(buy_box: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 
 SAMPLE_FRACTION = 0.01
-# A key is hot if it alone would fill this much of an average shuffle partition.
+# A key is hot if it alone would fill this much of an average shuffle partition, and is sampled often enough to tell.
 HOT_PARTITION_SHARE = 0.5
+MIN_SAMPLED_ROWS = 10
 BLOCK_ROWS = 512
 
 
@@ -24,9 +25,9 @@ def has_hot_key(rows: DataFrame, key: str) -> bool:
 
     The answer only chooses between two plans that give the same result.
     """
-    counts = rows.selectExpr(key).sample(SAMPLE_FRACTION, seed=1).groupBy(key).count()
-    largest_share = counts.selectExpr("coalesce(max(count) / sum(count), 0)").first()[0]
-    return largest_share * _shuffle_partitions(rows) > HOT_PARTITION_SHARE
+    counts = rows.selectExpr(key).sample(fraction=SAMPLE_FRACTION, seed=1).groupBy(key).count()
+    largest, sampled = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    return largest >= max(MIN_SAMPLED_ROWS, HOT_PARTITION_SHARE * sampled / _shuffle_partitions(rows))
 
 
 def co_locate(rows: DataFrame, key: str, hot: bool) -> DataFrame:
@@ -83,8 +84,12 @@ def match_sides(rows: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_RO
         f"""stack(2, left, NULL, {blocks("left")}, {blocks("right")}, NULL, right, {blocks("right")}, {blocks("left")})
             AS (left, right, own_blocks, other_blocks)""",
     ).where("(left IS NOT NULL OR right IS NOT NULL) AND other_blocks > 0")
-    copies = sided.selectExpr("*", "pmod(hash(left, right), own_blocks) AS own", "explode(sequence(0, other_blocks - 1)) AS other")
-    placed = copies.selectExpr(*keys, "left", "right", "nvl2(left, own, other) AS tile_row", "nvl2(left, other, own) AS tile_column")
+    copies = sided.selectExpr(
+        "*", "pmod(hash(left, right), own_blocks) AS own", "explode(sequence(0, other_blocks - 1)) AS other"
+    )
+    placed = copies.selectExpr(
+        *keys, "left", "right", "nvl2(left, own, other) AS tile_row", "nvl2(left, other, own) AS tile_column"
+    )
     tile = [*keys, "tile_row", "tile_column"]
     # Spark sizes partitions by their input, which says little about this output, so their number is fixed.
     tiles = (

@@ -67,7 +67,8 @@ def interpolation_holdout_error(spark: SparkSession, data_dir: str, run: RunPara
         f"lag(struct(period, sales)) OVER ({PRODUCT_WEEKS}) AS earlier",
         f"lead(struct(period, sales)) OVER ({PRODUCT_WEEKS}) AS later",
     )
-    estimate = f"(later.sales - earlier.sales) / span_weeks * {weeks_between('earlier.period', 'period')} + earlier.sales"
+    slope = "(later.sales - earlier.sales) / span_weeks"
+    estimate = f"{slope} * {weeks_between('earlier.period', 'period')} + earlier.sales"
     cases = weeks.where("earlier IS NOT NULL AND later IS NOT NULL").selectExpr(
         "actual", f"{weeks_between('earlier.period', 'later.period')} AS span_weeks", f"{estimate} - actual AS error"
     )

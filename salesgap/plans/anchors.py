@@ -81,7 +81,8 @@ def unmatched_product_codes(spark: SparkSession, data_dir: str, run: RunParamete
     listed = _listed_products(spark, data_dir, run).where("product_id IS NOT NULL")
     unmatched = listed.join(catalogue, "product_id", "left").where("anchor IS NULL")
     repairs = catalogue.where("is_current").selectExpr("product_id AS repaired", "true AS is_repairable")
-    explained = lookup_join(unmatched.selectExpr("*", f"{repaired_code('product_id')} AS repaired"), repairs, ["repaired"])
+    repaired = unmatched.selectExpr("*", f"{repaired_code('product_id')} AS repaired")
+    explained = lookup_join(repaired, repairs, ["repaired"])
     return explained.selectExpr(
         "product_id",
         "share_rows",

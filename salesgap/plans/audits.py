@@ -127,4 +127,6 @@ def report_replace_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     week_sizes = stored.groupBy("period").agg(*exprs("sum(stored_rows) AS stored_rows"))
     preview = added.join(deleted, ["batch_id", "period"], "left").join(week_sizes, "period", "left").fillna(0)
-    return preview.selectExpr(*added.columns, "deleted_rows", "unreplaced_rows", "stored_rows - deleted_rows AS kept_rows")
+    return preview.selectExpr(
+        *added.columns, "deleted_rows", "unreplaced_rows", "stored_rows - deleted_rows AS kept_rows"
+    )

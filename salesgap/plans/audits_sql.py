@@ -28,7 +28,8 @@ SELECT coalesce(stored.period, fresh.period) AS period, coalesce(stored.product_
        CASE WHEN stored_rows = 0 THEN 'new' WHEN fresh_rows = 0 THEN 'orphaned'
             WHEN stored_rows = fresh_rows AND stored_lost_sales = fresh_lost_sales THEN 'same'
             ELSE 'restated' END AS status
-FROM stored FULL JOIN fresh ON stored.period = fresh.period AND stored.product_id IS NOT DISTINCT FROM fresh.product_id"""
+FROM stored FULL JOIN fresh
+  ON stored.period = fresh.period AND stored.product_id IS NOT DISTINCT FROM fresh.product_id"""
 
 LATE_SHARE_RERUN_LIST = f"""
 WITH late AS (

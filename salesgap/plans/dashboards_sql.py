@@ -7,7 +7,8 @@ WITH totals AS (
            round(coalesce(sum(r.lost_sales) FILTER (flag = 1), 0), 2) AS short_history_lost_sales
     FROM published_report r GROUP BY ALL)
 SELECT a.*, rank() OVER (PARTITION BY a.period ORDER BY a.lost_sales DESC) AS seller_rank,
-       if(a.period::DATE - 7 IN (SELECT period::DATE FROM totals), coalesce(b.lost_sales, 0), NULL) AS previous_lost_sales
+       if(a.period::DATE - 7 IN (SELECT period::DATE FROM totals), coalesce(b.lost_sales, 0), NULL)
+           AS previous_lost_sales
 FROM totals a
 LEFT JOIN totals b ON b.period::DATE = a.period::DATE - 7 AND a.seller_name IS NOT DISTINCT FROM b.seller_name"""
 

@@ -124,7 +124,9 @@ def buy_box_share_audit(spark: SparkSession, data_dir: str, run: RunParameters =
             f"{total_to_cents('buy_box_percent')} AS total_percent",
         )
     )
-    return listings.where(f"surplus_rows + missing_shares + out_of_range > 0 OR abs(total_percent - 100) > {TOTAL_TOLERANCE}")
+    return listings.where(
+        f"surplus_rows + missing_shares + out_of_range > 0 OR abs(total_percent - 100) > {TOTAL_TOLERANCE}"
+    )
 
 
 def monthly_share_reconciliation(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:

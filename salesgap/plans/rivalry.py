@@ -38,7 +38,9 @@ def seller_networks(spark: SparkSession, data_dir: str, run: RunParameters = DEF
         .unionByName(links.selectExpr("explode(array(seller_a, seller_b)) AS seller_name", "1 AS link"), True)
         .unionByName(connected_groups(links).selectExpr("member AS seller_name", "root"), True)
     )
-    sellers = facts.groupBy("seller_name").agg(*exprs("coalesce(min(root), seller_name) AS network", "count(link) AS links"))
+    sellers = facts.groupBy("seller_name").agg(
+        *exprs("coalesce(min(root), seller_name) AS network", "count(link) AS links")
+    )
     return with_group_totals(sellers, ["network"], {"network_size": "count(*)"}).selectExpr(
         "seller_name", "network", "network_size", "links"
     )

@@ -91,7 +91,8 @@ def seller_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_marketplace_presence(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Sellers that win the same products on the main marketplace and on others, in the run's week."""
     feed = feed_columns(read_buy_box(spark, data_dir), with_load_time=True)
-    week = feed.where(F.col("reporting_range") == run.reporting_range).where(is_midnight_in(feed, "period", [run.start_date]))
+    weekly = feed.where(F.col("reporting_range") == run.reporting_range)
+    week = weekly.where(is_midnight_in(feed, "period", [run.start_date]))
     wins = typed_feed(week).dropna(subset=["product_id", "seller_name", "marketplace"]).where(IS_HELD)
     listings = materialize(wins.selectExpr("seller_name", "product_id", "marketplace").distinct())
 

@@ -48,7 +48,8 @@ SELECT seller_name, row_count,
        first_value(seller_name) OVER (PARTITION BY spelling ORDER BY row_count DESC, seller_name) AS canonical_name,
        count(*) OVER (PARTITION BY spelling) AS variants
 FROM (SELECT buy_box_winning_seller AS seller_name, count(*) AS row_count,
-             upper(replace(regexp_replace(trim(nfc_normalize(seller_name), ' '), ' +', ' ', 'g'), 'ß', 'SS')) AS spelling
+             upper(replace(regexp_replace(trim(nfc_normalize(seller_name), ' '), ' +', ' ', 'g'), 'ß', 'SS'))
+                 AS spelling
       FROM buy_box WHERE seller_name IS NOT NULL GROUP BY 1)"""
 
 SELLER_MARKETPLACE_PRESENCE = f"""

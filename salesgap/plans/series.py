@@ -9,6 +9,7 @@ from salesgap.functions.dates import add_weeks
 from salesgap.operators.backtest import with_trailing_total
 from salesgap.operators.ordering import with_running_total
 from salesgap.operators.series import (
+    OBSERVED_SALES,
     PRODUCT_WEEKS,
     all_weeks,
     forecast_weeks,
@@ -62,7 +63,9 @@ def forecast_horizons(spark: SparkSession, data_dir: str, run: RunParameters = D
 def sales_trailing_mean(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """The trailing mean of every product at every week of its history."""
     weeks = with_trailing_total(sales_series_filled(spark, data_dir, run), run.window)
-    return weeks.selectExpr("product_id", "period", "sales", "weeks_used", "trailing_total / weeks_used AS trailing_mean")
+    return weeks.selectExpr(
+        "product_id", "period", "sales", "weeks_used", "trailing_total / weeks_used AS trailing_mean"
+    )
 
 
 def sales_series_export(
@@ -84,7 +87,7 @@ def sales_series_export(
 
 def sales_gap_runs(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """The stretches of weeks for which a product has no real sales figure, with the sales around them."""
-    weeks = sales_series_filled(spark, data_dir, run).selectExpr("*", "if(source = 'observed', sales, NULL) AS observed")
+    weeks = sales_series_filled(spark, data_dir, run).selectExpr("*", f"{OBSERVED_SALES} AS observed")
     placed = weeks.selectExpr(
         "*",
         f"count(observed) OVER ({PRODUCT_WEEKS}) AS observed_so_far",

@@ -44,7 +44,8 @@ extended AS (
            list_append(if(len(recent) = 26, recent[2:], recent), list_reduce(recent, lambda a, b: a + b) / len(recent))
     FROM extended WHERE step < horizon),
 forecast AS (
-    SELECT week, product_id, last_sunday + 7 * step AS period, step, recent[-1] AS sales FROM extended WHERE step > 0)"""
+    SELECT week, product_id, last_sunday + 7 * step AS period, step, recent[-1] AS sales
+    FROM extended WHERE step > 0)"""
 
 WITH_SERIES = f"""
 WITH RECURSIVE snapshot AS (SELECT *, DATE '2025-04-09' AS as_of FROM ({LATEST_SALES_SNAPSHOT})), {SERIES_STEPS}"""

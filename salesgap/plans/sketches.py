@@ -35,9 +35,13 @@ def approx_lost_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     """The typical and the extreme size of a report row, per week and overall, for setting alert limits."""
     rows = read_published_report(spark, data_dir).where("lost_sales IS NOT NULL")
     quantiles = rows.rollup("period").agg(
-        *exprs("count(*) AS row_count", f"approx_percentile(lost_sales, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS q")
+        *exprs(
+            "count(*) AS row_count", f"approx_percentile(lost_sales, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS q"
+        )
+    )
+    return quantiles.selectExpr(
+        "coalesce(period, 'all') AS period", "row_count", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99"
     )
-    return quantiles.selectExpr("coalesce(period, 'all') AS period", "row_count", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
 
 
 def approx_dominant_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,4 +13,5 @@ FROM (SELECT lost_sales, unnest([period, 'all']) AS label FROM published_report
 GROUP BY 1"""
 
 EXACT_SELLER_ROWS = """
-SELECT buy_box_winning_seller AS seller_name, count(*) AS row_count FROM buy_box WHERE seller_name IS NOT NULL GROUP BY 1"""
+SELECT buy_box_winning_seller AS seller_name, count(*) AS row_count
+FROM buy_box WHERE seller_name IS NOT NULL GROUP BY 1"""

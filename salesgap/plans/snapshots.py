@@ -81,7 +81,9 @@ def sales_version_history(spark: SparkSession, data_dir: str, output_dir: str |
 def _last_known(rows: DataFrame) -> DataFrame:
     """Reduce sightings of a key to one. Only minima and maxima, so order and repetition do not matter."""
     merged = rows.groupBy("product_id", "period").agg(
-        *exprs("max(struct(source_week, sales)) AS newest", "min(first_week) AS first_week", "max(last_week) AS last_week")
+        *exprs(
+            "max(struct(source_week, sales)) AS newest", "min(first_week) AS first_week", "max(last_week) AS last_week"
+        )
     )
     return merged.selectExpr("* EXCEPT (newest)", "newest.*")
 

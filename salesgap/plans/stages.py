@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesgap.functions.dates import add_weeks, date_literal, iso_text, read_day, read_moment
 from salesgap.operators import allocation
-from salesgap.operators.series import all_weeks, product_series, value_source, with_forecast
+from salesgap.operators.series import OBSERVED_SALES, all_weeks, product_series, value_source, with_forecast
 from salesgap.operators.shares import marketplace_rows, select_shares
 from salesgap.operators.snapshots import (
     require_readable_dates,
@@ -87,7 +87,7 @@ def ts_weekly_calendar(spark: SparkSession, data_dir: str, run: RunParameters =
 def join_calendar_gap_fill(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """The observed sales laid on the calendar: missing weeks are null, and other weekdays are gone."""
     weeks = sales_series_filled(spark, data_dir, run)
-    return weeks.selectExpr("product_id", "period", "if(source = 'observed', sales, NULL) AS sales")
+    return weeks.selectExpr("product_id", "period", f"{OBSERVED_SALES} AS sales")
 
 
 def ts_future_calendar(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
@@ -195,7 +195,9 @@ def stamp_run_date(spark: SparkSession, data_dir: str, run: RunParameters = DEFA
 def date_format_iso(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """The shares of all weeks with their week and the run's day as the text that the report table stores."""
     return project_buy_box(spark, data_dir, run).selectExpr(
-        "* EXCEPT (period)", f"{iso_text('period')} AS period", f"{iso_text(date_literal(run.as_of))} AS report_run_date"
+        "* EXCEPT (period)",
+        f"{iso_text('period')} AS period",
+        f"{iso_text(date_literal(run.as_of))} AS report_run_date",
     )
 
 
@@ -205,7 +207,8 @@ def date_format_iso(spark: SparkSession, data_dir: str, run: RunParameters = DEF
 def agg_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks and the products of the newest waiting batch, which together are the scope that it replaces."""
     batch = newest_batch(read_report_batches(spark, data_dir))
-    return batch.selectExpr("stack(2, 'period', period, 'product_id', product_id) AS (key_column, key_value)").distinct()
+    keys = batch.selectExpr("stack(2, 'period', period, 'product_id', product_id) AS (key_column, key_value)")
+    return keys.distinct()
 
 
 def sink_create_if_absent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -43,7 +43,9 @@ def publish_week(buy_box: DataFrame, sales_history: DataFrame, target: ReportTab
     return outcome
 
 
-def publish_all_weeks(buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters) -> list[str]:
+def publish_all_weeks(
+    buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters
+) -> list[str]:
     """Rebuild every week of the share feed from scratch, and name those weeks. Other stored weeks stay."""
     staged = target.stage(report_any_weeks(select_shares(buy_box, run), sales_history, run))
     target.commit(staged, replacing=staged)

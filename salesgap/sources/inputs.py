@@ -44,12 +44,17 @@ def read_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_inputs(
     spark: SparkSession, data_dir: str, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run a SQL statement over the input tables. Those it mentions become temporary views of the session.
+    """Run a SQL query in which the input tables go by their names. The session's own views are left alone.
 
     ``:name`` markers are bound to ``parameters`` as values, so quotes in them are harmless. A bad
     statement or a missing table raises Spark's ``AnalysisException``.
     """
-    for table in INPUT_TABLES:
-        if table in statement.lower() and has_input(spark, data_dir, table):
-            read_input(spark, data_dir, table).createOrReplaceTempView(table)
+    folder = str(data_dir).replace("`", "``")
+    named = [
+        f"{table} AS (SELECT * FROM parquet.`{folder}/{table}.parquet`)"
+        for table in INPUT_TABLES
+        if table in statement.lower() and has_input(spark, data_dir, table)
+    ]
+    if named:
+        statement = f"WITH {', '.join(named)} ({statement.rstrip().removesuffix(';')}\n)"
     return spark.sql(statement, args=dict(parameters or {}))

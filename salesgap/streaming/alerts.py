@@ -61,7 +61,8 @@ def stream_new_seller_alerts(
 
 def _lost_leads(current: DataFrame, own_seller: str) -> DataFrame:
     """The products and dates on which the own seller lost the lead that it had a week earlier."""
-    lost = leaders(current.where(IS_HELD)).where((F.col("previous_leader") == own_seller) & (F.col("leader") != own_seller))
+    changed_hands = leaders(current.where(IS_HELD)).where("leader <> previous_leader")
+    lost = changed_hands.where(F.col("previous_leader") == own_seller)
     own = current.where(F.col("seller_name") == own_seller)
     return lost.join(own, ["product_id", "period"], "left").selectExpr(
         "product_id",

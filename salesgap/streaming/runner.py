@@ -64,7 +64,11 @@ def arrivals(spark: SparkSession, data_dir: str, table: str, schema: StructType,
 
 
 def run_stream(
-    rows: DataFrame, apply: Callable[[MicroBatch], None], folder: str, options: StreamOptions, output_mode: str = "append"
+    rows: DataFrame,
+    apply: Callable[[MicroBatch], None],
+    folder: str,
+    options: StreamOptions,
+    output_mode: str = "append",
 ) -> None:
     """Pass each micro-batch of ``rows`` to ``apply``, keeping track of the files taken in under ``folder``."""
     trigger = {"processingTime": f"{options.poll_seconds} seconds"} if options.poll_seconds else {"availableNow": True}

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -51,6 +53,11 @@ def odd_dir(inputs) -> str:
     return inputs(**odd_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(inputs) -> str:
+    return inputs()
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of a ``with`` block."""

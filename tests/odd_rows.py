@@ -14,7 +14,8 @@ PRODUCTS = ["101", "102", "103", "104", "105", "106", "107", "108", "", "None",
 MANGLED_CODES = [" 101", "102.0", "00103", " 0104.0 ", "000", "999", "nan", None]
 SELLERS = [OWN, OWN, "Café", "Café", " CAFÉ ", "Straße", "STRASSE", "a  b", "a\tb", "Ａ", "\U0001f600"]
 SNAPSHOTS = [date(2024, 12, 29), date(2025, 3, 23), date(2025, 3, 30), date(2025, 4, 6)]
-BAD_DATES = [None, "", "n/a", "2025-02-30", "2025", "2025-03", " 2025-03-30", "2025-03-30\n", "2025-03-30 x", "12025-03-30"]
+BAD_DATES = [None, "", "n/a", "2025-02-30", "2025", "2025-03", "0000-01-02", "12025-03-30"]
+BAD_DATES += [" 2025-03-30", "2025-03-30\n", "2025-03-30 x"]
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
@@ -96,7 +97,8 @@ def _report(dice: random.Random, weeks: list[int], coverage: float) -> list[tupl
                 lost = None if None in (anchor, percent) else round(anchor * percent / 100, 2)
                 edited = dice.choices([lost, 7.0, None], [12, 1, 1])[0]
                 run_date = week + timedelta(dice.choices([3, 7], [9, 1])[0])
-                row = (product, seller, percent, str(week), anchor, edited, dice.choice([0.0, 1.0, None]), str(run_date))
+                flag = dice.choice([0.0, 1.0, None])
+                row = (product, seller, percent, str(week), anchor, edited, flag, str(run_date))
                 rows += [row] * dice.choices([1, 2], [9, 1])[0]
     return rows
 

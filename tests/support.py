@@ -88,7 +88,7 @@ def add_file(data_dir: Path | str, table: str, rows: Iterable[tuple] | pa.Table)
 
 def in_duckdb(data_dir: str, statement: str) -> pa.Table:
     """Run a statement over the input tables in ``data_dir``."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)

@@ -1,4 +1,9 @@
-"""Every job whose result SQL can state is held to that statement, on sample tables and on odd rows."""
+"""Every job is held to the SQL statement of its result: on sample tables, on odd rows and on empty tables.
+
+The jobs that SQL cannot state have tests of their own, and here must only return nothing for empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -131,19 +136,32 @@ STATEMENTS = {
     stages.sink_append: stages_sql.REPORT_AFTER_APPEND,
 }
 
+CASES = [(job, tables) for job in STATEMENTS for tables in ("small_dir", "odd_dir")]
+CASES += [(job, "empty_dir") for job in all_jobs().values()]
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
 
-
-@pytest.mark.parametrize("job", [job for job in all_jobs().values() if job.__module__ != stages.__name__])
-def test_job_copes_with_empty_tables(spark, inputs, job):
-    data_dir = inputs()
+def _check(spark, job, data_dir):
     result = job(spark, data_dir)
     if job in STATEMENTS:
         assert_matches_sql(result, data_dir, STATEMENTS[job])
     else:
         assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, started a few at a time. One after another they would leave most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            (case["job"], case["tables"]): pool.submit(
+                _check, spark, case["job"], request.getfixturevalue(case["tables"])
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("job", "tables"), CASES)
+def test_job_gives_the_stated_rows(checks, job, tables):
+    checks[job, tables].result()

@@ -14,8 +14,11 @@ from tests.support import assert_rows, in_duckdb, share, stored, tuples
 @pytest.fixture(scope="module")
 def long_tail_dir(inputs):
     """More distinct sellers, products and amounts than the sketches can hold exactly."""
-    shares = [share(str(n), "large" if n % 3 == 0 else f"medium {n % 7}" if n % 11 == 0 else str(n), 1) for n in range(60_000)]
-    return inputs(buy_box=shares, published_report=[stored("A", "s", lost=n * 7919 % 30011 - 50) for n in range(60_000)])
+    sellers = ["large" if n % 3 == 0 else f"medium {n % 7}" if n % 11 == 0 else str(n) for n in range(60_000)]
+    return inputs(
+        buy_box=[share(str(n), seller, 1) for n, seller in enumerate(sellers)],
+        published_report=[stored("A", "s", lost=n * 7919 % 30011 - 50) for n in range(60_000)],
+    )
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "long_tail_dir"])
@@ -59,7 +62,8 @@ def test_dominant_sellers(spark, data_dir):
 
 @pytest.mark.parametrize("data_dir", ["medium_dir", "odd_dir"], indirect=True)
 def test_forecast_intervals(spark, data_dir):
-    by_step = f"SELECT step, list_sort(list(actual / forecast)) FROM ({BACKTEST_CASES}) WHERE forecast > 0.001 GROUP BY 1"
+    usable = f"({BACKTEST_CASES}) WHERE forecast > 0.001"
+    by_step = f"SELECT step, list_sort(list(actual / forecast)) FROM {usable} GROUP BY step"
     ratios = dict(tuples(in_duckdb(data_dir, by_step)))
     forecasts = [row[:4] for row in tuples(in_duckdb(data_dir, SALES_FORECAST)) if (row[3] or 0) > 0.001]
     rows = forecast_intervals(spark, data_dir).collect()

@@ -76,7 +76,8 @@ def test_each_sales_row_is_either_clean_or_quarantined(spark, odd_dir, tmp_path)
 def test_bad_share_rows_are_quarantined_with_their_verdict(spark, odd_dir, tmp_path):
     counts = buy_box_input_check(spark, odd_dir, output_dir=str(tmp_path))
     quarantine = read_stored(spark, str(tmp_path / "buy_box_quarantine"))
-    assert_rows(quarantine.groupBy("marketplace", "reporting_range", "verdict").count(), counts.where("verdict <> 'ok'"))
+    quarantined = quarantine.groupBy("marketplace", "reporting_range", "verdict").count()
+    assert_rows(quarantined, counts.where("verdict <> 'ok'"))
 
 
 def test_every_snapshot_can_be_restored_from_the_versions(spark, odd_dir):

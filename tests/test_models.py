@@ -49,7 +49,8 @@ def test_the_seasonal_forecast_is_the_least_squares_fit(spark, data_dir):
         points = {(period - last).days // 7: sales for period, sales, source in weeks if source == "observed"}
         if len(points) >= 52:
             fit = np.linalg.lstsq([terms(t) for t in points], list(points.values()), rcond=None)[0]
-            expected += [(product, last + timedelta(weeks=t), t, len(points), fit[1], fit @ terms(t)) for t in range(1, 13)]
+            for step in range(1, 13):
+                expected.append((product, last + timedelta(weeks=step), step, len(points), fit[1], fit @ terms(step)))
     assert expected
     assert_rows(seasonal_sales_forecast(spark, data_dir), expected)
 
@@ -146,14 +147,15 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, inputs):
 
 
 def test_refining_fills_empty_clusters(spark):
-    profiles = spark.createDataFrame([(str(n), [float(n * n)]) for n in range(9)], "product_id string, profile array<double>")
+    profiles = spark.range(9).selectExpr("string(id) AS product_id", "array(double(id * id)) AS profile")
     _, groups = refine(profiles, [[0.0], [1e6], [2e6]], clusters=3)
     assert len(groups) == 3
 
 
 def _ratings_by_loops(data_dir, iterations):
     listings = defaultdict(dict)
-    for product, period, seller, part in tuples(in_duckdb(data_dir, f"SELECT product_id, period, seller_name, share FROM ({HELD_SHARES})")):
+    held = in_duckdb(data_dir, f"SELECT product_id, period, seller_name, share FROM ({HELD_SHARES})")
+    for product, period, seller, part in tuples(held):
         listings[product, period][seller] = part
     contests = defaultdict(list)
     for listing in listings.values():
@@ -181,7 +183,8 @@ def test_ratings_too_large_to_broadcast_come_out_the_same(spark, odd_dir):
 
 def test_planted_aliases_are_found_and_rivals_are_not(spark, inputs):
     def present(seller, products, first, last):
-        return [share(str(product), seller, 10, sunday(week)) for product in products for week in range(first, last + 1)]
+        weeks = [sunday(week) for week in range(first, last + 1)]
+        return [share(str(product), seller, 10, week) for product in products for week in weeks]
 
     # Seller names made up for the test.
     dice = random.Random(3)

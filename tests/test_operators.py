@@ -29,21 +29,28 @@ def test_sides_meet_once_and_a_crowded_key_is_spread_over_tasks(spark):
 
 
 def test_running_totals_carry_across_ranges_and_restart_per_group(spark, settings):
-    values = {group: [random.Random(n).randint(-5, 20) for n in range(size)] for group, size in [("a", 400), (None, 90)]}
+    dice = random.Random(1)
+    values = {group: [dice.randint(-5, 20) for _ in range(size)] for group, size in [("a", 400), (None, 90)]}
     rows = spark.createDataFrame(
-        [(group, -n, value) for group, own in values.items() for n, value in enumerate(own)], "g string, n int, value int"
+        [(group, -n, value) for group, own in values.items() for n, value in enumerate(own)],
+        "g string, n int, value int",
     )
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = with_running_total(rows, "value", [F.desc("n")], within=["g"]).drop("value")
-    expected = [(group, -n, total, sum(own)) for group, own in values.items() for n, total in enumerate(accumulate(own))]
+    expected = [
+        (group, -n, total, sum(own)) for group, own in values.items() for n, total in enumerate(accumulate(own))
+    ]
     assert_rows(result, expected)
 
 
 @pytest.mark.parametrize("min_shared", [2, 3, 5])
 def test_overlaps_are_exact_despite_products_that_everyone_sells(spark, min_shared):
     dice = random.Random(min_shared)
-    ranges = {f"s{n:02}": {"everywhere", *(str(int(dice.paretovariate(0.6))) for _ in range(n % 13))} for n in range(70)}
-    rows = spark.createDataFrame([(s, p) for s, products in ranges.items() for p in products], ["seller_name", "product_id"])
+    ranges = {
+        f"s{n:02}": {"everywhere", *(str(int(dice.paretovariate(0.6))) for _ in range(n % 13))} for n in range(70)
+    }
+    held = [(seller, item) for seller, items in ranges.items() for item in items]
+    rows = spark.createDataFrame(held, ["seller_name", "product_id"])
     expected = [
         (a, b, len(ours), len(theirs), len(ours & theirs), len(ours & theirs) / len(ours | theirs))
         for (a, ours), (b, theirs) in combinations(ranges.items(), 2)
@@ -55,6 +62,7 @@ def test_overlaps_are_exact_despite_products_that_everyone_sells(spark, min_shar
 
 def test_groups_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(1).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((450, n) for n in range(400, 450)), (501, 502), (502, 500), (500, 501), (501, 500)]
+    ring = [(501, 502), (502, 500), (500, 501), (501, 500)]
+    links = [*zip(chain, chain[1:]), *((450, n) for n in range(400, 450)), *ring]
     expected = [(n, root) for root, end in [(0, 300), (400, 451), (500, 503)] for n in range(root + 1, end)]
     assert_rows(connected_groups(spark.createDataFrame(links, "a int, b int")), expected)

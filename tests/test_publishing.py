@@ -27,7 +27,8 @@ from tests.support import (
 )
 
 EARLIER = str(sunday(-1))
-STORED = [stored("A", "s1"), stored("A", "s2"), stored("B", "s1"), stored("A", "s1", EARLIER), stored("B", "s1", EARLIER)]
+STORED = [stored("A", "s1"), stored("A", "s2"), stored("B", "s1")]
+STORED += [stored("A", "s1", EARLIER), stored("B", "s1", EARLIER)]
 
 
 @pytest.fixture

@@ -86,7 +86,8 @@ def test_the_flag_counts_real_periods_on_any_weekday(spark, inputs):
 
 def test_a_week_past_the_horizon_has_no_anchor(spark, inputs):
     data_dir = inputs(sales_history=[sale("A", WEEK, 10)])
-    anchors = [sales_baseline(spark, data_dir, replace(DEFAULT_RUN, start_date=sunday(n))).first().anchor for n in (12, 13)]
+    runs = [replace(DEFAULT_RUN, start_date=sunday(weeks_ahead)) for weeks_ahead in (12, 13)]
+    anchors = [sales_baseline(spark, data_dir, run).first().anchor for run in runs]
     assert anchors == [10, None]
 
 
@@ -100,13 +101,15 @@ def test_only_midnight_on_the_start_date_selects_a_share(spark, inputs):
 def test_the_marketplace_is_only_ever_a_value(spark, inputs):
     name = "it's' OR '1'='1"
     data_dir = inputs(buy_box=[share("A", "s", 1, marketplace=name), share("B", "s", 1)])
-    assert [row.product_id for row in weekly_buy_box(spark, data_dir, replace(DEFAULT_RUN, marketplace=name)).collect()] == ["A"]
+    shares = weekly_buy_box(spark, data_dir, replace(DEFAULT_RUN, marketplace=name))
+    assert [row.product_id for row in shares.collect()] == ["A"]
 
 
 @pytest.mark.parametrize(("sales", "sales_type"), [("12.5", "string"), (Decimal("12.5"), "decimal(9, 2)")])
 def test_typed_inputs_with_extra_columns(spark, sales, sales_type):
     sales_history = spark.createDataFrame(
-        [(123, sunday(1), sunday(0), sales, "x")], f"product_id int, week date, period date, sales {sales_type}, note string"
+        [(123, sunday(1), sunday(0), sales, "x")],
+        f"product_id int, week date, period date, sales {sales_type}, note string",
     )
     buy_box = spark.createDataFrame(
         [("123", "s", 50, datetime(2025, 3, 30, hour), "Main", "Weekly") for hour in (0, 6)],
@@ -160,7 +163,8 @@ def test_the_run_date_defaults_to_today():
 
 
 def test_normalised_shares_add_up_to_the_anchor(spark, odd_dir):
-    products = lost_sales_normalised(spark, odd_dir).groupBy("product_id", "anchor").sum("share", "lost_sales").collect()
+    split = lost_sales_normalised(spark, odd_dir)
+    products = split.groupBy("product_id", "anchor").sum("share", "lost_sales").collect()
     assert products
     for _, anchor, shares, lost_sales in products:
         assert (shares, lost_sales) == pytest.approx((1, anchor))

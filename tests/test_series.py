@@ -22,7 +22,8 @@ from tests.support import assert_rows, sale, sunday, weekly_sales
 def test_calendar_and_filling_rules(spark, inputs):
     rows = [sale("midweek", sunday(0), 10), sale("midweek", "2025-04-02", 99), sale("midweek", sunday(2), 30)]
     rows += [sale("no sunday", "2025-03-04", 5), sale("no sunday", "2025-03-05", 6), sale("no period", None, 5)]
-    rows += [*weekly_sales("open ends", [None, 0, float("nan")]), sale("twice", sunday(0), 1), sale("twice", sunday(0), 2)]
+    rows += weekly_sales("open ends", [None, 0, float("nan")])
+    rows += [sale("twice", sunday(0), 1), sale("twice", sunday(0), 2)]
     expected = [
         ("midweek", sunday(0), 10, "observed"),
         ("midweek", sunday(1), 20, "interpolated"),
@@ -81,7 +82,8 @@ def _week_by_week(points: dict[date, float | None], window: int) -> list[tuple]:
     return [(sundays[0] + timedelta(weeks=i), value) for i, value in enumerate(_extend(filled, steps, window))]
 
 
-_DAYS = st.builds(lambda week, shift: sunday(week) + timedelta(shift), st.integers(-45, 2), st.sampled_from([0, 0, 0, 4]))
+_WEEKDAYS = st.sampled_from([0, 0, 0, 4])
+_DAYS = st.builds(lambda week, weekday: sunday(week) + timedelta(weekday), st.integers(-45, 2), _WEEKDAYS)
 _HISTORIES = st.dictionaries(_DAYS, st.none() | st.floats(-100, 1000), min_size=1, max_size=30)
 
 

@@ -9,7 +9,17 @@ from salesgap.sources.table import read_stored
 from salesgap.streaming import alerts, feed, reports, tables_sql
 from salesgap.streaming.runner import StreamOptions
 from tests.odd_rows import odd_tables
-from tests.support import OWN, add_file, assert_matches_sql, assert_rows, sale, share, stopping_at_commit, stored, sunday
+from tests.support import (
+    OWN,
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    sale,
+    share,
+    stopping_at_commit,
+    stored,
+    sunday,
+)
 
 ONE_FILE_AT_A_TIME = StreamOptions(files_per_batch=1, buckets=3)
 
@@ -36,7 +46,9 @@ def deliver(spark, tmp_path):
     return run
 
 
-@pytest.mark.parametrize(("job", "source", "last_table", "statement"), STREAMS, ids=[row[0].__name__ for row in STREAMS])
+@pytest.mark.parametrize(
+    ("job", "source", "last_table", "statement"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS]
+)
 def test_stops_before_and_after_a_commit_lose_and_double_nothing(inputs, deliver, job, source, last_table, statement):
     tables = odd_tables(seed=11)
     rows = tables[source]
@@ -90,7 +102,8 @@ def test_a_newer_snapshot_displaces_older_ones_whenever_they_arrive(inputs, deli
 
 
 def test_a_batch_may_arrive_in_pieces_and_after_a_later_one(inputs, deliver):
-    data_dir = inputs(published_report=[stored("A", "old"), stored("B", "old")], report_batches=[(2, *stored("A", "x"))])
+    published = [stored("A", "old"), stored("B", "old")]
+    data_dir = inputs(published_report=published, report_batches=[(2, *stored("A", "x"))])
     late = [(1, *stored("A", "stale")), (2, *stored("A", "x"))]
     report = deliver(reports.stream_report_upsert, data_dir, "report_batches", late)
     assert_rows(report, [(*stored("A", "x"), 2), (*stored("A", "x"), 2), (*stored("B", "old"), None)])
