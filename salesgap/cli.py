@@ -47,7 +47,7 @@ def _run_parameters(args: argparse.Namespace) -> RunParameters:
     last_full_week = as_of - timedelta(days=as_of.isoweekday() % 7 + 7)
     chosen = {name: getattr(args, name) for name in _RUN_OPTIONS if getattr(args, name) is not None}
     start_date = last_full_week if args.start_date is None else args.start_date
-    return RunParameters(start_date, as_of, strict=args.strict, **chosen)
+    return RunParameters(start_date, as_of, period_format=args.period_format, strict=args.strict, **chosen)
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace, *tables: str) -> list[DataFrame]:
@@ -117,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--as-of", help="the day of the run (default: today)")
         for option in _RUN_OPTIONS:
             sub.add_argument(f"--{option.replace('_', '-')}", help=f"default: {getattr(RunParameters, option)}")
+        sub.add_argument("--period-format", help="Spark date pattern of the feed's periods (default: ISO)")
         sub.add_argument("--strict", action="store_true", help="fail on unreadable dates and repeated sales keys")
         return sub
 

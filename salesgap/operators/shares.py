@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
@@ -38,9 +38,24 @@ def feed_columns(buy_box: DataFrame, with_load_time: bool = False) -> DataFrame:
     return require_columns(buy_box, required, "buy_box")
 
 
-def typed_feed(buy_box: DataFrame) -> DataFrame:
-    """Every row of every marketplace under the report's names, with ``period`` as a moment or null."""
-    rows = feed_columns(buy_box, with_load_time=True)
+def share_moment(rows: DataFrame, run: RunParameters) -> Column:
+    """The moment that a feed row's period names, or null if it is unreadable."""
+    if not run.period_format:
+        return F.expr(read_moment(rows, "period"))
+    pattern = F.lit(run.period_format)
+    return F.when(F.try_to_timestamp("period", pattern).isNotNull(), F.to_timestamp_ntz("period", pattern))
+
+
+def _on_days(rows: DataFrame, run: RunParameters, days: Iterable[date] | None) -> DataFrame:
+    """The rows at midnight on ``days``, or all rows. Periods in the run's own format become moments."""
+    if run.period_format:
+        rows = rows.withColumn("period", share_moment(rows, run))
+    return rows if days is None else rows.where(is_midnight_in(rows, "period", days))
+
+
+def typed_feed(buy_box: DataFrame, run: RunParameters, days: Iterable[date] | None = None) -> DataFrame:
+    """The rows of every marketplace and range under the report's names, with ``period`` as a moment or null."""
+    rows = _on_days(feed_columns(buy_box, with_load_time=True), run, days)
     period = f"{read_moment(rows, 'period')} AS period"
     return rows.selectExpr(*_SHARE_COLUMNS, period, "marketplace", "reporting_range", _LOADED_AT)
 
@@ -56,8 +71,8 @@ def marketplace_rows(
         (F.col("marketplace") == run.marketplace) & (F.col("reporting_range") == run.reporting_range)
     )
     if run.strict:
-        require_readable(rows, {"period": read_moment(rows, "period")}, "buy_box")
-    return rows if days is None else rows.where(is_midnight_in(rows, "period", days))
+        require_readable(rows, {"period": share_moment(rows, run)}, "buy_box")
+    return _on_days(rows, run, days)
 
 
 def select_shares(

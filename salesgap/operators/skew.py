@@ -36,7 +36,12 @@ def co_locate(rows: DataFrame, key: str, hot: bool) -> DataFrame:
     With a ``hot`` key the rows are left as they are. Each later aggregation then reduces them
     before a shuffle of its own, which moves more data but never overloads a task.
     """
-    return rows if hot else rows.repartition(_shuffle_partitions(rows), key)
+    if hot:
+        return rows
+    # Spark may merge small partitions only if their number is left open. With one per core, that would just idle cores.
+    partitions = _shuffle_partitions(rows)
+    one_per_core = partitions <= rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(partitions, key) if one_per_core else rows.repartition(key)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

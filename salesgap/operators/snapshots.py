@@ -81,7 +81,7 @@ def latest_snapshot(sales_history: DataFrame, strict: bool = False) -> DataFrame
 def require_readable_dates(sales_history: DataFrame) -> None:
     """Raise ``DirtyInputError`` if a snapshot date or a period is present but unreadable."""
     rows = sales_columns(sales_history)
-    require_readable(rows, {column: read_day(rows, column) for column in ("week", "period")}, "sales_history")
+    require_readable(rows, {column: F.expr(read_day(rows, column)) for column in ("week", "period")}, "sales_history")
 
 
 def observed_sales(snapshot: DataFrame) -> DataFrame:

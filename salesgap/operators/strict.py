@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 class DirtyInputError(ValueError):
     """A strict run met an unreadable date or a repeated key."""
 
 
-def require_readable(rows: DataFrame, parsed: Mapping[str, str], table: str) -> None:
+def require_readable(rows: DataFrame, parsed: Mapping[str, Column], table: str) -> None:
     """Raise if a column holds a value for which its expression in ``parsed`` gives null."""
-    unreadable = " OR ".join(f"({column} IS NOT NULL AND {value} IS NULL)" for column, value in parsed.items())
+    unreadable = reduce(or_, (F.isnotnull(column) & value.isNull() for column, value in parsed.items()))
     example = rows.where(unreadable).select(*parsed).first()
     if example:
         raise DirtyInputError(f"{table} has an unreadable date, for example in {example.asDict()}")

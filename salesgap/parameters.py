@@ -31,6 +31,8 @@ class RunParameters:
             forecasts reach, never their values.
         marketplace: The marketplace reported on, compared as exact text.
         reporting_range: The feed's label for weekly shares, compared as exact text.
+        period_format: A Spark date pattern, such as ``M/d/yyyy``, for a feed whose periods are not
+            written year-month-day.
         own_seller: The display name of the brand's own shop.
         window: Weeks in the moving average.
         min_horizon: Weeks that every product is forecast at least.
@@ -42,6 +44,7 @@ class RunParameters:
     as_of: date | None = None
     marketplace: str = "Main"
     reporting_range: str = "Weekly"
+    period_format: str | None = None
     own_seller: str = "Brand Storefront"
     window: int = 26
     min_horizon: int = 12

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
-from salesgap.functions.dates import is_sunday, month_start, read_day, read_moment
+from salesgap.functions.dates import is_sunday, month_start, read_day
 from salesgap.functions.measures import read_measure, total_to_cents
+from salesgap.operators.shares import current_shares, feed_columns, has_hot_product, select_shares, share_moment
 from salesgap.operators.skew import co_locate, lookup_join, with_group_totals
-from salesgap.operators.shares import current_shares, feed_columns, has_hot_product, select_shares
 from salesgap.operators.snapshots import sales_columns, typed_sales
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize, output_path
@@ -92,8 +92,12 @@ def buy_box_input_check(
     """Count the feed's rows by marketplace, range and verdict. Bad rows go to ``<output_dir>/buy_box_quarantine``."""
     buy_box = read_buy_box(spark, data_dir)
     raw = feed_columns(buy_box, with_load_time="loaded_at" in buy_box.columns)
-    rows = raw.withColumn("is_weekly", F.col("reporting_range") == run.reporting_range).selectExpr(
-        "*", f"{read_moment(raw, 'period')} AS moment", f"{read_measure('observed_buy_box')} AS share"
+    rows = raw.withColumns(
+        {
+            "is_weekly": F.col("reporting_range") == run.reporting_range,
+            "moment": share_moment(raw, run),
+            "share": F.expr(read_measure("observed_buy_box")),
+        }
     )
     verdicts = rows.selectExpr(
         *raw.columns,

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from salesgap.functions import exprs
 from salesgap.functions.dates import add_weeks
 from salesgap.operators.components import connected_groups
-from salesgap.operators.skew import lookup_join, match_sides, with_group_totals
 from salesgap.operators.overlap import overlapping_sellers
 from salesgap.operators.shares import has_hot_product, held_shares
+from salesgap.operators.skew import match_sides, with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize
 from salesgap.sources.inputs import read_buy_box

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
-from salesgap.functions.dates import add_weeks, date_literal, is_midnight_in, is_sunday
+from salesgap.functions.dates import add_weeks, date_literal, is_sunday
 from salesgap.functions.names import spelling_key
-from salesgap.operators.skew import lookup_join, with_group_totals
 from salesgap.operators.shares import IS_HELD, feed_columns, held_shares, last_loaded, leaders, share_loads, typed_feed
+from salesgap.operators.skew import lookup_join, with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize, output_path
 from salesgap.sources.inputs import read_buy_box
@@ -90,10 +90,9 @@ def seller_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_marketplace_presence(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Sellers that win the same products on the main marketplace and on others, in the run's week."""
-    feed = feed_columns(read_buy_box(spark, data_dir), with_load_time=True)
-    weekly = feed.where(F.col("reporting_range") == run.reporting_range)
-    week = weekly.where(is_midnight_in(feed, "period", [run.start_date]))
-    wins = typed_feed(week).dropna(subset=["product_id", "seller_name", "marketplace"]).where(IS_HELD)
+    feed = typed_feed(read_buy_box(spark, data_dir), run, [run.start_date])
+    week = feed.where(F.col("reporting_range") == run.reporting_range)
+    wins = week.dropna(subset=["product_id", "seller_name", "marketplace"]).where(IS_HELD)
     listings = materialize(wins.selectExpr("seller_name", "product_id", "marketplace").distinct())
 
     is_main = F.col("marketplace") == run.marketplace

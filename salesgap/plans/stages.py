@@ -5,12 +5,14 @@ Every stage is a view of the operators that the run itself uses, in the order in
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesgap.functions.dates import add_weeks, date_literal, iso_text, read_day, read_moment
+from salesgap.functions.dates import add_weeks, date_literal, iso_text, read_day
 from salesgap.operators import allocation
 from salesgap.operators.series import OBSERVED_SALES, all_weeks, product_series, value_source, with_forecast
-from salesgap.operators.shares import marketplace_rows, select_shares
+from salesgap.operators.shares import marketplace_rows, select_shares, share_moment
 from salesgap.operators.snapshots import (
     require_readable_dates,
     rows_of_snapshots,
@@ -131,9 +133,9 @@ def scan_buy_box(spark: SparkSession, data_dir: str, run: RunParameters = DEFAUL
 
 
 def date_parse_inferred(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Those rows with the moment that their period names, keeping any time of day."""
-    rows = scan_buy_box(spark, data_dir, run)
-    return rows.selectExpr("*", f"{read_moment(rows, 'period')} AS moment")
+    """Those rows with the moment that their period names, in ISO or the run's own format, keeping any time of day."""
+    rows = scan_buy_box(spark, data_dir, replace(run, period_format=None, strict=False))
+    return rows.withColumn("moment", share_moment(rows, run))
 
 
 def filter_buy_box_week(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
-from salesgap.functions.dates import month_start, read_moment
+from salesgap.functions.dates import month_start
+from salesgap.operators.filters import where_computed
+from salesgap.operators.shares import share_moment, typed_feed
 from salesgap.operators.skew import lookup_join
-from salesgap.operators.shares import typed_feed
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import output_path
 from salesgap.sources.schemas import BUY_BOX
@@ -18,12 +19,17 @@ from salesgap.streaming.runner import DEFAULT_OPTIONS, MicroBatch, StreamOptions
 LATE_AFTER_DAYS = 7
 
 
-def _without_load_time(buy_box: DataFrame) -> DataFrame:
-    return typed_feed(buy_box).drop("loaded_at").where("period IS NOT NULL")
+def _readable(buy_box: DataFrame, run: RunParameters) -> DataFrame:
+    """The typed rows that have a period, without the load time, in which a row sent twice differs."""
+    return where_computed(typed_feed(buy_box, run).drop("loaded_at"), "period IS NOT NULL")
 
 
 def stream_buy_box_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    data_dir: str,
+    run: RunParameters = DEFAULT_RUN,
+    output_dir: str | None = None,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Type the arriving feed, drop rows sent twice however far apart, and set unreadable ones aside.
 
@@ -31,14 +37,14 @@ def stream_buy_box_ingest(
     """
     folder = output_path(spark, output_dir, "buy_box_ingest")
     feed = arrivals(spark, data_dir, "buy_box", BUY_BOX, options)
-    shares = StoredTable(spark, f"{folder}/shares", _without_load_time(feed).schema, month_start("period"))
+    shares = StoredTable(spark, f"{folder}/shares", _readable(feed, run).schema, month_start("period"))
     quarantine = StoredTable(spark, f"{folder}/quarantine", BUY_BOX)
 
     def ingest(batch: MicroBatch) -> None:
         if batch.pending(quarantine):
-            quarantine.append(batch.rows.where(f"{read_moment(batch.rows, 'period')} IS NULL"), batch.notes)
+            quarantine.append(batch.rows.where(share_moment(batch.rows, run).isNull()), batch.notes)
         if batch.pending(shares):
-            arrived = _without_load_time(batch.rows)
+            arrived = _readable(batch.rows, run)
             stored = shares.read(shares.partitions_of(arrived) if shares.partitions else [])
             shares.append(lookup_join(arrived.distinct(), stored, arrived.columns, "left_anti"), batch.notes)
 
@@ -59,7 +65,7 @@ def stream_feed_monitor(
     """
     folder = output_path(spark, output_dir, "feed_monitor")
     feed = (
-        typed_feed(arrivals(spark, data_dir, "buy_box", BUY_BOX, options))
+        typed_feed(arrivals(spark, data_dir, "buy_box", BUY_BOX, options), run)
         .withColumn("is_weekly", F.col("reporting_range") == run.reporting_range)
         .selectExpr("*", "CAST(loaded_at AS DATE) AS load_day", "datediff(load_day, CAST(period AS DATE)) AS lag_days")
     )

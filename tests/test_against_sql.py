@@ -20,6 +20,8 @@ from salesgap.plans import (
     dashboards_sql,
     inputs,
     inputs_sql,
+    outlook,
+    outlook_sql,
     publishing,
     publishing_sql,
     report,
@@ -85,6 +87,9 @@ STATEMENTS = {
     dashboards.storefront_leakage: dashboards_sql.STOREFRONT_LEAKAGE,
     dashboards.lost_sales_rollup: dashboards_sql.LOST_SALES_ROLLUP,
     dashboards.leakage_change_drivers: dashboards_sql.LEAKAGE_CHANGE_DRIVERS,
+    outlook.unreported_sales: outlook_sql.UNREPORTED_SALES,
+    outlook.leakage_outlook: outlook_sql.LEAKAGE_OUTLOOK,
+    outlook.storefront_recovery_curve: outlook_sql.STOREFRONT_RECOVERY_CURVE,
     sellers.buy_box_current_shares: sellers_sql.BUY_BOX_CURRENT_SHARES,
     sellers.buy_box_leaders: sellers_sql.BUY_BOX_LEADERS,
     sellers.seller_tenure_spells: sellers_sql.SELLER_TENURE_SPELLS,

@@ -98,6 +98,14 @@ def test_only_midnight_on_the_start_date_selects_a_share(spark, inputs):
     assert sorted(row.seller_name for row in weekly_buy_box(spark, data_dir).collect()) == sorted(matching)
 
 
+def test_periods_in_the_callers_format(spark, inputs):
+    data_dir = inputs(buy_box=[share("A", "s", 1, "03/30/2025"), share("B", "s", 1, "3/23/2025"), share("C", "s", 1)])
+    run = replace(DEFAULT_RUN, period_format="M/d/yyyy")
+    assert_rows(weekly_buy_box(spark, data_dir, run), [("A", "s", 1, sunday(0))])
+    with pytest.raises(DirtyInputError, match=WEEK):
+        weekly_buy_box(spark, data_dir, replace(run, strict=True))
+
+
 def test_the_marketplace_is_only_ever_a_value(spark, inputs):
     name = "it's' OR '1'='1"
     data_dir = inputs(buy_box=[share("A", "s", 1, marketplace=name), share("B", "s", 1)])
