@@ -9,7 +9,6 @@ or through others, are one business.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
 from salesgap.functions.names import spelling_key
@@ -22,10 +21,9 @@ from salesgap.session import materialize
 from salesgap.sources.inputs import read_buy_box
 
 MIN_SHARED_PRODUCTS = 3
-MIN_NAME_SIMILARITY = 0.8
-MIN_PRODUCT_OVERLAP = 0.5
-# The fraction of the shared products on which the two accounts moved together.
-MIN_TIMING_AGREEMENT = 0.6
+# The three scores, each from 0 to 1, and the value from which each counts as a sign.
+SIGNS = {"name_similarity": 0.8, "product_overlap": 0.5, "timing_agreement": 0.6}
+SIGNS_FOR_A_LINK = 2
 TIMING_SLACK_DAYS = 7
 # A word in more account names than this, such as "Outlet", says nothing about who is behind them.
 MAX_ACCOUNTS_PER_WORD = 5
@@ -35,8 +33,8 @@ def seller_alias_resolution(spark: SparkSession, data_dir: str, run: RunParamete
     """Every seller name that ever won a buy box, with the business behind it.
 
     ``business`` is that business's most frequent name, and ``accounts`` and ``names`` count its
-    accounts and their spellings. ``evidence`` lists the signs that link this name's account to
-    another, and is null for an account that stands alone.
+    accounts and their spellings. ``closest_account`` is the other account with the most signs, if
+    any has one. It comes with its three scores, so that links and near misses can be checked by hand.
     """
     wins = select_shares(read_buy_box(spark, data_dir), run).where(f"{HAS_NAMES} AND {IS_HELD}")
     listings = materialize(
@@ -47,22 +45,28 @@ def seller_alias_resolution(spark: SparkSession, data_dir: str, run: RunParamete
     counted = listings.groupBy("seller_name").agg(*exprs("sum(wins) AS wins"))
     names = materialize(counted.withColumn("account", spelling_key("seller_name")))
     tenures = materialize(_tenures(listings, names))
-    links = materialize(_links(tenures, _distinctive_names(names.select("account").distinct())))
+    suspects = materialize(_suspects(tenures, _distinctive_names(names.select("account").distinct())))
 
-    evidence = (
-        links.selectExpr("explode(array(seller_a, seller_b)) AS account", "signs")
-        .groupBy("account")
-        .agg(*exprs("array_join(sort_array(array_distinct(flatten(collect_set(signs)))), ', ') AS evidence"))
-    )
-    roots = connected_groups(links.select("seller_a", "seller_b")).withColumnRenamed("member", "account")
-    grouped = lookup_join(names, evidence.join(roots, "account", "left"), ["account"])
+    links = suspects.where(f"signs >= {SIGNS_FOR_A_LINK}").select("seller_a", "seller_b")
+    roots = connected_groups(links).withColumnRenamed("member", "account")
+    grouped = lookup_join(names, _closest(suspects).join(roots, "account", "left"), ["account"])
     totals = {
         "business": "min_by(seller_name, struct(-wins, seller_name))",
         "accounts": "count(DISTINCT account)",
         "names": "count(*)",
     }
     businesses = with_group_totals(grouped.selectExpr("*", "coalesce(root, account) AS owner"), ["owner"], totals)
-    return businesses.selectExpr("seller_name", "account", *totals, "evidence")
+    return businesses.selectExpr("seller_name", "account", *totals, "closest.*")
+
+
+def _closest(suspects: DataFrame) -> DataFrame:
+    both_ways = suspects.selectExpr(
+        "*", "stack(2, seller_a, seller_b, seller_b, seller_a) AS (account, closest_account)"
+    )
+    strength = f"struct(signs, {' + '.join(SIGNS)}, closest_account)"
+    return both_ways.groupBy("account").agg(
+        *exprs(f"max_by(struct(closest_account, {', '.join(SIGNS)}), {strength}) AS closest")
+    )
 
 
 def _tenures(listings: DataFrame, names: DataFrame) -> DataFrame:
@@ -91,28 +95,31 @@ def _distinctive_names(accounts: DataFrame) -> DataFrame:
     return counted.groupBy("account").agg(*exprs(f"coalesce(nullif({rare_words}, ''), account) AS core"))
 
 
-def _links(tenures: DataFrame, cores: DataFrame) -> DataFrame:
-    """The pairs of accounts that show at least two signs, with those ``signs``."""
+def _suspects(tenures: DataFrame, cores: DataFrame) -> DataFrame:
+    """The pairs of accounts with similar names or products, with their scores and their number of ``signs``.
+
+    ``timing_agreement`` is the fraction of their shared products on which one came or left just as
+    the other did, which includes one taking over from the other.
+    """
     pairs = overlapping_sellers(tenures.selectExpr("account AS seller_name", "product_id"), MIN_SHARED_PRODUCTS)
     for side in "ab":
         pairs = lookup_join(pairs, cores.toDF(f"seller_{side}", f"core_{side}"), [f"seller_{side}"])
-    similarity = "1 - levenshtein(core_a, core_b) / greatest(length(core_a), length(core_b))"
-    suspects = pairs.selectExpr(
+    is_sign = {score: f"{score} >= {threshold}" for score, threshold in SIGNS.items()}
+    candidates = pairs.selectExpr(
         "seller_a",
         "seller_b",
-        f"coalesce({similarity} >= {MIN_NAME_SIMILARITY}, false) AS name",
-        f"overlap >= {MIN_PRODUCT_OVERLAP} AS products",
+        "coalesce(1 - levenshtein(core_a, core_b) / greatest(length(core_a), length(core_b)), 0) AS name_similarity",
+        "overlap AS product_overlap",
         "if(products_a <= products_b, seller_a, seller_b) AS account",
         "if(products_a <= products_b, seller_b, seller_a) AS other",
-    ).where("name OR products")
+    ).where(f"{is_sign['name_similarity']} OR {is_sign['product_overlap']}")
 
     # The smaller account's products are looked up in the larger one's.
     others = tenures.toDF("other", "product_id", "other_entry", "other_exit")
-    shared = lookup_join(tenures.join(suspects, "account"), others, ["other", "product_id"], "inner")
+    shared = lookup_join(tenures.join(candidates, "account"), others, ["other", "product_id"], "inner")
     moves = ("entry", "exit")
-    closest_moves = ", ".join(f"abs(datediff({own}, other_{other}))" for own in moves for other in moves)
-    timing = f"count_if(least({closest_moves}) <= {TIMING_SLACK_DAYS}) / count(*) >= {MIN_TIMING_AGREEMENT} AS timing"
-    compared = shared.groupBy("seller_a", "seller_b", "name", "products").agg(F.expr(timing))
-    signs = ", ".join(f"if({sign}, '{sign}', NULL)" for sign in ("name", "products", "timing"))
-    weighed = compared.selectExpr("seller_a", "seller_b", f"array_compact(array({signs})) AS signs")
-    return weighed.where("size(signs) >= 2")
+    days_apart = ", ".join(f"abs(datediff({own}, other_{other}))" for own in moves for other in moves)
+    scored = shared.groupBy("seller_a", "seller_b", "name_similarity", "product_overlap").agg(
+        *exprs(f"count_if(least({days_apart}) <= {TIMING_SLACK_DAYS}) / count(*) AS timing_agreement")
+    )
+    return scored.selectExpr("*", " + ".join(f"int({sign})" for sign in is_sign.values()) + " AS signs")

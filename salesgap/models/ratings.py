@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
+from salesgap.functions.sets import SET_HASH, set_hash
 from salesgap.operators.shares import has_hot_product, held_shares
 from salesgap.operators.skew import lookup_join, with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
@@ -21,7 +22,6 @@ ITERATIONS = 20
 ITERATIONS_PER_SAVE = 5
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_RATING = 64
-_LINE_UP = ("line_up_high", "line_up_low")
 
 
 def seller_strength_ratings(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
@@ -47,7 +47,7 @@ def rate_sellers(
     with_fields = _fields_in_place if in_place else _fields_by_shuffle
     if in_place:
         # A line-up has at most one row per seller, so the size check bounds every window as well.
-        entries = entries.repartition(*_LINE_UP).sortWithinPartitions(*_LINE_UP).persist()
+        entries = entries.repartition(*SET_HASH).sortWithinPartitions(*SET_HASH).persist()
     try:
         for done in range(1, iterations + 1):
             fields = with_fields(entries, ratings.selectExpr("seller_name", "rating"))
@@ -64,16 +64,11 @@ def rate_sellers(
 def _line_ups(held: DataFrame, hot: bool) -> DataFrame:
     """One row per seller and distinct set of competing sellers, with its contests and summed shares there.
 
-    The same sellers meet week after week, so the iterations have far fewer rows than the feed. A set
-    is named by a 128-bit hash of its members, which needs no list of them.
+    The same sellers meet week after week, so the iterations have far fewer rows than the feed.
     """
-    totals = {
-        "sellers": "count(*)",
-        "total_percent": "sum(buy_box_percent)",
-        **{half: f"bit_xor(xxhash64('{half}', seller_name))" for half in _LINE_UP},
-    }
+    totals = {"sellers": "count(*)", "total_percent": "sum(buy_box_percent)", **set_hash("seller_name")}
     contests = with_group_totals(held, ["product_id", "period"], totals, hot).where("sellers > 1")
-    return contests.groupBy(*_LINE_UP, "seller_name").agg(
+    return contests.groupBy(*SET_HASH, "seller_name").agg(
         *exprs("count(*) AS contests", "sum(buy_box_percent / total_percent) AS wins")
     )
 
@@ -81,9 +76,9 @@ def _line_ups(held: DataFrame, hot: bool) -> DataFrame:
 def _fields_in_place(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add ``field``, the summed ratings of each entry's line-up."""
     rated = entries.join(F.broadcast(ratings), "seller_name")
-    return with_group_totals(rated, _LINE_UP, {"field": "sum(rating)"}, hot=False)
+    return with_group_totals(rated, SET_HASH, {"field": "sum(rating)"}, hot=False)
 
 
 def _fields_by_shuffle(entries: DataFrame, ratings: DataFrame) -> DataFrame:
-    fields = lookup_join(entries, ratings, ["seller_name"]).groupBy(*_LINE_UP).agg(*exprs("sum(rating) AS field"))
-    return lookup_join(entries, fields, _LINE_UP)
+    fields = lookup_join(entries, ratings, ["seller_name"]).groupBy(*SET_HASH).agg(*exprs("sum(rating) AS field"))
+    return lookup_join(entries, fields, SET_HASH)

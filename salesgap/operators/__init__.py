@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where rows are stored."""
+"""Transformations from DataFrames to DataFrames. They know nothing of where the inputs and outputs are kept."""

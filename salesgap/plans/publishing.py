@@ -98,11 +98,13 @@ def report_delete_scope(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def report_create_and_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Create the report table on first use and append every waiting batch to it, oldest first."""
+    """Create the report table on first use and append each waiting batch to it once, oldest first."""
     target = _report_table(spark, output_dir)
     batches = read_report_batches(spark, data_dir)
     for batch_id in publish.batch_ids(batches):
-        target.append(publish.one_batch(batches, batch_id))
+        note = f"batch {batch_id}"
+        if note not in target.notes:
+            target.append(publish.one_batch(batches, batch_id), notes={note: "appended"})
     return target.read()
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesgap.functions import exprs
 from salesgap.functions.dates import add_weeks
+from salesgap.functions.sets import SET_HASH, set_hash
 from salesgap.operators.components import connected_groups
 from salesgap.operators.overlap import overlapping_sellers
 from salesgap.operators.shares import has_hot_product, held_shares
-from salesgap.operators.skew import match_sides, with_group_totals
+from salesgap.operators.skew import lookup_join, match_sides, with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize
 from salesgap.sources.inputs import read_buy_box
@@ -29,19 +30,32 @@ def seller_overlap_pairs(spark: SparkSession, data_dir: str, run: RunParameters
 
 
 def seller_networks(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Groups of sellers that are linked, directly or through others, by selling largely the same products."""
+    """Groups of sellers that are linked, directly or through others, by selling largely the same products.
+
+    Sellers with exactly the same products are all linked to one another, so one stands in for the
+    rest. However many such twins there are, they are counted and never paired.
+    """
     ranges = _ranges(spark, data_dir, run)
-    pairs = overlapping_sellers(ranges, MIN_SHARED_PRODUCTS)
-    links = materialize(pairs.where(f"overlap >= {MIN_LINK_OVERLAP}").select("seller_a", "seller_b"))
-    facts = (
-        ranges.select("seller_name")
-        .unionByName(links.selectExpr("explode(array(seller_a, seller_b)) AS seller_name", "1 AS link"), True)
-        .unionByName(connected_groups(links).selectExpr("member AS seller_name", "root"), True)
+    hashes = (f"{aggregate} AS {name}" for name, aggregate in set_hash("product_id").items())
+    sellers = ranges.groupBy("seller_name").agg(*exprs("count(*) AS products", *hashes))
+    twins = materialize(with_group_totals(sellers, SET_HASH, {"stand_in": "min(seller_name)", "twins": "count(*)"}))
+    stand_ins = twins.where("seller_name = stand_in").selectExpr("seller_name", "twins")
+
+    pairs = overlapping_sellers(lookup_join(ranges, stand_ins, ["seller_name"], "left_semi"), MIN_SHARED_PRODUCTS)
+    links = materialize(pairs.where(f"overlap >= {MIN_LINK_OVERLAP}").selectExpr("seller_a", "seller_b"))
+    both_ways = links.selectExpr("stack(2, seller_a, seller_b, seller_b, seller_a) AS (stand_in, seller_name)")
+    linked = (
+        lookup_join(both_ways, stand_ins, ["seller_name"])
+        .groupBy("stand_in")
+        .agg(*exprs("sum(twins) AS other_links"))
+        .join(connected_groups(links).withColumnRenamed("member", "stand_in"), "stand_in", "left")
     )
-    sellers = facts.groupBy("seller_name").agg(
-        *exprs("coalesce(min(root), seller_name) AS network", "count(link) AS links")
+    members = lookup_join(twins, linked, ["stand_in"]).selectExpr(
+        "seller_name",
+        f"if(products < {MIN_SHARED_PRODUCTS}, seller_name, coalesce(root, stand_in)) AS network",
+        f"if(products < {MIN_SHARED_PRODUCTS}, 0, twins - 1 + coalesce(other_links, 0)) AS links",
     )
-    return with_group_totals(sellers, ["network"], {"network_size": "count(*)"}).selectExpr(
+    return with_group_totals(members, ["network"], {"network_size": "count(*)"}).selectExpr(
         "seller_name", "network", "network_size", "links"
     )
 

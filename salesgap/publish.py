@@ -52,19 +52,23 @@ def publish_all_weeks(
     return sorted(staged)
 
 
+def _missing_sundays(stored: set[date], until: date) -> list[date]:
+    first = min(stored)
+    days = (first + timedelta(days=offset) for offset in range((until - first).days + 1))
+    return [day for day in days if day.isoweekday() == 7 and day not in stored]
+
+
 def catch_up(buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters) -> list[str]:
     """Publish the Sundays from the table's first week to the day of the run that it lacks, and name them."""
-    stored = {date.fromisoformat(week) for week in target.partitions}
-    if stored:
-        first = min(stored)
-        days = (first + timedelta(days=offset) for offset in range((run.as_of - first).days + 1))
-        missing = [day for day in days if day.isoweekday() == 7 and day not in stored]
+    if target.partitions:
+        missing = _missing_sundays({date.fromisoformat(week) for week in target.partitions}, run.as_of)
         if not missing:
             return []
         shares = select_shares(buy_box, run, missing)
     else:
+        missing = []
         shares = select_shares(buy_box, run).where(f"{is_sunday('period')} AND period <= {date_literal(run.as_of)}")
-    staged = target.stage(report_any_weeks(shares, sales_history, run))
+    staged = target.stage(report_any_weeks(shares, sales_history, run), [day.isoformat() for day in missing])
     target.commit(staged)
     return sorted(staged)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +28,8 @@ class ReportTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, REPORT, partition_by="period")
 
-    def stage(self, rows: DataFrame) -> dict[str, str]:
-        staged = super().stage(rows)
+    def stage(self, rows: DataFrame, expected: Collection[str] = ()) -> dict[str, str]:
+        staged = super().stage(rows, expected)
         _require_iso_dates(staged)
         return staged
 

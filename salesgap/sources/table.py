@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ from salesgap.sources.schemas import SchemaError, conform, empty_rows
 Notes = Mapping[str, int | str]
 
 _WHOLE_TABLE = "all"
+# Up to this many partitions, every task may write a file to each. For more, the rows are regrouped first.
+_FEW_PARTITIONS = 4
 
 
 class StoredTable:
@@ -81,29 +83,34 @@ class StoredTable:
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self.commit(self.stage(rows), notes=notes)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, notes: Notes | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, notes: Notes | None = None) -> None:
         """Put ``rows`` in the place of the named partitions, or of the whole table."""
-        self.commit(self.stage(rows), self.partitions if partitions is None else partitions, notes)
+        self.commit(self.stage(rows, partitions or ()), self.partitions if partitions is None else partitions, notes)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None
     ) -> list[str]:
         """Rewrite the partitions that ``rows`` touch as ``combine(their rows plus these)``, and name them."""
-        stored = self.partitions_of(rows) if self._folders else []
-        staged = self.stage(combine(self.read(stored).unionByName(rows)))
-        self.commit(staged, stored, notes)
-        return sorted({*stored, *staged})
+        touched = self.partitions_of(rows) if self._folders else []
+        staged = self.stage(combine(self.read(touched).unionByName(rows)), touched)
+        self.commit(staged, touched, notes)
+        return sorted({*touched, *staged})
 
-    def stage(self, rows: DataFrame) -> dict[str, str]:
-        """Write ``rows`` where no reader sees them yet, and return the new folder of each partition."""
+    def stage(self, rows: DataFrame, expected: Collection[str] = ()) -> dict[str, str]:
+        """Write ``rows`` where no reader sees them yet, and return the new folder of each partition.
+
+        Naming the ``expected`` partitions saves a shuffle if they are few.
+        """
         rows = conform(rows, self.schema)
         write = f"data/{uuid.uuid4().hex}"
         target = self._root / write
         if not self._label:
             rows.write.parquet(target.path)
             return {_WHOLE_TABLE: write}
-        # Rebalancing packs small partitions into few files and spreads a large one over many tasks.
-        labelled = rows.selectExpr("*", f"{self._label} AS part").hint("rebalance", "part")
+        labelled = rows.selectExpr("*", f"{self._label} AS part")
+        if not 0 < len(expected) <= _FEW_PARTITIONS:
+            # Rebalancing packs small partitions into few files and spreads a large one over many tasks.
+            labelled = labelled.hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(target.path)
         names = [name for name in target.names() if name.startswith("part=")]
         return {unquote(name.removeprefix("part=")): f"{write}/{name}" for name in names}

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesgap.sources.inputs import has_input
 from salesgap.sources.table import Notes, StoredTable
 
 _LAST_BATCH = "last micro-batch"
@@ -56,6 +57,8 @@ class MicroBatch:
 
 def arrivals(spark: SparkSession, data_dir: str, table: str, schema: StructType, options: StreamOptions) -> DataFrame:
     """The files of an input table as a stream under a declared schema."""
+    if not has_input(spark, data_dir, table):
+        raise FileNotFoundError(f"no input table {table} in {data_dir}")
     reader = spark.readStream.schema(schema)
     if options.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", options.files_per_batch)

@@ -200,18 +200,20 @@ def test_planted_aliases_are_found_and_rivals_are_not(spark, inputs):
     rows += present("Steady Rival", range(20, 26), -30, 0) + present("Other Contender", range(20, 26), -30, 0)
     rows += present("Marlowe Outlet", range(30, 34), -30, 0) + present("Marlow Outlet", range(35, 39), -30, 0)
 
-    found = seller_alias_resolution(spark, inputs(buy_box=rows)).where("names > 1").drop("account")
+    found = seller_alias_resolution(spark, inputs(buy_box=rows))
     assert_rows(
-        found,
+        found.where("names > 1").drop("account", "name_similarity"),
         [
-            ("Norvale Outlet", "Norvale Outlet", 2, 3, "name, products"),
-            ("norvale  outlet", "Norvale Outlet", 2, 3, "name, products"),
-            ("Norvale2 Outlet", "Norvale Outlet", 2, 3, "name, products"),
-            ("Quillon Outlet", "Quillon Outlet", 3, 3, "products, timing"),
-            ("Basktree Outlet", "Quillon Outlet", 3, 3, "name, products, timing"),
-            ("Basktree's Outlet", "Quillon Outlet", 3, 3, "name, timing"),
+            ("Norvale Outlet", "Norvale Outlet", 2, 3, "NORVALE2 OUTLET", 5 / 7, 0),
+            ("norvale  outlet", "Norvale Outlet", 2, 3, "NORVALE2 OUTLET", 5 / 7, 0),
+            ("Norvale2 Outlet", "Norvale Outlet", 2, 3, "NORVALE OUTLET", 5 / 7, 0),
+            ("Quillon Outlet", "Quillon Outlet", 3, 3, "BASKTREE OUTLET", 1, 1),
+            ("Basktree Outlet", "Quillon Outlet", 3, 3, "BASKTREE'S OUTLET", 3 / 11, 1),
+            ("Basktree's Outlet", "Quillon Outlet", 3, 3, "BASKTREE OUTLET", 3 / 11, 1),
         ],
     )
+    near_miss = found.where("seller_name = 'Steady Rival'").first()
+    assert (near_miss.accounts, near_miss.closest_account, near_miss.product_overlap) == (1, "OTHER CONTENDER", 1)
 
 
 def test_every_winning_name_maps_to_a_business_that_maps_to_itself(spark, odd_dir):

@@ -11,7 +11,7 @@ from salesgap.parameters import DEFAULT_RUN
 from salesgap.plans import accuracy, dashboards, inputs, report, rivalry, sellers, series, snapshots, stages
 from salesgap.sources.inputs import read_buy_box
 from tests.odd_rows import odd_tables
-from tests.support import SCHEMAS, add_file, assert_matches_sql, sale, share, sunday
+from tests.support import SCHEMAS, add_file, assert_matches_sql, assert_rows, sale, share, sunday
 from tests.test_against_sql import STATEMENTS
 
 
@@ -88,6 +88,14 @@ def test_the_plans_for_a_hot_product_give_the_same_results(spark, hot_dir, setti
         assert_matches_sql(job(spark, hot_dir), hot_dir, STATEMENTS[job])
 
 
+def test_a_crowd_of_identical_sellers_forms_a_network_without_being_paired(spark, tmp_path):
+    crowd = 40_000
+    rows = [share(product, f"twin {n:05}", 1) for n in range(crowd) for product in "ABC"]
+    add_file(tmp_path, "buy_box", rows + [share(product, "wider", 1) for product in "ABCD"])
+    networks = rivalry.seller_networks(spark, str(tmp_path)).drop("seller_name").distinct()
+    assert_rows(networks, [("twin 00000", crowd + 1, crowd)])
+
+
 def test_anchors_too_large_to_broadcast_are_joined_with_the_hot_product_split(spark, hot_dir, settings):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
