@@ -18,6 +18,7 @@ from salesgap.parameters import RunParameters, read_date
 from salesgap.session import build_session
 from salesgap.sources.inputs import query_inputs, read_input
 from salesgap.sources.report_table import ReportTable
+from salesgap.sources.table import read_stored
 from salesgap.streaming.runner import StreamOptions
 
 _RUN_OPTIONS = ("marketplace", "reporting_range", "own_seller")
@@ -56,6 +57,11 @@ def _inputs(spark: SparkSession, args: argparse.Namespace, *tables: str) -> list
     return [read_input(spark, args.data, table) for table in tables]
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace, run: RunParameters) -> dict:
+    (published,) = _inputs(spark, args, "published_report")
+    return {"adopted": publish.adopt(published, ReportTable(spark, args.target))}
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace, run: RunParameters) -> dict:
     inputs = _inputs(spark, args, "buy_box", "sales_history")
     return asdict(publish.publish_week(*inputs, ReportTable(spark, args.target), run))
@@ -90,7 +96,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace, run: RunParameters) -> None:
-    _deliver(ReportTable(spark, args.target).read(args.start_date and [run.start_date.isoformat()]), args)
+    report = read_stored(spark, args.target)
+    _deliver(report.where(report.period == run.start_date.isoformat()) if args.start_date else report, args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace, run: RunParameters) -> None:
@@ -133,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--format", default="parquet", help="file format of the result (default: parquet)")
         return sub
 
+    writing(command("adopt", _adopt, "start a new report table from the published_report input"))
     writing(command("publish", _publish, "compute one week and store it", needs_week=True))
     writing(command("backfill", _backfill, "rebuild every week of the share feed"))
     writing(command("catch-up", _catch_up, "publish the weeks that the report table lacks"))

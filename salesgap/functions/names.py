@@ -1,5 +1,8 @@
 """Comparing seller names and repairing product codes."""
 
+import re
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,12 +11,12 @@ from pyspark.sql import functions as F
 def spelling_key(name: str) -> Column:
     """What a name's spellings have in common: Unicode form NFC, single inner spaces, full upper case.
 
-    Spark has no Unicode normalisation, so this runs in Python. Apply it to distinct names only.
+    Spark has no Unicode normalisation, so this runs in Python. Apply it to distinct, non-null names only.
     """
 
     @F.pandas_udf("string")
     def key(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC").str.strip(" ").str.replace(" +", " ", regex=True).str.upper()
+        return names.map(lambda text: re.sub(" +", " ", unicodedata.normalize("NFC", text).strip(" ")).upper())
 
     return key(name)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from salesgap.functions import exprs
-from salesgap.functions.dates import add_weeks, is_sunday, sunday_on_or_before
+from salesgap.functions.dates import add_weeks, is_sunday, sunday_on_or_before, weeks_between
 from salesgap.operators.series import OBSERVED_SALES, PRODUCT_WEEKS
 from salesgap.operators.snapshots import observed_sales
 from salesgap.parameters import DEFAULT_RUN, RunParameters
@@ -19,6 +19,7 @@ MIN_CASES = 8
 # Errors this close count as equal, and the smaller setting wins.
 TIE_MARGIN = 1e-6
 SEASON_WEEKS = 52
+_SOME_SUNDAY = "DATE'2023-01-01'"
 
 
 def _best_fit(error: str) -> str:
@@ -27,7 +28,12 @@ def _best_fit(error: str) -> str:
 
 
 def forecast_window_selection(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """For each product, the moving-average length that would have forecast next week best."""
+    """For each product, the moving-average length that would have forecast next week best.
+
+    Lengths are compared by their mean absolute error on the observed weeks that follow an observed
+    week. Every mean is a difference of two running totals, so long windows cost no more than short
+    ones.
+    """
     windows = sorted({*WINDOWS, run.window})
     weeks = sales_series_filled(spark, data_dir, run).where("sales IS NOT NULL")
     summed = weeks.selectExpr(
@@ -57,7 +63,11 @@ def forecast_window_selection(spark: SparkSession, data_dir: str, run: RunParame
 
 
 def sales_smoothing_fit(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Exponential smoothing with each product's best weight, which follows changes faster than a moving average."""
+    """Exponential smoothing with each product's best weight, which follows changes faster than a moving average.
+
+    Only observed values are used, and gaps are skipped. The best ``alpha`` has the least one-step
+    error, and its final level is ``next_forecast``.
+    """
     observed = observed_sales(latest_sales_snapshot(spark, data_dir, run))
     # At most one value per Sunday, so the calendar bounds the list.
     products = observed.groupBy("product_id").agg(
@@ -78,7 +88,7 @@ def sales_smoothing_fit(spark: SparkSession, data_dir: str, run: RunParameters =
 
 def _season_terms(period: str) -> list[str]:
     """Trend, sine and cosine. Where time is counted from changes neither the fitted curve nor its slope."""
-    weeks = f"(unix_date({period}) DIV 7)"
+    weeks = weeks_between(_SOME_SUNDAY, period)
     angle = f"2 * pi() * pmod({weeks}, {SEASON_WEEKS}) / {SEASON_WEEKS}"
     return [f"double({weeks})", f"sin({angle})", f"cos({angle})"]
 

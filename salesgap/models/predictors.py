@@ -136,7 +136,11 @@ def buy_box_loss_risk(
 
 
 def storefront_share_effect(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """How a product's log sales move with the buy-box share of the brand's own shop, within products."""
+    """How a product's log sales move with the buy-box share of the brand's own shop, within products.
+
+    One row. Each product is compared only with itself, so its size drops out. ``slope`` is the change
+    in log sales between holding none and all of the buy box; the report assumes that it is 0.
+    """
     loads = share_loads(read_buy_box(spark, data_dir), run)
     own_shares = last_loaded(loads.where(F.col("seller_name") == run.own_seller))
     sales = observed_sales(latest_sales_snapshot(spark, data_dir, run))

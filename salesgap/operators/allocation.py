@@ -28,10 +28,14 @@ def anchor_one_week(buy_box: DataFrame, sales_history: DataFrame, run: RunParame
     return lookup_join(shares, anchors, ["product_id"])
 
 
+def latest_forecasts(sales_history: DataFrame, run: RunParameters) -> DataFrame:
+    """The series of every product of the newest snapshot, with its forecast."""
+    return with_forecast(product_series(latest_snapshot(sales_history, run.strict)), run)
+
+
 def expected_sales(sales_history: DataFrame, run: RunParameters) -> DataFrame:
     """One row per product with its flag and an array of its expected sales in every week it covers."""
-    forecasts = with_forecast(product_series(latest_snapshot(sales_history, run.strict)), run)
-    return forecasts.selectExpr(
+    return latest_forecasts(sales_history, run).selectExpr(
         "product_id",
         f"{short_history_flag('weeks_available', run.short_history_weeks)} AS flag",
         "first_sunday",

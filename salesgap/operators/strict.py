@@ -16,6 +16,8 @@ class DirtyInputError(ValueError):
 
 def require_readable(rows: DataFrame, parsed: Mapping[str, Column], table: str) -> None:
     """Raise if a column holds a value for which its expression in ``parsed`` gives null."""
+    if rows.isStreaming:
+        raise ValueError("a stream cannot be strict, as one bad row would stop it for good")
     unreadable = reduce(or_, (F.isnotnull(column) & value.isNull() for column, value in parsed.items()))
     example = rows.where(unreadable).select(*parsed).first()
     if example:

@@ -25,7 +25,12 @@ _WAPE = "try_divide(sum(abs(error)), sum(abs(actual))) AS wape"
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """The forecast's error by weeks ahead, from every past week, for short and for long histories."""
+    """The forecast's error by weeks ahead, from every past week, for short and for long histories.
+
+    Each observed week is an origin, and each later observed week within the minimum horizon a case.
+    ``bias`` is positive if forecasts are too high, and ``wape`` is the absolute error relative to the
+    sales.
+    """
     cases = backtest_cases(sales_series_filled(spark, data_dir, run), run).selectExpr("*", "forecast - actual AS error")
     return cases.groupBy("step", "short_history").agg(
         *exprs(_CASES, _MAE, "sqrt(avg(error * error)) AS rmse", "avg(error) AS bias", _WAPE)
@@ -33,7 +38,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str, run: RunParameters = D
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """An 80% range around each forecast, from the relative errors that the same step made in the past."""
+    """An 80% range around each forecast, from the relative errors that the same step made in the past.
+
+    The ratios of actual to forecast sales are pooled over all products, so a step has one pair of
+    factors. Steps that the backtest does not reach, and forecasts of about zero or less, get no range.
+    """
     series = product_series(latest_sales_snapshot(spark, data_dir, run))
     factors = (
         backtest_cases(history_weeks(series), run)
@@ -49,7 +58,11 @@ def forecast_intervals(spark: SparkSession, data_dir: str, run: RunParameters =
 
 
 def forecast_vs_later_actuals(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """The forecasts that older snapshots gave, set against the sales in the newest one."""
+    """The forecasts that older snapshots gave, set against the sales in the newest one.
+
+    Each snapshot is filled and forecast alone, as of its own date. Only real figures serve as
+    ``actual``.
+    """
     sales_history = read_sales_history(spark, data_dir)
     weeks = snapshot_weeks(sales_history)
     older = product_series(clean_snapshots(sales_history, weeks[:-1]), several=True)
@@ -60,7 +73,10 @@ def forecast_vs_later_actuals(spark: SparkSession, data_dir: str, run: RunParame
 
 
 def interpolation_holdout_error(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """How far linear gap filling is from the truth, by gap width, when each observed week is left out in turn."""
+    """How far linear gap filling is from the truth, by gap width, when each observed week is left out in turn.
+
+    ``span_weeks`` is the distance between the two observed weeks that the estimate is drawn from.
+    """
     weeks = observed_sales(latest_sales_snapshot(spark, data_dir, run)).selectExpr(
         "period",
         "sales AS actual",

@@ -18,7 +18,11 @@ from salesgap.sources.inputs import read_buy_box, read_sales_history
 
 
 def anchor_source_mix(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """How much of each week's figure rests on observed, filled, forecast or imputed sales."""
+    """How much of each week's figure rests on observed, filled, forecast or imputed sales.
+
+    One row per date and source, over all dates of the feed. The report's flag does not tell this, as it
+    only measures the length of a history.
+    """
     shares = select_shares(read_buy_box(spark, data_dir), run)
     rows = allocate_any_weeks(shares, read_sales_history(spark, data_dir), run).selectExpr(
         "* EXCEPT (source)",
@@ -72,7 +76,11 @@ def imputation_sensitivity(spark: SparkSession, data_dir: str, run: RunParameter
 
 
 def unmatched_product_codes(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Why listed products got no anchor of their own, with a repair for mangled codes."""
+    """Why listed products got no anchor of their own, with a repair for mangled codes.
+
+    One row per such code. Its ``reason`` is the first that applies: the series does not cover the week,
+    the newest snapshot lost the product, the repaired code is known, or nothing is.
+    """
     sales_history = read_sales_history(spark, data_dir)
     current = week_baseline(sales_history, run).selectExpr("product_id", "anchor", "true AS is_current")
     ever_sold = typed_sales(sales_history).where("product_id IS NOT NULL").select("product_id").distinct()

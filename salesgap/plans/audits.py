@@ -24,7 +24,11 @@ MAX_TOTAL_PERCENT = 100.505
 
 
 def report_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored week's repeated rows, lost keys, wrong arithmetic and products allocated more than once."""
+    """Each stored week's repeated rows, lost keys, wrong arithmetic and products allocated more than once.
+
+    One row per week. A product is over-allocated if its shares add up to more than rounding can
+    explain.
+    """
     report = read_published_report(spark, data_dir)
     expected = "anchor * buy_box_percent / 100"
     miscalculated = f"abs(lost_sales - {expected}) > {ARITHMETIC_TOLERANCE} OR isnull(lost_sales) <> isnull({expected})"
@@ -64,7 +68,11 @@ def _stored_weeks(report: DataFrame) -> list[date]:
 
 
 def report_restatement(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """The stored report against what today's inputs give, including stale rows that no rerun would remove."""
+    """The stored report against what today's inputs give, including stale rows that no rerun would remove.
+
+    One row per stored week and product on either side. ``status`` is ``new``, ``orphaned`` if the feed
+    no longer lists the product, ``restated`` or ``same``.
+    """
     stored = read_published_report(spark, data_dir)
     shares = select_shares(read_buy_box(spark, data_dir), run, _stored_weeks(stored))
     fresh = report_any_weeks(shares, read_sales_history(spark, data_dir), run)
@@ -87,7 +95,10 @@ def report_restatement(spark: SparkSession, data_dir: str, run: RunParameters =
 
 
 def late_share_rerun_list(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """The published weeks and products that need a rerun because shares arrived after the report was made."""
+    """The published weeks and products that need a rerun because shares arrived after the report was made.
+
+    A share row is late if it was loaded on a day after the last run of its week.
+    """
     report = read_published_report(spark, data_dir)
     last_runs = report.groupBy("period").agg(*exprs("max(CAST(report_run_date AS DATE)) AS last_run"))
     shares = select_shares(read_buy_box(spark, data_dir), run, _stored_weeks(report), with_load_time=True)
@@ -103,7 +114,11 @@ def late_share_rerun_list(spark: SparkSession, data_dir: str, run: RunParameters
 
 
 def report_replace_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry run of each waiting batch: the rows it would add and delete, and those deleted with no replacement."""
+    """Dry run of each waiting batch: the rows it would add and delete, and those deleted with no replacement.
+
+    One row per batch and week. Each batch is set against the unchanged report, and nothing is written.
+    Rows go unreplaced where a batch holds their product only in another of its weeks.
+    """
     batches = read_report_batches(spark, data_dir)
     added = batches.groupBy("batch_id", "period").agg(
         *exprs("count(DISTINCT product_id) + max(int(product_id IS NULL)) AS products", "count(*) AS added_rows")

@@ -28,7 +28,11 @@ def _marked_own(report: DataFrame, run: RunParameters) -> DataFrame:
 
 
 def lost_sales_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly league table of sellers by the sales they took, next to the week before."""
+    """Weekly league table of sellers by the sales they took, next to the week before.
+
+    Ties share a rank. ``previous_lost_sales`` is 0 if the seller was absent a week earlier, and null if
+    that week is not stored.
+    """
     totals = materialize(
         read_published_report(spark, data_dir)
         .groupBy("period", "seller_name")
@@ -71,7 +75,11 @@ def top_products_per_seller(spark: SparkSession, data_dir: str, top: int = 10) -
 
 
 def storefront_leakage(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Sales that the brand's own shop kept against those lost to others, with each product's part of the loss."""
+    """Sales that the brand's own shop kept against those lost to others, with each product's part of the loss.
+
+    One row per product, over all weeks. ``cumulative_share`` runs from the greatest loss down, so it
+    shows how few products make up most of it.
+    """
     products = (
         _marked_own(read_published_report(spark, data_dir), run)
         .groupBy("product_id")
@@ -92,7 +100,10 @@ def storefront_leakage(spark: SparkSession, data_dir: str, run: RunParameters =
 
 
 def lost_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals of the stored report by month and seller, with subtotals and a grand total."""
+    """Totals of the stored report by month and seller, with subtotals and a grand total.
+
+    ``grain`` names the level, which tells a subtotal from a seller whose name is null.
+    """
     report = read_published_report(spark, data_dir).selectExpr("*", "left(period, 7) AS month")
     totals = report.cube("month", "seller_name").agg(
         *exprs(
@@ -106,7 +117,11 @@ def lost_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_change_drivers(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Each product's weekly change in sales lost to other sellers, split into a demand and a share effect."""
+    """Each product's weekly change in sales lost to other sellers, split into a demand and a share effect.
+
+    The demand effect is the change in anchor at the old rival share, and the share effect is the change
+    in rival share at the new anchor. Together they are the whole change.
+    """
     weeks = (
         _marked_own(read_published_report(spark, data_dir), run)
         .groupBy("product_id", "period")

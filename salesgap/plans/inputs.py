@@ -43,7 +43,10 @@ def sql_source_query(
 
 
 def sales_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row count, the usable values per column and the snapshots of the whole sales history."""
+    """The row count, the usable values per column and the snapshots of the whole sales history.
+
+    One row. A date is usable if it is readable, and sales are if they are neither null nor NaN.
+    """
     return typed_sales(read_sales_history(spark, data_dir)).selectExpr(
         "count(*) AS row_count",
         *(f"count({column}) AS {column}_count" for column in ("product_id", "week", "period", "sales")),
@@ -89,7 +92,11 @@ def sales_input_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
 def buy_box_input_check(
     spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the feed's rows by marketplace, range and verdict. Bad rows go to ``<output_dir>/buy_box_quarantine``."""
+    """Count the feed's rows by marketplace, range and verdict. Bad rows go to ``<output_dir>/buy_box_quarantine``.
+
+    A row's verdict is its first fault, or ``ok``. Nothing is trimmed, so a misspelt marketplace shows
+    up under its own name.
+    """
     buy_box = read_buy_box(spark, data_dir)
     raw = feed_columns(buy_box, with_load_time="loaded_at" in buy_box.columns)
     rows = raw.withColumns(
@@ -115,7 +122,11 @@ def buy_box_input_check(
 
 
 def buy_box_share_audit(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """The product-weeks whose raw shares would make the report count too much or too little."""
+    """The product-weeks whose raw shares would make the report count too much or too little.
+
+    A listing is returned if a seller occurs twice, a share is missing or outside 0 to 100, or the
+    shares do not add up to about 100.
+    """
     buy_box = read_buy_box(spark, data_dir)
     named = select_shares(buy_box, run).where("product_id IS NOT NULL")
     shares = co_locate(named, "product_id", has_hot_product(buy_box, run))

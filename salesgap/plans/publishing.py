@@ -30,22 +30,29 @@ def _report_table(spark: SparkSession, output_dir: str | None) -> ReportTable:
 def adopt_published_report(spark: SparkSession, data_dir: str, output_dir: str | None) -> ReportTable:
     """Open the report table. On first use it is filled with the rows that earlier runs published, if any."""
     table = _report_table(spark, output_dir)
-    if not table.partitions and "adopted" not in table.notes and has_input(spark, data_dir, "published_report"):
-        table.append(read_published_report(spark, data_dir), notes={"adopted": "published_report"})
+    if has_input(spark, data_dir, "published_report"):
+        publish.adopt(read_published_report(spark, data_dir), table)
     return table
 
 
 def publish_lost_sales(
     spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
-    """Compute one week's report from the raw inputs and store it, so that a rerun replaces its own rows."""
+    """Compute one week's report from the raw inputs and store it, so that a rerun replaces its own rows.
+
+    Other weeks, and products that the week no longer lists, keep their stored rows.
+    """
     target = adopt_published_report(spark, data_dir, output_dir)
     publish.publish_week(read_buy_box(spark, data_dir), read_sales_history(spark, data_dir), target, run)
     return target.read()
 
 
 def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the JSON run requests and decide which may start a run."""
+    """Parse the JSON run requests and decide which may start a run.
+
+    One row per request. A request needs a JSON object with a non-empty ``projectId`` and a
+    ``startDate`` that is a real day written YYYY-MM-DD.
+    """
     return validate_requests(read_run_requests(spark, data_dir))
 
 
@@ -77,14 +84,22 @@ def publish_missing_weeks(
 def lost_sales_backfill(
     spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the report for every week of the share feed, in one run and into a new table."""
+    """Rebuild the report for every week of the share feed, in one run and into a new table.
+
+    Every week uses the newest sales snapshot and its own mean anchor. The weeks appear together or not
+    at all.
+    """
     target = _report_table(spark, output_dir)
     publish.publish_all_weeks(read_buy_box(spark, data_dir), read_sales_history(spark, data_dir), target, run)
     return target.read()
 
 
 def report_replace_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the newest waiting batch, replacing the stored rows of its weeks and products."""
+    """Write the newest waiting batch, replacing the stored rows of its weeks and products.
+
+    The scope is every combination of the batch's weeks and products; ``report_replace_preview`` shows
+    it in advance.
+    """
     target = adopt_published_report(spark, data_dir, output_dir)
     target.replace_batch(publish.newest_batch(read_report_batches(spark, data_dir)))
     return target.read()

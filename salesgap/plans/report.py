@@ -18,22 +18,39 @@ from salesgap.sources.inputs import read_buy_box, read_sales_history
 
 
 def lost_sales_report(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """How much of each product's expected sales in one week went to each seller that held its buy box."""
+    """How much of each product's expected sales in one week went to each seller that held its buy box.
+
+    One row per share row of the week, repeats and nulls included. ``anchor`` is the product's expected
+    sales, or the mean over the week's rows if it has none, and ``lost_sales`` is the seller's share of
+    it.
+    """
     return week_report(read_buy_box(spark, data_dir), read_sales_history(spark, data_dir), run)
 
 
 def sales_baseline(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Every product's expected sales in one week, with the length of its history and a short-history flag."""
+    """Every product's expected sales in one week, with the length of its history and a short-history flag.
+
+    The ``anchor`` is observed, filled in or forecast, and null if the product's series does not cover
+    the week.
+    """
     return week_baseline(read_sales_history(spark, data_dir), run)
 
 
 def weekly_buy_box(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """One marketplace's seller shares for one week, repeats and corrections included."""
+    """One marketplace's seller shares for one week, repeats and corrections included.
+
+    Only periods at midnight on the start date count. Names and codes stay as they are, and NaN becomes
+    null.
+    """
     return select_shares(read_buy_box(spark, data_dir), run, [run.start_date])
 
 
 def lost_sales_point_in_time(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """For each snapshot day, the report on the week before it, from only the data that had arrived by then."""
+    """For each snapshot day, the report on the week before it, from only the data that had arrived by then.
+
+    Anchors come from that snapshot alone, and shares from the rows loaded by that day. So later data
+    never changes a past report, which makes this the report to audit a decision against.
+    """
     sales_history = read_sales_history(spark, data_dir)
     snapshot_days = snapshot_weeks(sales_history)
     series = product_series(clean_snapshots(sales_history, snapshot_days), several=True)
@@ -47,7 +64,11 @@ def lost_sales_point_in_time(spark: SparkSession, data_dir: str, run: RunParamet
 
 
 def lost_sales_normalised(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Each product's expected sales split without double counting, by corrected shares scaled to a whole."""
+    """Each product's expected sales split without double counting, by corrected shares scaled to a whole.
+
+    One row per product and seller that held some of the buy box. A product's ``lost_sales`` add up to
+    its anchor.
+    """
     held = last_loaded(share_loads(read_buy_box(spark, data_dir), run, [run.start_date])).where(IS_HELD)
     scaled = with_group_totals(held.drop("loaded_at"), ["product_id"], {"total_percent": "sum(buy_box_percent)"})
     anchors = week_baseline(read_sales_history(spark, data_dir), run).select("product_id", "anchor")

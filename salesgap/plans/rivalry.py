@@ -25,7 +25,11 @@ def _ranges(spark: SparkSession, data_dir: str, run: RunParameters) -> DataFrame
 
 
 def seller_overlap_pairs(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Pairs of sellers that win buy boxes on at least three of the same products."""
+    """Pairs of sellers that win buy boxes on at least three of the same products.
+
+    They need not have held them in the same week. ``overlap`` is the shared products over the products
+    of either.
+    """
     return overlapping_sellers(_ranges(spark, data_dir, run), MIN_SHARED_PRODUCTS)
 
 

@@ -42,7 +42,11 @@ def buy_box_current_shares(
 
 
 def buy_box_leaders(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Who led each product's buy box each week, how contested it was, and whether the lead changed hands."""
+    """Who led each product's buy box each week, how contested it was, and whether the lead changed hands.
+
+    The leader has the greatest corrected share, ties going to the first name. ``concentration`` is the
+    sum of the squared shares, 1 for a lone seller.
+    """
     return leaders(held_shares(read_buy_box(spark, data_dir), run)).selectExpr(
         "product_id",
         "period",
@@ -56,7 +60,11 @@ def buy_box_leaders(spark: SparkSession, data_dir: str, run: RunParameters = DEF
 
 
 def seller_tenure_spells(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """The unbroken runs of weeks in which a seller held some of a product's buy box."""
+    """The unbroken runs of weeks in which a seller held some of a product's buy box.
+
+    One row per run of consecutive Sundays. A run is ``ongoing`` if it reaches the feed's last such
+    week.
+    """
     held = held_shares(read_buy_box(spark, data_dir), run).where(is_sunday("period"))
     # Stepping back one week per earlier row gives the same date for all rows of an unbroken run.
     earlier_rows = "row_number() OVER (PARTITION BY product_id, seller_name ORDER BY period)"
@@ -78,7 +86,11 @@ def seller_tenure_spells(spark: SparkSession, data_dir: str, run: RunParameters
 
 
 def seller_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the spellings of each seller's name to the most frequent one, so that totals are not split."""
+    """Map the spellings of each seller's name to the most frequent one, so that totals are not split.
+
+    One row per name in the feed. Spellings differ only in case, spaces or Unicode form; accents and
+    punctuation matter.
+    """
     names = feed_columns(read_buy_box(spark, data_dir)).selectExpr("buy_box_winning_seller AS seller_name")
     counted = names.where("seller_name IS NOT NULL").groupBy("seller_name").agg(*exprs("count(*) AS row_count"))
     return with_group_totals(
@@ -89,7 +101,11 @@ def seller_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_marketplace_presence(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Sellers that win the same products on the main marketplace and on others, in the run's week."""
+    """Sellers that win the same products on the main marketplace and on others, in the run's week.
+
+    One row per seller and other marketplace, with its distinct products there, on the main one, and on
+    both.
+    """
     feed = typed_feed(read_buy_box(spark, data_dir), run, [run.start_date])
     week = feed.where(F.col("reporting_range") == run.reporting_range)
     wins = week.dropna(subset=["product_id", "seller_name", "marketplace"]).where(IS_HELD)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesgap.functions import exprs
 from salesgap.functions.dates import add_weeks
+from salesgap.operators.allocation import latest_forecasts
 from salesgap.operators.backtest import with_trailing_total
 from salesgap.operators.ordering import with_running_total
 from salesgap.operators.series import (
@@ -15,7 +16,6 @@ from salesgap.operators.series import (
     forecast_weeks,
     history_weeks,
     product_series,
-    with_forecast,
 )
 from salesgap.operators.snapshots import latest_snapshot, observed_sales
 from salesgap.parameters import DEFAULT_RUN, RunParameters
@@ -29,26 +29,41 @@ OUTLIER_MIN_STDDEV = 0.001
 
 
 def latest_sales_snapshot(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """The newest sales snapshot with proper types, one row per product and period."""
+    """The newest sales snapshot with proper types, one row per product and period.
+
+    Unreadable periods and NaN sales become null, and a repeated key keeps its greatest sales.
+    """
     return latest_snapshot(read_sales_history(spark, data_dir), run.strict)
 
 
 def _forecasts(spark: SparkSession, data_dir: str, run: RunParameters) -> DataFrame:
-    return with_forecast(product_series(latest_sales_snapshot(spark, data_dir, run)), run)
+    return latest_forecasts(read_sales_history(spark, data_dir), run)
 
 
 def sales_series_filled(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Each product's sparse sales as a gap-free weekly series, filled by linear interpolation."""
+    """Each product's sparse sales as a gap-free weekly series, filled by linear interpolation.
+
+    One row per product and Sunday. ``source`` is ``observed``, ``interpolated``, ``carried`` after the
+    last known week, or ``missing`` before the first.
+    """
     return history_weeks(product_series(latest_sales_snapshot(spark, data_dir, run)))
 
 
 def sales_forecast(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Every series extended past the day of the run by a moving average that feeds each forecast back in."""
+    """Every series extended past the day of the run by a moving average that feeds each forecast back in.
+
+    One row per product and step. A null among the values of the last window makes all of a product's
+    steps null.
+    """
     return forecast_weeks(_forecasts(spark, data_dir, run)).selectExpr("* EXCEPT (week)", "sales AS moving_avg")
 
 
 def forecast_horizons(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Where each product's history starts and ends, and how far it must be forecast to pass the day of the run."""
+    """Where each product's history starts and ends, and how far it must be forecast to pass the day of the run.
+
+    One row per product. One without a Sunday between its first and last period has no series, and so no
+    horizon.
+    """
     return _forecasts(spark, data_dir, run).selectExpr(
         "product_id",
         "first_period",
@@ -61,7 +76,11 @@ def forecast_horizons(spark: SparkSession, data_dir: str, run: RunParameters = D
 
 
 def sales_trailing_mean(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """The trailing mean of every product at every week of its history."""
+    """The trailing mean of every product at every week of its history.
+
+    The mean covers the week itself and the rest of the window before it, and is null if any of those
+    weeks is. At a product's last week it equals the first forecast.
+    """
     weeks = with_trailing_total(sales_series_filled(spark, data_dir, run), run.window)
     return weeks.selectExpr(
         "product_id", "period", "sales", "weeks_used", "trailing_total / weeks_used AS trailing_mean"
@@ -86,7 +105,10 @@ def sales_series_export(
 
 
 def sales_gap_runs(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """The stretches of weeks for which a product has no real sales figure, with the sales around them."""
+    """The stretches of weeks for which a product has no real sales figure, with the sales around them.
+
+    One row per longest run of Sundays that had to be filled in or stayed missing.
+    """
     weeks = sales_series_filled(spark, data_dir, run).selectExpr("*", f"{OBSERVED_SALES} AS observed")
     placed = weeks.selectExpr(
         "*",
@@ -107,7 +129,11 @@ def sales_gap_runs(spark: SparkSession, data_dir: str, run: RunParameters = DEFA
 
 
 def sales_outlier_weeks(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """Spikes and collapses: observed weeks far outside the observed sales of the window before them."""
+    """Spikes and collapses: observed weeks far outside the observed sales of the window before them.
+
+    Such a week distorts the product's anchor, and its moving average for a whole window afterwards.
+    Weeks with too few or nearly constant earlier values are not scored.
+    """
     prior = f"({PRODUCT_WEEKS} RANGE BETWEEN {7 * run.window} PRECEDING AND 7 PRECEDING)"
     weeks = observed_sales(latest_sales_snapshot(spark, data_dir, run)).selectExpr(
         "*",

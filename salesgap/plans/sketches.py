@@ -19,7 +19,10 @@ DOMINANT_SHARE = 0.005
 
 
 def approx_seller_reach(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
-    """On about how many distinct products each seller won the buy box, per month and overall."""
+    """On about how many distinct products each seller won the buy box, per month and overall.
+
+    Each month has a HyperLogLog sketch, and the row for month ``all`` merges them.
+    """
     wins = select_shares(read_buy_box(spark, data_dir), run).dropna(subset=["product_id", "seller_name"]).where(IS_HELD)
     # The ids are hashed first because the sketch would skip an empty string.
     months = wins.groupBy("seller_name", *exprs(f"{month_start('period')} AS first_day")).agg(
@@ -32,7 +35,11 @@ def approx_seller_reach(spark: SparkSession, data_dir: str, run: RunParameters =
 
 
 def approx_lost_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical and the extreme size of a report row, per week and overall, for setting alert limits."""
+    """The typical and the extreme size of a report row, per week and overall, for setting alert limits.
+
+    The median and the 90th and 99th percentile of ``lost_sales``, with period ``all`` for the whole
+    table.
+    """
     rows = read_published_report(spark, data_dir).where("lost_sales IS NOT NULL")
     quantiles = rows.rollup("period").agg(
         *exprs(

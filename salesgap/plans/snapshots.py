@@ -47,7 +47,11 @@ def _with_neighbours(sales_history: DataFrame) -> DataFrame:
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each snapshot added, removed or revised, which tells the reported weeks that are affected."""
+    """What each snapshot added, removed or revised, which tells the reported weeks that are affected.
+
+    One row per snapshot, product and period that differs from the snapshot just before. Two nulls are
+    equal.
+    """
     rows = _with_neighbours(read_sales_history(spark, data_dir)).selectExpr(
         "*",
         """CASE WHEN previous_week IS NOT NULL AND NOT in_previous THEN 'added'

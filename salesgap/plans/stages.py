@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesgap.functions.dates import add_weeks, date_literal, iso_text, read_day
 from salesgap.operators import allocation
-from salesgap.operators.series import OBSERVED_SALES, all_weeks, product_series, value_source, with_forecast
+from salesgap.operators.series import OBSERVED_SALES, all_weeks, value_source
 from salesgap.operators.shares import marketplace_rows, select_shares, share_moment
 from salesgap.operators.snapshots import (
     require_readable_dates,
@@ -72,7 +72,7 @@ def project_series(spark: SparkSession, data_dir: str, run: RunParameters = DEFA
 
 
 def _series(spark: SparkSession, data_dir: str, run: RunParameters) -> DataFrame:
-    return with_forecast(product_series(latest_sales_snapshot(spark, data_dir, run)), run)
+    return allocation.latest_forecasts(read_sales_history(spark, data_dir), run)
 
 
 def agg_series_bounds(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:

@@ -17,7 +17,7 @@ from salesgap.operators.shares import select_shares
 from salesgap.parameters import RunParameters
 from salesgap.session import materialize
 from salesgap.sources.report_table import ReportTable
-from salesgap.sources.schemas import schema_of
+from salesgap.sources.schemas import REPORT, require_columns, schema_of
 from salesgap.sources.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,15 @@ class Outcome:
     rows_loaded: int
 
 
+def adopt(published: DataFrame, target: ReportTable) -> bool:
+    """Start an unused report table from the rows that earlier runs published elsewhere. Tells whether it did."""
+    is_unused = not target.partitions and not target.notes
+    if is_unused:
+        rows = require_columns(published, REPORT.names, "published_report")
+        target.append(rows, notes={"adopted": "published_report"})
+    return is_unused
+
+
 def publish_week(buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters) -> Outcome:
     """Compute the run's week and store it in place of that week's stored rows for the same products."""
     rows_loaded = sum(target.replace_batch(week_report(buy_box, sales_history, run)).values())

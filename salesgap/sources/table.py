@@ -55,6 +55,8 @@ class StoredTable:
         self._folders: dict[str, list[str]] = record["folders"]
         self.notes: Notes = record["notes"]
         if self._version < 0:
+            if set(self._root.names()) - {"versions"}:
+                raise FileExistsError(f"{path} already holds other files; a new table needs a folder of its own")
             self.commit({})
 
     @property

@@ -12,6 +12,7 @@ def data_dir(spark, inputs):
     return inputs(
         sales_history=[sale("A", sunday(-1), 10), sale("A", WEEK, 20)],
         buy_box=[share("A", "s", 50), share("A", "s", 50, sunday(-1)), share("A", "t", 25, marketplace="Outlet")],
+        published_report=[stored("A", "old", sunday(-1))],
         report_batches=[(1, *stored("B", "s"))],
         run_requests=[(1, None, json.dumps({"projectId": "p", "startDate": WEEK}))],
     )
@@ -22,6 +23,7 @@ def test_the_commands_that_write_the_report(spark, data_dir, tmp_path, capsys):
         main([*command, "--data", data_dir, "--target", str(tmp_path / "report"), "--as-of", "2025-04-09"])
         return json.loads(capsys.readouterr().out)
 
+    assert [call("adopt"), call("adopt")] == [{"adopted": True}, {"adopted": False}]
     assert call("publish", "--start-date", str(sunday(-1))) == {"status": "published", "rows_loaded": 1}
     assert call("catch-up") == {"weeks": [WEEK]}
     assert call("backfill") == {"weeks": [str(sunday(-1)), WEEK]}

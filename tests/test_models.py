@@ -55,6 +55,12 @@ def test_the_seasonal_forecast_is_the_least_squares_fit(spark, data_dir):
     assert_rows(seasonal_sales_forecast(spark, data_dir), expected)
 
 
+def test_a_straight_line_is_continued_however_far_back_it_starts(spark, inputs):
+    weeks = [-4000, *range(-60, 1)]
+    forecast = seasonal_sales_forecast(spark, inputs(sales_history=[sale("A", sunday(t), 2 * t) for t in weeks]))
+    assert_rows(forecast, [("A", sunday(step), step, len(weeks), 2, 2 * step) for step in range(1, 13)])
+
+
 def test_the_pooled_model_beats_the_mean_and_the_last_value(spark, medium_dir):
     result = pooled_sales_model(spark, medium_dir)
     assert_matches_sql(result.drop("predicted"), medium_dir, predictors_sql.SALES_TEST_WEEKS)

@@ -125,6 +125,11 @@ def test_a_table_of_another_kind_is_not_opened(table):
         StoredTable(table.spark, table.path, SALES_HISTORY)
 
 
+def test_a_folder_of_plain_files_is_not_mistaken_for_an_empty_table(spark, inputs):
+    with pytest.raises(FileExistsError, match="other files"):
+        ReportTable(spark, f"{inputs(published_report=STORED)}/published_report.parquet")
+
+
 def test_unused_folders_are_listed_and_left_alone(table, batch):
     before = table.read()
     assert table.unused_folders() == []

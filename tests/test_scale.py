@@ -11,8 +11,8 @@ from salesgap.parameters import DEFAULT_RUN
 from salesgap.plans import accuracy, dashboards, inputs, report, rivalry, sellers, series, snapshots, stages
 from salesgap.sources.inputs import read_buy_box
 from tests.odd_rows import odd_tables
+from tests.statements import STATEMENTS
 from tests.support import SCHEMAS, add_file, assert_matches_sql, assert_rows, sale, share, sunday
-from tests.test_against_sql import STATEMENTS
 
 
 @pytest.fixture(scope="module")

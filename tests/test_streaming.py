@@ -1,10 +1,12 @@
 """Streams end with the same tables however their rows are split, ordered and interrupted."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salesgap.parameters import DEFAULT_RUN
 from salesgap.sources.table import read_stored
 from salesgap.streaming import alerts, feed, reports, tables_sql
 from salesgap.streaming.runner import StreamOptions
@@ -107,3 +109,10 @@ def test_a_batch_may_arrive_in_pieces_and_after_a_later_one(inputs, deliver):
     late = [(1, *stored("A", "stale")), (2, *stored("A", "x"))]
     report = deliver(reports.stream_report_upsert, data_dir, "report_batches", late)
     assert_rows(report, [(*stored("A", "x"), 2), (*stored("A", "x"), 2), (*stored("B", "old"), None)])
+
+
+def test_a_stream_refuses_a_missing_input_and_a_strict_run(spark, empty_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="buy_box"):
+        feed.stream_feed_monitor(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="cannot be strict"):
+        alerts.stream_new_seller_alerts(spark, empty_dir, replace(DEFAULT_RUN, strict=True))
