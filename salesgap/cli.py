@@ -38,7 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("salesgap").setLevel(logging.INFO)
-    outcome = args.action(build_session(), args, run)
+    spark = build_session()
+    outcome = args.action(spark, args, run)
+    if args.view:
+        ReportTable(spark, args.target).expose(args.view)
     if outcome is not None:
         print(json.dumps(outcome, sort_keys=True))
 
@@ -119,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable, purpose: str, needs_week: bool = False) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
-        sub.set_defaults(action=action)
+        sub.set_defaults(action=action, view=None)
         sub.add_argument("--start-date", required=needs_week, help="the Sunday of the week to report, as YYYY-MM-DD")
         sub.add_argument("--as-of", help="the day of the run (default: today)")
         for option in _RUN_OPTIONS:
@@ -133,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--data", help="folder of the input tables")
         source.add_argument("--database", help="catalog database of the input tables")
         sub.add_argument("--target", required=True, help="folder of the report table")
+        sub.add_argument("--view", help="catalog view to point at the report table afterwards")
         return sub
 
     def showing(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 from salesgap.functions.dates import is_sunday, month_start, read_day
 from salesgap.functions.measures import read_measure, total_to_cents
+from salesgap.operators.filters import where_computed
 from salesgap.operators.shares import current_shares, feed_columns, has_hot_product, select_shares, share_moment
 from salesgap.operators.skew import co_locate, lookup_join, with_group_totals
 from salesgap.operators.snapshots import sales_columns, typed_sales
@@ -117,8 +118,13 @@ def buy_box_input_check(
                  WHEN share NOT BETWEEN 0 AND 100 THEN 'share_out_of_range'
                  ELSE 'ok' END AS verdict""",
     )
-    store(verdicts.where("verdict <> 'ok'"), output_path(spark, output_dir, "buy_box_quarantine"))
-    return verdicts.groupBy("marketplace", "reporting_range", "verdict").agg(*exprs("count(*) AS row_count"))
+    faulty = where_computed(verdicts, "verdict <> 'ok'")
+    quarantine = store(faulty, output_path(spark, output_dir, "buy_box_quarantine"))
+    # Every row counts as ok, and each quarantined one moves to its verdict. So the feed is parsed only once.
+    group = ("marketplace", "reporting_range")
+    moved = quarantine.selectExpr(*group, "stack(2, verdict, 1, 'ok', -1) AS (verdict, row_count)")
+    counts = raw.selectExpr(*group, "'ok' AS verdict", "1 AS row_count").unionByName(moved)
+    return counts.groupBy(*group, "verdict").agg(*exprs("sum(row_count) AS row_count")).where("row_count > 0")
 
 
 def buy_box_share_audit(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:

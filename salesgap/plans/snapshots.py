@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, DoubleType, StringType
 
@@ -82,14 +85,18 @@ def sales_version_history(spark: SparkSession, data_dir: str, output_dir: str |
     return store(versions, output_path(spark, output_dir, "sales_versions"))
 
 
-def _last_known(rows: DataFrame) -> DataFrame:
-    """Reduce sightings of a key to one. Only minima and maxima, so order and repetition do not matter."""
-    merged = rows.groupBy("product_id", "period").agg(
+def _last_known(rows: DataFrame, week: date) -> DataFrame:
+    """Reduce a key's stored row and its rows in the snapshot of ``week`` to one, whichever of the two is newer."""
+    is_incoming = f"source_week = {date_literal(week)}"
+    return rows.groupBy("product_id", "period").agg(
         *exprs(
-            "max(struct(source_week, sales)) AS newest", "min(first_week) AS first_week", "max(last_week) AS last_week"
+            f"""if(max(source_week) = {date_literal(week)},
+                   max(sales) FILTER (WHERE {is_incoming}), max(sales) FILTER (WHERE NOT {is_incoming})) AS sales""",
+            "max(source_week) AS source_week",
+            "min(first_week) AS first_week",
+            "max(last_week) AS last_week",
         )
     )
-    return merged.selectExpr("* EXCEPT (newest)", "newest.*")
 
 
 def sales_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,5 +112,5 @@ def sales_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | N
             sightings = where_computed(typed_snapshots(sales_history, [week]), "period IS NOT NULL").selectExpr(
                 "* EXCEPT (week)", "nvl2(sales, week, NULL) AS source_week", "week AS first_week", "week AS last_week"
             )
-            table.merge(sightings, _last_known, notes={note: "merged"})
+            table.merge(sightings, partial(_last_known, week=week), notes={note: "merged"})
     return table.read()

@@ -32,6 +32,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._location)
+
     def create_for_this_run(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():

@@ -12,13 +12,17 @@ from salesgap.sources.schemas import REPORT, REPORT_BATCHES, require_columns
 INPUT_TABLES = ("buy_box", "sales_history", "published_report", "report_batches", "run_requests")
 
 
+def input_location(spark: SparkSession, data_dir: str, table: str) -> Folder:
+    return Folder(spark, data_dir) / f"{table}.parquet"
+
+
 def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return (Folder(spark, data_dir) / f"{table}.parquet").exists()
+    return input_location(spark, data_dir, table).exists()
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one input as it is stored. Each operator checks for the columns that it needs."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.parquet(input_location(spark, data_dir, table).path)
 
 
 def read_buy_box(spark: SparkSession, data_dir: str) -> DataFrame:

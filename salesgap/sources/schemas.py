@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -52,10 +52,10 @@ REPORT = schema_of(
 REPORT_BATCHES = StructType([*REPORT.fields, StructField("batch_id", LongType())])
 
 
-def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+def no_rows_query(schema: StructType) -> str:
+    """A query that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return spark.sql(f"SELECT {columns} LIMIT 0")
+    return f"SELECT {columns} LIMIT 0"
 
 
 def require_columns(rows: DataFrame, columns: Sequence[str], table: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesgap.sources.folders import Folder
-from salesgap.sources.schemas import SchemaError, conform, empty_rows
+from salesgap.sources.schemas import SchemaError, conform, no_rows_query
 
 Notes = Mapping[str, int | str]
 
@@ -79,7 +79,7 @@ class StoredTable:
         wanted = self.partitions if partitions is None else sorted(set(partitions))
         paths = [f"{self.path}/{folder}" for partition in wanted for folder in self._folders.get(partition, [])]
         if not paths:
-            return empty_rows(self.spark, self.schema)
+            return self.spark.sql(no_rows_query(self.schema))
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -129,6 +129,13 @@ class StoredTable:
         (self._root / "versions").add_text(f"{version:010}.json", json.dumps(record, indent=1, sort_keys=True))
         self._version, self._folders, self.notes = version, folders, notes
 
+    def expose(self, view: str) -> None:
+        """Point a catalog view at the current rows, for dashboards and other SQL readers."""
+        folders = ",".join(folder for partition in self.partitions for folder in self._folders[partition])
+        columns = ", ".join(self.schema.names)
+        rows = f"SELECT {columns} FROM parquet.`{self.path}/{{{folders}}}`" if folders else no_rows_query(self.schema)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+
     def unused_folders(self) -> list[str]:
         """Writes that this version no longer uses. They can go once no job is reading or writing them."""
         data = self._root / "data"

@@ -61,7 +61,8 @@ def stream_feed_monitor(
 ) -> DataFrame:
     """The feed's daily volume, faults and late rows, kept in ``<output_dir>/feed_monitor/counts``.
 
-    There are only a few counters per day, so Spark's own state store holds them all.
+    There are only a few counters per day, so Spark's own state store holds them all. It keeps files
+    per shuffle partition, so start this stream with few of those.
     """
     folder = output_path(spark, output_dir, "feed_monitor")
     feed = (

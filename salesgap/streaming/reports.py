@@ -18,7 +18,7 @@ from salesgap.operators.snapshots import merge_repeated_sales, snapshot_weeks, t
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize, output_path
 from salesgap.sources.inputs import has_input, read_published_report, read_sales_history
-from salesgap.sources.schemas import BUY_BOX, REPORT_BATCHES, SALES_HISTORY, empty_rows
+from salesgap.sources.schemas import BUY_BOX, REPORT_BATCHES, SALES_HISTORY, no_rows_query
 from salesgap.sources.table import StoredTable
 from salesgap.streaming.runner import DEFAULT_OPTIONS, MicroBatch, StreamOptions, arrivals, run_stream
 
@@ -78,7 +78,7 @@ def stream_lost_sales(
     folder = output_path(spark, output_dir, "seller_totals")
     expected = materialize(expected_sales(read_sales_history(spark, data_dir), run))
     shares = select_shares(arrivals(spark, data_dir, "buy_box", BUY_BOX, options), run)
-    no_tallies = _tallies(empty_rows(spark, shares.schema), expected)
+    no_tallies = _tallies(spark.sql(no_rows_query(shares.schema)), expected)
     tallies = StoredTable(spark, f"{folder}/tallies", no_tallies.schema, month_start("period"))
     totals = StoredTable(spark, f"{folder}/totals", _seller_totals(no_tallies).schema, month_start("period"))
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from salesgap.sources.inputs import has_input
+from salesgap.sources.inputs import input_location
 from salesgap.sources.table import Notes, StoredTable
 
 _LAST_BATCH = "last micro-batch"
@@ -57,13 +57,16 @@ class MicroBatch:
 
 def arrivals(spark: SparkSession, data_dir: str, table: str, schema: StructType, options: StreamOptions) -> DataFrame:
     """The files of an input table as a stream under a declared schema."""
-    if not has_input(spark, data_dir, table):
-        raise FileNotFoundError(f"no input table {table} in {data_dir}")
+    location = input_location(spark, data_dir, table)
+    if not location.exists():
+        raise FileNotFoundError(location.path)
     reader = spark.readStream.schema(schema)
     if options.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
-    # The braces make the name a pattern. A pattern may match a single file, while a plain path must be a folder.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    if location.is_file():
+        # A plain path must be a folder, but a pattern may match a single file. The braces make the name a pattern.
+        return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    return reader.parquet(location.path)
 
 
 def run_stream(

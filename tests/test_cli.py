@@ -2,7 +2,6 @@ import json
 
 import pytest
 
-from salesgap import ReportTable
 from salesgap.cli import main
 from tests.support import WEEK, assert_rows, sale, share, stored, sunday
 
@@ -33,11 +32,13 @@ def test_the_commands_that_write_the_report(spark, data_dir, tmp_path, capsys):
     assert_rows(spark.read.parquet(str(tmp_path / "copy")).select("product_id", "lost_sales"), [("A", 10), ("B", 50)])
 
 
-def test_publishing_from_catalog_tables(spark, data_dir, tmp_path):
+def test_publishing_from_catalog_tables_to_a_view(spark, data_dir, tmp_path):
     for table in ("buy_box", "sales_history"):
         spark.read.parquet(f"{data_dir}/{table}.parquet").createOrReplaceGlobalTempView(table)
-    main(["publish", "--database", "global_temp", "--target", str(tmp_path), "--start-date", WEEK])
-    assert ReportTable(spark, str(tmp_path)).read().first().lost_sales == 10
+    command = ["publish", "--database", "global_temp", "--target", str(tmp_path), "--view", "lost_sales"]
+    for week, expected in [(sunday(-9), []), (sunday(0), [(10,)]), (sunday(-1), [(10,), (5,)])]:
+        main([*command, "--start-date", str(week)])
+        assert_rows(spark.sql("SELECT lost_sales FROM lost_sales"), expected)
 
 
 def test_a_job_runs_for_the_last_full_week(spark, data_dir, tmp_path):

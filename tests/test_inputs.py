@@ -13,7 +13,7 @@ from salesgap.plans.series_sql import CLEAN_SNAPSHOTS
 from salesgap.plans.snapshots import sales_snapshot_merge, sales_version_history
 from salesgap.sources.inputs import read_sales_history
 from salesgap.sources.table import read_stored
-from tests.odd_rows import SNAPSHOTS
+from tests.odd_rows import SNAPSHOTS, odd_tables
 from tests.support import Stopped, assert_matches_sql, assert_rows, in_duckdb, share, stopping_at_commit
 
 DAY = date(2025, 3, 30)
@@ -94,6 +94,15 @@ def test_merging_snapshots_resumes_after_a_stop(spark, odd_dir, tmp_path):
     assert_matches_sql(sales_snapshot_merge(spark, odd_dir, str(tmp_path)), odd_dir, snapshots_sql.SALES_SNAPSHOT_MERGE)
 
 
+def test_older_snapshots_may_be_merged_after_newer_ones(spark, inputs, tmp_path):
+    rows = odd_tables(seed=3)["sales_history"]
+    newest = [row for row in rows if row[1] in ("2025-04-06", "2025-4-6")]
+    sales_snapshot_merge(spark, inputs(sales_history=newest), str(tmp_path))
+    data_dir = inputs(sales_history=rows)
+    merged = sales_snapshot_merge(spark, data_dir, str(tmp_path))
+    assert_matches_sql(merged, data_dir, snapshots_sql.SALES_SNAPSHOT_MERGE)
+
+
 def test_merging_share_loads_again_changes_nothing(spark, odd_dir, tmp_path):
     buy_box_current_shares(spark, odd_dir, output_dir=str(tmp_path), first_load_before=date(2025, 1, 15))
     shares = buy_box_current_shares(spark, odd_dir, output_dir=str(tmp_path))

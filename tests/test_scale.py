@@ -9,7 +9,8 @@ from salesgap import session
 from salesgap.operators.shares import has_hot_product
 from salesgap.parameters import DEFAULT_RUN
 from salesgap.plans import accuracy, dashboards, inputs, report, rivalry, sellers, series, snapshots, stages
-from salesgap.sources.inputs import read_buy_box
+from salesgap.sources.inputs import read_buy_box, read_sales_history
+from salesgap.streaming.reports import stream_sales_baseline
 from tests.odd_rows import odd_tables
 from tests.statements import STATEMENTS
 from tests.support import SCHEMAS, add_file, assert_matches_sql, assert_rows, sale, share, sunday
@@ -28,6 +29,14 @@ def hot_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, small_dir, tmp_path_factory):
+    """The sample sales, laid out with one folder per snapshot date."""
+    folder = tmp_path_factory.mktemp("partitioned")
+    read_sales_history(spark, small_dir).write.partitionBy("week").parquet(f"{folder}/sales_history.parquet")
+    return str(folder)
+
+
 def executed_plan(rows) -> str:
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
@@ -42,6 +51,15 @@ def test_week_and_snapshot_filters_reach_the_scan(spark, small_dir, settings):
     assert "In(week, [2025-04-06," in sales
 
 
+def test_older_snapshot_folders_are_skipped(spark, partitioned_dir):
+    assert re.search(r"PartitionFilters: \[week#\d+ IN", executed_plan(report.sales_baseline(spark, partitioned_dir)))
+
+
+@pytest.mark.parametrize("job", [report.sales_baseline, stream_sales_baseline])
+def test_partitioned_input_gives_the_same_results(spark, small_dir, partitioned_dir, job):
+    assert_matches_sql(job(spark, partitioned_dir), small_dir, STATEMENTS[job])
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
