@@ -1,12 +1,14 @@
 """Rating sellers by how well they win the buy box, allowing for the strength of the rivals they met.
 
 The model is Luce's choice model: a seller's expected share of a listing is its rating divided by
-the ratings of all sellers there. It is fitted by the iteration in Hunter, "MM algorithms for
-generalized Bradley-Terry models" (2004).
+the ratings of all sellers there, the *field*. It is fitted by the iteration in Hunter, "MM
+algorithms for generalized Bradley-Terry models" (2004).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ from salesgap.session import materialize
 from salesgap.sources.inputs import read_buy_box
 
 ITERATIONS = 20
-ITERATIONS_PER_SAVE = 5
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_RATING = 64
+ITERATIONS_PER_SAVE = 4
+# A rating is broadcast as two numbers, so this is some tens of megabytes.
+MAX_BROADCAST_SELLERS = 1_000_000
 
 
 def seller_strength_ratings(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
@@ -30,35 +32,34 @@ def seller_strength_ratings(spark: SparkSession, data_dir: str, run: RunParamete
 
 
 def rate_sellers(
-    buy_box: DataFrame, run: RunParameters, iterations: int = ITERATIONS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    buy_box: DataFrame, run: RunParameters, iterations: int = ITERATIONS, max_broadcast: int = MAX_BROADCAST_SELLERS
 ) -> DataFrame:
-    """Fit ratings to held shares. A contest is a product and date with at least two sellers.
+    """Fit ratings to the corrected shares. A contest is a product and date with at least two sellers.
 
-    While all ratings measure no more than ``max_broadcast_bytes``, they are sent to line-ups that
-    stay in place. Beyond that, each iteration shuffles instead, with the same result.
+    For up to ``max_broadcast`` sellers, the ratings are sent to line-ups that stay in place. Beyond
+    that, each iteration shuffles instead, with the same result.
     """
     hot = has_hot_product(buy_box, run)
-    entries = materialize(_line_ups(held_shares(buy_box, run, hot), hot))
-    sellers = entries.groupBy("seller_name").agg(*exprs("sum(contests) AS contests", "sum(wins) AS wins"))
-    ratings = sellers.selectExpr("*", "1D AS rating")
-    size = sellers.selectExpr(f"coalesce(sum(octet_length(seller_name) + {_BYTES_PER_RATING}), 0)").first()[0]
-
-    in_place = size <= max_broadcast_bytes
-    with_fields = _fields_in_place if in_place else _fields_by_shuffle
-    if in_place:
-        # A line-up has at most one row per seller, so the size check bounds every window as well.
+    line_ups = materialize(_line_ups(held_shares(buy_box, run, hot), hot))
+    sellers = materialize(
+        line_ups.groupBy("seller_name")
+        .agg(*exprs("sum(contests) AS contests", "sum(wins) AS wins"))
+        .selectExpr("*", "monotonically_increasing_id() AS seller")
+    )
+    entries = lookup_join(line_ups, sellers.selectExpr("seller_name", "seller"), ["seller_name"]).drop("seller_name")
+
+    if sellers.count() <= max_broadcast:
+        # A line-up has at most one row per seller, so this check bounds every window as well.
         entries = entries.repartition(*SET_HASH).sortWithinPartitions(*SET_HASH).persist()
-    try:
-        for done in range(1, iterations + 1):
-            fields = with_fields(entries, ratings.selectExpr("seller_name", "rating"))
-            ratings = fields.groupBy("seller_name").agg(
-                *exprs("sum(contests) AS contests", "sum(wins) AS wins", "sum(wins) / sum(contests / field) AS rating")
-            )
-            if done % ITERATIONS_PER_SAVE == 0 or done == iterations:
-                ratings = materialize(ratings)
-    finally:
-        entries.unpersist()
-    return ratings.withColumn("rating", F.col("rating") / ratings.selectExpr("avg(rating)").scalar())
+        try:
+            ratings = _fit(entries, sellers, _fields_in_place, iterations)
+        finally:
+            entries.unpersist()
+    else:
+        ratings = _fit(materialize(entries), sellers, _fields_by_shuffle, iterations)
+
+    mean_rating = ratings.selectExpr("avg(rating)").scalar()
+    return sellers.join(ratings, "seller").withColumn("rating", F.col("rating") / mean_rating).drop("seller")
 
 
 def _line_ups(held: DataFrame, hot: bool) -> DataFrame:
@@ -73,12 +74,23 @@ def _line_ups(held: DataFrame, hot: bool) -> DataFrame:
     )
 
 
+def _fit(
+    entries: DataFrame, sellers: DataFrame, with_fields: Callable[[DataFrame, DataFrame], DataFrame], iterations: int
+) -> DataFrame:
+    ratings = sellers.selectExpr("seller", "1D AS rating")
+    for done in range(1, iterations + 1):
+        fields = with_fields(entries, ratings)
+        ratings = fields.groupBy("seller").agg(*exprs("sum(wins) / sum(contests / field) AS rating"))
+        if done % ITERATIONS_PER_SAVE == 0 or done == iterations:
+            ratings = materialize(ratings)
+    return ratings
+
+
 def _fields_in_place(entries: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add ``field``, the summed ratings of each entry's line-up."""
-    rated = entries.join(F.broadcast(ratings), "seller_name")
+    rated = entries.join(F.broadcast(ratings), "seller")
     return with_group_totals(rated, SET_HASH, {"field": "sum(rating)"}, hot=False)
 
 
 def _fields_by_shuffle(entries: DataFrame, ratings: DataFrame) -> DataFrame:
-    fields = lookup_join(entries, ratings, ["seller_name"]).groupBy(*SET_HASH).agg(*exprs("sum(rating) AS field"))
+    fields = lookup_join(entries, ratings, ["seller"]).groupBy(*SET_HASH).agg(*exprs("sum(rating) AS field"))
     return lookup_join(entries, fields, SET_HASH)

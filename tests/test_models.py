@@ -183,7 +183,7 @@ def test_ratings_equal_a_plain_loop(spark, data_dir):
 
 
 def test_ratings_too_large_to_broadcast_come_out_the_same(spark, odd_dir):
-    ratings = rate_sellers(read_buy_box(spark, odd_dir), DEFAULT_RUN, iterations=6, max_broadcast_bytes=0)
+    ratings = rate_sellers(read_buy_box(spark, odd_dir), DEFAULT_RUN, iterations=6, max_broadcast=0)
     assert_rows(ratings, _ratings_by_loops(odd_dir, 6))
 
 
