@@ -80,6 +80,11 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace, run: RunParameters)
     return {"weeks": publish.catch_up(*inputs, ReportTable(spark, args.target), run)}
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace, run: RunParameters) -> dict:
+    inputs = _inputs(spark, args, "buy_box", "sales_history")
+    return {"rows_loaded": publish.refresh(*inputs, ReportTable(spark, args.target), run)}
+
+
 def _requests(spark: SparkSession, args: argparse.Namespace, run: RunParameters) -> dict:
     inputs = _inputs(spark, args, "run_requests", "buy_box", "sales_history")
     request_log = publish.open_request_log(spark, args.log)
@@ -148,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     writing(command("publish", _publish, "compute one week and store it", needs_week=True))
     writing(command("backfill", _backfill, "rebuild every week of the share feed"))
     writing(command("catch-up", _catch_up, "publish the weeks that the report table lacks"))
+    writing(command("refresh", _refresh, "publish again the weeks whose shares arrived late"))
     writing(command("replay", _replay, "apply the waiting batches in order"))
     requests = writing(command("requests", _requests, "publish the weeks that new run requests ask for"))
     requests.add_argument("--log", required=True, help="folder of the table of served requests")

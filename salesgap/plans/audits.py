@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from salesgap.functions import exprs
 from salesgap.functions.dates import iso_text
 from salesgap.functions.measures import total, total_to_cents
 from salesgap.operators.allocation import report_any_weeks
+from salesgap.operators.lateness import late_shares, reported_weeks
 from salesgap.operators.shares import select_shares
 from salesgap.operators.skew import lookup_join
 from salesgap.parameters import DEFAULT_RUN, RunParameters
@@ -63,10 +62,6 @@ def report_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored_weeks(report: DataFrame) -> list[date]:
-    return [date.fromisoformat(period) for (period,) in report.select("period").distinct().collect()]
-
-
 def report_restatement(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """The stored report against what today's inputs give, including stale rows that no rerun would remove.
 
@@ -74,7 +69,7 @@ def report_restatement(spark: SparkSession, data_dir: str, run: RunParameters =
     no longer lists the product, ``restated`` or ``same``.
     """
     stored = read_published_report(spark, data_dir)
-    shares = select_shares(read_buy_box(spark, data_dir), run, _stored_weeks(stored))
+    shares = select_shares(read_buy_box(spark, data_dir), run, reported_weeks(stored))
     fresh = report_any_weeks(shares, read_sales_history(spark, data_dir), run)
     both = stored.selectExpr("*", "true AS is_stored").unionByName(fresh.selectExpr("*", "false AS is_stored"))
     compared = both.groupBy("period", "product_id").agg(
@@ -100,13 +95,9 @@ def late_share_rerun_list(spark: SparkSession, data_dir: str, run: RunParameters
     A share row is late if it was loaded on a day after the last run of its week.
     """
     report = read_published_report(spark, data_dir)
-    last_runs = report.groupBy("period").agg(*exprs("max(CAST(report_run_date AS DATE)) AS last_run"))
-    shares = select_shares(read_buy_box(spark, data_dir), run, _stored_weeks(report), with_load_time=True)
-    # One row per stored week, so the calendar bounds the broadcast.
-    dated = shares.withColumn("period", F.expr(iso_text("period"))).join(F.broadcast(last_runs), "period")
     late = (
-        dated.where("CAST(loaded_at AS DATE) > last_run")
-        .groupBy("period", "product_id", "last_run")
+        late_shares(read_buy_box(spark, data_dir), report, run)
+        .groupBy(*exprs(f"{iso_text('period')} AS period", "product_id", "last_run"))
         .agg(*exprs("count(*) AS late_rows", "max(loaded_at) AS last_loaded_at"))
     )
     stored = report.groupBy("period", "product_id").agg(*exprs("count(*) AS stored_rows"))

@@ -81,6 +81,18 @@ def publish_missing_weeks(
     return target.read(added)
 
 
+def republish_late_weeks(
+    spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
+    """Publish again the stored weeks for which shares arrived after their last run, and return those weeks.
+
+    Whole weeks are recomputed, because a late row also moves the mean that fills missing anchors.
+    """
+    target = adopt_published_report(spark, data_dir, output_dir)
+    weeks = publish.refresh(read_buy_box(spark, data_dir), read_sales_history(spark, data_dir), target, run)
+    return target.read(weeks)
+
+
 def lost_sales_backfill(
     spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:

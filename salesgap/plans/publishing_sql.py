@@ -1,5 +1,6 @@
 """DuckDB statements of the tables that ``publishing`` leaves behind, for the default run."""
 
+from salesgap.plans.audits_sql import LATE_SHARE_RERUN_LIST
 from salesgap.plans.report_sql import LOST_SALES_REPORT, REPORT_FOR_ALL_WEEKS
 
 # The stored rows that a table ``batch`` does not replace.
@@ -45,10 +46,18 @@ SELECT request_id, project_id, start_date,
             ELSE 'accepted' END AS status
 FROM fields"""
 
+# The stored table after each week of a table ``batch`` has replaced its own products.
+_AFTER_EACH_WEEK = """
+SELECT stored.* FROM published_report stored
+ANTI JOIN batch ON stored.period = batch.period AND stored.product_id IS NOT DISTINCT FROM batch.product_id
+UNION ALL FROM batch"""
+
 PUBLISH_REQUESTED_WEEKS = f"""
 WITH batch AS (
     FROM ({REPORT_FOR_ALL_WEEKS})
     WHERE period::DATE IN (SELECT start_date FROM ({RUN_REQUEST_VALIDATION}) WHERE status = 'accepted'))
-SELECT stored.* FROM published_report stored
-ANTI JOIN batch ON stored.period = batch.period AND stored.product_id IS NOT DISTINCT FROM batch.product_id
-UNION ALL FROM batch"""
+{_AFTER_EACH_WEEK}"""
+
+REPUBLISH_LATE_WEEKS = f"""
+WITH batch AS (FROM ({REPORT_FOR_ALL_WEEKS}) WHERE period IN (SELECT period FROM ({LATE_SHARE_RERUN_LIST})))
+SELECT * FROM ({_AFTER_EACH_WEEK}) WHERE period IN (SELECT period FROM batch)"""

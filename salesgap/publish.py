@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -12,10 +13,10 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from salesgap.functions.dates import date_literal, is_sunday
 from salesgap.operators.allocation import report_any_weeks, week_report
+from salesgap.operators.lateness import late_shares
 from salesgap.operators.requests import ACCEPTED, validate_requests
 from salesgap.operators.shares import select_shares
 from salesgap.parameters import RunParameters
-from salesgap.session import materialize
 from salesgap.sources.report_table import ReportTable
 from salesgap.sources.schemas import REPORT, require_columns, schema_of
 from salesgap.sources.table import StoredTable
@@ -46,12 +47,24 @@ def adopt(published: DataFrame, target: ReportTable) -> bool:
 
 def publish_week(buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters) -> Outcome:
     """Compute the run's week and store it in place of that week's stored rows for the same products."""
-    rows_loaded = sum(target.replace_batch(week_report(buy_box, sales_history, run)).values())
+    report = week_report(buy_box, sales_history, run)
+    rows_loaded = target.replace_batch(report, [run.start_date.isoformat()]).count()
     outcome = Outcome("published" if rows_loaded else "no_shares", rows_loaded)
     log.info("week %s: %s, %d rows loaded into %s", run.start_date, outcome.status, rows_loaded, target.path)
     return outcome
 
 
+def publish_weeks(
+    buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters, weeks: Sequence[date]
+) -> dict[str, int]:
+    """``publish_week`` for several weeks, in one pass over the inputs. Returns the rows loaded per week."""
+    if not weeks:
+        return {}
+    report = report_any_weeks(select_shares(buy_box, run, weeks), sales_history, run)
+    loaded = target.replace_each_week(report, [week.isoformat() for week in weeks])
+    return dict(loaded.groupBy("period").count().collect())
+
+
 def publish_all_weeks(
     buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters
 ) -> list[str]:
@@ -82,6 +95,12 @@ def catch_up(buy_box: DataFrame, sales_history: DataFrame, target: ReportTable,
     return sorted(staged)
 
 
+def refresh(buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters) -> dict[str, int]:
+    """Publish again the stored weeks that have late shares. Returns the rows loaded per week."""
+    stale = late_shares(buy_box, target.read(), run).selectExpr("period").distinct()
+    return publish_weeks(buy_box, sales_history, target, run, [week for (week,) in stale.collect()])
+
+
 def open_request_log(spark: SparkSession, path: str) -> StoredTable:
     """The lasting record of served requests, with each one's status and rows loaded."""
     return StoredTable(spark, path, _REQUEST_LOG)
@@ -97,16 +116,12 @@ def serve_requests(
 ) -> dict[str, int]:
     """Publish the weeks asked for by the requests that are not yet logged. Returns the rows loaded per week.
 
-    Each week is computed once, however often it is asked for, and all weeks share one pass over
-    the inputs. Requests are logged after their weeks are stored: a stop in between only makes the
-    next start publish the same rows again.
+    Each week is computed once, however often it is asked for. Requests are logged after their weeks
+    are stored: a stop in between only makes the next start publish the same rows again.
     """
     pending = validate_requests(run_requests).join(request_log.read(), "request_id", "left_anti")
     weeks = [week for (week,) in pending.where(f"status = '{ACCEPTED}'").select("start_date").distinct().collect()]
-    rows_per_week = {}
-    if weeks:
-        report = report_any_weeks(select_shares(buy_box, run, weeks), sales_history, run)
-        rows_per_week = target.replace_each_week(materialize(report))
+    rows_per_week = publish_weeks(buy_box, sales_history, target, run, weeks)
 
     counts = ", ".join(f"{date_literal(week)}, {rows_per_week.get(week.isoformat(), 0)}L" for week in weeks)
     loaded = f"CASE WHEN status = '{ACCEPTED}' THEN map({counts})[start_date] ELSE 0L END" if weeks else "0L"

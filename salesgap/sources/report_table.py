@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesgap.operators.skew import lookup_join
-from salesgap.parameters import read_date
-from salesgap.sources.schemas import REPORT, SchemaError, conform
-from salesgap.sources.table import Notes, StoredTable
+from salesgap.sources.schemas import REPORT, SchemaError
+from salesgap.sources.table import Notes, Staged, StoredTable
 
 
-def _require_iso_dates(periods: Iterable[str | None]) -> None:
-    for period in periods:
-        try:
-            fits = read_date(period, "period").isoformat() == period
-        except ValueError:
-            fits = False
-        if not fits:
-            raise SchemaError(f"period must be a real day written YYYY-MM-DD, got {period!r}")
+def _is_iso_date(text: str) -> bool:
+    try:
+        return date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False
 
 
 class ReportTable(StoredTable):
@@ -28,37 +25,41 @@ class ReportTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, REPORT, partition_by="period")
 
-    def stage(self, rows: DataFrame, expected: Collection[str] = ()) -> dict[str, str]:
+    def stage(self, rows: DataFrame, expected: Collection[str] = ()) -> Staged:
         staged = super().stage(rows, expected)
-        _require_iso_dates(staged)
+        for period in staged:
+            if not _is_iso_date(period):
+                raise SchemaError(f"period must be a real day written YYYY-MM-DD, got {period!r}")
         return staged
 
-    def replace_batch(self, batch: DataFrame, notes: Notes | None = None) -> dict[str, int]:
-        """Add a batch in place of the stored rows of its weeks and products. Returns its rows per week.
+    def replace_batch(self, batch: DataFrame, weeks: Collection[str] = (), notes: Notes | None = None) -> DataFrame:
+        """Add a batch in place of the stored rows of its weeks and products, and return it as loaded.
 
         A stored row goes if its week occurs anywhere in the batch and so does its product, whatever
         its seller or run date. So a seller that has left disappears, and a product that has left
-        keeps its old rows.
+        keeps its old rows. Naming the batch's ``weeks``, where they are known, can save a shuffle.
         """
-        return self._replace(batch, ["product_id"], notes)
+        return self._replace(batch, ["product_id"], weeks, notes)
 
-    def replace_each_week(self, batch: DataFrame) -> dict[str, int]:
+    def replace_each_week(self, batch: DataFrame, weeks: Collection[str] = ()) -> DataFrame:
         """Like one ``replace_batch`` for each week of the batch, but as a single write."""
-        return self._replace(batch, ["period", "product_id"])
+        return self._replace(batch, ["period", "product_id"], weeks, None)
 
     def withdraw(self, batch: DataFrame) -> None:
         """Remove the stored rows that ``replace_batch`` would remove, and add nothing."""
         weeks = self.partitions_of(batch)
-        if weeks:
-            self.replace(self._survivors(weeks, batch, ["product_id"]), weeks)
-
-    def _replace(self, batch: DataFrame, scope: list[str], notes: Notes | None = None) -> dict[str, int]:
-        batch = conform(batch, REPORT)
-        rows_per_week = dict(batch.groupBy("period").count().collect())
-        _require_iso_dates(rows_per_week)
-        if rows_per_week:
-            self.replace(self._survivors(rows_per_week, batch, scope).unionByName(batch), rows_per_week, notes)
-        return rows_per_week
-
-    def _survivors(self, weeks: Iterable[str], batch: DataFrame, scope: list[str]) -> DataFrame:
-        return lookup_join(self.read(weeks), batch.selectExpr(*scope).distinct(), scope, "left_anti")
+        self.commit(self._stage_survivors(weeks, batch, ["product_id"]), replacing=weeks)
+
+    def _replace(self, batch: DataFrame, scope: list[str], weeks: Collection[str], notes: Notes | None) -> DataFrame:
+        # The batch is computed once, by this write. What it replaces is read back from the written files.
+        added = self.stage(batch, weeks)
+        loaded = self.read_staged(added)
+        self.commit(added, self._stage_survivors(added, loaded, scope), replacing=added, notes=notes)
+        return loaded
+
+    def _stage_survivors(self, weeks: Collection[str], batch: DataFrame, scope: list[str]) -> Staged:
+        stored = [week for week in self.partitions if week in weeks]
+        if not stored:
+            return {}
+        survivors = lookup_join(self.read(stored), batch.selectExpr(*scope).distinct(), scope, "left_anti")
+        return self.stage(survivors, stored)

@@ -25,6 +25,8 @@ from salesgap.sources.folders import Folder
 from salesgap.sources.schemas import SchemaError, conform, no_rows_query
 
 Notes = Mapping[str, int | str]
+# Written but not yet committed: the new folder of each partition.
+Staged = Mapping[str, str]
 
 _WHOLE_TABLE = "all"
 # Up to this many partitions, every task may write a file to each. For more, the rows are regrouped first.
@@ -57,7 +59,7 @@ class StoredTable:
         if self._version < 0:
             if set(self._root.names()) - {"versions"}:
                 raise FileExistsError(f"{path} already holds other files; a new table needs a folder of its own")
-            self.commit({})
+            self.commit()
 
     @property
     def path(self) -> str:
@@ -77,17 +79,18 @@ class StoredTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named. Later writes do not affect the result."""
         wanted = self.partitions if partitions is None else sorted(set(partitions))
-        paths = [f"{self.path}/{folder}" for partition in wanted for folder in self._folders.get(partition, [])]
-        if not paths:
-            return self.spark.sql(no_rows_query(self.schema))
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read_folders(folder for partition in wanted for folder in self._folders.get(partition, []))
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self._read_folders(staged.values())
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self.commit(self.stage(rows), notes=notes)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, notes: Notes | None = None) -> None:
         """Put ``rows`` in the place of the named partitions, or of the whole table."""
-        self.commit(self.stage(rows, partitions or ()), self.partitions if partitions is None else partitions, notes)
+        replacing = self.partitions if partitions is None else partitions
+        self.commit(self.stage(rows, partitions or ()), replacing=replacing, notes=notes)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None
@@ -95,10 +98,10 @@ class StoredTable:
         """Rewrite the partitions that ``rows`` touch as ``combine(their rows plus these)``, and name them."""
         touched = self.partitions_of(rows) if self._folders else []
         staged = self.stage(combine(self.read(touched).unionByName(rows)), touched)
-        self.commit(staged, touched, notes)
+        self.commit(staged, replacing=touched, notes=notes)
         return sorted({*touched, *staged})
 
-    def stage(self, rows: DataFrame, expected: Collection[str] = ()) -> dict[str, str]:
+    def stage(self, rows: DataFrame, expected: Collection[str] = ()) -> Staged:
         """Write ``rows`` where no reader sees them yet, and return the new folder of each partition.
 
         Naming the ``expected`` partitions saves a shuffle if they are few.
@@ -117,12 +120,13 @@ class StoredTable:
         names = [name for name in target.names() if name.startswith("part=")]
         return {unquote(name.removeprefix("part=")): f"{write}/{name}" for name in names}
 
-    def commit(self, staged: Mapping[str, str], replacing: Iterable[str] = (), notes: Notes | None = None) -> None:
+    def commit(self, *staged: Staged, replacing: Iterable[str] = (), notes: Notes | None = None) -> None:
         """In one step, drop the partitions in ``replacing``, add the staged folders and update the notes."""
         dropped = set(replacing)
         folders = {partition: kept for partition, kept in self._folders.items() if partition not in dropped}
-        for partition, folder in staged.items():
-            folders[partition] = [*folders.get(partition, []), folder]
+        for write in staged:
+            for partition, folder in write.items():
+                folders[partition] = [*folders.get(partition, []), folder]
         notes = {**self.notes, **(notes or {})}
         version = self._version + 1
         record = {"version": version, "layout": self._layout, "folders": folders, "notes": notes}
@@ -142,6 +146,12 @@ class StoredTable:
         used = {folder.split("/")[1] for folders in self._folders.values() for folder in folders}
         return [(data / name).path for name in data.names() if name not in used]
 
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return self.spark.sql(no_rows_query(self.schema))
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
 
 def _current_record(root: Folder) -> dict | None:
     versions = root / "versions"

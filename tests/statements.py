@@ -41,6 +41,7 @@ STATEMENTS = {
     publishing.run_request_validation: publishing_sql.RUN_REQUEST_VALIDATION,
     publishing.publish_requested_weeks: publishing_sql.PUBLISH_REQUESTED_WEEKS,
     publishing.publish_missing_weeks: publishing_sql.PUBLISH_MISSING_WEEKS,
+    publishing.republish_late_weeks: publishing_sql.REPUBLISH_LATE_WEEKS,
     publishing.lost_sales_backfill: report_sql.REPORT_FOR_ALL_WEEKS,
     publishing.report_replace_batch: publishing_sql.REPORT_REPLACE_BATCH,
     publishing.report_delete_scope: publishing_sql.REPORT_DELETE_SCOPE,

@@ -78,12 +78,13 @@ def as_arrow(table: str, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
-def add_file(data_dir: Path | str, table: str, rows: Iterable[tuple] | pa.Table) -> None:
-    """Add one more Parquet file to an input table."""
+def add_file(data_dir: Path | str, table: str, rows: Iterable[tuple]) -> None:
+    """Add one more Parquet file to an input table. A running stream sees it only once it is whole."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    content = rows if isinstance(rows, pa.Table) else as_arrow(table, rows)
-    pq.write_table(content, folder / f"load-{len(list(folder.iterdir())):04}.parquet")
+    name = f"load-{len(list(folder.iterdir())):04}.parquet"
+    pq.write_table(as_arrow(table, rows), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def in_duckdb(data_dir: str, statement: str) -> pa.Table:
@@ -141,13 +142,13 @@ def stopping_at_commit(table_name: str, after: int = 0, committed: bool = False)
     """Let ``after`` writes to the named table pass, then stop the job just before or just after the next commit."""
     commit, passed = StoredTable.commit, 0
 
-    def commit_or_stop(table, staged, *args, **kwargs):
+    def commit_or_stop(table, *staged, **kwargs):
         nonlocal passed
-        counts = bool(staged) and table.path.endswith(f"/{table_name}")
+        counts = any(staged) and table.path.endswith(f"/{table_name}")
         stops = counts and passed == after
         passed += counts
         if committed or not stops:
-            commit(table, staged, *args, **kwargs)
+            commit(table, *staged, **kwargs)
         if stops:
             raise Stopped
 

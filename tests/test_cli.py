@@ -27,6 +27,7 @@ def test_the_commands_that_write_the_report(spark, data_dir, tmp_path, capsys):
     assert call("catch-up") == {"weeks": [WEEK]}
     assert call("backfill") == {"weeks": [str(sunday(-1)), WEEK]}
     assert call("requests", "--log", str(tmp_path / "log")) == {"rows_loaded": {WEEK: 1}}
+    assert call("refresh") == {"rows_loaded": {}}
     assert call("replay") == {"batches": [1]}
     main(["export", "--target", str(tmp_path / "report"), "--start-date", WEEK, "--result", str(tmp_path / "copy")])
     assert_rows(spark.read.parquet(str(tmp_path / "copy")).select("product_id", "lost_sales"), [("A", 10), ("B", 50)])

@@ -49,7 +49,7 @@ def reopened(table):
 
 def test_a_rerun_drops_sellers_that_left_and_keeps_products_that_left(table, batch):
     for _ in range(2):
-        assert table.replace_batch(batch(stored("A", "s1", lost=1))) == {WEEK: 1}
+        assert_rows(table.replace_batch(batch(stored("A", "s1", lost=1))), [stored("A", "s1", lost=1)])
     assert_rows(reopened(table).read(), [stored("A", "s1", lost=1), *STORED[2:]])
 
 
@@ -72,6 +72,18 @@ def test_null_matches_only_null_and_quotes_are_harmless(table, batch):
     assert_rows(table.read(), [*STORED, *rows, stored("None", "old"), stored("", "old")])
 
 
+def test_a_batch_is_computed_only_once(spark, table, batch):
+    evaluations = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(product):
+        evaluations.add(1)
+        return product
+
+    table.replace_batch(batch(stored("A", "new")).withColumn("product_id", counted("product_id")))
+    assert evaluations.value == 1
+
+
 def test_an_empty_batch_changes_nothing(table, batch):
     table.replace_batch(batch())
     table.withdraw(batch())
@@ -209,6 +221,16 @@ def test_an_empty_table_catches_up_on_every_past_sunday(spark, inputs):
     assert_rows(added.select("period"), [(str(sunday(-30)),), (str(sunday(1)),)])
 
 
+def test_weeks_with_late_shares_are_published_again_once(spark, inputs, tmp_path):
+    data_dir = inputs(
+        buy_box=[share("A", "on time", 1, EARLIER), share("A", "late", 1, loaded=datetime(2025, 4, 3))],
+        published_report=STORED,
+    )
+    weeks = publishing.republish_late_weeks(spark, data_dir, output_dir=str(tmp_path))
+    assert_rows(weeks.select("period", "product_id", "seller_name"), [(WEEK, "A", "late"), (WEEK, "B", "s1")])
+    assert publishing.republish_late_weeks(spark, data_dir, output_dir=str(tmp_path)).isEmpty()
+
+
 def test_a_second_backfill_doubles_nothing(spark, odd_dir, tmp_path):
     for _ in range(2):
         report = publishing.lost_sales_backfill(spark, odd_dir, output_dir=str(tmp_path))

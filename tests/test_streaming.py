@@ -1,5 +1,7 @@
 """Streams end with the same tables however their rows are split, ordered and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 
@@ -111,6 +113,27 @@ def test_a_batch_may_arrive_in_pieces_and_after_a_later_one(inputs, deliver):
     assert_rows(report, [(*stored("A", "x"), 2), (*stored("A", "x"), 2), (*stored("B", "old"), None)])
 
 
+def test_a_polling_stream_takes_in_files_while_it_runs(spark, inputs, tmp_path):
+    data_dir, table = inputs(buy_box=[share("A", "s", 1)]), tmp_path / "buy_box_ingest/shares"
+
+    def wait_for(rows):
+        deadline = time.monotonic() + 120
+        while not any(table.glob("versions/*.json")) or read_stored(spark, str(table)).count() != rows:
+            assert not stream.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        options = StreamOptions(poll_seconds=1)
+        stream = pool.submit(feed.stream_buy_box_ingest, spark, data_dir, output_dir=str(tmp_path), options=options)
+        try:
+            wait_for(1)
+            add_file(data_dir, "buy_box", [share("A", "s", 1), share("B", "s", 1)])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_stream_refuses_a_missing_input_and_a_strict_run(spark, empty_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="buy_box"):
         feed.stream_feed_monitor(spark, str(tmp_path))
