@@ -1,9 +1,15 @@
 """Finding the differently named seller accounts that one business runs.
 
-Spellings of one name are first merged into an account. Accounts that share a few products are then
-compared on three signs: similar names, largely the same products, and arriving and leaving
-together. Any one of these is common among real rivals, so a link needs two. Linked accounts, directly
-or through others, are one business.
+Spellings of one name are first merged into an account. Two accounts that share a few products can
+then show three signs:
+
+- *name*: their names differ by at most one letter, leaving out punctuation and common words;
+- *products*: they sell largely the same products;
+- *timing*: on most shared products, one came or left in the very week that the other did.
+
+Any one of these happens among real rivals, so a link needs two. Accounts that are linked, directly
+or through others, are one business. As every link has the name or the timing sign, only those two
+propose pairs, and sellers that merely stock the same popular products are never compared.
 """
 
 from __future__ import annotations
@@ -12,29 +18,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesgap.functions import exprs
 from salesgap.functions.names import spelling_key
+from salesgap.functions.sets import SET_HASH, set_hash
 from salesgap.operators.components import connected_groups
 from salesgap.operators.overlap import overlapping_sellers
 from salesgap.operators.shares import HAS_NAMES, IS_HELD, select_shares
-from salesgap.operators.skew import lookup_join, with_group_totals
+from salesgap.operators.skew import lookup_join, match_sides, with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize
 from salesgap.sources.inputs import read_buy_box
 
 MIN_SHARED_PRODUCTS = 3
-# The three scores, each from 0 to 1, and the value from which each counts as a sign.
-SIGNS = {"name_similarity": 0.8, "product_overlap": 0.5, "timing_agreement": 0.6}
-SIGNS_FOR_A_LINK = 2
-TIMING_SLACK_DAYS = 7
+MIN_PRODUCT_OVERLAP = 0.5
+MIN_COMMON_MOVES = 3
+MIN_TIMING_AGREEMENT = 0.6
 # A word in more account names than this, such as "Outlet", says nothing about who is behind them.
 MAX_ACCOUNTS_PER_WORD = 5
 
+_SIGNS = {
+    "name": "name_edits <= 1",
+    "products": f"product_overlap >= {MIN_PRODUCT_OVERLAP}",
+    "timing": f"common_moves >= {MIN_COMMON_MOVES} AND timing_agreement >= {MIN_TIMING_AGREEMENT}",
+}
+
 
 def seller_alias_resolution(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Every seller name that ever won a buy box, with the business behind it.
 
     ``business`` is that business's most frequent name, and ``accounts`` and ``names`` count its
-    accounts and their spellings. ``closest_account`` is the other account with the most signs, if
-    any has one. It comes with its three scores, so that links and near misses can be checked by hand.
+    accounts and their spellings. ``closest_account`` is the compared account with the most signs, if
+    there is one. It comes with the evidence, so that links and near misses can be checked by hand.
     """
     wins = select_shares(read_buy_box(spark, data_dir), run).where(f"{HAS_NAMES} AND {IS_HELD}")
     listings = materialize(
@@ -45,11 +57,12 @@ def seller_alias_resolution(spark: SparkSession, data_dir: str, run: RunParamete
     counted = listings.groupBy("seller_name").agg(*exprs("sum(wins) AS wins"))
     names = materialize(counted.withColumn("account", spelling_key("seller_name")))
     tenures = materialize(_tenures(listings, names))
-    suspects = materialize(_suspects(tenures, _distinctive_names(names.select("account").distinct())))
+    accounts = materialize(_accounts(tenures))
+    proposed = _similar_names(accounts).union(_moving_together(tenures, accounts)).distinct()
+    compared = materialize(_compare(proposed, accounts, tenures))
 
-    links = suspects.where(f"signs >= {SIGNS_FOR_A_LINK}").select("seller_a", "seller_b")
-    roots = connected_groups(links).withColumnRenamed("member", "account")
-    grouped = lookup_join(names, _closest(suspects).join(roots, "account", "left"), ["account"])
+    roots = connected_groups(compared.where("size(signs) >= 2").selectExpr("account", "other")).toDF("account", "root")
+    grouped = lookup_join(names, _closest(compared).join(roots, "account", "left"), ["account"])
     totals = {
         "business": "min_by(seller_name, struct(-wins, seller_name))",
         "accounts": "count(DISTINCT account)",
@@ -59,67 +72,100 @@ def seller_alias_resolution(spark: SparkSession, data_dir: str, run: RunParamete
     return businesses.selectExpr("seller_name", "account", *totals, "closest.*")
 
 
-def _closest(suspects: DataFrame) -> DataFrame:
-    both_ways = suspects.selectExpr(
-        "*", "stack(2, seller_a, seller_b, seller_b, seller_a) AS (account, closest_account)"
-    )
-    strength = f"struct(signs, {' + '.join(SIGNS)}, closest_account)"
-    return both_ways.groupBy("account").agg(
-        *exprs(f"max_by(struct(closest_account, {', '.join(SIGNS)}), {strength}) AS closest")
-    )
-
-
 def _tenures(listings: DataFrame, names: DataFrame) -> DataFrame:
-    """When each account came to and left each product; null if it was there from the listing's start or to its end."""
+    """Per account and product, its ``moves``: its first week there and its first week away.
+
+    So one account taking over from another is a common move too. Being there from the listing's
+    start, or to its end, is no move.
+    """
     spans = (
-        lookup_join(listings, names.select("seller_name", "account"), ["seller_name"])
+        lookup_join(listings, names.selectExpr("seller_name", "account"), ["seller_name"])
         .groupBy("account", "product_id")
         .agg(*exprs("min(entry) AS entry", "max(exit) AS exit"))
     )
     return with_group_totals(spans, ["product_id"], {"opened": "min(entry)", "closed": "max(exit)"}).selectExpr(
+        "account", "product_id", "array_compact(array(nullif(entry, opened), nullif(exit, closed) + 7)) AS moves"
+    )
+
+
+def _accounts(tenures: DataFrame) -> DataFrame:
+    """Per account: its number of products, the ``core`` of its name, and its ``stand_in``.
+
+    Accounts with exactly the same products and moves, and enough of both, are certain to be linked.
+    The first of them stands in for the rest, so a crowd of such copies is never paired off.
+    """
+    hashes = (f"{aggregate} AS {name}" for name, aggregate in set_hash("struct(product_id, moves)").items())
+    sizes = tenures.groupBy("account").agg(*exprs("count(*) AS products", "sum(size(moves)) AS moves", *hashes))
+    comparable = sizes.where(f"products >= {MIN_SHARED_PRODUCTS}")
+    copies = with_group_totals(comparable, SET_HASH, {"first_copy": "min(account)"})
+    return copies.join(_rare_words(sizes), "account", "left").selectExpr(
         "account",
-        "product_id",
-        f"if(datediff(entry, opened) > {TIMING_SLACK_DAYS}, entry, NULL) AS entry",
-        f"if(datediff(closed, exit) > {TIMING_SLACK_DAYS}, exit, NULL) AS exit",
+        "products",
+        "coalesce(rare_words, account) AS core",
+        f"if(moves >= {MIN_COMMON_MOVES}, first_copy, account) AS stand_in",
     )
 
 
-def _distinctive_names(accounts: DataFrame) -> DataFrame:
-    """Each account's name without punctuation and common words, or with them if nothing else is left."""
+def _rare_words(accounts: DataFrame) -> DataFrame:
     words = accounts.selectExpr(
         "account", r"posexplode(array_distinct(regexp_extract_all(account, r'[\p{L}\p{N}]+', 0))) AS (place, word)"
     )
-    counted = with_group_totals(words, ["word"], {"accounts": "count(*)"})
-    rare = f"collect_list(struct(place, word)) FILTER (WHERE accounts <= {MAX_ACCOUNTS_PER_WORD})"
-    rare_words = f"array_join(sort_array({rare}).word, '')"
-    return counted.groupBy("account").agg(*exprs(f"coalesce(nullif({rare_words}, ''), account) AS core"))
+    rare = with_group_totals(words, ["word"], {"accounts": "count(*)"}).where(f"accounts <= {MAX_ACCOUNTS_PER_WORD}")
+    return rare.groupBy("account").agg(
+        *exprs("array_join(sort_array(collect_list(struct(place, word))).word, '') AS rare_words")
+    )
 
 
-def _suspects(tenures: DataFrame, cores: DataFrame) -> DataFrame:
-    """The pairs of accounts with similar names or products, with their scores and their number of ``signs``.
+def _similar_names(accounts: DataFrame) -> DataFrame:
+    """Pairs whose cores are equal once at most one letter is dropped from each, as all within one edit are."""
+    shortened = "transform(sequence(1, length(core) + 1), place -> xxhash64(overlay(core, '', place, 1)))"
+    keys = accounts.selectExpr("account AS left", "account AS right", f"explode(array_distinct({shortened})) AS key")
+    shared = with_group_totals(keys, ["key"], {"left_rows": "count(*)", "right_rows": "count(*)"})
+    return match_sides(shared.where("left_rows > 1"), ["key"]).where("left < right")
+
+
+def _moving_together(tenures: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each copy with its stand-in, and the pairs of stand-ins that have enough moves in common."""
+    copies = accounts.where("stand_in <> account").selectExpr("stand_in", "account")
+    stand_ins = accounts.where("stand_in = account").selectExpr("account")
+    moves = lookup_join(tenures, stand_ins, ["account"], "left_semi").selectExpr("*", "explode(moves) AS week")
+    as_ranges = moves.selectExpr("account AS seller_name", "concat(week, product_id) AS product_id")
+    return overlapping_sellers(as_ranges, MIN_COMMON_MOVES).selectExpr("seller_a", "seller_b").union(copies)
 
-    ``timing_agreement`` is the fraction of their shared products on which one came or left just as
-    the other did, which includes one taking over from the other.
-    """
-    pairs = overlapping_sellers(tenures.selectExpr("account AS seller_name", "product_id"), MIN_SHARED_PRODUCTS)
-    for side in "ab":
-        pairs = lookup_join(pairs, cores.toDF(f"seller_{side}", f"core_{side}"), [f"seller_{side}"])
-    is_sign = {score: f"{score} >= {threshold}" for score, threshold in SIGNS.items()}
-    candidates = pairs.selectExpr(
-        "seller_a",
-        "seller_b",
-        "coalesce(1 - levenshtein(core_a, core_b) / greatest(length(core_a), length(core_b)), 0) AS name_similarity",
-        "overlap AS product_overlap",
-        "if(products_a <= products_b, seller_a, seller_b) AS account",
-        "if(products_a <= products_b, seller_b, seller_a) AS other",
-    ).where(f"{is_sign['name_similarity']} OR {is_sign['product_overlap']}")
 
+def _compare(proposed: DataFrame, accounts: DataFrame, tenures: DataFrame) -> DataFrame:
+    """The proposed pairs that share enough products, with their scores and ``signs``."""
+    pairs = proposed.toDF("a", "b")
+    for side in "ab":
+        facts = accounts.selectExpr(f"account AS {side}", f"products AS products_{side}", f"core AS core_{side}")
+        pairs = lookup_join(pairs, facts, [side])
     # The smaller account's products are looked up in the larger one's.
-    others = tenures.toDF("other", "product_id", "other_entry", "other_exit")
-    shared = lookup_join(tenures.join(candidates, "account"), others, ["other", "product_id"], "inner")
-    moves = ("entry", "exit")
-    days_apart = ", ".join(f"abs(datediff({own}, other_{other}))" for own in moves for other in moves)
-    scored = shared.groupBy("seller_a", "seller_b", "name_similarity", "product_overlap").agg(
-        *exprs(f"count_if(least({days_apart}) <= {TIMING_SLACK_DAYS}) / count(*) AS timing_agreement")
+    ordered = pairs.selectExpr(
+        "if(products_a <= products_b, a, b) AS account",
+        "if(products_a <= products_b, b, a) AS other",
+        "products_a + products_b AS products",
+        "levenshtein(core_a, core_b) AS name_edits",
+    )
+    others = tenures.toDF("other", "product_id", "other_moves")
+    shared = lookup_join(tenures.join(ordered, "account"), others, ["other", "product_id"], "inner")
+    common = "size(array_intersect(moves, other_moves))"
+    scored = shared.groupBy(*ordered.columns).agg(
+        *exprs(
+            "count(*) AS shared_products",
+            "count(*) / (products - count(*)) AS product_overlap",
+            f"sum({common}) AS common_moves",
+            f"count_if({common} > 0) / count(*) AS timing_agreement",
+        )
+    )
+    signs = ", ".join(f"if({test}, '{sign}', NULL)" for sign, test in _SIGNS.items())
+    sharing = scored.where(f"shared_products >= {MIN_SHARED_PRODUCTS}")
+    return sharing.selectExpr("*", f"array_compact(array({signs})) AS signs")
+
+
+def _closest(compared: DataFrame) -> DataFrame:
+    both_ways = compared.selectExpr(
+        "* EXCEPT (account, other)", "stack(2, account, other, other, account) AS (account, closest_account)"
     )
-    return scored.selectExpr("*", " + ".join(f"int({sign})" for sign in is_sign.values()) + " AS signs")
+    evidence = "closest_account, array_join(signs, ', ') AS signs, name_edits, product_overlap, timing_agreement"
+    strength = "size(signs), product_overlap + timing_agreement, closest_account"
+    return both_ways.groupBy("account").agg(*exprs(f"max_by(struct({evidence}), struct({strength})) AS closest"))

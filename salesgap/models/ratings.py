@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 from salesgap.functions.sets import SET_HASH, set_hash
 from salesgap.operators.shares import has_hot_product, held_shares
-from salesgap.operators.skew import lookup_join, with_group_totals
+from salesgap.operators.skew import has_hot_key, lookup_join, with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize
 from salesgap.sources.inputs import read_buy_box
@@ -37,7 +37,7 @@ def rate_sellers(
     """Fit ratings to the corrected shares. A contest is a product and date with at least two sellers.
 
     For up to ``max_broadcast`` sellers, the ratings are sent to line-ups that stay in place. Beyond
-    that, each iteration shuffles instead, with the same result.
+    that, or if one line-up is too large for a task, each iteration shuffles instead, with the same result.
     """
     hot = has_hot_product(buy_box, run)
     line_ups = materialize(_line_ups(held_shares(buy_box, run, hot), hot))
@@ -48,8 +48,8 @@ def rate_sellers(
     )
     entries = lookup_join(line_ups, sellers.selectExpr("seller_name", "seller"), ["seller_name"]).drop("seller_name")
 
-    if sellers.count() <= max_broadcast:
-        # A line-up has at most one row per seller, so this check bounds every window as well.
+    has_hot_line_up = hot and has_hot_key(line_ups, SET_HASH[0])
+    if sellers.count() <= max_broadcast and not has_hot_line_up:
         entries = entries.repartition(*SET_HASH).sortWithinPartitions(*SET_HASH).persist()
         try:
             ratings = _fit(entries, sellers, _fields_in_place, iterations)

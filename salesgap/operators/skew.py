@@ -50,7 +50,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Spark broadcasts the lookup if it measures small enough, and otherwise splits the rows of a hot
     key over several tasks. It only splits a join that reads both sides straight from a shuffle,
     which a plain join to an aggregate on the same keys does not. The null-safe comparison gives
-    the join a shuffle of its own.
+    the join a shuffle of its own. Two lookups on the same keys would share one, so combine them first.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

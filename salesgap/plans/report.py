@@ -6,11 +6,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesgap.functions import exprs
 from salesgap.functions.dates import add_weeks
 from salesgap.operators.allocation import allocate, as_report, impute_anchors, week_baseline, week_report
 from salesgap.operators.series import baseline, product_series
 from salesgap.operators.shares import IS_HELD, last_loaded, select_shares, share_loads
-from salesgap.operators.skew import lookup_join, with_group_totals
+from salesgap.operators.skew import lookup_join
 from salesgap.operators.snapshots import clean_snapshots, snapshot_weeks
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize
@@ -70,9 +71,10 @@ def lost_sales_normalised(spark: SparkSession, data_dir: str, run: RunParameters
     its anchor.
     """
     held = last_loaded(share_loads(read_buy_box(spark, data_dir), run, [run.start_date])).where(IS_HELD)
-    scaled = with_group_totals(held.drop("loaded_at"), ["product_id"], {"total_percent": "sum(buy_box_percent)"})
-    anchors = week_baseline(read_sales_history(spark, data_dir), run).select("product_id", "anchor")
-    return impute_anchors(materialize(lookup_join(scaled, anchors, ["product_id"]))).selectExpr(
+    totals = held.groupBy("product_id").agg(*exprs("sum(buy_box_percent) AS total_percent"))
+    anchors = week_baseline(read_sales_history(spark, data_dir), run).selectExpr("product_id", "anchor")
+    anchored = lookup_join(held.drop("loaded_at"), totals.join(anchors, "product_id", "left"), ["product_id"])
+    return impute_anchors(materialize(anchored)).selectExpr(
         "product_id",
         "seller_name",
         "buy_box_percent / total_percent AS share",

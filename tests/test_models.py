@@ -205,21 +205,22 @@ def test_planted_aliases_are_found_and_rivals_are_not(spark, inputs):
     rows += present("Basktree's Outlet", [12, 13, 14, *range(50, 56)], -11, -6)
     rows += present("Steady Rival", range(20, 26), -30, 0) + present("Other Contender", range(20, 26), -30, 0)
     rows += present("Marlowe Outlet", range(30, 34), -30, 0) + present("Marlow Outlet", range(35, 39), -30, 0)
+    rows += present("Tarn Outlet", range(40, 48), -30, 0) + present("Barn Outlet", range(45, 55), -30, 0)
 
     found = seller_alias_resolution(spark, inputs(buy_box=rows))
     assert_rows(
-        found.where("names > 1").drop("account", "name_similarity"),
+        found.where("names > 1").select("seller_name", "business", "accounts", "names", "closest_account", "signs"),
         [
-            ("Norvale Outlet", "Norvale Outlet", 2, 3, "NORVALE2 OUTLET", 5 / 7, 0),
-            ("norvale  outlet", "Norvale Outlet", 2, 3, "NORVALE2 OUTLET", 5 / 7, 0),
-            ("Norvale2 Outlet", "Norvale Outlet", 2, 3, "NORVALE OUTLET", 5 / 7, 0),
-            ("Quillon Outlet", "Quillon Outlet", 3, 3, "BASKTREE OUTLET", 1, 1),
-            ("Basktree Outlet", "Quillon Outlet", 3, 3, "BASKTREE'S OUTLET", 3 / 11, 1),
-            ("Basktree's Outlet", "Quillon Outlet", 3, 3, "BASKTREE OUTLET", 3 / 11, 1),
+            ("Norvale Outlet", "Norvale Outlet", 2, 3, "NORVALE2 OUTLET", "name, products"),
+            ("norvale  outlet", "Norvale Outlet", 2, 3, "NORVALE2 OUTLET", "name, products"),
+            ("Norvale2 Outlet", "Norvale Outlet", 2, 3, "NORVALE OUTLET", "name, products"),
+            ("Quillon Outlet", "Quillon Outlet", 3, 3, "BASKTREE OUTLET", "products, timing"),
+            ("Basktree Outlet", "Quillon Outlet", 3, 3, "QUILLON OUTLET", "products, timing"),
+            ("Basktree's Outlet", "Quillon Outlet", 3, 3, "BASKTREE OUTLET", "name, timing"),
         ],
     )
-    near_miss = found.where("seller_name = 'Steady Rival'").first()
-    assert (near_miss.accounts, near_miss.closest_account, near_miss.product_overlap) == (1, "OTHER CONTENDER", 1)
+    near_miss = found.where("seller_name = 'Tarn Outlet'").drop("seller_name", "account")
+    assert_rows(near_miss, [("Tarn Outlet", 1, 1, "BARN OUTLET", "name", 1, 3 / 15, 0)])
 
 
 def test_every_winning_name_maps_to_a_business_that_maps_to_itself(spark, odd_dir):

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from salesgap import session
+from salesgap.models.aliases import seller_alias_resolution
 from salesgap.operators.shares import has_hot_product
 from salesgap.parameters import DEFAULT_RUN
 from salesgap.plans import accuracy, dashboards, inputs, report, rivalry, sellers, series, snapshots, stages
@@ -106,12 +107,15 @@ def test_the_plans_for_a_hot_product_give_the_same_results(spark, hot_dir, setti
         assert_matches_sql(job(spark, hot_dir), hot_dir, STATEMENTS[job])
 
 
-def test_a_crowd_of_identical_sellers_forms_a_network_without_being_paired(spark, tmp_path):
-    crowd = 40_000
-    rows = [share(product, f"twin {n:05}", 1) for n in range(crowd) for product in "ABC"]
-    add_file(tmp_path, "buy_box", rows + [share(product, "wider", 1) for product in "ABCD"])
-    networks = rivalry.seller_networks(spark, str(tmp_path)).drop("seller_name").distinct()
-    assert_rows(networks, [("twin 00000", crowd + 1, crowd)])
+def test_a_crowd_of_identical_sellers_is_grouped_without_being_paired(spark, inputs):
+    crowd = 30_000
+    names = sorted(f"twin {n * 2654435761 % 16**8:08x}" for n in range(crowd))
+    rows = [share(product, name, 1) for name in names for product in "ABC"]
+    data_dir = inputs(buy_box=rows + [share(product, "wider", 1, sunday(-9)) for product in "ABCD"])
+    networks = rivalry.seller_networks(spark, data_dir).drop("seller_name").distinct()
+    assert_rows(networks, [(names[0], crowd + 1, crowd)])
+    businesses = seller_alias_resolution(spark, data_dir).select("business", "accounts").distinct()
+    assert_rows(businesses, [(names[0], crowd), ("wider", 1)])
 
 
 def test_anchors_too_large_to_broadcast_are_joined_with_the_hot_product_split(spark, hot_dir, settings):
