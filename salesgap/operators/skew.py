@@ -57,9 +57,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], hot: bool = True
-) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], hot: bool = True) -> DataFrame:
     """Add to each row the named aggregates of its group.
 
     They are joined back, which never brings a group into one task. A window is cheaper, and is used

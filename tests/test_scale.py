@@ -1,7 +1,9 @@
 """What keeps the jobs fast on large data: pushed filters, few shuffles, and plans that split a hot key."""
 
 import re
+from pathlib import PurePath
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -107,6 +109,14 @@ def test_the_plans_for_a_hot_product_give_the_same_results(spark, hot_dir, setti
         assert_matches_sql(job(spark, hot_dir), hot_dir, STATEMENTS[job])
 
 
+@pytest.mark.parametrize("job", [report.lost_sales_report, inputs.monthly_share_reconciliation])
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_results_do_not_depend_on_how_partitions_are_merged(spark, odd_dir, settings, job, adaptive):
+    partitions = str(3 * spark.sparkContext.defaultParallelism)
+    with settings({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": adaptive}):
+        assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
+
+
 def test_a_crowd_of_identical_sellers_is_grouped_without_being_paired(spark, inputs):
     crowd = 30_000
     names = sorted(f"twin {n * 2654435761 % 16**8:08x}" for n in range(crowd))
@@ -134,8 +144,9 @@ def test_a_sellers_top_products_are_cut_before_the_shuffle(spark, small_dir):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = session.shared_folder(spark).removeprefix("file://")
-    assert all(file.startswith(f"file://{shared}/") for file in session.materialize(spark.range(3)).inputFiles())
+    shared = urlparse(session.shared_folder(spark)).path
+    files = session.materialize(spark.range(3)).inputFiles()
+    assert files and all(PurePath(urlparse(file).path).is_relative_to(shared) for file in files)
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2, 1, 1024]"])
