@@ -1,6 +1,6 @@
 """Estimate, on Spark, how much of each product's weekly sales went to each seller that held its buy box."""
 
-from salesgap.operators.allocation import week_baseline, week_report
+from salesgap.operators.allocation import week_baseline, week_report, weeks_report
 from salesgap.operators.strict import DirtyInputError
 from salesgap.parameters import RunParameters
 from salesgap.publish import (
@@ -35,4 +35,5 @@ __all__ = [
     "serve_requests",
     "week_baseline",
     "week_report",
+    "weeks_report",
 ]

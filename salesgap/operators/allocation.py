@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
-from salesgap.functions.dates import date_literal, is_sunday, iso_text, weeks_between
+from salesgap.functions.dates import date_literal, is_sunday, iso_text, sunday_on_or_after, weeks_between
 from salesgap.functions.measures import lost_sales, short_history_flag
 from salesgap.operators.series import baseline, product_series, value_source, with_forecast
 from salesgap.operators.shares import select_shares
@@ -45,6 +48,20 @@ def expected_sales(sales_history: DataFrame, run: RunParameters) -> DataFrame:
     )
 
 
+def _between(expected: DataFrame, first: date, last: date) -> DataFrame:
+    """``expected_sales`` cut down to the weeks from ``first`` to ``last``, so that no others are stored or shuffled."""
+    start = f"greatest(first_sunday, {sunday_on_or_after(date_literal(first))})"
+    in_range = f"day BETWEEN {date_literal(first)} AND {date_literal(last)}"
+    length = (last - first).days // 7 + 1
+    return expected.selectExpr(
+        "* EXCEPT (first_sunday, observed_weeks, expected)",
+        # The last observed week always stays, as it tells carried values from interpolated ones.
+        f"filter(observed_weeks, day -> {in_range} OR day = element_at(observed_weeks, -1)) AS observed_weeks",
+        f"slice(expected, {weeks_between('first_sunday', start)} + 1, {length}) AS expected",
+        f"{start} AS first_sunday",
+    )
+
+
 def anchor_any_weeks(shares: DataFrame, expected: DataFrame) -> DataFrame:
     """Share rows of any dates with their product's own ``anchor``, its ``source`` and the ``flag``.
 
@@ -94,11 +111,19 @@ def week_report(buy_box: DataFrame, sales_history: DataFrame, run: RunParameters
     return as_report(allocate(anchored), date_literal(run.as_of))
 
 
-def allocate_any_weeks(shares: DataFrame, sales_history: DataFrame, run: RunParameters) -> DataFrame:
-    """``allocate`` for share rows of many dates at once, each date with its own mean."""
-    return allocate(anchor_any_weeks(shares, materialize(expected_sales(sales_history, run))))
+def allocate_weeks(
+    buy_box: DataFrame, sales_history: DataFrame, run: RunParameters, days: Sequence[date] | None = None
+) -> DataFrame:
+    """``allocate`` for the share rows of ``days``, or of every date of the feed. Each date has its own mean."""
+    shares = select_shares(buy_box, run, days)
+    expected = expected_sales(sales_history, run)
+    if days:
+        expected = _between(expected, min(days), max(days))
+    return allocate(anchor_any_weeks(shares, materialize(expected)))
 
 
-def report_any_weeks(shares: DataFrame, sales_history: DataFrame, run: RunParameters) -> DataFrame:
-    """The report for every date in ``shares``, from one pass over the sales history."""
-    return as_report(allocate_any_weeks(shares, sales_history, run), date_literal(run.as_of))
+def weeks_report(
+    buy_box: DataFrame, sales_history: DataFrame, run: RunParameters, days: Sequence[date] | None = None
+) -> DataFrame:
+    """The report for ``days``, or for every date of the feed, from one pass over the sales history."""
+    return as_report(allocate_weeks(buy_box, sales_history, run, days), date_literal(run.as_of))

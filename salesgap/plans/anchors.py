@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesgap.functions import exprs
 from salesgap.functions.measures import total
 from salesgap.functions.names import repaired_code
-from salesgap.operators.allocation import allocate_any_weeks, week_baseline
+from salesgap.operators.allocation import allocate_weeks, week_baseline
 from salesgap.operators.ordering import with_running_total
 from salesgap.operators.shares import select_shares
 from salesgap.operators.skew import lookup_join
@@ -23,8 +23,7 @@ def anchor_source_mix(spark: SparkSession, data_dir: str, run: RunParameters = D
     One row per date and source, over all dates of the feed. The report's flag does not tell this, as it
     only measures the length of a history.
     """
-    shares = select_shares(read_buy_box(spark, data_dir), run)
-    rows = allocate_any_weeks(shares, read_sales_history(spark, data_dir), run).selectExpr(
+    rows = allocate_weeks(read_buy_box(spark, data_dir), read_sales_history(spark, data_dir), run).selectExpr(
         "* EXCEPT (source)",
         "CASE WHEN anchor IS NULL THEN 'none' WHEN imputed THEN 'imputed' ELSE source END AS source",
     )

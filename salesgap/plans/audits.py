@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 from salesgap.functions.dates import iso_text
 from salesgap.functions.measures import total, total_to_cents
-from salesgap.operators.allocation import report_any_weeks
+from salesgap.operators.allocation import weeks_report
 from salesgap.operators.lateness import late_shares, reported_weeks
-from salesgap.operators.shares import select_shares
 from salesgap.operators.skew import lookup_join
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.sources.inputs import read_buy_box, read_published_report, read_report_batches, read_sales_history
@@ -69,8 +68,8 @@ def report_restatement(spark: SparkSession, data_dir: str, run: RunParameters =
     no longer lists the product, ``restated`` or ``same``.
     """
     stored = read_published_report(spark, data_dir)
-    shares = select_shares(read_buy_box(spark, data_dir), run, reported_weeks(stored))
-    fresh = report_any_weeks(shares, read_sales_history(spark, data_dir), run)
+    weeks = reported_weeks(stored)
+    fresh = weeks_report(read_buy_box(spark, data_dir), read_sales_history(spark, data_dir), run, weeks)
     both = stored.selectExpr("*", "true AS is_stored").unionByName(fresh.selectExpr("*", "false AS is_stored"))
     compared = both.groupBy("period", "product_id").agg(
         *exprs(

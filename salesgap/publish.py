@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from salesgap.functions.dates import date_literal, is_sunday
-from salesgap.operators.allocation import report_any_weeks, week_report
+from salesgap.operators.allocation import week_report, weeks_report
 from salesgap.operators.lateness import late_shares
 from salesgap.operators.requests import ACCEPTED, validate_requests
-from salesgap.operators.shares import select_shares
 from salesgap.parameters import RunParameters
 from salesgap.sources.report_table import ReportTable
 from salesgap.sources.schemas import REPORT, require_columns, schema_of
@@ -60,7 +59,7 @@ def publish_weeks(
     """``publish_week`` for several weeks, in one pass over the inputs. Returns the rows loaded per week."""
     if not weeks:
         return {}
-    report = report_any_weeks(select_shares(buy_box, run, weeks), sales_history, run)
+    report = weeks_report(buy_box, sales_history, run, weeks)
     loaded = target.replace_each_week(report, [week.isoformat() for week in weeks])
     return dict(loaded.groupBy("period").count().collect())
 
@@ -69,7 +68,7 @@ def publish_all_weeks(
     buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters
 ) -> list[str]:
     """Rebuild every week of the share feed from scratch, and name those weeks. Other stored weeks stay."""
-    staged = target.stage(report_any_weeks(select_shares(buy_box, run), sales_history, run))
+    staged = target.stage(weeks_report(buy_box, sales_history, run))
     target.commit(staged, replacing=staged)
     return sorted(staged)
 
@@ -81,16 +80,15 @@ def _missing_sundays(stored: set[date], until: date) -> list[date]:
 
 
 def catch_up(buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters) -> list[str]:
-    """Publish the Sundays from the table's first week to the day of the run that it lacks, and name them."""
+    """Publish the Sundays from the table's first week to the day of the run that it lacks, and name them.
+
+    An empty table has no first week, and gets every past Sunday of the feed.
+    """
     if target.partitions:
         missing = _missing_sundays({date.fromisoformat(week) for week in target.partitions}, run.as_of)
-        if not missing:
-            return []
-        shares = select_shares(buy_box, run, missing)
-    else:
-        missing = []
-        shares = select_shares(buy_box, run).where(f"{is_sunday('period')} AND period <= {date_literal(run.as_of)}")
-    staged = target.stage(report_any_weeks(shares, sales_history, run), [day.isoformat() for day in missing])
+        return sorted(publish_weeks(buy_box, sales_history, target, run, missing))
+    past_sundays = f"{is_sunday('date(period)')} AND date(period) <= {date_literal(run.as_of)}"
+    staged = target.stage(weeks_report(buy_box, sales_history, run).where(past_sundays))
     target.commit(staged)
     return sorted(staged)
 

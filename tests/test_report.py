@@ -6,11 +6,13 @@ from decimal import Decimal
 
 import pytest
 
-from salesgap import DirtyInputError, RunParameters, SchemaError, week_report
+from salesgap import DirtyInputError, RunParameters, SchemaError, week_report, weeks_report
+from salesgap.operators.allocation import allocate_weeks
 from salesgap.parameters import DEFAULT_RUN
 from salesgap.plans.report import lost_sales_normalised, lost_sales_report, sales_baseline, weekly_buy_box
+from salesgap.plans.report_sql import REPORT_FOR_ALL_WEEKS
 from salesgap.sources.inputs import read_buy_box, read_sales_history
-from tests.support import WEEK, assert_rows, sale, share, sunday, weekly_sales
+from tests.support import WEEK, assert_rows, in_duckdb, sale, share, sunday, tuples, weekly_sales
 
 SALES = [
     sale("A", WEEK, 999, week="2025-03-30"),
@@ -127,6 +129,23 @@ def test_typed_inputs_with_extra_columns(spark, sales, sales_type):
     assert_rows(week_report(buy_box, sales_history, DEFAULT_RUN), [("123", "s", 50, WEEK, 12.5, 6.25, 1, "2025-04-09")])
 
 
+@pytest.mark.parametrize("days", [[sunday(-16)], [date(2025, 3, 24), sunday(0)], [sunday(1), sunday(-14)], []])
+def test_chosen_weeks_come_out_as_in_a_report_on_all_weeks(spark, odd_dir, days):
+    report = weeks_report(read_buy_box(spark, odd_dir), read_sales_history(spark, odd_dir), DEFAULT_RUN, days)
+    all_weeks = tuples(in_duckdb(odd_dir, REPORT_FOR_ALL_WEEKS))
+    assert_rows(report, [row for row in all_weeks if date.fromisoformat(row[3]) in days])
+
+
+def test_a_chosen_week_knows_where_its_anchors_come_from(spark, inputs):
+    sales = SALES + weekly_sales("fading", [7, None])
+    data_dir = inputs(sales_history=sales, buy_box=[share(product, "s", 1) for product in ("A", "B", "C", "fading")])
+    rows = allocate_weeks(read_buy_box(spark, data_dir), read_sales_history(spark, data_dir), DEFAULT_RUN, [sunday(0)])
+    assert_rows(
+        rows.select("product_id", "source"),
+        [("A", "observed"), ("B", "interpolated"), ("C", "forecast"), ("fading", "carried")],
+    )
+
+
 def test_the_session_time_zone_has_no_effect(spark, odd_dir, settings):
     expected = lost_sales_report(spark, odd_dir).collect()
     with settings({"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": "false"}):
