@@ -26,6 +26,11 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out, for readers that do not share Spark's default."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def _child(self, name: str):
         return self._location.suffix(f"/{name}")
 
@@ -56,11 +61,14 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft, final = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
