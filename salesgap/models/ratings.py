@@ -17,7 +17,7 @@ from salesgap.functions.sets import SET_HASH, set_hash
 from salesgap.operators.shares import has_hot_product, held_shares
 from salesgap.operators.skew import has_hot_key, lookup_join, with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
-from salesgap.session import materialize
+from salesgap.session import LoopState, materialize
 from salesgap.sources.inputs import read_buy_box
 
 ITERATIONS = 20
@@ -77,12 +77,12 @@ def _line_ups(held: DataFrame, hot: bool) -> DataFrame:
 def _fit(
     entries: DataFrame, sellers: DataFrame, with_fields: Callable[[DataFrame, DataFrame], DataFrame], iterations: int
 ) -> DataFrame:
-    ratings = sellers.selectExpr("seller", "1D AS rating")
+    ratings, state = sellers.selectExpr("seller", "1D AS rating"), LoopState()
     for done in range(1, iterations + 1):
         fields = with_fields(entries, ratings)
         ratings = fields.groupBy("seller").agg(*exprs("sum(wins) / sum(contests / field) AS rating"))
         if done % ITERATIONS_PER_SAVE == 0 or done == iterations:
-            ratings = materialize(ratings)
+            ratings = state.save(ratings)
     return ratings
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from salesgap.functions import exprs
 from salesgap.operators.skew import with_group_totals
-from salesgap.session import materialize
+from salesgap.session import LoopState
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -19,8 +19,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = links.selectExpr(f"greatest({one}, {other}) AS member", f"least({one}, {other}) AS root")
+    state = LoopState()
     while True:
-        edges = materialize(_merge_smaller_neighbours(_redirect_larger_neighbours(edges)))
+        edges = state.save(_merge_smaller_neighbours(_redirect_larger_neighbours(edges)))
         if _are_stars(edges):
             return edges
 

@@ -55,10 +55,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, outlives lost executors, and shows the planner the result's true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
+
+
+class LoopState:
+    """``materialize`` for the passes of a loop, in which each result is needed only until the next is stored."""
+
+    def __init__(self) -> None:
+        self._folder: Folder | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, Folder(rows.sparkSession, scratch_path(rows.sparkSession, "pass"))
+        saved = _written(rows, self._folder.path)
+        if previous:
+            previous.remove()
+        return saved
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -47,6 +47,16 @@ class Folder:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for those that the caller made in this run."""
+        self._file_system.delete(self._location, True)
+
+    def move_to(self, target: Folder) -> None:
+        """Give the folder a name that is not yet taken."""
+        self._file_system.mkdirs(target._location.getParent())
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise FileExistsError(target.path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is absent."""
         if not self.exists():
