@@ -22,6 +22,8 @@ from salesgap.sources.inputs import read_buy_box, read_sales_history
 # Weeks before this date train the models, and weeks from it on test them.
 FIRST_TEST_WEEK = date(2025, 1, 12)
 FOLDS = 10
+# An iterative fit goes on until no coefficient moves by more than this.
+TOLERANCE = 1e-4
 
 
 def _trimmed_mean(observations: int) -> str:
@@ -32,7 +34,11 @@ def _trimmed_mean(observations: int) -> str:
 
 
 def pooled_sales_model(
-    spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN, first_test_week: date = FIRST_TEST_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    run: RunParameters = DEFAULT_RUN,
+    first_test_week: date = FIRST_TEST_WEEK,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """One next-week sales model for all products, beside the moving average and the last value, on later weeks.
 
@@ -55,9 +61,8 @@ def pooled_sales_model(
     size = "(1 + abs(level) + abs(baseline))"
     features = [f"({name} - level) / {size}" for name in ("last_sales", "short_level", "long_level", "baseline", "0")]
     is_test = f"period >= {date_literal(first_test_week)}"
-    correction = fit_median(
-        examples.where(f"NOT {is_test}"), features, f"(actual - level) / {size}", passes=3, floor=0.02, ridge=1.0
-    )
+    training, label = examples.where(f"NOT {is_test}"), f"(actual - level) / {size}"
+    correction = fit_median(training, features, label, floor=0.02, ridge=1.0, tolerance=tolerance)
     return examples.where(is_test).selectExpr(
         "product_id", "period", "actual", "baseline", "last_sales", f"level + {size} * {correction} AS predicted"
     )
@@ -102,7 +107,11 @@ def anchor_imputation_model(spark: SparkSession, data_dir: str, run: RunParamete
 
 
 def buy_box_loss_risk(
-    spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN, first_test_week: date = FIRST_TEST_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    run: RunParameters = DEFAULT_RUN,
+    first_test_week: date = FIRST_TEST_WEEK,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """The chance that a product's leading seller loses the lead next week, beside whether it did.
 
@@ -131,7 +140,7 @@ def buy_box_loss_risk(
     )
     is_test = f"period >= {date_literal(first_test_week)}"
     training = examples.where(f"NOT {is_test} AND lost IS NOT NULL")
-    risk = fit_logistic(training, ["1", *features], "lost", passes=3, ridge=0.1)
+    risk = fit_logistic(training, ["1", *features], "lost", ridge=0.1, tolerance=tolerance)
     return examples.where(is_test).selectExpr("product_id", "period", "leader", "lost", f"{risk} AS risk")
 
 

@@ -7,13 +7,16 @@ share one pass, and constant, collinear or absent training data still gives fini
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from salesgap.functions import exprs
 
+# A fit that has not settled by then is an error, never a result.
+MAX_PASSES = 500
+
 
 def cross_products(
     rows: DataFrame, features: Sequence[str], label: str, weight: str = "1D", fold: str = "0", folds: int = 1
@@ -32,35 +35,49 @@ def cross_products(
     return products[:, :size]
 
 
-def solve(products: np.ndarray, features: Sequence[str], ridge: float) -> str:
-    """The least-squares model for one set of cross-products, as an expression."""
+def _coefficients(products: np.ndarray, ridge: float) -> np.ndarray:
     gram, moments = products[:, :-1], products[:, -1]
-    coefficients = np.linalg.lstsq(gram + ridge * np.eye(len(features)), moments, rcond=None)[0]
+    return np.linalg.lstsq(gram + ridge * np.eye(len(gram)), moments, rcond=None)[0]
+
+
+def _expression(coefficients: np.ndarray, features: Sequence[str]) -> str:
     return "(" + " + ".join(f"{float(c)!r}D * ({x})" for c, x in zip(coefficients, features)) + ")"
 
 
-def fit_linear(rows: DataFrame, features: Sequence[str], label: str, weight: str, ridge: float) -> str:
-    """Weighted least squares with a ridge penalty."""
-    return solve(cross_products(rows, features, label, weight)[0], features, ridge)
+def solve(products: np.ndarray, features: Sequence[str], ridge: float) -> str:
+    """The least-squares model for one set of cross-products, as an expression."""
+    return _expression(_coefficients(products, ridge), features)
 
 
-def fit_median(rows: DataFrame, features: Sequence[str], label: str, passes: int, floor: float, ridge: float) -> str:
+def _until_settled(reweigh: Callable[[str], np.ndarray], features: Sequence[str], ridge: float, tolerance: float) -> str:
+    """Refit on the cross-products under the last model's weights, until no coefficient moves by over ``tolerance``."""
+    coefficients = np.zeros(len(features))
+    for _ in range(MAX_PASSES):
+        previous, coefficients = coefficients, _coefficients(reweigh(_expression(coefficients, features)), ridge)
+        if np.abs(coefficients - previous).max() <= tolerance:
+            return _expression(coefficients, features)
+    raise RuntimeError(f"the fit did not settle within {MAX_PASSES} passes")
+
+
+def fit_median(rows: DataFrame, features: Sequence[str], label: str, floor: float, ridge: float, tolerance: float) -> str:
     """A model with a small absolute error: each pass weighs rows down by their last error, of ``floor`` at least."""
-    model = "0D"
-    for _ in range(passes):
-        model = fit_linear(rows, features, label, f"1 / greatest(abs({label} - {model}), {floor}D)", ridge)
-    return model
 
+    def reweigh(model: str) -> np.ndarray:
+        return cross_products(rows, features, label, f"1 / greatest(abs({label} - {model}), {floor}D)")[0]
+
+    return _until_settled(reweigh, features, ridge, tolerance)
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, passes: int, ridge: float) -> str:
+
+def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, ridge: float, tolerance: float) -> str:
     """The probability of a true ``label``, by logistic regression with one Newton step per pass."""
-    log_odds = "0D"
-    for _ in range(passes):
+
+    def reweigh(log_odds: str) -> np.ndarray:
         scored = rows.selectExpr(
             "*",
             f"{log_odds} AS _log_odds",
             "1 / (1 + exp(-_log_odds)) AS _p",
             "greatest(_p * (1 - _p), 1E-6) AS _slope",
         )
-        log_odds = fit_linear(scored, features, f"_log_odds + (int({label}) - _p) / _slope", "_slope", ridge)
-    return f"1 / (1 + exp(-{log_odds}))"
+        return cross_products(scored, features, f"_log_odds + (int({label}) - _p) / _slope", "_slope")[0]
+
+    return f"1 / (1 + exp(-{_until_settled(reweigh, features, ridge, tolerance)}))"
