@@ -31,20 +31,15 @@ def forecast_window_selection(spark: SparkSession, data_dir: str, run: RunParame
     """For each product, the moving-average length that would have forecast next week best.
 
     Lengths are compared by their mean absolute error on the observed weeks that follow an observed
-    week. Every mean is a difference of two running totals, so long windows cost no more than short
-    ones.
+    week.
     """
     windows = sorted({*WINDOWS, run.window})
     weeks = sales_series_filled(spark, data_dir, run).where("sales IS NOT NULL")
-    summed = weeks.selectExpr(
+    means = weeks.selectExpr(
         "product_id",
         "period",
-        f"sum(sales) OVER ({PRODUCT_WEEKS}) AS total",
-        f"row_number() OVER ({PRODUCT_WEEKS}) AS weeks",
         f"if(source = 'observed', lead({OBSERVED_SALES}) OVER ({PRODUCT_WEEKS}), NULL) AS actual",
-    )
-    means = summed.selectExpr(
-        "*", *(f"(total - lag(total, {w}, 0) OVER ({PRODUCT_WEEKS})) / least(weeks, {w}) AS mean_{w}" for w in windows)
+        *(f"avg(sales) OVER ({PRODUCT_WEEKS} ROWS {w - 1} PRECEDING) AS mean_{w}" for w in windows),
     )
     fits = ", ".join(
         f"struct({w} AS length, avg(abs(mean_{w} - actual)) AS mae, max_by(mean_{w}, period) AS forecast)"

@@ -20,6 +20,7 @@ from salesgap.operators.snapshots import (
     snapshot_weeks,
     typed_sales,
 )
+from salesgap.operators.strict import require_readable
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.plans.publishing import adopt_published_report
 from salesgap.plans.report import sales_baseline
@@ -135,6 +136,8 @@ def scan_buy_box(spark: SparkSession, data_dir: str, run: RunParameters = DEFAUL
 def date_parse_inferred(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Those rows with the moment that their period names, in ISO or the run's own format, keeping any time of day."""
     rows = scan_buy_box(spark, data_dir, replace(run, period_format=None, strict=False))
+    if run.strict:
+        require_readable(rows, {"period": share_moment(rows, run)}, "buy_box")
     return rows.withColumn("moment", share_moment(rows, run))
 
 

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from salesgap.sources.folders import Folder
 from salesgap.sources.schemas import REPORT, REPORT_BATCHES, require_columns
 
-INPUT_TABLES = ("buy_box", "sales_history", "published_report", "report_batches", "run_requests")
+INPUT_TABLES = (
+    "buy_box",
+    "sales_history",
+    "published_report",
+    "report_batches",
+    "run_requests",
+    "watchlist_buy_box",
+    "seller_reviews",
+)
 
 
 def input_location(spark: SparkSession, data_dir: str, table: str) -> Folder:
@@ -48,17 +56,17 @@ def read_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_inputs(
     spark: SparkSession, data_dir: str, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run a SQL query in which the input tables go by their names. The session's own views are left alone.
+    """Run a SQL statement unchanged, in a session with the same settings in which the input tables are views.
 
     ``:name`` markers are bound to ``parameters`` as values, so quotes in them are harmless. A bad
     statement or a missing table raises Spark's ``AnalysisException``.
     """
-    folder = str(data_dir).replace("`", "``")
-    named = [
-        f"{table} AS (SELECT * FROM parquet.`{folder}/{table}.parquet`)"
-        for table in INPUT_TABLES
-        if table in statement.lower() and has_input(spark, data_dir, table)
-    ]
-    if named:
-        statement = f"WITH {', '.join(named)} ({statement.rstrip().removesuffix(';')}\n)"
-    return spark.sql(statement, args=dict(parameters or {}))
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    for table in INPUT_TABLES:
+        if has_input(spark, data_dir, table):
+            read_input(session, data_dir, table).createTempView(table)
+    return session.sql(statement, args=dict(parameters or {}))
