@@ -21,7 +21,7 @@ from salesgap.session import materialize
 
 def week_baseline(sales_history: DataFrame, run: RunParameters) -> DataFrame:
     """The anchor, history length and flag of every product of the newest snapshot, for the run's week."""
-    return baseline(product_series(latest_snapshot(sales_history, run.strict)), run).drop("week")
+    return baseline(product_series(latest_snapshot(sales_history, run)), run).drop("week")
 
 
 def anchor_one_week(buy_box: DataFrame, sales_history: DataFrame, run: RunParameters) -> DataFrame:
@@ -33,7 +33,7 @@ def anchor_one_week(buy_box: DataFrame, sales_history: DataFrame, run: RunParame
 
 def latest_forecasts(sales_history: DataFrame, run: RunParameters) -> DataFrame:
     """The series of every product of the newest snapshot, with its forecast."""
-    return with_forecast(product_series(latest_snapshot(sales_history, run.strict)), run)
+    return with_forecast(product_series(latest_snapshot(sales_history, run)), run)
 
 
 def expected_sales(sales_history: DataFrame, run: RunParameters) -> DataFrame:
@@ -78,17 +78,17 @@ def mean_anchors(anchored: DataFrame) -> DataFrame:
     return anchored.groupBy("period").agg(*exprs("avg(anchor) AS mean_anchor"))
 
 
-def impute_anchors(anchored: DataFrame) -> DataFrame:
-    """Fill missing anchors with their date's mean and mark those rows ``imputed``. Reads its input twice."""
+def impute_anchors(anchored: DataFrame, means: DataFrame | None = None) -> DataFrame:
+    """Fill missing anchors with their date's mean and mark them ``imputed``. Without ``means`` it reads twice."""
     # One row per date, so the calendar bounds the broadcast.
-    with_mean = anchored.join(F.broadcast(mean_anchors(anchored)), "period", "left")
+    with_mean = anchored.join(F.broadcast(mean_anchors(anchored) if means is None else means), "period", "left")
     columns = ["coalesce(anchor, mean_anchor) AS anchor" if name == "anchor" else name for name in anchored.columns]
     return with_mean.selectExpr(*columns, "anchor IS NULL AS imputed")
 
 
-def allocate(anchored: DataFrame) -> DataFrame:
+def allocate(anchored: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """Impute missing anchors and add ``lost_sales``. Shares are neither range-checked nor scaled to a whole."""
-    return impute_anchors(anchored).selectExpr("*", f"{lost_sales('anchor', 'buy_box_percent')} AS lost_sales")
+    return impute_anchors(anchored, means).selectExpr("*", f"{lost_sales('anchor', 'buy_box_percent')} AS lost_sales")
 
 
 def as_report(allocated: DataFrame, run_date: str) -> DataFrame:
@@ -119,7 +119,11 @@ def allocate_weeks(
     expected = expected_sales(sales_history, run)
     if days:
         expected = _between(expected, min(days), max(days))
-    return allocate(anchor_any_weeks(shares, materialize(expected)))
+    expected = materialize(expected)
+    # The means need only each listing's number of share rows, so the rows themselves enter one join alone.
+    listings = anchor_any_weeks(shares.groupBy("product_id", "period").count(), expected).where("anchor IS NOT NULL")
+    means = listings.groupBy("period").agg(*exprs("sum(anchor * count) / sum(count) AS mean_anchor"))
+    return allocate(anchor_any_weeks(shares, expected), means)
 
 
 def weeks_report(

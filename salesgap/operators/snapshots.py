@@ -14,6 +14,7 @@ from salesgap.functions.measures import read_measure
 from salesgap.operators.filters import where_computed
 from salesgap.operators.skew import co_locate, has_hot_key
 from salesgap.operators.strict import require_readable, require_unique
+from salesgap.parameters import RunParameters
 from salesgap.sources.schemas import SALES_HISTORY, require_columns
 
 
@@ -60,22 +61,23 @@ def merge_repeated_sales(sales: DataFrame) -> DataFrame:
     return sales.groupBy("product_id", "week", "period").agg(*exprs("max(sales) AS sales"))
 
 
-def clean_snapshots(sales_history: DataFrame, weeks: Sequence[date]) -> DataFrame:
-    """The given snapshots, typed, with one row per snapshot, product and period."""
+def clean_snapshots(sales_history: DataFrame, weeks: Sequence[date], hot: bool | None = None) -> DataFrame:
+    """The given snapshots, typed, with one row per snapshot, product and period. Pass ``hot`` if it is known."""
     rows = typed_snapshots(sales_history, weeks)
-    return merge_repeated_sales(co_locate(rows, "product_id", has_hot_key(rows, "product_id")))
+    hot = has_hot_key(rows, "product_id") if hot is None else hot
+    return merge_repeated_sales(co_locate(rows, "product_id", hot))
 
 
-def latest_snapshot(sales_history: DataFrame, strict: bool = False) -> DataFrame:
+def latest_snapshot(sales_history: DataFrame, run: RunParameters) -> DataFrame:
     """The newest snapshot of the whole table, cleaned. Products found only in older ones are absent.
 
-    With ``strict``, an unreadable date anywhere or a repeated key in that snapshot raises ``DirtyInputError``.
+    In a strict run, an unreadable date anywhere or a repeated key in that snapshot raises ``DirtyInputError``.
     """
-    newest = snapshot_weeks(sales_history)[-1:]
-    if strict:
+    newest = [run.snapshot] if run.snapshot else snapshot_weeks(sales_history)[-1:]
+    if run.strict:
         require_readable_dates(sales_history)
         require_unique(typed_snapshots(sales_history, newest), ["product_id", "period"], "sales_history")
-    return clean_snapshots(sales_history, newest)
+    return clean_snapshots(sales_history, newest, run.hot_product)
 
 
 def require_readable_dates(sales_history: DataFrame) -> None:

@@ -38,6 +38,9 @@ class RunParameters:
         min_horizon: Weeks that every product is forecast at least.
         short_history_weeks: Products with fewer weeks of history than this are flagged.
         strict: Fail on unreadable dates and repeated sales keys instead of tolerating them.
+        snapshot: The date of the newest sales snapshot, if it is known. That saves a scan for it.
+        hot_product: Whether one product has too many sales rows for a task, if it is known. That saves
+            a sample, and only chooses between two plans.
     """
 
     start_date: date
@@ -50,11 +53,15 @@ class RunParameters:
     min_horizon: int = 12
     short_history_weeks: int = 26
     strict: bool = False
+    snapshot: date | None = None
+    hot_product: bool | None = None
 
     def __post_init__(self) -> None:
         as_of = date.today() if self.as_of is None else read_date(self.as_of, "as_of")
         object.__setattr__(self, "start_date", read_date(self.start_date, "start_date"))
         object.__setattr__(self, "as_of", as_of)
+        if self.snapshot is not None:
+            object.__setattr__(self, "snapshot", read_date(self.snapshot, "snapshot"))
         for name in ("window", "min_horizon", "short_history_weeks"):
             value = getattr(self, name)
             if not isinstance(value, int) or value < 1:

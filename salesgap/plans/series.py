@@ -20,8 +20,8 @@ from salesgap.operators.series import (
 from salesgap.operators.snapshots import latest_snapshot, observed_sales
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import output_path
+from salesgap.sources.exports import export
 from salesgap.sources.inputs import read_sales_history
-from salesgap.sources.table import store
 
 OUTLIER_Z_SCORE = 3
 OUTLIER_MIN_PRIOR_WEEKS = 13
@@ -33,7 +33,7 @@ def latest_sales_snapshot(spark: SparkSession, data_dir: str, run: RunParameters
 
     Unreadable periods and NaN sales become null, and a repeated key keeps its greatest sales.
     """
-    return latest_snapshot(read_sales_history(spark, data_dir), run.strict)
+    return latest_snapshot(read_sales_history(spark, data_dir), run)
 
 
 def _forecasts(spark: SparkSession, data_dir: str, run: RunParameters) -> DataFrame:
@@ -92,7 +92,8 @@ def sales_series_export(
 ) -> DataFrame:
     """Write history and forecast to ``<output_dir>/sales_series``, numbered and ordered by product and week.
 
-    Products are ordered while each is still one row, so the weekly rows are never shuffled.
+    The folder is plain Parquet, and a rerun replaces it. Products are ordered while each is still one
+    row, so the weekly rows are never shuffled.
     """
     series = _forecasts(spark, data_dir, run).where("calendar_weeks > 0")
     needed = series.selectExpr("product_id", "calendar_weeks", "first_sunday", "last_sunday", "history", "forecast")
@@ -101,7 +102,7 @@ def sales_series_export(
     rows = all_weeks(ordered).selectExpr(
         "product_id", "period", "sales", "moving_avg", f"running_total - ({length}) + position AS row_index"
     )
-    return store(rows, output_path(spark, output_dir, "sales_series"))
+    return export(rows, output_path(spark, output_dir, "sales_series"))
 
 
 def sales_gap_runs(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:

@@ -15,7 +15,7 @@ from salesgap.operators.backtest import backtest_cases
 from salesgap.parameters import DEFAULT_RUN
 from salesgap.plans.report import sales_baseline
 from salesgap.plans.series import forecast_horizons, sales_forecast, sales_series_export, sales_series_filled
-from salesgap.plans.stages import union_history_forecast
+from salesgap.plans.stages import sort_series, union_history_forecast
 from tests.support import assert_rows, sale, sunday, weekly_sales
 
 
@@ -120,3 +120,20 @@ def test_the_export_is_ordered_across_files_and_a_rerun_replaces_it(spark, small
     indexes = [index for file in files for index in pq.read_table(file)["row_index"].to_pylist()]
     assert len(files) > 1
     assert indexes == list(range(union_history_forecast(spark, small_dir).count()))
+    assert pq.read_table(tmp_path / "sales_series")["row_index"].to_pylist() == indexes
+    assert spark.read.parquet(str(tmp_path / "sales_series")).count() == len(indexes)
+
+
+def test_the_export_leaves_a_folder_with_other_files_alone(spark, empty_dir, tmp_path):
+    (tmp_path / "sales_series").mkdir()
+    (tmp_path / "sales_series/notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        sales_series_export(spark, empty_dir, output_dir=str(tmp_path))
+    assert (tmp_path / "sales_series/notes.txt").exists()
+
+
+def test_the_sorted_series_is_in_order_across_partitions(spark, small_dir, settings):
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = sort_series(spark, small_dir).selectExpr("product_id", "period", "spark_partition_id()").collect()
+    assert len({row[2] for row in rows}) > 1
+    assert rows == sorted(rows)
