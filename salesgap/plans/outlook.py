@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,11 +22,13 @@ from salesgap.sources.inputs import read_buy_box
 def unreported_sales(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
     """Per week, the observed sales of products without any share row, which the report silently leaves out.
 
-    Weeks in which no sold product has a share row lie outside the feed and are not listed.
+    Every week with sales between the feed's first and last date is listed, also one that it lacks entirely.
     """
-    listed = select_shares(read_buy_box(spark, data_dir), run).selectExpr("product_id", "period").distinct()
-    sold = observed_sales(latest_sales_snapshot(spark, data_dir, run))
-    weeks = (
+    shares = select_shares(read_buy_box(spark, data_dir), run)
+    first, last = shares.selectExpr("min(period)", "max(period)").first()
+    listed = shares.selectExpr("product_id", "period").distinct()
+    sold = observed_sales(latest_sales_snapshot(spark, data_dir, run)).where(F.col("period").between(first, last))
+    return (
         sold.join(listed.selectExpr("*", "true AS is_listed"), ["product_id", "period"], "left")
         .groupBy("period")
         .agg(
@@ -37,15 +40,15 @@ def unreported_sales(spark: SparkSession, data_dir: str, run: RunParameters = DE
             )
         )
     )
-    return weeks.where("unreported_products < products")
 
 
 def leakage_outlook(
-    spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN, recent_weeks: int = 4
+    spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN, recent_weeks: int = 4, weeks_ahead: int = 12
 ) -> DataFrame:
     """The sales that each product is set to lose in the coming weeks if other sellers keep their recent share.
 
-    ``rival_share`` is their part of the corrected shares in the weeks up to the run's week.
+    ``rival_share`` is their part of the corrected shares in the weeks up to the run's week. Every product
+    is forecast over the same ``weeks_ahead`` Sundays after the day of the run, so the weeks can be compared.
     """
     recent = [run.start_date - timedelta(weeks=back) for back in range(recent_weeks)]
     held = last_loaded(share_loads(read_buy_box(spark, data_dir), run, recent)).where(IS_HELD)
@@ -54,7 +57,9 @@ def leakage_outlook(
         .groupBy("product_id")
         .agg(*exprs(f"{total('buy_box_percent', 'is_rival')} / sum(buy_box_percent) AS rival_share"))
     )
-    coming = sales_forecast(spark, data_dir, run).where(F.col("period") > run.as_of)
+    until = run.as_of + timedelta(weeks=weeks_ahead)
+    forecast = sales_forecast(spark, data_dir, replace(run, as_of=until))
+    coming = forecast.where((F.col("period") > run.as_of) & (F.col("period") <= until))
     return coming.join(rivals, "product_id").selectExpr(
         "product_id", "period", "sales AS forecast", "rival_share", "sales * rival_share AS sales_at_risk"
     )

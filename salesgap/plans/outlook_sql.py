@@ -1,7 +1,7 @@
 """DuckDB statements of the results in ``outlook``, for the default run."""
 
 from salesgap.plans.sellers_sql import BUY_BOX_LEADERS, HELD_SHARES, WEEKLY_SHARES
-from salesgap.plans.series_sql import OBSERVED_SALES, SALES_FORECAST
+from salesgap.plans.series_sql import LATEST_SALES_SNAPSHOT, OBSERVED_SALES, SERIES_STEPS
 
 UNREPORTED_SALES = f"""
 SELECT period, count(*) AS products, count(*) FILTER (NOT is_listed) AS unreported_products, sum(sold) AS sales,
@@ -9,14 +9,16 @@ SELECT period, count(*) AS products, count(*) FILTER (NOT is_listed) AS unreport
 FROM (SELECT period, sales AS sold,
              EXISTS (FROM ({WEEKLY_SHARES}) s WHERE s.product_id = o.product_id AND s.period = o.period) AS is_listed
       FROM ({OBSERVED_SALES}) o)
-GROUP BY period HAVING bool_or(is_listed)"""
+WHERE period BETWEEN (SELECT min(period) FROM ({WEEKLY_SHARES})) AND (SELECT max(period) FROM ({WEEKLY_SHARES}))
+GROUP BY period"""
 
 LEAKAGE_OUTLOOK = f"""
+WITH RECURSIVE snapshot AS (SELECT *, DATE '2025-06-29' AS as_of FROM ({LATEST_SALES_SNAPSHOT})), {SERIES_STEPS}
 SELECT product_id, period, sales AS forecast, rival_share, sales * rival_share AS sales_at_risk
-FROM ({SALES_FORECAST})
+FROM forecast
 JOIN (SELECT product_id, weighted_avg((seller_name <> 'Brand Storefront')::INT, buy_box_percent) AS rival_share
       FROM ({HELD_SHARES}) WHERE DATE '2025-03-30' - period IN (0, 7, 14, 21) GROUP BY 1) USING (product_id)
-WHERE period > '2025-04-09'"""
+WHERE period BETWEEN '2025-04-13' AND '2025-06-29'"""
 
 STOREFRONT_RECOVERY_CURVE = f"""
 WITH RECURSIVE leaders AS (FROM ({BUY_BOX_LEADERS}) WHERE dayofweek(period) = 0),
