@@ -34,24 +34,31 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         run = _run_parameters(args)
+        if args.command == "run" and not args.output_dir and _takes(all_jobs()[args.job], "output_dir"):
+            raise ValueError(f"{args.job} keeps tables, so it needs --output-dir")
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("salesgap").setLevel(logging.INFO)
     spark = build_session()
-    outcome = args.action(spark, args, run)
     if args.view:
         ReportTable(spark, args.target).expose(args.view)
+    outcome = args.action(spark, args, run)
     if outcome is not None:
         print(json.dumps(outcome, sort_keys=True))
 
 
+def _takes(job: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters
+
+
 def _run_parameters(args: argparse.Namespace) -> RunParameters:
     as_of = date.today() if args.as_of is None else read_date(args.as_of, "as_of")
     last_full_week = as_of - timedelta(days=as_of.isoweekday() % 7 + 7)
     chosen = {name: getattr(args, name) for name in _RUN_OPTIONS if getattr(args, name) is not None}
     start_date = last_full_week if args.start_date is None else args.start_date
-    return RunParameters(start_date, as_of, period_format=args.period_format, strict=args.strict, **chosen)
+    chosen |= {"period_format": args.period_format, "strict": args.strict, "snapshot": args.snapshot}
+    return RunParameters(start_date, as_of, **chosen)
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace, *tables: str) -> list[DataFrame]:
@@ -114,9 +121,9 @@ def _sql(spark: SparkSession, args: argparse.Namespace, run: RunParameters) -> N
 
 def _job(spark: SparkSession, args: argparse.Namespace, run: RunParameters) -> None:
     job = all_jobs()[args.job]
-    options = StreamOptions(args.files_per_batch, args.poll_seconds)
-    offered = {"run": run, "output_dir": args.output_dir, "options": options}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    options = StreamOptions(args.files_per_batch, args.poll_seconds, clear_superseded=args.clear_superseded)
+    offered = {"run": run, "output_dir": args.output_dir, "options": options, "clear_superseded": args.clear_superseded}
+    taken = {name: value for name, value in offered.items() if _takes(job, name)}
     _deliver(job(spark, args.data, **taken), args)
 
 
@@ -130,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action, view=None)
         sub.add_argument("--start-date", required=needs_week, help="the Sunday of the week to report, as YYYY-MM-DD")
         sub.add_argument("--as-of", help="the day of the run (default: today)")
+        sub.add_argument("--snapshot", help="the date of the newest sales snapshot (default: look it up)")
         for option in _RUN_OPTIONS:
             sub.add_argument(f"--{option.replace('_', '-')}", help=f"default: {getattr(RunParameters, option)}")
         sub.add_argument("--period-format", help="Spark date pattern of the feed's periods (default: ISO)")
@@ -141,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--data", help="folder of the input tables")
         source.add_argument("--database", help="catalog database of the input tables")
         sub.add_argument("--target", required=True, help="folder of the report table")
-        sub.add_argument("--view", help="catalog view to point at the report table afterwards")
+        sub.add_argument("--view", help="catalog name under which this and all later writes are visible")
         return sub
 
     def showing(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -169,7 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     job = showing(command("run", _job, "run one job, by default for the last full week"))
     job.add_argument("job", choices=all_jobs(), metavar="job")
     job.add_argument("--data", required=True, help="folder of the input tables")
-    job.add_argument("--output-dir", help="folder for the tables that the job keeps (default: scratch space)")
+    job.add_argument("--output-dir", help="folder for the job's tables; required if it keeps any")
+    job.add_argument("--clear-superseded", action="store_true", help="delete files that this run wrote and replaced")
     job.add_argument("--files-per-batch", type=int, help="streams: the most files in one micro-batch")
     job.add_argument("--poll-seconds", type=int, help="streams: keep running and look for files this often")
     return parser

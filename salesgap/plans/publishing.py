@@ -6,12 +6,14 @@ The table is ``<output_dir>/report``. Most of these jobs start it as a copy of t
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesgap import publish
 from salesgap.operators.requests import validate_requests
 from salesgap.parameters import DEFAULT_RUN, RunParameters
-from salesgap.session import output_path
+from salesgap.session import materialize, output_path
 from salesgap.sources.inputs import (
     has_input,
     read_buy_box,
@@ -47,6 +49,35 @@ def publish_lost_sales(
     return target.read()
 
 
+def publish_named_report(
+    spark: SparkSession,
+    data_dir: str,
+    run: RunParameters = DEFAULT_RUN,
+    output_dir: str | None = None,
+    name: str | None = None,
+    clear_superseded: bool = False,
+) -> DataFrame:
+    """Keep the report under a catalog name, and return what a reader who knows only that name sees after each write.
+
+    The writes, numbered by ``write_no``, store the published rows, apply the newest waiting batch and
+    publish the run's week. ``name`` is ``lost_sales_report`` unless given; a trial without ``output_dir``
+    gets a name of its own. ``clear_superseded`` deletes the files that this run both wrote and replaced.
+    """
+    name = name or ("lost_sales_report" if output_dir else f"lost_sales_trial_{uuid.uuid4().hex}")
+    target = ReportTable(spark, output_path(spark, output_dir, "report"), clear_superseded)
+    target.expose(name)
+
+    def seen_after(write_no: int) -> DataFrame:
+        return materialize(spark.table(name).selectExpr(f"{write_no} AS write_no", "*"))
+
+    publish.adopt(read_published_report(spark, data_dir), target)
+    adopted = seen_after(1)
+    target.replace_batch(publish.newest_batch(read_report_batches(spark, data_dir)))
+    replaced = seen_after(2)
+    publish.publish_week(read_buy_box(spark, data_dir), read_sales_history(spark, data_dir), target, run)
+    return adopted.union(replaced).union(seen_after(3))
+
+
 def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the JSON run requests and decide which may start a run.
 

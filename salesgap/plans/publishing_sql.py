@@ -17,6 +17,14 @@ REPORT_DELETE_SCOPE = f"WITH batch AS ({NEWEST_BATCH}) {_SURVIVORS}"
 
 REPORT_REPLACE_BATCH = f"{REPORT_DELETE_SCOPE} UNION ALL FROM batch"
 
+REPORT_AFTER_EACH_WRITE = f"""
+WITH replaced AS ({REPORT_REPLACE_BATCH}), fresh AS ({LOST_SALES_REPORT})
+SELECT 1 AS write_no, * FROM published_report
+UNION ALL SELECT 2, * FROM replaced
+UNION ALL SELECT 3, * FROM fresh
+UNION ALL SELECT 3, * FROM replaced r
+WHERE NOT EXISTS (FROM fresh f WHERE f.period = r.period AND f.product_id IS NOT DISTINCT FROM r.product_id)"""
+
 REPORT_CREATE_AND_APPEND = "SELECT * EXCLUDE (batch_id) FROM report_batches"
 
 REPORT_AFTER_REPLAY = """

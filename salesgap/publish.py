@@ -18,7 +18,7 @@ from salesgap.operators.requests import ACCEPTED, validate_requests
 from salesgap.parameters import RunParameters
 from salesgap.sources.report_table import ReportTable
 from salesgap.sources.schemas import REPORT, require_columns, schema_of
-from salesgap.sources.table import StoredTable
+from salesgap.sources.table import NAME_NOTE, Notes, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ class Outcome:
 
 def adopt(published: DataFrame, target: ReportTable) -> bool:
     """Start an unused report table from the rows that earlier runs published elsewhere. Tells whether it did."""
-    is_unused = not target.partitions and not target.notes
+    is_unused = not target.partitions and target.notes.keys() <= {NAME_NOTE}
     if is_unused:
         rows = require_columns(published, REPORT.names, "published_report")
         target.append(rows, notes={"adopted": "published_report"})
@@ -54,13 +54,18 @@ def publish_week(buy_box: DataFrame, sales_history: DataFrame, target: ReportTab
 
 
 def publish_weeks(
-    buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters, weeks: Sequence[date]
+    buy_box: DataFrame,
+    sales_history: DataFrame,
+    target: ReportTable,
+    run: RunParameters,
+    weeks: Sequence[date],
+    notes: Notes | None = None,
 ) -> dict[str, int]:
     """``publish_week`` for several weeks, in one pass over the inputs. Returns the rows loaded per week."""
     if not weeks:
         return {}
     report = weeks_report(buy_box, sales_history, run, weeks)
-    loaded = target.replace_each_week(report, [week.isoformat() for week in weeks])
+    loaded = target.replace_each_week(report, [week.isoformat() for week in weeks], notes)
     return dict(loaded.groupBy("period").count().collect())
 
 
@@ -94,9 +99,14 @@ def catch_up(buy_box: DataFrame, sales_history: DataFrame, target: ReportTable,
 
 
 def refresh(buy_box: DataFrame, sales_history: DataFrame, target: ReportTable, run: RunParameters) -> dict[str, int]:
-    """Publish again the stored weeks that have late shares. Returns the rows loaded per week."""
-    stale = late_shares(buy_box, target.read(), run).selectExpr("period").distinct()
-    return publish_weeks(buy_box, sales_history, target, run, [week for (week,) in stale.collect()])
+    """Publish again the stored weeks that have late shares. Returns the rows loaded per week.
+
+    A week is committed with the latest load that it was served, so only a still later one has it published again.
+    """
+    late = late_shares(buy_box, target.read(), run).groupBy("period").agg(F.max("loaded_at"))
+    loads = {week: loaded_at.isoformat(timespec="microseconds") for week, loaded_at in late.collect()}
+    stale = [week for week, loaded_at in loads.items() if loaded_at > target.notes.get(f"served {week}", "")]
+    return publish_weeks(buy_box, sales_history, target, run, stale, {f"served {week}": loads[week] for week in stale})
 
 
 def open_request_log(spark: SparkSession, path: str) -> StoredTable:

@@ -22,8 +22,8 @@ def _is_iso_date(text: str) -> bool:
 class ReportTable(StoredTable):
     """The eight-column report table. A write rewrites only the weeks that its batch holds."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, REPORT, partition_by="period")
+    def __init__(self, spark: SparkSession, path: str, clear_superseded: bool = False):
+        super().__init__(spark, path, REPORT, "period", clear_superseded)
 
     def stage(self, rows: DataFrame, expected: Collection[str] = ()) -> Staged:
         staged = super().stage(rows, expected)
@@ -41,9 +41,9 @@ class ReportTable(StoredTable):
         """
         return self._replace(batch, ["product_id"], weeks, notes)
 
-    def replace_each_week(self, batch: DataFrame, weeks: Collection[str] = ()) -> DataFrame:
+    def replace_each_week(self, batch: DataFrame, weeks: Collection[str] = (), notes: Notes | None = None) -> DataFrame:
         """Like one ``replace_batch`` for each week of the batch, but as a single write."""
-        return self._replace(batch, ["period", "product_id"], weeks, None)
+        return self._replace(batch, ["period", "product_id"], weeks, notes)
 
     def withdraw(self, batch: DataFrame) -> None:
         """Remove the stored rows that ``replace_batch`` would remove, and add nothing."""

@@ -7,8 +7,8 @@ goes to a new folder instead, and counts only once a small file lists it as curr
     <table>/versions/0000000007.json
 
 The same file holds the job's progress notes, such as the last finished batch, so rows and
-progress cannot disagree after a restart. Nothing is ever deleted; ``unused_folders`` tells a
-retention policy what it may remove.
+progress cannot disagree after a restart. Files of earlier runs are never deleted; ``unused_folders``
+tells a retention policy what it may remove.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesgap.operators.revisions import KEY_NOTE, current_rows
+from salesgap.session import materialize
 from salesgap.sources.folders import Folder
 from salesgap.sources.schemas import SchemaError, conform, no_rows_query
 
@@ -28,6 +30,7 @@ Notes = Mapping[str, int | str]
 # Written but not yet committed: the new folder of each partition.
 Staged = Mapping[str, str]
 
+NAME_NOTE = "name"
 _WHOLE_TABLE = "all"
 # Up to this many partitions, every task may write a file to each. For more, the rows are regrouped first.
 _FEW_PARTITIONS = 4
@@ -42,12 +45,22 @@ class StoredTable:
     Args:
         partition_by: SQL expression with few values, such as a week or a hash bucket. Writes touch
             only the partitions concerned. Partitions are named by the value as text.
+        clear_superseded: After each write, delete the folders that this instance wrote and no longer
+            uses. A read that began before that write may then fail.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        clear_superseded: bool = False,
+    ):
         self.spark = spark
         self.schema = schema
         self._root = Folder(spark, path)
+        self._clears_superseded, self._own_folders = clear_superseded, set()
         self._label = partition_by and f"coalesce(CAST({partition_by} AS STRING), 'null')"
         self._layout = {"schema": schema.simpleString(), "partition_by": partition_by}
         record = _current_record(self._root) or {"version": -1, "layout": self._layout, "folders": {}, "notes": {}}
@@ -60,6 +73,7 @@ class StoredTable:
             if set(self._root.names()) - {"versions"}:
                 raise FileExistsError(f"{path} already holds other files; a new table needs a folder of its own")
             self.commit()
+        self._point_view()
 
     @property
     def path(self) -> str:
@@ -96,6 +110,8 @@ class StoredTable:
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None
     ) -> list[str]:
         """Rewrite the partitions that ``rows`` touch as ``combine(their rows plus these)``, and name them."""
+        if self._folders and self._label:
+            rows = materialize(rows)
         touched = self.partitions_of(rows) if self._folders else []
         staged = self.stage(combine(self.read(touched).unionByName(rows)), touched)
         self.commit(staged, replacing=touched, notes=notes)
@@ -111,6 +127,7 @@ class StoredTable:
         target = self._root / write
         if not self._label:
             rows.write.parquet(target.path)
+            self._own_folders.add(write)
             return {_WHOLE_TABLE: write}
         labelled = rows.selectExpr("*", f"{self._label} AS part")
         if not 0 < len(expected) <= _FEW_PARTITIONS:
@@ -118,6 +135,7 @@ class StoredTable:
             labelled = labelled.hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(target.path)
         names = [name for name in target.names() if name.startswith("part=")]
+        self._own_folders.update(f"{write}/{name}" for name in names)
         return {unquote(name.removeprefix("part=")): f"{write}/{name}" for name in names}
 
     def commit(self, *staged: Staged, replacing: Iterable[str] = (), notes: Notes | None = None) -> None:
@@ -131,14 +149,30 @@ class StoredTable:
         version = self._version + 1
         record = {"version": version, "layout": self._layout, "folders": folders, "notes": notes}
         (self._root / "versions").add_text(f"{version:010}.json", json.dumps(record, indent=1, sort_keys=True))
+        superseded = {folder for partition in dropped for folder in self._folders.get(partition, [])}
         self._version, self._folders, self.notes = version, folders, notes
-
-    def expose(self, view: str) -> None:
-        """Point a catalog view at the current rows, for dashboards and other SQL readers."""
+        self._point_view()
+        if self._clears_superseded:
+            for folder in self._own_folders & superseded:
+                (self._root / folder).remove()
+
+    def expose(self, name: str) -> None:
+        """Give the table a name in the catalog, under which SQL readers find its rows after this and any later write."""
+        if self.notes.get(NAME_NOTE) == name:
+            return
+        if NAME_NOTE in self.notes or self.spark.catalog.tableExists(name):
+            raise ValueError(f"cannot name {self.path} {name}: it has another name, or this one is taken")
+        self.commit(notes={NAME_NOTE: name})
+
+    def _point_view(self) -> None:
+        """Swap the named view's folders in one step. Opening does it too, which mends a stop just after a commit."""
+        if NAME_NOTE not in self.notes:
+            return
         folders = ",".join(folder for partition in self.partitions for folder in self._folders[partition])
-        columns = ", ".join(self.schema.names)
-        rows = f"SELECT {columns} FROM parquet.`{self.path}/{{{folders}}}`" if folders else no_rows_query(self.schema)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+        files = f"parquet.`{self._root.uri}/{{{folders}}}`"
+        rows = f"SELECT {', '.join(self.schema.names)} FROM {files}" if folders else no_rows_query(self.schema)
+        name = self.notes[NAME_NOTE]
+        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {rows}")
 
     def unused_folders(self) -> list[str]:
         """Writes that this version no longer uses. They can go once no job is reading or writing them."""
@@ -165,7 +199,8 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     if record is None:
         raise FileNotFoundError(f"no stored table at {path}")
     layout = record["layout"]
-    return StoredTable(spark, path, StructType.fromDDL(layout["schema"]), layout["partition_by"]).read()
+    table = StoredTable(spark, path, StructType.fromDDL(layout["schema"]), layout["partition_by"])
+    return current_rows(table.read(), table.notes[KEY_NOTE]) if KEY_NOTE in table.notes else table.read()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -12,9 +12,8 @@ from salesgap.functions import exprs
 from salesgap.operators.shares import HAS_NAMES, IS_HELD, last_loaded, leaders, select_shares, share_loads
 from salesgap.operators.skew import with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
-from salesgap.session import output_path
+from salesgap.session import materialize, output_path
 from salesgap.sources.schemas import BUY_BOX
-from salesgap.sources.table import StoredTable
 from salesgap.streaming.runner import DEFAULT_OPTIONS, MicroBatch, StreamOptions, arrivals, run_stream
 
 
@@ -40,20 +39,23 @@ def stream_new_seller_alerts(
 ) -> DataFrame:
     """Alert when a seller first wins some of the buy box of a product that others already held.
 
-    The alerts are kept in ``<output_dir>/new_sellers/alerts``.
+    The alerts are kept in ``<output_dir>/new_sellers/alerts``. A micro-batch recomputes and writes only
+    its own products.
     """
     folder = output_path(spark, output_dir, "new_sellers")
     shares = select_shares(arrivals(spark, data_dir, "buy_box", BUY_BOX, options), run)
     wins = shares.where(f"{HAS_NAMES} AND {IS_HELD}").selectExpr(
         "product_id", "seller_name", "period AS first_period", "buy_box_percent AS first_percent"
     )
-    first_wins = StoredTable(spark, f"{folder}/first_wins", wins.schema, options.product_bucket)
-    alerts = StoredTable(spark, f"{folder}/alerts", wins.schema, options.product_bucket)
+    first_wins = options.product_table(spark, f"{folder}/first_wins", wins.schema)
+    alerts = options.product_table(spark, f"{folder}/alerts", wins.schema)
 
     def update(batch: MicroBatch) -> None:
         # Both steps give the same tables when a batch is offered twice.
-        buckets = first_wins.merge(batch.rows, _first_wins)
-        alerts.replace(_newcomers(first_wins.read(buckets)), buckets)
+        arrived = materialize(_first_wins(batch.rows))
+        merged = materialize(_first_wins(first_wins.read(arrived).unionByName(arrived)))
+        first_wins.put(arrived, merged)
+        alerts.put(arrived, _newcomers(merged))
 
     run_stream(wins, update, folder, options)
     return alerts.read()
@@ -92,8 +94,8 @@ def stream_storefront_loss_alerts(
     """
     folder = output_path(spark, output_dir, "storefront_losses")
     loads = share_loads(arrivals(spark, data_dir, "buy_box", BUY_BOX, options), run)
-    current = StoredTable(spark, f"{folder}/current_shares", loads.schema, partition_by="period")
-    alerts = StoredTable(spark, f"{folder}/alerts", _lost_leads(current.read([]), run.own_seller).schema, "period")
+    current = options.table(spark, f"{folder}/current_shares", loads.schema, partition_by="period")
+    alerts = options.table(spark, f"{folder}/alerts", _lost_leads(current.read([]), run.own_seller).schema, "period")
 
     def update(batch: MicroBatch) -> None:
         # A week's shares bear on its own alerts and on those of the next week. Repeating this is harmless.

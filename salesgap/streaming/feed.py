@@ -13,7 +13,6 @@ from salesgap.operators.skew import lookup_join
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import output_path
 from salesgap.sources.schemas import BUY_BOX
-from salesgap.sources.table import StoredTable
 from salesgap.streaming.runner import DEFAULT_OPTIONS, MicroBatch, StreamOptions, arrivals, run_stream
 
 LATE_AFTER_DAYS = 7
@@ -37,8 +36,8 @@ def stream_buy_box_ingest(
     """
     folder = output_path(spark, output_dir, "buy_box_ingest")
     feed = arrivals(spark, data_dir, "buy_box", BUY_BOX, options)
-    shares = StoredTable(spark, f"{folder}/shares", _readable(feed, run).schema, month_start("period"))
-    quarantine = StoredTable(spark, f"{folder}/quarantine", BUY_BOX)
+    shares = options.table(spark, f"{folder}/shares", _readable(feed, run).schema, month_start("period"))
+    quarantine = options.table(spark, f"{folder}/quarantine", BUY_BOX)
 
     def ingest(batch: MicroBatch) -> None:
         if batch.pending(quarantine):
@@ -79,6 +78,6 @@ def stream_feed_monitor(
             "max(lag_days) AS max_lag_days",
         )
     )
-    counts = StoredTable(spark, f"{folder}/counts", days.schema)
+    counts = options.table(spark, f"{folder}/counts", days.schema)
     run_stream(days, lambda batch: counts.replace(batch.rows), folder, options, output_mode="complete")
     return counts.read()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize, output_path
 from salesgap.sources.inputs import has_input, read_published_report, read_sales_history
 from salesgap.sources.schemas import BUY_BOX, REPORT_BATCHES, SALES_HISTORY, no_rows_query
-from salesgap.sources.table import StoredTable
 from salesgap.streaming.runner import DEFAULT_OPTIONS, MicroBatch, StreamOptions, arrivals, run_stream
 
 _TALLY_KEY = ("period", "seller_name", "imputed_percent")
@@ -79,8 +76,8 @@ def stream_lost_sales(
     expected = materialize(expected_sales(read_sales_history(spark, data_dir), run))
     shares = select_shares(arrivals(spark, data_dir, "buy_box", BUY_BOX, options), run)
     no_tallies = _tallies(spark.sql(no_rows_query(shares.schema)), expected)
-    tallies = StoredTable(spark, f"{folder}/tallies", no_tallies.schema, month_start("period"))
-    totals = StoredTable(spark, f"{folder}/totals", _seller_totals(no_tallies).schema, month_start("period"))
+    tallies = options.table(spark, f"{folder}/tallies", no_tallies.schema, month_start("period"))
+    totals = options.table(spark, f"{folder}/totals", _seller_totals(no_tallies).schema, month_start("period"))
 
     def update(batch: MicroBatch) -> None:
         if batch.pending(tallies):
@@ -103,6 +100,7 @@ def stream_sales_baseline(
     """The week's anchors while sales snapshots arrive, kept in ``<output_dir>/sales_baseline/anchors``.
 
     Pieces of the newest snapshot are merged, a newer snapshot displaces it, and older ones are ignored.
+    A piece recomputes and writes only its own products.
     """
     folder = output_path(spark, output_dir, "sales_baseline")
     sales = arrivals(spark, data_dir, "sales_history", SALES_HISTORY, options)
@@ -110,24 +108,26 @@ def stream_sales_baseline(
     def anchors_of(rows: DataFrame) -> DataFrame:
         return baseline(product_series(rows), run).drop("period")
 
-    snapshot = StoredTable(spark, f"{folder}/snapshot", typed_sales(sales).schema, options.product_bucket)
-    anchors = StoredTable(spark, f"{folder}/anchors", anchors_of(snapshot.read([])).schema, options.product_bucket)
+    typed = spark.sql(no_rows_query(typed_sales(sales).schema))
+    snapshot = options.product_table(spark, f"{folder}/snapshot", typed.schema)
+    anchors = options.product_table(spark, f"{folder}/anchors", anchors_of(typed).schema)
 
     def update(batch: MicroBatch) -> None:
         # Each table notes the snapshot that it stands for. Repeating a batch gives the same tables.
-        weeks = snapshot_weeks(batch.rows)
-        if not weeks or weeks[-1] < date.fromisoformat(snapshot.notes.get("week", date.min.isoformat())):
+        newest = snapshot_weeks(batch.rows)[-1:]
+        if not newest or (week := newest[0].isoformat()) < snapshot.notes.get("week", ""):
             return
-        notes = {"week": weeks[-1].isoformat()}
-        piece = typed_snapshots(batch.rows, weeks[-1:])
-        if snapshot.notes == notes:
-            buckets = snapshot.merge(piece, merge_repeated_sales)
-            if anchors.notes == notes:
-                anchors.replace(anchors_of(snapshot.read(buckets)), buckets)
+        piece = merge_repeated_sales(typed_snapshots(batch.rows, newest))
+        if snapshot.notes.get("week") == week:
+            piece = materialize(piece)
+            merged = materialize(merge_repeated_sales(snapshot.read(piece).unionByName(piece)))
+            snapshot.put(piece, merged)
+            if anchors.notes.get("week") == week:
+                anchors.put(piece, anchors_of(merged))
         else:
-            snapshot.replace(merge_repeated_sales(piece), notes=notes)
-        if anchors.notes != notes:
-            anchors.replace(anchors_of(snapshot.read()), notes=notes)
+            snapshot.replace(piece, {"week": week})
+        if anchors.notes.get("week") != week:
+            anchors.replace(anchors_of(snapshot.read()), {"week": week})
 
     run_stream(sales, update, folder, options)
     return anchors.read()
@@ -148,7 +148,7 @@ def stream_report_upsert(
     each row's ``batch_id``, so a batch may arrive in pieces and after later batches.
     """
     folder = output_path(spark, output_dir, "report_upsert")
-    report = StoredTable(spark, f"{folder}/report", REPORT_BATCHES, partition_by="period")
+    report = options.table(spark, f"{folder}/report", REPORT_BATCHES, partition_by="period")
     if not report.notes and has_input(spark, data_dir, "published_report"):
         published = read_published_report(spark, data_dir).selectExpr("*", "NULL AS batch_id")
         report.append(published, notes={"adopted": "published_report"})

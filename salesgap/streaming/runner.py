@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesgap.operators.revisions import with_revisions
 from salesgap.sources.inputs import input_location
+from salesgap.sources.keyed_table import KeyedTable
 from salesgap.sources.table import Notes, StoredTable
 
 _LAST_BATCH = "last micro-batch"
@@ -22,16 +24,27 @@ class StreamOptions:
         files_per_batch: The most files in one micro-batch; all waiting files if left out.
         poll_seconds: Keep running and look for files this often. If left out, stop once none is waiting.
         buckets: Partitions of the tables that are keyed by product. It is fixed when they are created.
+        compact_every: Those tables only append what a micro-batch changed, and are rewritten after so many.
+        clear_superseded: Delete the files that this run of the stream both wrote and replaced.
     """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
     buckets: int = 16
+    compact_every: int = 50
+    clear_superseded: bool = False
 
     @property
     def product_bucket(self) -> str:
         return f"pmod(xxhash64(product_id), {self.buckets})"
 
+    def table(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> StoredTable:
+        return StoredTable(spark, path, schema, partition_by, self.clear_superseded)
+
+    def product_table(self, spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
+        log = self.table(spark, path, with_revisions(schema), self.product_bucket)
+        return KeyedTable(log, "product_id", self.compact_every)
+
 
 DEFAULT_OPTIONS = StreamOptions()
 

@@ -38,6 +38,7 @@ STATEMENTS = {
     report.lost_sales_point_in_time: report_sql.LOST_SALES_POINT_IN_TIME,
     report.lost_sales_normalised: report_sql.LOST_SALES_NORMALISED,
     publishing.publish_lost_sales: publishing_sql.PUBLISH_LOST_SALES,
+    publishing.publish_named_report: publishing_sql.REPORT_AFTER_EACH_WRITE,
     publishing.run_request_validation: publishing_sql.RUN_REQUEST_VALIDATION,
     publishing.publish_requested_weeks: publishing_sql.PUBLISH_REQUESTED_WEEKS,
     publishing.publish_missing_weeks: publishing_sql.PUBLISH_MISSING_WEEKS,

@@ -67,3 +67,9 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert {"lost_sales_report", "stream_lost_sales", "pooled_sales_model"} <= set(listed)
     assert "adopt_published_report" not in listed
+
+
+def test_a_job_that_keeps_tables_needs_a_folder_for_them(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "publish_lost_sales", "--data", "/nowhere"])
+    assert "needs --output-dir" in capsys.readouterr().err

@@ -151,6 +151,40 @@ def test_unused_folders_are_listed_and_left_alone(table, batch):
     assert_rows(before, STORED)
 
 
+def test_a_named_table_shows_every_later_write_and_takes_no_name_in_use(spark, table, batch, tmp_path):
+    table.expose("named_once")
+    ReportTable(spark, table.path).replace_batch(batch(stored("A", "new")))
+    assert_rows(spark.table("named_once"), [stored("A", "new"), *STORED[2:]])
+    with pytest.raises(ValueError, match="taken"):
+        ReportTable(spark, str(tmp_path / "another")).expose("named_once")
+
+
+def test_clearing_removes_only_what_the_same_writer_wrote_and_replaced(spark, table, batch, tmp_path):
+    clearing = ReportTable(spark, table.path, clear_superseded=True)
+    for seller in ("first", "second", "third"):
+        clearing.replace(batch(stored("C", seller)))
+    assert_rows(clearing.read(), [stored("C", "third")])
+    files = map(str, tmp_path.glob("report/data/*/*/*.parquet"))
+    assert_rows(spark.read.parquet(*files), [*STORED, stored("C", "third")])
+
+
+def test_the_named_report_survives_a_stop_and_clearing(spark, odd_dir, tmp_path):
+    options = {"output_dir": str(tmp_path), "name": "stopped_report", "clear_superseded": True}
+    with pytest.raises(Stopped), stopping_at_commit("report", after=1):
+        publishing.publish_named_report(spark, odd_dir, **options)
+    assert_matches_sql(spark.table("stopped_report"), odd_dir, "FROM published_report")
+    seen = publishing.publish_named_report(spark, odd_dir, **options)
+    assert_matches_sql(seen, odd_dir, publishing_sql.REPORT_AFTER_EACH_WRITE)
+
+
+def test_a_share_loaded_after_the_day_of_the_run_is_republished_once(spark, inputs, tmp_path):
+    data_dir = inputs(published_report=[stored("A", "old")], sales_history=[sale("A", WEEK, 10)])
+    for rows, day in enumerate((20, 21), 1):
+        add_file(data_dir, "buy_box", [share("A", "s", 50, loaded=datetime(2025, 4, day))])
+        runs = [publishing.republish_late_weeks(spark, data_dir, output_dir=str(tmp_path)) for _ in range(2)]
+        assert [republished.count() for republished in runs] == [rows, 0]
+
+
 def test_publishing_creates_the_table_and_reports_the_rows_loaded(spark, odd_dir, tmp_path):
     sources = read_buy_box(spark, odd_dir), read_sales_history(spark, odd_dir)
     target = ReportTable(spark, str(tmp_path / "new"))

@@ -4,7 +4,9 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,6 +15,7 @@ from salesgap.sources.table import read_stored
 from salesgap.streaming import alerts, feed, reports, tables_sql
 from salesgap.streaming.runner import StreamOptions
 from tests.odd_rows import odd_tables
+from tests.statements import STATEMENTS
 from tests.support import (
     OWN,
     add_file,
@@ -81,6 +84,37 @@ def test_a_late_earlier_win_moves_the_new_seller_alert(inputs, deliver):
     assert_rows(deliver(job, data_dir, "buy_box", late), [("A", "first", sunday(-1), 100)])
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "row"),
+    [
+        (alerts.stream_new_seller_alerts, "buy_box", lambda n, week: share(str(n), f"s{week}", 5, sunday(week))),
+        (reports.stream_sales_baseline, "sales_history", lambda n, week: sale(str(n), sunday(week), 5 + week)),
+    ],
+)
+def test_what_a_micro_batch_writes_follows_its_size_and_not_the_state(inputs, deliver, tmp_path, job, source, row):
+    def rows_written() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    data_dir = inputs()
+    deliver(job, data_dir, source, [row(product, -1) for product in range(20_000)])
+    before = rows_written()
+    result = deliver(job, data_dir, source, [row(product, 0) for product in range(200)])
+    assert rows_written() - before <= 5 * 200
+    assert_matches_sql(result, data_dir, STATEMENTS[job])
+
+
+def test_compacting_keeps_the_rows_and_can_clear_the_log(spark, inputs, tmp_path):
+    data_dir = inputs(buy_box=[share("A", "first", 1, sunday(-1)), share("A", "second", 1)])
+    add_file(data_dir, "buy_box", [share("A", "second", 1, sunday(-1))])
+    job = partial(alerts.stream_new_seller_alerts, spark, data_dir, output_dir=str(tmp_path))
+    options, folder = replace(ONE_FILE_AT_A_TIME, compact_every=2, clear_superseded=True), tmp_path / "new_sellers/alerts"
+    add_file(data_dir, "buy_box", [share("A", "third", 1)])
+    assert_rows(job(options=options), [("A", "third", sunday(0), 1)])
+    assert [pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")] == [1]
+    add_file(data_dir, "buy_box", [share("A", "third", 1, sunday(-1))])
+    assert job(options=options).isEmpty() and read_stored(spark, str(folder)).isEmpty()
+
+
 def test_a_correction_to_the_week_before_withdraws_the_loss_alert(inputs, deliver):
     data_dir = inputs(buy_box=[share("A", OWN, 60), share("A", "rival", 40)])
     job = alerts.stream_storefront_loss_alerts
