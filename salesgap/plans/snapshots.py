@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType
 
 from salesgap.functions import exprs
-from salesgap.functions.dates import date_literal
+from salesgap.functions.dates import date_literal, month_start
 from salesgap.operators.filters import where_computed
 from salesgap.operators.snapshots import clean_snapshots, snapshot_weeks, typed_snapshots
 from salesgap.session import output_path
@@ -20,6 +22,7 @@ from salesgap.sources.table import StoredTable, store
 # One row per snapshot that holds the product and period.
 _KEY_HISTORY = "PARTITION BY product_id, period ORDER BY week"
 
+_MONTH = month_start("period")
 _LAST_KNOWN_SALES = schema_of(
     product_id=StringType(),
     period=DateType(),
@@ -99,18 +102,39 @@ def _last_known(rows: DataFrame, week: date) -> DataFrame:
     )
 
 
-def sales_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the snapshots, one at a time, into ``<output_dir>/last_known_sales``. Nothing is ever deleted.
+def _sightings(sales_history: DataFrame, weeks: Sequence[date]) -> DataFrame:
+    return where_computed(typed_snapshots(sales_history, weeks), "period IS NOT NULL")
 
-    The table notes each snapshot that it has merged, so a restart or a later run takes only the others.
+
+def _fingerprints(sales_history: DataFrame) -> dict[date, dict[str, str]]:
+    """Per snapshot and month of sales, a digest of its rows. The calendar bounds their number."""
+    digest = "concat(count(*), '/', sum(CAST(xxhash64(product_id, period, sales) AS DECIMAL(20))))"
+    months = _sightings(sales_history, snapshot_weeks(sales_history)).groupBy("week", *exprs(f"string({_MONTH})"))
+    found = defaultdict(dict)
+    for week, month, fingerprint in sorted(months.agg(*exprs(digest)).collect()):
+        found[week][month] = fingerprint
+    return found
+
+
+def sales_snapshot_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clear_superseded: bool = False
+) -> DataFrame:
+    """Upsert the snapshots, one at a time, into ``<output_dir>/last_known_sales``. No key is ever deleted.
+
+    The table is partitioned by month, and notes a fingerprint of what each snapshot held for each month.
+    So a restart skips what is done, and a late piece of a snapshot rewrites only its own months.
+    ``clear_superseded`` deletes the files that this run both wrote and replaced.
     """
-    sales_history = read_sales_history(spark, data_dir)
-    table = StoredTable(spark, output_path(spark, output_dir, "last_known_sales"), _LAST_KNOWN_SALES)
-    for week in snapshot_weeks(sales_history):
-        note = f"snapshot {week}"
-        if note not in table.notes:
-            sightings = where_computed(typed_snapshots(sales_history, [week]), "period IS NOT NULL").selectExpr(
-                "* EXCEPT (week)", "nvl2(sales, week, NULL) AS source_week", "week AS first_week", "week AS last_week"
-            )
-            table.merge(sightings, partial(_last_known, week=week), notes={note: "merged"})
+    sales_history, path = read_sales_history(spark, data_dir), output_path(spark, output_dir, "last_known_sales")
+    table = StoredTable(spark, path, _LAST_KNOWN_SALES, _MONTH, clear_superseded)
+    for week, digests in _fingerprints(sales_history).items():
+        months = [month for month, digest in digests.items() if table.notes.get(f"{week} on {month}") != digest]
+        if not months:
+            continue
+        changed = _sightings(sales_history, [week]).where(F.expr(f"string({_MONTH})").isin(months))
+        incoming = changed.selectExpr(
+            "* EXCEPT (week)", "nvl2(sales, week, NULL) AS source_week", "week AS first_week", "week AS last_week"
+        )
+        merged = _last_known(table.read(months).unionByName(incoming), week)
+        table.replace(merged, months, {f"{week} on {month}": digests[month] for month in months})
     return table.read()

@@ -1,20 +1,34 @@
 """Request bodies, ad-hoc SQL, quarantine tables and merged tables."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from salesgap import DirtyInputError
+from salesgap.parameters import DEFAULT_RUN
 from salesgap.plans import sellers_sql, snapshots_sql
 from salesgap.plans.inputs import buy_box_input_check, sales_input_quarantine, sql_source_query
 from salesgap.plans.publishing import run_request_validation
 from salesgap.plans.sellers import buy_box_current_shares, seller_name_variants
 from salesgap.plans.series_sql import CLEAN_SNAPSHOTS
 from salesgap.plans.snapshots import sales_snapshot_merge, sales_version_history
+from salesgap.plans.stages import date_parse_inferred
 from salesgap.sources.inputs import read_sales_history
 from salesgap.sources.table import read_stored
 from tests.odd_rows import SNAPSHOTS, odd_tables
-from tests.support import Stopped, assert_matches_sql, assert_rows, in_duckdb, share, stopping_at_commit
+from tests.support import (
+    Stopped,
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    in_duckdb,
+    sale,
+    share,
+    stopping_at_commit,
+    sunday,
+)
 
 DAY = date(2025, 3, 30)
 GOOD = '{"projectId": "p", "startDate": "2025-03-30"}'
@@ -58,6 +72,29 @@ def test_a_sql_parameter_is_only_ever_a_value(spark, inputs):
     assert_rows(sql_source_query(spark, data_dir, statement=statement, parameters={"name": name}), [("A",)])
 
 
+@pytest.mark.parametrize(
+    ("statement", "rows"),
+    [
+        ("SELECT * FROM IDENTIFIER(:t)", 2),
+        ("DESCRIBE buy_box", 7),
+        ("EXPLAIN SELECT * FROM buy_box", 1),
+        ("SELECT * FROM buy_box; -- note", 2),
+    ],
+)
+def test_any_statement_finds_the_tables_and_the_callers_views_are_left_alone(spark, inputs, statement, rows):
+    data_dir = inputs(buy_box=[share("A", "s", 1), share("B", "s", 1)])
+    result = sql_source_query(spark, data_dir, statement=statement, parameters={"t": "buy_box"}).collect()
+    assert len(result) == rows and "Exception" not in str(result)
+    assert not spark.catalog.tableExists("buy_box")
+
+
+def test_a_strict_run_refuses_an_unreadable_share_period(spark, inputs):
+    strict = replace(DEFAULT_RUN, strict=True, period_format="M/d/yyyy")
+    assert date_parse_inferred(spark, inputs(buy_box=[share("A", "s", 1, "3/30/2025")]), strict).count() == 1
+    with pytest.raises(DirtyInputError, match="n/a"):
+        date_parse_inferred(spark, inputs(buy_box=[share("A", "s", 1, "n/a")]), strict)
+
+
 @pytest.mark.parametrize("statement", ["SELEC 1", "SELECT * FROM no_such_table"])
 def test_bad_sql_raises_an_ordinary_error(spark, odd_dir, statement):
     with pytest.raises(AnalysisException):
@@ -103,6 +140,16 @@ def test_older_snapshots_may_be_merged_after_newer_ones(spark, inputs, tmp_path)
     assert_matches_sql(merged, data_dir, snapshots_sql.SALES_SNAPSHOT_MERGE)
 
 
+def test_a_late_piece_of_a_merged_snapshot_is_taken_in_and_rewrites_only_its_month(spark, inputs, tmp_path):
+    data_dir = inputs(sales_history=[sale("A", sunday(-20), 1), sale("A", sunday(0), 2)])
+    before = set(sales_snapshot_merge(spark, data_dir, str(tmp_path)).inputFiles())
+    add_file(data_dir, "sales_history", [sale("B", sunday(0), 3)])
+    merged = sales_snapshot_merge(spark, data_dir, str(tmp_path))
+    assert_rows(merged.select("product_id", "sales"), [("A", 1), ("A", 2), ("B", 3)])
+    assert len(before & set(merged.inputFiles())) == 1
+    assert set(sales_snapshot_merge(spark, data_dir, str(tmp_path)).inputFiles()) == set(merged.inputFiles())
+
+
 def test_merging_share_loads_again_changes_nothing(spark, odd_dir, tmp_path):
     buy_box_current_shares(spark, odd_dir, output_dir=str(tmp_path), first_load_before=date(2025, 1, 15))
     shares = buy_box_current_shares(spark, odd_dir, output_dir=str(tmp_path))
