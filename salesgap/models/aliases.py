@@ -3,9 +3,9 @@
 Spellings of one name are first merged into an account. Two accounts that share a few products can
 then show three signs:
 
-- *name*: their names differ by at most one letter, leaving out punctuation and common words;
+- *name*: a word that weighs much in both names is the same, misspelt or joined to another;
 - *products*: they sell largely the same products;
-- *timing*: on most shared products, one came or left in the very week that the other did.
+- *timing*: on most shared products, one came or left within a week of the other.
 
 Any one of these happens among real rivals, so a link needs two. Accounts that are linked, directly
 or through others, are one business. As every link has the name or the timing sign, only those two
@@ -17,38 +17,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesgap.functions import exprs
+from salesgap.functions.dates import weeks_between
 from salesgap.functions.names import spelling_key
 from salesgap.functions.sets import SET_HASH, set_hash
 from salesgap.operators.components import connected_groups
-from salesgap.operators.overlap import overlapping_sellers
+from salesgap.operators.overlap import proposed_pairs
 from salesgap.operators.shares import HAS_NAMES, IS_HELD, select_shares
-from salesgap.operators.skew import lookup_join, match_sides, with_group_totals
+from salesgap.operators.skew import lookup_join, with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize
-from salesgap.sources.inputs import read_buy_box
+from salesgap.sources.inputs import read_input
 
 MIN_SHARED_PRODUCTS = 3
-MIN_PRODUCT_OVERLAP = 0.5
+MIN_NAME_OVERLAP = 0.25
+MIN_PRODUCT_OVERLAP = 0.35
 MIN_COMMON_MOVES = 3
 MIN_TIMING_AGREEMENT = 0.6
-# A word in more account names than this, such as "Outlet", says nothing about who is behind them.
-MAX_ACCOUNTS_PER_WORD = 5
+# Words of so many letters match despite one wrong letter, and longer ones also by their first letters.
+MIN_MISSPELT_LETTERS = 4
+STEM_LETTERS = 8
 
+_FIRST_SUNDAY = "DATE'0001-01-07'"
 _SIGNS = {
-    "name": "name_edits <= 1",
+    "name": f"name_overlap >= {MIN_NAME_OVERLAP}",
     "products": f"product_overlap >= {MIN_PRODUCT_OVERLAP}",
     "timing": f"common_moves >= {MIN_COMMON_MOVES} AND timing_agreement >= {MIN_TIMING_AGREEMENT}",
 }
 
 
-def seller_alias_resolution(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:
+def seller_alias_resolution(
+    spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN, feed: str = "buy_box"
+) -> DataFrame:
     """Every seller name that ever won a buy box, with the business behind it.
 
     ``business`` is that business's most frequent name, and ``accounts`` and ``names`` count its
     accounts and their spellings. ``closest_account`` is the compared account with the most signs, if
     there is one. It comes with the evidence, so that links and near misses can be checked by hand.
+    ``feed`` may name another input with the share feed's columns, such as ``watchlist_buy_box``.
     """
-    wins = select_shares(read_buy_box(spark, data_dir), run).where(f"{HAS_NAMES} AND {IS_HELD}")
+    wins = select_shares(read_input(spark, data_dir, feed), run).where(f"{HAS_NAMES} AND {IS_HELD}")
     listings = materialize(
         wins.groupBy("seller_name", "product_id").agg(
             *exprs("min(period) AS entry", "max(period) AS exit", "count(*) AS wins")
@@ -58,8 +65,8 @@ def seller_alias_resolution(spark: SparkSession, data_dir: str, run: RunParamete
     names = materialize(counted.withColumn("account", spelling_key("seller_name")))
     tenures = materialize(_tenures(listings, names))
     accounts = materialize(_accounts(tenures))
-    proposed = _similar_names(accounts).union(_moving_together(tenures, accounts)).distinct()
-    compared = materialize(_compare(proposed, accounts, tenures))
+    words = materialize(_telling_words(tenures, accounts))
+    compared = materialize(_compare(materialize(_proposed(tenures, accounts, words)), accounts, tenures, words))
 
     roots = connected_groups(compared.where("size(signs) >= 2").selectExpr("account", "other")).toDF("account", "root")
     grouped = lookup_join(names, _closest(compared).join(roots, "account", "left"), ["account"])
@@ -73,7 +80,7 @@ def seller_alias_resolution(spark: SparkSession, data_dir: str, run: RunParamete
 
 
 def _tenures(listings: DataFrame, names: DataFrame) -> DataFrame:
-    """Per account and product, its ``moves``: its first week there and its first week away.
+    """Per account and product, its ``moves``: the numbers of its first week there and its first week away.
 
     So one account taking over from another is a common move too. Being there from the listing's
     start, or to its end, is no move.
@@ -83,76 +90,96 @@ def _tenures(listings: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("account", "product_id")
         .agg(*exprs("min(entry) AS entry", "max(exit) AS exit"))
     )
+    came, left = (weeks_between(_FIRST_SUNDAY, day) for day in ("nullif(entry, opened)", "nullif(exit, closed)"))
     return with_group_totals(spans, ["product_id"], {"opened": "min(entry)", "closed": "max(exit)"}).selectExpr(
-        "account", "product_id", "array_compact(array(nullif(entry, opened), nullif(exit, closed) + 7)) AS moves"
+        "account", "product_id", f"array_compact(array({came}, {left} + 1)) AS moves"
     )
 
 
 def _accounts(tenures: DataFrame) -> DataFrame:
-    """Per account: its number of products, the ``core`` of its name, and its ``stand_in``.
+    """Per account with enough products to be compared: their number, and its ``stand_in``.
 
     Accounts with exactly the same products and moves, and enough of both, are certain to be linked.
     The first of them stands in for the rest, so a crowd of such copies is never paired off.
     """
     hashes = (f"{aggregate} AS {name}" for name, aggregate in set_hash("struct(product_id, moves)").items())
-    sizes = tenures.groupBy("account").agg(*exprs("count(*) AS products", "sum(size(moves)) AS moves", *hashes))
+    with_itself = "sum(size(moves)) AS common_moves", "avg(int(size(moves) > 0)) AS timing_agreement"
+    sizes = tenures.groupBy("account").agg(*exprs("count(*) AS products", *with_itself, *hashes))
     comparable = sizes.where(f"products >= {MIN_SHARED_PRODUCTS}")
-    copies = with_group_totals(comparable, SET_HASH, {"first_copy": "min(account)"})
-    return copies.join(_rare_words(sizes), "account", "left").selectExpr(
-        "account",
-        "products",
-        "coalesce(rare_words, account) AS core",
-        f"if(moves >= {MIN_COMMON_MOVES}, first_copy, account) AS stand_in",
+    return with_group_totals(comparable, SET_HASH, {"first_copy": "min(account)"}).selectExpr(
+        "account", "products", f"if({_SIGNS['timing']}, first_copy, account) AS stand_in"
     )
 
 
-def _rare_words(accounts: DataFrame) -> DataFrame:
-    words = accounts.selectExpr(
-        "account", r"posexplode(array_distinct(regexp_extract_all(account, r'[\p{L}\p{N}]+', 0))) AS (place, word)"
+def _weighted_words(tenures: DataFrame) -> DataFrame:
+    """Every word of every account's name, with its ``part`` of that name's weight.
+
+    A word weighs one over the number of independent accounts that bear it: the mean part of its bearers
+    found on a product of one of them. "Outlet", borne by sellers of all sorts of things, weighs little.
+    A word whose bearers all sell the same weighs as much as a unique one, however many they are.
+    """
+    listed = tenures.selectExpr(
+        "account", "product_id", r"explode(array_distinct(regexp_extract_all(account, r'\p{L}+|\p{N}+', 0))) AS word"
     )
-    rare = with_group_totals(words, ["word"], {"accounts": "count(*)"}).where(f"accounts <= {MAX_ACCOUNTS_PER_WORD}")
-    return rare.groupBy("account").agg(
-        *exprs("array_join(sort_array(collect_list(struct(place, word))).word, '') AS rare_words")
+    borne = listed.select("account", "word").distinct()
+    together = listed.groupBy("word", "product_id").count()
+    company = together.groupBy("word").agg(*exprs("sum(pow(count, 2)) / sum(count) AS company"))
+    weights = company.join(borne.groupBy("word").count(), "word").selectExpr("word", "company / count AS weight")
+    # An account has as many rows as its name has words.
+    return lookup_join(borne, weights, ["word"]).selectExpr(
+        "account", "word", "round(weight / sum(weight) OVER (PARTITION BY account), 9) AS part"
     )
 
 
-def _similar_names(accounts: DataFrame) -> DataFrame:
-    """Pairs whose cores are equal once at most one letter is dropped from each, as all within one edit are."""
-    shortened = "transform(sequence(1, length(core) + 1), place -> xxhash64(overlay(core, '', place, 1)))"
-    keys = accounts.selectExpr("account AS left", "account AS right", f"explode(array_distinct({shortened})) AS key")
-    shared = with_group_totals(keys, ["key"], {"left_rows": "count(*)", "right_rows": "count(*)"})
-    return match_sides(shared.where("left_rows > 1"), ["key"]).where("left < right")
-
-
-def _moving_together(tenures: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each copy with its stand-in, and the pairs of stand-ins that have enough moves in common."""
-    copies = accounts.where("stand_in <> account").selectExpr("stand_in", "account")
-    stand_ins = accounts.where("stand_in = account").selectExpr("account")
-    moves = lookup_join(tenures, stand_ins, ["account"], "left_semi").selectExpr("*", "explode(moves) AS week")
-    as_ranges = moves.selectExpr("account AS seller_name", "concat(week, product_id) AS product_id")
-    return overlapping_sellers(as_ranges, MIN_COMMON_MOVES).selectExpr("seller_a", "seller_b").union(copies)
-
-
-def _compare(proposed: DataFrame, accounts: DataFrame, tenures: DataFrame) -> DataFrame:
-    """The proposed pairs that share enough products, with their scores and ``signs``."""
-    pairs = proposed.toDF("a", "b")
-    for side in "ab":
-        facts = accounts.selectExpr(f"account AS {side}", f"products AS products_{side}", f"core AS core_{side}")
-        pairs = lookup_join(pairs, facts, [side])
-    # The smaller account's products are looked up in the larger one's.
-    ordered = pairs.selectExpr(
-        "if(products_a <= products_b, a, b) AS account",
-        "if(products_a <= products_b, b, a) AS other",
-        "products_a + products_b AS products",
-        "levenshtein(core_a, core_b) AS name_edits",
+def _telling_words(tenures: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each ``mark`` under which an account's heavy words are matched, with their ``part``.
+
+    A stand-in has the words of its copies too. ``own_part`` counts only its own.
+    """
+    shortened = "transform(sequence(1, length(word) + 1), place -> xxhash64(overlay(word, '', place, 1)))"
+    marks = rf"""if(word RLIKE r'^\p{{L}}{{{MIN_MISSPELT_LETTERS}}}',
+                    array_append({shortened}, xxhash64(left(word, {STEM_LETTERS}))), array(xxhash64(word)))"""
+    telling = _weighted_words(tenures).where(f"part >= {MIN_NAME_OVERLAP}").join(accounts, "account")
+    marked = telling.selectExpr("*", f"explode({marks}) AS mark")
+    by_bearer = marked.selectExpr("stack(2, account, part, stand_in, 0D) AS (account, own_part)", "mark", "part")
+    return by_bearer.groupBy("account", "mark").agg(*exprs("max(part) AS part", "max(own_part) AS own_part"))
+
+
+def _proposed(tenures: DataFrame, accounts: DataFrame, words: DataFrame) -> DataFrame:
+    """Each copy with its stand-in, and the stand-ins that may show the name sign, or both of the others."""
+    stand_ins = accounts.where("stand_in = account").select("account")
+    own = lookup_join(tenures, stand_ins, ["account"], "left_semi").withColumnRenamed("account", "seller_name")
+    ranges = own.select("seller_name", "product_id")
+    by_name = proposed_pairs(ranges, words.selectExpr("account AS seller_name", "mark"), MIN_SHARED_PRODUCTS)
+    # Two moves at most a week apart have one of these marks in common.
+    weeks = own.selectExpr(*ranges.columns, "explode(array_union(moves, transform(moves, week -> week + 1))) AS mark")
+    by_timing = proposed_pairs(ranges, weeks, MIN_SHARED_PRODUCTS, MIN_PRODUCT_OVERLAP, MIN_TIMING_AGREEMENT)
+    copies = accounts.where("stand_in <> account").selectExpr("account", "stand_in AS other", "true AS is_copy")
+    return copies.union(by_name.union(by_timing).distinct().selectExpr("*", "false"))
+
+
+def _compare(proposed: DataFrame, accounts: DataFrame, tenures: DataFrame, words: DataFrame) -> DataFrame:
+    """The proposed pairs that share enough products, with their scores and ``signs``.
+
+    The first account of a pair is never the larger, and its words and products are looked up in the other's.
+    """
+    other_words = words.toDF("other", "mark", "other_part", "other_own_part")
+    names = (
+        lookup_join(proposed.join(words, "account"), other_words, ["other", "mark"], "inner")
+        .groupBy("account", "other")
+        .agg(*exprs("max(least(part, if(is_copy, other_own_part, other_part))) AS name_overlap"))
     )
+    pairs = proposed.join(names, ["account", "other"], "left").fillna({"name_overlap": 0})
+    for side in ("account", "other"):
+        pairs = lookup_join(pairs, accounts.selectExpr(f"account AS {side}", f"products AS {side}_products"), [side])
     others = tenures.toDF("other", "product_id", "other_moves")
-    shared = lookup_join(tenures.join(ordered, "account"), others, ["other", "product_id"], "inner")
-    common = "size(array_intersect(moves, other_moves))"
-    scored = shared.groupBy(*ordered.columns).agg(
+    shared = lookup_join(tenures.join(pairs, "account"), others, ["other", "product_id"], "inner")
+    matched = "size(filter({}, week -> exists({}, near -> abs(week - near) <= 1)))"
+    common = f"least({matched.format('moves', 'other_moves')}, {matched.format('other_moves', 'moves')})"
+    scored = shared.groupBy(*pairs.columns).agg(
         *exprs(
             "count(*) AS shared_products",
-            "count(*) / (products - count(*)) AS product_overlap",
+            "count(*) / (account_products + other_products - count(*)) AS product_overlap",
             f"sum({common}) AS common_moves",
             f"count_if({common} > 0) / count(*) AS timing_agreement",
         )
@@ -166,6 +193,6 @@ def _closest(compared: DataFrame) -> DataFrame:
     both_ways = compared.selectExpr(
         "* EXCEPT (account, other)", "stack(2, account, other, other, account) AS (account, closest_account)"
     )
-    evidence = "closest_account, array_join(signs, ', ') AS signs, name_edits, product_overlap, timing_agreement"
+    evidence = "closest_account, array_join(signs, ', ') AS signs, name_overlap, product_overlap, timing_agreement"
     strength = "size(signs), product_overlap + timing_agreement, closest_account"
     return both_ways.groupBy("account").agg(*exprs(f"max_by(struct({evidence}), struct({strength})) AS closest"))

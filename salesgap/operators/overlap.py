@@ -1,4 +1,10 @@
-"""Finding the sellers that have products in common, without pairing up everyone on a popular product."""
+"""Finding the sellers that have products in common, without pairing up everyone on a popular product.
+
+A seller that needs ``n`` products in common with another holds back up to ``n - 1`` of its most popular
+ones. The least popular product that two such sellers share is held back by neither, so the rest propose
+every pair that counts, and a product that nearly everyone sells proposes none. This is the prefix filter
+of Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning" (2006).
+"""
 
 from __future__ import annotations
 
@@ -8,70 +14,95 @@ from salesgap.functions import exprs
 from salesgap.operators.skew import lookup_join, match_sides, with_group_totals
 from salesgap.session import materialize
 
+# Products are ordered in levels: by popularity in steps of a tenth, then by a hash. Whole levels are held back,
+# so a seller is ranked on its counts per level, of which there are boundedly many, and never on its products.
+_LEVEL = "int(log(1.1, popularity)) * 1024 + pmod(hash(product_id), 1024) AS level"
+
+
+def _at_least(part: float, count: str) -> str:
+    """The least whole number that is this part of a count. The margin makes rounding err on the safe side."""
+    return f"ceil({part}D * {count} - 1E-6)"
 
-def overlapping_sellers(ranges: DataFrame, min_shared: int) -> DataFrame:
-    """Every pair of sellers that share at least ``min_shared`` products, with exact counts.
 
-    ``ranges`` holds distinct ``(seller_name, product_id)`` rows and is read several times.
+def _ranked(ranges: DataFrame, min_shared: int, min_overlap: float, part: float) -> tuple[DataFrame, DataFrame]:
+    """The sellers with enough ``products``, and those of their rows whose product others have too, with its ``level``.
 
-    Each seller holds back its ``min_shared - 1`` most popular products. Two sellers that share
-    ``min_shared`` products still meet on one that neither held back, so only the rest propose
-    pairs, and a product that nearly everyone sells proposes none. The held-back products are then
-    looked up for the proposed pairs alone. This is the prefix filter of Chaudhuri, Ganti and
-    Kaushik, "A primitive operator for similarity joins in data cleaning" (2006).
+    A seller holds back the levels from its ``cutoff`` on. The smaller seller of a pair must share a
+    greater part of its products, so in that role it holds back all from its ``smaller_cutoff`` on.
     """
-    if min_shared < 2:
-        raise ValueError(f"min_shared must be at least 2, got {min_shared}")
-    ranked = with_group_totals(ranges, ["product_id"], {"popularity": "count(*)"})
-    profiles = materialize(_profiles(ranges, ranked, min_shared))
-    proposed = _with_profiles(_propose_pairs(ranked, profiles), profiles)
-
-    # Up to the lower of the two cut-offs the count is complete. Past it, that seller has only what it held back.
-    to_check = proposed.selectExpr(
-        "* EXCEPT (held_back_a, held_back_b, cutoff_a, cutoff_b)",
-        "if(cutoff_a <= cutoff_b, seller_b, seller_a) AS seller_name",
-        "explode(if(cutoff_a <= cutoff_b, held_back_a, held_back_b)) AS product_id",
-    )
-    checked = lookup_join(to_check, ranges.selectExpr("*", "true AS found"), ["seller_name", "product_id"])
-    pairs = checked.groupBy("seller_a", "seller_b", "products_a", "products_b").agg(
-        *exprs("max(met_on) + count(found) AS shared_products")
-    )
-    return pairs.where(f"shared_products >= {min_shared}").selectExpr(
-        "*", "shared_products / (products_a + products_b - shared_products) AS overlap"
-    )
 
+    def cutoff(overlap: float) -> str:
+        needed = f"greatest({min_shared}, {_at_least(overlap, 'products')})"
+        return f"coalesce(min(level) FILTER (WHERE from_top < {_at_least(part, needed)}), max(level) + 1)"
 
-def _profiles(ranges: DataFrame, ranked: DataFrame, min_shared: int) -> DataFrame:
-    """Per seller with enough products: their number, those held back, and the least popular of these."""
-    place = "row_number() OVER (PARTITION BY seller_name ORDER BY popularity DESC, product_id DESC) AS place"
-    # Spark applies a limit on a row number before the shuffle too, so a large seller stays spread out.
-    held_back = (
-        ranked.selectExpr("*", place)
-        .where(f"place < {min_shared}")
-        .groupBy("seller_name")
-        .agg(*exprs("collect_list(product_id) AS held_back", "min(struct(popularity, product_id)) AS cutoff"))
+    levelled = materialize(with_group_totals(ranges, ["product_id"], {"popularity": "count(*)"}).selectExpr("*", _LEVEL))
+    levels = levelled.groupBy("seller_name", "level").count()
+    counted = levels.selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY seller_name ORDER BY level DESC) AS from_top",
+        "sum(count) OVER (PARTITION BY seller_name) AS products",
     )
-    sizes = ranges.groupBy("seller_name").agg(*exprs("count(*) AS products"))
-    return sizes.where(f"products >= {min_shared}").join(held_back, "seller_name")
+    cutoffs = f"{cutoff(min_overlap)} AS cutoff", f"{cutoff(2 * min_overlap / (1 + min_overlap))} AS smaller_cutoff"
+    enough = counted.where(f"products >= {min_shared}")
+    profiles = materialize(enough.groupBy("seller_name", "products").agg(*exprs(*cutoffs)))
+    return profiles, lookup_join(levelled.where("popularity > 1"), profiles, ["seller_name"], "inner")
 
 
-def _propose_pairs(ranked: DataFrame, profiles: DataFrame) -> DataFrame:
-    offered = lookup_join(ranked, profiles.select("seller_name", "cutoff"), ["seller_name"], "inner").where(
-        "popularity > 1 AND struct(popularity, product_id) < cutoff"
+def _meetings(ranked: DataFrame, keys: list[str], min_overlap: float) -> DataFrame:
+    """One row for each key on which a ``smaller`` seller meets a ``larger`` one that is not too large for it."""
+    sides = ranked.where("level < cutoff").selectExpr(
+        *keys, "struct(products, seller_name) AS right", "if(level < smaller_cutoff, right, NULL) AS left"
     )
-    sides = offered.selectExpr(
-        "product_id",
-        "seller_name AS left",
-        "seller_name AS right",
-        "popularity AS left_rows",
-        "popularity AS right_rows",
-    )
-    meetings = match_sides(sides, ["product_id"]).toDF("seller_a", "seller_b")
-    return meetings.where("seller_a < seller_b").groupBy("seller_a", "seller_b").agg(*exprs("count(*) AS met_on"))
+    counted = with_group_totals(sides, keys, {"left_rows": "count(left)", "right_rows": "count(*)"})
+    pairs = match_sides(counted.where("right_rows > 1"), keys)
+    possible = pairs.where(f"left < right AND left.products >= {_at_least(min_overlap, 'right.products')}")
+    return possible.selectExpr("left.seller_name AS smaller", "right.seller_name AS larger")
+
 
+def proposed_pairs(
+    ranges: DataFrame, marks: DataFrame, min_shared: int, min_overlap: float = 0.0, part: float = 1.0
+) -> DataFrame:
+    """Candidates among which is every overlapping pair that has a ``mark`` in common on ``part`` of its shared products.
 
-def _with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    for side in "ab":
-        columns = (f"{name} AS {name}_{side}" for name in ("products", "held_back", "cutoff"))
-        pairs = lookup_join(pairs, profiles.selectExpr(f"seller_name AS seller_{side}", *columns), [f"seller_{side}"])
-    return pairs
+    ``marks`` gives them per ``seller_name``, or per seller and ``product_id``.
+    """
+    _, ranked = _ranked(ranges, min_shared, min_overlap, part)
+    marked = ranked.join(marks, [name for name in marks.columns if name != "mark"])
+    return _meetings(marked, ["product_id", "mark"], min_overlap).distinct()
+
+
+def overlapping_sellers(ranges: DataFrame, min_shared: int, min_overlap: float = 0.0) -> DataFrame:
+    """Every pair of sellers with ``min_shared`` products in common that are ``min_overlap`` of the products of either.
+
+    ``ranges`` holds distinct ``(seller_name, product_id)`` rows and is read twice. All counts are exact.
+    """
+    if min_shared < 2:
+        raise ValueError(f"min_shared must be at least 2, got {min_shared}")
+    profiles, ranked = _ranked(ranges, min_shared, min_overlap, part=1.0)
+    pairs = _meetings(ranked, ["product_id"], min_overlap).groupBy("smaller", "larger").agg(*exprs("count(*) AS met_on"))
+    for role, cutoff in (("smaller", "smaller_cutoff"), ("larger", "cutoff")):
+        facts = profiles.selectExpr(f"seller_name AS {role}", f"products AS {role}_products", cutoff)
+        pairs = lookup_join(pairs, facts, [role])
+
+    # Below the lower of the two cut-offs the count is complete. What that seller held back is looked up in the other.
+    to_check = pairs.selectExpr(
+        "*",
+        "if(smaller_cutoff <= cutoff, smaller, larger) AS holder",
+        "if(smaller_cutoff <= cutoff, larger, smaller) AS seller_name",
+        "least(smaller_cutoff, cutoff) AS held_from",
+    )
+    held_back = ranked.selectExpr(
+        "seller_name AS holder", "product_id", "level", "explode(array_distinct(array(smaller_cutoff, cutoff))) AS held_from"
+    ).where("level >= held_from")
+    sold = ranked.selectExpr("seller_name", "product_id", "true AS found")
+    checked = lookup_join(to_check.join(held_back, ["holder", "held_from"], "left"), sold, ["seller_name", "product_id"])
+    counted = checked.groupBy(
+        *exprs(
+            "least(smaller, larger) AS seller_a",
+            "greatest(smaller, larger) AS seller_b",
+            "if(smaller < larger, smaller_products, larger_products) AS products_a",
+            "if(smaller < larger, larger_products, smaller_products) AS products_b",
+        )
+    ).agg(*exprs("max(met_on) + count(found) AS shared_products"))
+    scored = counted.selectExpr("*", "shared_products / (products_a + products_b - shared_products) AS overlap")
+    return scored.where(f"shared_products >= {min_shared} AND overlap >= {min_overlap}D")

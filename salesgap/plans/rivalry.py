@@ -1,8 +1,9 @@
-"""How sellers relate to one another: shared products, networks, and who takes share from whom."""
+"""How sellers relate to one another: shared products, networks, who takes share from whom, and whom to remove."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesgap.functions import exprs
 from salesgap.functions.dates import add_weeks
@@ -10,8 +11,9 @@ from salesgap.functions.sets import SET_HASH, set_hash
 from salesgap.operators.components import connected_groups
 from salesgap.operators.overlap import overlapping_sellers
 from salesgap.operators.shares import has_hot_product, held_shares
-from salesgap.operators.skew import lookup_join, match_sides, with_group_totals
+from salesgap.operators.skew import has_hot_key, lookup_join, match_sides, with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
+from salesgap.plans.report import lost_sales_normalised
 from salesgap.session import materialize
 from salesgap.sources.inputs import read_buy_box
 
@@ -37,7 +39,8 @@ def seller_networks(spark: SparkSession, data_dir: str, run: RunParameters = DEF
     """Groups of sellers that are linked, directly or through others, by selling largely the same products.
 
     Sellers with exactly the same products are all linked to one another, so one stands in for the
-    rest. However many such twins there are, they are counted and never paired.
+    rest. However many such twins there are, they are counted and never paired. Nor are sellers whose
+    common products are too few for a link.
     """
     ranges = _ranges(spark, data_dir, run)
     hashes = (f"{aggregate} AS {name}" for name, aggregate in set_hash("product_id").items())
@@ -45,8 +48,9 @@ def seller_networks(spark: SparkSession, data_dir: str, run: RunParameters = DEF
     twins = materialize(with_group_totals(sellers, SET_HASH, {"stand_in": "min(seller_name)", "twins": "count(*)"}))
     stand_ins = twins.where("seller_name = stand_in").selectExpr("seller_name", "twins")
 
-    pairs = overlapping_sellers(lookup_join(ranges, stand_ins, ["seller_name"], "left_semi"), MIN_SHARED_PRODUCTS)
-    links = materialize(pairs.where(f"overlap >= {MIN_LINK_OVERLAP}").selectExpr("seller_a", "seller_b"))
+    distinct_ranges = lookup_join(ranges, stand_ins, ["seller_name"], "left_semi")
+    pairs = overlapping_sellers(distinct_ranges, MIN_SHARED_PRODUCTS, MIN_LINK_OVERLAP)
+    links = materialize(pairs.selectExpr("seller_a", "seller_b"))
     both_ways = links.selectExpr("stack(2, seller_a, seller_b, seller_b, seller_a) AS (stand_in, seller_name)")
     linked = (
         lookup_join(both_ways, stand_ins, ["seller_name"])
@@ -95,3 +99,31 @@ def share_transfer_matrix(spark: SparkSession, data_dir: str, run: RunParameters
         "left.seller_name AS from_seller", "right.seller_name AS to_seller", "left.part * right.gain AS points"
     )
     return transfers.groupBy("from_seller", "to_seller").agg(*exprs("count(*) AS transitions", "sum(points) AS points"))
+
+
+def seller_removal_plan(
+    spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN, picks: int = 10
+) -> DataFrame:
+    """The sellers to remove, one after another, so that the most sales return to the brand's own shop.
+
+    A removed seller's share goes to those that remain on each product, in proportion to theirs. So what
+    a removal brings depends on the earlier ones, and a later ``gain`` may be the greater. Gains compare
+    to the cent, ties going to the first name. ``own_sales`` is the shop's total after the pick.
+    """
+    shares = lost_sales_normalised(spark, data_dir, run).where("anchor > 0")
+    marked = shares.withColumn("is_own", F.col("seller_name") == run.own_seller)
+    hot = has_hot_key(shares, "product_id")
+    listed = with_group_totals(marked, ["product_id"], {"own_share": "max(if(is_own, share, NULL))"}, hot)
+    remaining = materialize(listed.where("own_share IS NOT NULL"))
+    own_sales, plan = remaining.where("is_own").selectExpr("sum(anchor * share)").first()[0], []
+    rise = "anchor * own_share * share / (field * greatest(field - share, own_share))"
+    for pick in range(1, picks + 1):
+        rivals = with_group_totals(remaining, ["product_id"], {"field": "sum(share)"}, hot).where("NOT is_own")
+        gains = rivals.groupBy("seller_name").agg(*exprs("count(*) AS products", f"sum({rise}) AS gain"))
+        best = gains.orderBy(F.round("gain", 2).desc(), "seller_name").first()
+        if best is None:
+            break
+        own_sales += best.gain
+        plan.append((pick, *best, own_sales))
+        remaining = remaining.where(F.col("seller_name") != best.seller_name)
+    return spark.createDataFrame(plan, "pick int, seller_name string, products bigint, gain double, own_sales double")

@@ -3,23 +3,26 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from salesgap.models import predictors_sql
+from salesgap.models import predictors_sql, regression
 from salesgap.models.aliases import seller_alias_resolution
 from salesgap.models.clusters import product_demand_clusters, refine
 from salesgap.models.forecasters import sales_smoothing_fit, seasonal_sales_forecast
 from salesgap.models.predictors import anchor_imputation_model, buy_box_loss_risk, pooled_sales_model
 from salesgap.models.ratings import rate_sellers, seller_strength_ratings
 from salesgap.parameters import DEFAULT_RUN
+from salesgap.plans.report_sql import LOST_SALES_NORMALISED
+from salesgap.plans.rivalry import seller_removal_plan
 from salesgap.plans.sellers_sql import HELD_SHARES
 from salesgap.plans.series_sql import SALES_SERIES_FILLED
-from salesgap.sources.inputs import read_buy_box
+from salesgap.sources.inputs import read_buy_box, read_input
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, assert_rows, in_duckdb, sale, share, sunday, tuples, weekly_sales
+from tests.support import OWN, assert_matches_sql, assert_rows, in_duckdb, sale, share, sunday, tuples, weekly_sales
 
 
 def _filled_series(data_dir) -> dict[str, list[tuple]]:
@@ -219,8 +222,40 @@ def test_planted_aliases_are_found_and_rivals_are_not(spark, inputs):
             ("Basktree's Outlet", "Quillon Outlet", 3, 3, "BASKTREE OUTLET", "name, timing"),
         ],
     )
-    near_miss = found.where("seller_name = 'Tarn Outlet'").drop("seller_name", "account")
-    assert_rows(near_miss, [("Tarn Outlet", 1, 1, "BARN OUTLET", "name", 1, 3 / 15, 0)])
+    near_miss = found.where("seller_name = 'Tarn Outlet' AND name_overlap > 0.8")
+    evidence = near_miss.drop("seller_name", "account", "name_overlap")
+    assert_rows(evidence, [("Tarn Outlet", 1, 1, "BARN OUTLET", "name", 3 / 15, 0)])
+
+
+@pytest.mark.parametrize("unrelated", [0, 6100])
+def test_a_ring_of_any_size_is_one_business_among_any_number_of_rivals(spark, inputs, unrelated):
+    # Seller names made up for the test.
+    dice, trades = random.Random(5), ["Outlet", "Store", "Direct", "Trading", "Supply", "Depot"]
+
+    def word() -> str:
+        return "".join(dice.choices("abcdefghiklmnoprstuvz", k=12))
+
+    rings = {"Zorblat": trades[:5], "Quenmire": trades, "Halvrick": [word() for _ in range(50)]}
+    rows = [share(f"{core}{n}", f"{core} {end}", 1) for core, ends in rings.items() for end in ends for n in range(4)]
+    # Rivals sell exactly the products of a ring, or of another rival with the same trade word.
+    for number in range(unrelated):
+        name, products = f"{word()} {trades[number // 2 % 6]}", "Zorblat" if number < 3 else f"{number // 2}-"
+        rows += [share(f"{products}{n}", name, 1) for n in range(4)]
+    found = seller_alias_resolution(spark, inputs(buy_box=rows)).where("accounts > 1")
+    businesses = found.selectExpr("split(business, ' ')[0]", "accounts").distinct()
+    assert_rows(businesses, [(core, len(ends)) for core, ends in rings.items()])
+
+
+def test_aliases_agree_with_the_verdicts_of_the_staff(spark, medium_dir):
+    found = seller_alias_resolution(spark, medium_dir, feed="watchlist_buy_box")
+    business = dict(found.select("seller_name", "business").collect())
+    judged = [
+        (business[pair.seller_a] == business[pair.seller_b], pair.same_owner)
+        for pair in read_input(spark, medium_dir, "seller_reviews").where("same_owner IS NOT NULL").collect()
+        if pair.seller_a in business and pair.seller_b in business
+    ]
+    hits, false_links, misses = (judged.count(case) for case in [(True, True), (True, False), (False, True)])
+    assert hits >= 0.9 * (hits + false_links) and hits >= 0.8 * (hits + misses), (hits, false_links, misses)
 
 
 def test_every_winning_name_maps_to_a_business_that_maps_to_itself(spark, odd_dir):
@@ -229,3 +264,42 @@ def test_every_winning_name_maps_to_a_business_that_maps_to_itself(spark, odd_di
     assert len(businesses) == len(rows) == 10
     assert all(businesses[business] == business for business in businesses.values())
     assert businesses["Straße"] == businesses["STRASSE"]
+
+
+@pytest.mark.parametrize(("job", "column"), [(buy_box_loss_risk, "risk"), (pooled_sales_model, "predicted")])
+def test_further_passes_leave_the_predictions_unchanged(spark, small_dir, job, column):
+    def fitted(**options):
+        with mock.patch.object(regression, "cross_products", wraps=regression.cross_products) as passes:
+            rows = job(spark, small_dir, **options).orderBy("product_id", "period").toArrow()
+        return passes.call_count, rows[column].to_numpy()
+
+    (passes, usual), (more_passes, further) = fitted(), fitted(tolerance=1e-11 if column == "risk" else 2e-5)
+    assert more_passes > passes > 3
+    assert usual == pytest.approx(further, rel=1e-3, abs=1e-4 * np.abs(usual).mean())
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        regression.fit_logistic(spark.range(10), ["1", "id"], "id > 4", ridge=0.1, tolerance=1e-9)
+
+
+def test_the_removal_plan_equals_trying_every_seller_in_turn(spark, small_dir):
+    listings, anchors = defaultdict(dict), {}
+    for product, seller, part, anchor, *_ in tuples(in_duckdb(small_dir, LOST_SALES_NORMALISED)):
+        listings[product][seller], anchors[product] = part, anchor
+    listings = {product: shares for product, shares in listings.items() if OWN in shares and anchors[product] > 0}
+
+    def own_sales(removed) -> float:
+        return sum(
+            anchors[product] * shares[OWN] / sum(part for seller, part in shares.items() if seller not in removed)
+            for product, shares in listings.items()
+        )
+
+    removed, expected = [], []
+    for pick in range(1, 11):
+        others, before = set().union(*listings.values()) - {OWN, *removed}, own_sales(removed)
+        removed.append(min(others, key=lambda seller: (-round(own_sales([*removed, seller]) - before, 2), seller)))
+        products = sum(removed[-1] in shares for shares in listings.values())
+        expected.append((pick, removed[-1], products, own_sales(removed) - before, own_sales(removed)))
+    assert_rows(seller_removal_plan(spark, small_dir), expected)

@@ -58,6 +58,9 @@ def test_overlaps_are_exact_despite_products_that_everyone_sells(spark, min_shar
     ]
     assert expected
     assert_rows(overlapping_sellers(materialize(rows), min_shared), expected)
+    close = [pair for pair in expected if pair[-1] >= 0.4]
+    assert 0 < len(close) < len(expected)
+    assert_rows(overlapping_sellers(materialize(rows), min_shared, min_overlap=0.4), close)
 
 
 def test_groups_of_a_long_chain_a_hub_and_a_ring(spark):

@@ -1,7 +1,8 @@
 """What keeps the jobs fast on large data: pushed filters, few shuffles, and plans that split a hot key."""
 
 import re
-from pathlib import PurePath
+from dataclasses import replace
+from pathlib import Path, PurePath
 from unittest import mock
 from urllib.parse import urlparse
 
@@ -9,6 +10,8 @@ import pytest
 
 from salesgap import session
 from salesgap.models.aliases import seller_alias_resolution
+from salesgap.operators import overlap
+from salesgap.operators.allocation import weeks_report
 from salesgap.operators.shares import has_hot_product
 from salesgap.parameters import DEFAULT_RUN
 from salesgap.plans import accuracy, dashboards, inputs, report, rivalry, sellers, series, snapshots, stages
@@ -128,6 +131,49 @@ def test_a_crowd_of_identical_sellers_is_grouped_without_being_paired(spark, inp
     assert_rows(businesses, [(names[0], crowd), ("wider", 1)])
 
 
+@pytest.mark.parametrize("own_products", [5, 10])
+def test_sellers_that_share_only_a_few_common_products_are_never_paired(spark, own_products):
+    crowd = 30_000
+    # The first 200 sellers have their own products two by two, and so form 100 links.
+    owner = "CASE WHEN n <= 3 THEN -1 WHEN id < 200 THEN id DIV 2 ELSE id END"
+    numbered = spark.range(crowd).selectExpr("id", f"explode(sequence(1, {3 + own_products})) AS n")
+    ranges = numbered.selectExpr("string(id) AS seller_name", f"concat(n, '/', {owner}) AS product_id")
+    with mock.patch.object(overlap, "match_sides", wraps=overlap.match_sides) as pairing:
+        assert overlap.overlapping_sellers(ranges, rivalry.MIN_SHARED_PRODUCTS, rivalry.MIN_LINK_OVERLAP).count() == 100
+    assert overlap.match_sides(*pairing.call_args.args).count() < crowd
+
+
+def test_sellers_that_only_joined_common_products_together_are_not_compared_as_aliases(spark, inputs):
+    names = [f"{number * 2654435761 % 10**9} Outlet" for number in range(3000)]
+    rows = [share(f"{name}/{own}", name, 1) for name in names for own in range(10)]
+    rows += [share(common, name, 1) for name in names for common in "ABC"]
+    data_dir = inputs(buy_box=rows + [share(common, "first", 1, sunday(-9)) for common in "ABC"])
+    with mock.patch.object(overlap, "match_sides", wraps=overlap.match_sides) as pairing:
+        assert seller_alias_resolution(spark, data_dir).where("accounts > 1").isEmpty()
+    assert all(overlap.match_sides(*call.args).count() <= len(rows) for call in pairing.call_args_list)
+
+
+def test_the_mean_anchors_of_a_backfill_join_counts_instead_of_share_rows(spark, small_dir, settings):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = weeks_report(read_buy_box(spark, small_dir), read_sales_history(spark, small_dir), DEFAULT_RUN)
+        _, means = executed_plan(rows).split("BroadcastExchange")
+    assert re.search(r"Join.*HashAggregate\(keys=\[product_id#\d+, period#\d+\], functions=\[count", means, re.DOTALL)
+
+
+def test_a_run_that_names_its_snapshot_and_skew_scans_for_neither(spark, small_dir):
+    run = replace(DEFAULT_RUN, snapshot="2025-04-06", hot_product=False)
+    with mock.patch.multiple("salesgap.operators.snapshots", snapshot_weeks=None, has_hot_key=None):
+        assert_matches_sql(report.sales_baseline(spark, small_dir, run), small_dir, STATEMENTS[report.sales_baseline])
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    state = session.LoopState()
+    first = state.save(spark.range(3))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    assert state.save(first.where("id > 0")).count() == 2
+    assert files and not any(file.exists() for file in files)
+
+
 def test_anchors_too_large_to_broadcast_are_joined_with_the_hot_product_split(spark, hot_dir, settings):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
