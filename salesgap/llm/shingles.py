@@ -7,9 +7,10 @@ and sets with the same size and 64-bit digest count as equal.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -32,13 +33,16 @@ from salesgap.llm.arrays import (
     to_lists,
 )
 from salesgap.llm.frequent import MisraGries, merge_summaries
-from salesgap.llm.tasks import Batches, Columns, map_batches, shuffle_partitions, slices, store_step
+from salesgap.llm.tasks import Batches, Columns, map_batches, shuffle_partitions, slices, sorted_groups, store_step
 
 SET_KEY = ["digest", "size"]
 # A token numbers a shared shingle. From this bit on it holds the logarithm of the shingle's frequency.
 RARITY_SHIFT = 56
 
 _ENTRY = np.dtype([("digest", "<i8"), ("size", "<i4"), ("count", "<i4")])
+_BUNDLES = "shard int, entries binary, values binary"
+_SETS = "digest long, size long, tokens array<long>"
+_TASKS_PER_PARTITION = 2
 _COUNTERS_PER_PARTITION = 64
 _MIN_HOT_COUNT = 64
 _NO_ID = 2**63 - 1
@@ -93,9 +97,28 @@ class _Lookup:
         return present, np.searchsorted(self.keys, keys[present])
 
 
-def _bundles(batch: pa.RecordBatch, words_per_shingle: int, shards: int, hot: _Lookup, copied: _Lookup) -> Columns:
-    """Per shard, the sets that have shingles there and those shingles."""
-    hashes, offsets = shingle_sets(batch["text"], words_per_shingle)
+def _bundled(values: np.ndarray, sets: np.ndarray, routes: np.ndarray, shards: int, keys: Sequence) -> Columns:
+    """One row per shard, with the ``values`` routed there and an entry for each of the ``sets`` that they belong to."""
+    shard = (routes.view(np.uint64) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    shard, sets = shard[order], sets[order]
+    runs = run_offsets(shard, sets)
+    entries = np.rec.fromarrays([*(key[sets[runs[:-1]]] for key in keys), np.diff(runs)], _ENTRY)
+    bundles = run_offsets(shard[runs[:-1]])
+    return shard[runs[bundles[:-1]]], to_binary(entries, bundles), to_binary(values[order], runs[bundles])
+
+
+def _opened(bundles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return from_binary(bundles["entries"], _ENTRY)[0], from_binary(bundles["values"], np.int64)[0]
+
+
+def _picked(entries: np.ndarray, values: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return entries[chosen], values[ranges(offsets_of(entries["count"])[chosen], entries["count"][chosen])]
+
+
+def _deal_shingles(batch: pa.RecordBatch, words: int, shards: int, hot: _Lookup, copied: _Lookup) -> Columns:
+    """Bundle the shingles by hash. Of a much copied set, only one row sends them."""
+    hashes, offsets = shingle_sets(batch["text"], words)
     digests, sizes = _digests(hashes, offsets), np.diff(offsets)
     copies, at = copied.find(digests)
     is_sent_by_another = batch["doc_id"].fill_null(_NO_ID).to_numpy()[copies] != copied.values[at]
@@ -106,30 +129,40 @@ def _bundles(batch: pa.RecordBatch, words_per_shingle: int, shards: int, hot: _L
     # A frequent shingle is known to be shared, so it goes with its set instead of overloading its own shard.
     routes, frequent = hashes.copy(), hot.find(hashes)[0]
     routes[frequent] = digests[rows[frequent]]
-    shard = (routes.view(np.uint64) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    shard, rows = shard[order], rows[order]
-    runs = run_offsets(shard, rows)
-    entries = np.rec.fromarrays([digests[rows[runs[:-1]]], sizes[rows[runs[:-1]]], np.diff(runs)], _ENTRY)
-    bundles = run_offsets(shard[runs[:-1]])
-    return shard[runs[bundles[:-1]]], to_binary(entries, bundles), to_binary(hashes[order], runs[bundles])
-
+    return _bundled(hashes, rows, routes, shards, (digests, sizes))
 
-def _shared_tokens(bundles: pa.Table, shards: int, hot: _Lookup) -> pa.Table:
-    """For each set, the tokens of those shingles of one shard that another set has too."""
-    entries, hashes = from_binary(bundles["entries"], _ENTRY)[0], from_binary(bundles["hashes"], np.int64)[0]
-    once = _first_of_each(entries["digest"], entries["size"])
-    entries, hashes = entries[once], hashes[ranges(offsets_of(entries["count"])[once], entries["count"][once])]
 
+def _return_shared(bundles: pa.RecordBatch, shards: int, hot: _Lookup) -> Columns:
+    """Count one shard's shingles, and bundle the tokens of the shared ones by set."""
+    entries, hashes = _opened(bundles)
+    entries, hashes = _picked(entries, hashes, _first_of_each(entries["digest"], entries["size"]))
     distinct, inverse, frequencies = np.unique(hashes, return_inverse=True, return_counts=True)
     numbers = np.cumsum(frequencies > 1) * (shards + 1) + bundles["shard"][0].as_py()
     frequent, at = hot.find(distinct)
     frequencies[frequent], numbers[frequent] = hot.values[at], at * (shards + 1) + shards
-    shared = np.flatnonzero((frequencies > 1)[inverse])
-    tokens = np.log2(frequencies[inverse[shared]]).astype(np.int64) << RARITY_SHIFT | numbers[inverse[shared]]
-    offsets = np.searchsorted(shared, offsets_of(entries["count"]))
-    columns = {"digest": entries["digest"].copy(), "size": entries["size"].astype(np.int64)}
-    return pa.table(columns | {"tokens": to_lists(tokens, offsets)}).filter(np.diff(offsets) > 0)
+
+    is_shared = (frequencies > 1)[inverse]
+    shingles, sets = inverse[is_shared], row_numbers(offsets_of(entries["count"]))[is_shared]
+    tokens = np.log2(frequencies[shingles]).astype(np.int64) << RARITY_SHIFT | numbers[shingles]
+    return _bundled(tokens, sets, entries["digest"][sets], shards, (entries["digest"], entries["size"]))
+
+
+def _gather_sets(bundles: pa.RecordBatch, threshold: Fraction) -> Columns:
+    """The sets of one shard that got enough tokens back."""
+    entries, tokens = _opened(bundles)
+    entries, tokens = _picked(entries, tokens, np.lexsort((entries["size"], entries["digest"])))
+    runs = run_offsets(entries["digest"], entries["size"])
+    digests, sizes = (entries[name][runs[:-1]].astype(np.int64) for name in SET_KEY)
+    offsets = offsets_of(entries["count"])[runs]
+    has_enough = np.diff(offsets) * threshold.denominator >= sizes * threshold.numerator
+    return digests[has_enough], sizes[has_enough], to_lists(tokens, offsets).filter(has_enough)
+
+
+def _per_shard(bundles: DataFrame, shards: int, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Shards are dealt to partitions in turn. Hashing their numbers would give some tasks several times their share."""
+    partitions = min(shards, _TASKS_PER_PARTITION * shuffle_partitions(bundles))
+    dealt = bundles.repartitionById(partitions, "shard").sortWithinPartitions("shard")
+    return map_batches(dealt, lambda batches: map(work, sorted_groups(batches, "shard")), schema)
 
 
 def profile_and_share(
@@ -168,13 +201,9 @@ def profile_and_share(
 
     def deal(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
-            yield _bundles(batch, words_per_shingle, shards, *known.value)
-
-    def count(bundles: pa.Table) -> pa.Table:
-        return _shared_tokens(bundles, shards, known.value[0])
+            yield _deal_shingles(batch, words_per_shingle, shards, *known.value)
 
-    dealt = map_batches(texts, deal, "shard long, entries binary, hashes binary")
-    parts = dealt.groupBy("shard").applyInArrow(count, "digest long, size long, tokens array<long>")
-    sets = parts.repartition(*SET_KEY).groupBy(*SET_KEY).agg(*exprs("flatten(collect_list(tokens)) AS tokens"))
-    sharing = sets.where(f"size(tokens) * {threshold.denominator}L >= size * {threshold.numerator}")
-    return profiles, sharing.withColumn("tokens", F.sort_array("tokens"))
+    dealt = map_batches(texts, deal, _BUNDLES)
+    shared = _per_shard(dealt, shards, lambda bundles: _return_shared(bundles, shards, known.value[0]), _BUNDLES)
+    sets = _per_shard(shared, shards, partial(_gather_sets, threshold=threshold), _SETS)
+    return profiles, sets.withColumn("tokens", F.sort_array("tokens"))
