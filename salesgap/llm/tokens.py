@@ -21,7 +21,7 @@ _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 20_000
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-# Tokenizer steps that never look across the space before a word.
+# Tokenizer steps that never look across the places that ``_word_edges`` finds.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
@@ -54,11 +54,26 @@ def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     return (keeps_spaces and not normalizers) or (drops_spaces and all(x in _WORD_NORMALIZERS for x in normalizers))
 
 
+def _word_edges(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without changing their ids, judging by ASCII alone.
+
+    That is between a letter and any other character, and before the last of a run of white space. Unless
+    that last one is a space, which belongs to the next word, it is also after it.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_edge = np.zeros(len(data), bool)
+    is_edge[1:] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] - np.uint8(ord("\t")) < 5))
+    last_spaces = spaces[~_MAY_START_SPACE[data[spaces + 1]] & ~starts_text[spaces + 1]]
+    is_edge[last_spaces] = is_edge[last_spaces[data[last_spaces] != ord(" ")] + 1] = True
+    return is_edge
+
+
 class Encoder:
     """Gives exactly the library's ids, without added special tokens. Their strings in a text are ordinary text.
 
     Most words of a corpus are repeats. Where the tokenizer is known to treat each word on its own,
-    texts are cut before their words and only new words go through it. Any other gets whole texts.
+    texts are cut into words and only new words go through it. Any other gets whole texts.
     """
 
     def __init__(self, path: str):
@@ -75,8 +90,7 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         if self.by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+            is_cut[:-1] |= _word_edges(data, starts_text=is_cut)
         cuts = np.flatnonzero(is_cut)
         words = to_binary(data, cuts).dictionary_encode()
         ids, word_offsets = from_binary(self._encode_distinct(words.dictionary).take(words.indices), ID)

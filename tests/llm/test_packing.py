@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
-from hypothesis import settings as examples
+from hypothesis import settings as search
 from hypothesis import strategies as st
 
 from salesgap.llm import queries
@@ -33,7 +33,7 @@ def window_mixtures(pieces, window: int) -> list[Counter]:
     return list(mixtures.values())
 
 
-@examples(deadline=None)
+@search(deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 300), st.floats(0.001, 1)), min_size=1, max_size=5), st.integers(1, 64))
 def test_the_schedule_equals_serving_the_queues_window_by_window(queues, window):
     sizes, weights = (dict(enumerate(column)) for column in zip(*queues))

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
-from hypothesis import settings as examples
+from hypothesis import example, given
+from hypothesis import settings as search
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -16,11 +16,13 @@ from salesgap.llm.tokens import Encoder, load_encoder, vocabulary_file
 from tests.llm.support import ODD_ROWS, documents, in_order, plain_ids, prose, unpacked
 
 FRAGMENTS = [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "́", "'s", "'", "a", "É", "Σ", "1", "."]
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=3)).map("".join)
+FRAGMENTS += ["\r", "\x0b", "'ll", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
-@examples(deadline=None, max_examples=300)
+@search(deadline=None, max_examples=300)
+@example(texts=["ends in white space\n\n", "next"])
 @given(texts=st.lists(st.none() | TEXTS, max_size=5))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, texts):
     encoder = load_encoder(vocabulary_file(name))
@@ -38,7 +40,7 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts(tmp_path):
     assert encoder.encode(pa.array(["one two"]))[0].tolist() == tokenizer.encode("one two").ids
 
 
-@examples(deadline=None)
+@search(deadline=None)
 @given(st.integers(0, 700), st.integers(0, 32), st.integers(0, 32), st.sampled_from([1, 50, 90, 100]))
 def test_blocks_round_trip(length, usual_bits, outlier_bits, percentile):
     random = np.random.default_rng(length)
