@@ -103,7 +103,7 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
 
 
 def format_conversations(conversations: DataFrame, tokenizer_file: str, max_turns: int = MAX_TURNS) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: each conversation's ``ids``, ``loss_mask`` and ``text``.
+    """Each conversation's ``ids``, ``loss_mask`` and ``text``, from rows of conv_id, turn, role and text.
 
     The mask covers the assistant's contents and the token that ends each. A conversation of more than
     ``max_turns`` turns goes on in further rows, numbered by ``part`` from 0. For the ids to be read
@@ -158,7 +158,8 @@ def read_conversations(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
                     marks, contents = _decode_runs(ids[start:stop], tokenizer, first_control)
                     opened = (at for at, mark in enumerate(marks) if mark == _TEXT or mark in _ROLE_OPENED_BY)
                     turns.append([(_ROLE_OPENED_BY.get(marks[at], contents[at]), contents[at + 1]) for at in opened])
-                    learned.append("".join(_decode_runs(ids[start:stop][mask[start:stop]], tokenizer, first_control)[1]))
+                    _, masked = _decode_runs(ids[start:stop][mask[start:stop]], tokenizer, first_control)
+                    learned.append("".join(masked))
                 yield rows["conv_id"], rows["part"], turns, learned, rows["formatted_chars"]
 
     needed = formatted.selectExpr("conv_id", "part", "ids", "loss_mask", "bigint(length(text)) AS formatted_chars")

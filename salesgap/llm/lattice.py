@@ -42,7 +42,7 @@ class PieceModel:
         surfaces = {
             piece: model.id_to_piece(piece).replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()
             for piece in ids
-            if not (model.is_byte(piece) or model.is_control(piece) or model.is_unknown(piece) or model.is_unused(piece))
+            if not any(test(piece) for test in (model.is_byte, model.is_control, model.is_unknown, model.is_unused))
         }
         self._index(surfaces)
         surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(self.byte_ids.tolist())}

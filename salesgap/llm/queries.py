@@ -34,6 +34,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 _IS_HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
+_CONVERSATION_DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+                           formatted_chars long"""
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ByteConvNet:
@@ -76,8 +78,7 @@ def conversation_digests(
     if not long_conversations(conversations, max_turns).isEmpty():
         # SHA-256 cannot be merged, so the parts of a long conversation are streamed past it in order.
         read_back = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_batches(read_back, digest, schema)
+    return map_batches(read_back, digest, _CONVERSATION_DIGESTS)
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

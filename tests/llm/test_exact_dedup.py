@@ -33,7 +33,8 @@ def test_only_verified_frequent_digests_are_broadcast(spark):
 
 @pytest.mark.parametrize("counters", [1, 4, 1000])
 def test_odd_rows_and_ties_give_the_same_groups_on_either_path(spark, counters):
-    crowd = [(100 + i, "same text") for i in range(8)] + [(201, "sa me  text"), (200, "same\n text "), (None, " same  text")]
+    crowd = [(100 + i, "same text") for i in range(8)]
+    crowd += [(201, "sa me  text"), (200, "same\n text "), (None, " same  text")]
     docs = documents(spark, ODD_ROWS + crowd + [(300, "Same text")])
     alone = [(doc_id, doc_id, 1, True) for doc_id in (4, 6, 6, None, -7, 2**62, 300)]
     empty = [(1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True)]
@@ -43,7 +44,8 @@ def test_odd_rows_and_ties_give_the_same_groups_on_either_path(spark, counters):
 
     kept = drop_copies(docs, counters)
     assert kept.columns == docs.columns
-    assert in_order(kept.select("doc_id", "digest").collect()) == in_order((row[0], "extra") for row in expected if row[3])
+    winners = [(doc_id, "extra") for doc_id, _, _, stays in expected if stays]
+    assert in_order(kept.select("doc_id", "digest").collect()) == in_order(winners)
 
 
 def test_an_empty_table(spark):

@@ -38,7 +38,8 @@ def tangled_rows():
             words[at : at + draw.randint(0, 2)] = [draw.choice("abc")]
         texts.append(" ".join(words))
     texts += [numbered(start, start + 44) for start in range(0, 100, 5)] + [numbered(500, 530)] * 70
-    texts += [numbered(500, 531), numbered(1000, 1044), numbered(1000, 1034), numbered(2000, 2044), numbered(2000, 2033)]
+    texts += [numbered(500, 531), numbered(1000, 1044), numbered(1000, 1034)]
+    texts += [numbered(2000, 2044), numbered(2000, 2033)]
     draw.shuffle(texts)
     return list(enumerate(texts))
 

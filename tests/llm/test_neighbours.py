@@ -57,7 +57,7 @@ def test_recall_over_many_shards_and_blocks_with_and_without_clusters(spark, spr
 
 
 def test_odd_rows_and_ties(spark):
-    usable = [(1, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [1e300, 0.0]), (4, [-1e-300, 0.0]), (5, [3.0, 4.0]), (5, [3.0, 4.0])]
+    usable = [(1, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [1e300, 0.0]), (4, [-1e-300, 0.0])] + [(5, [3.0, 4.0])] * 2
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     table = spark.createDataFrame([*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])], SCHEMA)
     table = table.selectExpr("*", "1 AS shard", "2 AS block", "3 AS score")

@@ -45,7 +45,8 @@ def test_the_schedule_equals_serving_the_queues_window_by_window(queues, window)
         for queue, (share, _, _) in schedule.turns.items():
             later.remove(queue)
             deficits[queue] += room * share
-            sent = min(max(deficits[queue] // CREDIT_UNIT, room - sum(waiting[other] for other in later)), waiting[queue])
+            unfillable = room - sum(waiting[other] for other in later)
+            sent = min(max(deficits[queue] // CREDIT_UNIT, unfillable), waiting[queue])
             placed[queue] += [(number, filled - room + token) for token in range(sent)]
             deficits[queue] -= sent * CREDIT_UNIT
             waiting[queue] -= sent
@@ -91,7 +92,9 @@ def test_every_token_of_odd_rows_lies_in_one_piece_even_in_a_common_queue(spark)
     pieces = pack(spark, ODD_ROWS, window=512, max_queues=1).collect()
     window_mixtures(pieces, 512)
     packed = Counter(
-        (piece.doc_id, piece.doc_tokens, *token) for piece in pieces for token in enumerate(unpacked(piece.ids), piece.start)
+        (piece.doc_id, piece.doc_tokens, *token)
+        for piece in pieces
+        for token in enumerate(unpacked(piece.ids), piece.start)
     )
     encoded = ((doc_id, [*plain_ids(WORD_VOCABULARY, text), 2]) for doc_id, text, _ in ODD_ROWS)
     assert packed == Counter((doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids))

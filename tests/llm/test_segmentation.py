@@ -22,8 +22,10 @@ def all_segmentations(model_file: str, text: str, alpha: float) -> dict[tuple, f
     library, weights = SentencePieceProcessor(model_file=model_file), PieceModel(model_file, alpha).log_weights
 
     def ways(rest: str) -> list[tuple]:
+        if not rest:
+            return [()]
         heads = ((library.piece_to_id(rest[:end]), rest[end:]) for end in range(1, len(rest) + 1))
-        return [(head, *way) for head, tail in heads if head != library.unk_id() for way in ways(tail)] if rest else [()]
+        return [(head, *way) for head, tail in heads if head != library.unk_id() for way in ways(tail)]
 
     masses = {way: math.exp(weights[list(way)].sum()) for way in ways(f" {text}".replace(" ", "▁"))}
     return {way: mass / sum(masses.values()) for way, mass in masses.items()}

@@ -44,7 +44,8 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts(tmp_path):
 @given(st.integers(0, 700), st.integers(0, 32), st.integers(0, 32), st.sampled_from([1, 50, 90, 100]))
 def test_blocks_round_trip(length, usual_bits, outlier_bits, percentile):
     random = np.random.default_rng(length)
-    values = random.integers(0, 2 ** np.where(random.random(length) < 0.07, outlier_bits, usual_bits), length, np.uint32)
+    bits = np.where(random.random(length) < 0.07, outlier_bits, usual_bits)
+    values = random.integers(0, 2**bits, length, np.uint32)
     data, offsets = pfor.encode(values, percentile)
     assert pfor.decode(data, offsets[:-1])[:length].tolist() == values.tolist()
 
