@@ -49,7 +49,9 @@ def solve(products: np.ndarray, features: Sequence[str], ridge: float) -> str:
     return _expression(_coefficients(products, ridge), features)
 
 
-def _until_settled(reweigh: Callable[[str], np.ndarray], features: Sequence[str], ridge: float, tolerance: float) -> str:
+def _until_settled(
+    reweigh: Callable[[str], np.ndarray], features: Sequence[str], ridge: float, tolerance: float
+) -> str:
     """Refit on the cross-products under the last model's weights, until no coefficient moves by over ``tolerance``."""
     coefficients = np.zeros(len(features))
     for _ in range(MAX_PASSES):
@@ -59,7 +61,9 @@ def _until_settled(reweigh: Callable[[str], np.ndarray], features: Sequence[str]
     raise RuntimeError(f"the fit did not settle within {MAX_PASSES} passes")
 
 
-def fit_median(rows: DataFrame, features: Sequence[str], label: str, floor: float, ridge: float, tolerance: float) -> str:
+def fit_median(
+    rows: DataFrame, features: Sequence[str], label: str, floor: float, ridge: float, tolerance: float
+) -> str:
     """A model with a small absolute error: each pass weighs rows down by their last error, of ``floor`` at least."""
 
     def reweigh(model: str) -> np.ndarray:

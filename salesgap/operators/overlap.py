@@ -35,7 +35,8 @@ def _ranked(ranges: DataFrame, min_shared: int, min_overlap: float, part: float)
         needed = f"greatest({min_shared}, {_at_least(overlap, 'products')})"
         return f"coalesce(min(level) FILTER (WHERE from_top < {_at_least(part, needed)}), max(level) + 1)"
 
-    levelled = materialize(with_group_totals(ranges, ["product_id"], {"popularity": "count(*)"}).selectExpr("*", _LEVEL))
+    popular = with_group_totals(ranges, ["product_id"], {"popularity": "count(*)"})
+    levelled = materialize(popular.selectExpr("*", _LEVEL))
     levels = levelled.groupBy("seller_name", "level").count()
     counted = levels.selectExpr(
         "*",
@@ -62,7 +63,7 @@ def _meetings(ranked: DataFrame, keys: list[str], min_overlap: float) -> DataFra
 def proposed_pairs(
     ranges: DataFrame, marks: DataFrame, min_shared: int, min_overlap: float = 0.0, part: float = 1.0
 ) -> DataFrame:
-    """Candidates among which is every overlapping pair that has a ``mark`` in common on ``part`` of its shared products.
+    """Candidates that include every overlapping pair with a common ``mark`` on ``part`` of its shared products.
 
     ``marks`` gives them per ``seller_name``, or per seller and ``product_id``.
     """
@@ -79,7 +80,8 @@ def overlapping_sellers(ranges: DataFrame, min_shared: int, min_overlap: float =
     if min_shared < 2:
         raise ValueError(f"min_shared must be at least 2, got {min_shared}")
     profiles, ranked = _ranked(ranges, min_shared, min_overlap, part=1.0)
-    pairs = _meetings(ranked, ["product_id"], min_overlap).groupBy("smaller", "larger").agg(*exprs("count(*) AS met_on"))
+    meetings = _meetings(ranked, ["product_id"], min_overlap)
+    pairs = meetings.groupBy("smaller", "larger").agg(*exprs("count(*) AS met_on"))
     for role, cutoff in (("smaller", "smaller_cutoff"), ("larger", "cutoff")):
         facts = profiles.selectExpr(f"seller_name AS {role}", f"products AS {role}_products", cutoff)
         pairs = lookup_join(pairs, facts, [role])
@@ -91,11 +93,11 @@ def overlapping_sellers(ranges: DataFrame, min_shared: int, min_overlap: float =
         "if(smaller_cutoff <= cutoff, larger, smaller) AS seller_name",
         "least(smaller_cutoff, cutoff) AS held_from",
     )
-    held_back = ranked.selectExpr(
-        "seller_name AS holder", "product_id", "level", "explode(array_distinct(array(smaller_cutoff, cutoff))) AS held_from"
-    ).where("level >= held_from")
+    by_role = ranked.selectExpr("*", "explode(array_distinct(array(smaller_cutoff, cutoff))) AS held_from")
+    held_back = by_role.where("level >= held_from").selectExpr("seller_name AS holder", "held_from", "product_id")
+    asked = to_check.join(held_back, ["holder", "held_from"], "left")
     sold = ranked.selectExpr("seller_name", "product_id", "true AS found")
-    checked = lookup_join(to_check.join(held_back, ["holder", "held_from"], "left"), sold, ["seller_name", "product_id"])
+    checked = lookup_join(asked, sold, ["seller_name", "product_id"])
     counted = checked.groupBy(
         *exprs(
             "least(smaller, larger) AS seller_a",

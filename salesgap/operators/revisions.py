@@ -17,7 +17,7 @@ def with_revisions(schema: StructType) -> StructType:
 
 
 def as_revision(rows: DataFrame, revision: int, keys: DataFrame | None = None) -> DataFrame:
-    """Log entries for ``rows``. Each of the ``keys`` gets a marker, which outdates its earlier rows even if none follow."""
+    """Log entries for ``rows``. A marker for each of the ``keys`` outdates its earlier rows, even if none follow."""
     entries = rows.selectExpr("*", f"{revision}L AS revision", "false AS is_marker")
     if keys is None:
         return entries

@@ -10,7 +10,7 @@ from salesgap.sources.table import Notes, StoredTable
 
 
 class KeyedTable:
-    """Appends the new rows of changed keys to ``log``, and rewrites that once it has ``compact_every`` such revisions."""
+    """Appends the new rows of changed keys to ``log``, and rewrites that after ``compact_every`` such revisions."""
 
     def __init__(self, log: StoredTable, key: str, compact_every: int):
         self._log, self._key, self._compact_every = log, key, compact_every

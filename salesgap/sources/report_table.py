@@ -24,6 +24,8 @@ class ReportTable(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str, clear_superseded: bool = False):
         super().__init__(spark, path, REPORT, "period", clear_superseded)
+        # The last writer may have stopped between its commit and showing it under the table's name.
+        self._point_view()
 
     def stage(self, rows: DataFrame, expected: Collection[str] = ()) -> Staged:
         staged = super().stage(rows, expected)

@@ -73,7 +73,6 @@ class StoredTable:
             if set(self._root.names()) - {"versions"}:
                 raise FileExistsError(f"{path} already holds other files; a new table needs a folder of its own")
             self.commit()
-        self._point_view()
 
     @property
     def path(self) -> str:
@@ -157,7 +156,7 @@ class StoredTable:
                 (self._root / folder).remove()
 
     def expose(self, name: str) -> None:
-        """Give the table a name in the catalog, under which SQL readers find its rows after this and any later write."""
+        """Give the table a name in the catalog, under which SQL readers find its rows now and after any write."""
         if self.notes.get(NAME_NOTE) == name:
             return
         if NAME_NOTE in self.notes or self.spark.catalog.tableExists(name):
@@ -165,7 +164,7 @@ class StoredTable:
         self.commit(notes={NAME_NOTE: name})
 
     def _point_view(self) -> None:
-        """Swap the named view's folders in one step. Opening does it too, which mends a stop just after a commit."""
+        """Swap the named view's folders in one step."""
         if NAME_NOTE not in self.notes:
             return
         folders = ",".join(folder for partition in self.partitions for folder in self._folders[partition])

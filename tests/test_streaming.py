@@ -107,7 +107,8 @@ def test_compacting_keeps_the_rows_and_can_clear_the_log(spark, inputs, tmp_path
     data_dir = inputs(buy_box=[share("A", "first", 1, sunday(-1)), share("A", "second", 1)])
     add_file(data_dir, "buy_box", [share("A", "second", 1, sunday(-1))])
     job = partial(alerts.stream_new_seller_alerts, spark, data_dir, output_dir=str(tmp_path))
-    options, folder = replace(ONE_FILE_AT_A_TIME, compact_every=2, clear_superseded=True), tmp_path / "new_sellers/alerts"
+    options = replace(ONE_FILE_AT_A_TIME, compact_every=2, clear_superseded=True)
+    folder = tmp_path / "new_sellers/alerts"
     add_file(data_dir, "buy_box", [share("A", "third", 1)])
     assert_rows(job(options=options), [("A", "third", sunday(0), 1)])
     assert [pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")] == [1]

@@ -22,8 +22,9 @@ def test_integrity_audit(spark, inputs):
 
 
 def test_restatement(spark, inputs):
+    rows = [stored("A", "s"), stored("B", "s", lost=49.99), stored("gone", "s", lost=None), stored(None, "s")]
     data_dir = inputs(
-        published_report=[stored("A", "s"), stored("B", "s", lost=49.99), stored("gone", "s", lost=None), stored(None, "s")],
+        published_report=rows,
         sales_history=[sale("A", WEEK, 100)],
         buy_box=[*(share(product, "s", 50) for product in ("A", "B", "C", None)), share("A", "s", 50, EARLIER)],
     )
@@ -90,8 +91,8 @@ def test_the_rollup_tells_a_null_seller_from_a_subtotal(spark, inputs):
 
 
 def test_the_change_in_leakage_splits_into_demand_and_share(spark, inputs):
-    rows = [stored("A", "s", EARLIER, percent=20), stored("A", None, percent=50, anchor=200), stored("A", OWN, anchor=150)]
-    rows += [stored("B", "s", sunday(-2)), stored("B", "s")]
+    rows = [stored("A", "s", EARLIER, percent=20), stored("A", None, percent=50, anchor=200)]
+    rows += [stored("A", OWN, anchor=150), stored("B", "s", sunday(-2)), stored("B", "s")]
     assert_rows(dashboards.leakage_change_drivers(spark, inputs(published_report=rows)), [("A", WEEK, 200, 50, 20, 60)])
 
 
@@ -159,7 +160,8 @@ def test_a_weekly_mean_counts_the_weeks_in_which_a_seller_is_absent(spark, input
 
 
 def test_revisions_treat_two_nulls_as_equal(spark, inputs):
-    older, newer = {"null": None, "filled": None, "same": 2, "gone": 3}, {"null": math.nan, "filled": 0, "same": 2, "new": 4}
+    older = {"null": None, "filled": None, "same": 2, "gone": 3}
+    newer = {"null": math.nan, "filled": 0, "same": 2, "new": 4}
     rows = [sale(product, EARLIER, sales, WEEK) for product, sales in older.items()] + [sale("same", EARLIER, 1)]
     rows += [sale(product, EARLIER, sales) for product, sales in newer.items()]
     changes = [("filled", "revised", None, 0), ("gone", "removed", 3, None), ("new", "added", None, 4)]
@@ -237,7 +239,8 @@ def test_the_storefront_effect_is_within_products(spark, inputs):
     sales = weekly_sales("A", [1, math.e, 0]) + weekly_sales("B", [50, 50 * math.e**3, 7]) + [sale("C", WEEK, 3)]
     shares = [share(product, OWN, percent, sunday(at)) for product in "AB" for at, percent in ((-2, 0), (-1, 100))]
     shares += [share("A", OWN, 5), share("B", OWN, 101), share("B", "s", 5), share("C", OWN, 5)]
-    assert_rows(predictors.storefront_share_effect(spark, inputs(sales_history=sales, buy_box=shares)), [(2, 4, 2, 0.8)])
+    effect = predictors.storefront_share_effect(spark, inputs(sales_history=sales, buy_box=shares))
+    assert_rows(effect, [(2, 4, 2, 0.8)])
 
 
 # Sellers
@@ -254,7 +257,8 @@ def test_a_tie_for_the_lead_goes_to_the_first_name_after_corrections(spark, inpu
 def test_a_week_at_zero_ends_a_spell(spark, inputs):
     rows = [share("A", "s", percent, sunday(at)) for at, percent in enumerate([10, 20, 0, 40], -3)]
     spells = sellers.seller_tenure_spells(spark, inputs(buy_box=[*rows, share("A", "s", 9, "2025-03-31")]))
-    assert_rows(spells, [("A", "s", sunday(-3), sunday(-2), 2, 15, False), ("A", "s", sunday(0), sunday(0), 1, 40, True)])
+    expected = [("A", "s", sunday(-3), sunday(-2), 2, 15, False), ("A", "s", sunday(0), sunday(0), 1, 40, True)]
+    assert_rows(spells, expected)
 
 
 def test_marketplaces_compare_as_exact_text(spark, inputs):
@@ -268,7 +272,8 @@ def test_marketplaces_compare_as_exact_text(spark, inputs):
 def test_transfers_are_scaled_by_the_greater_of_loss_and_gain(spark, inputs):
     rows = [share("A", "left", 60, EARLIER), share("A", "steady", 5, EARLIER), share("A", "grew", 10, EARLIER)]
     rows += [share("A", "steady", 5), share("A", "grew", 20), share("A", "came", 30), share("A", "later", 9, sunday(2))]
-    assert_rows(rivalry.share_transfer_matrix(spark, inputs(buy_box=rows)), [("left", "grew", 1, 10), ("left", "came", 1, 30)])
+    transfers = rivalry.share_transfer_matrix(spark, inputs(buy_box=rows))
+    assert_rows(transfers, [("left", "grew", 1, 10), ("left", "came", 1, 30)])
 
 
 def test_a_later_removal_may_gain_more_and_ties_go_to_the_first_name(spark, inputs):
