@@ -5,20 +5,28 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from salesgap.llm.arrays import from_binary, offsets_of, to_binary
+from salesgap.llm.arrays import from_binary, offsets_of, scramble, to_binary
 
 # How ids are laid out in binary columns: little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 END_ID = 2
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 20_000
+_REMEMBERED_WORDS = 1 << 20
+# The room that a remembered word has for its bytes and for its ids. The last place of each holds their number.
+_WORD_ROOM, _ID_ROOM = 32, 16
+_TEXTS_PER_CALL, _WORDS_PER_PHRASE = 256, 32
+# How byte-level vocabularies spell a space.
+_SPACE = "Ġ"
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # Tokenizer steps that never look across the places that ``_word_edges`` finds.
@@ -54,6 +62,20 @@ def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     return (keeps_spaces and not normalizers) or (drops_spaces and all(x in _WORD_NORMALIZERS for x in normalizers))
 
 
+def _word_marks(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray] | None:
+    """By id, whether it opens a word and whether it closes one. None unless every word is sure to show either."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    is_byte_level = _steps(tokenizer.pre_tokenizer, "pretokenizers")[-1]["type"] == "ByteLevel"
+    if not is_byte_level or not all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
+        return None
+    opens, closes = np.zeros((2, max(vocabulary.values()) + 1), bool)
+    if suffix:
+        closes[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    else:
+        opens[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
+    return opens, closes
+
+
 def _word_edges(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
     """Where texts can be cut without changing their ids, judging by ASCII alone.
 
@@ -69,6 +91,50 @@ def _word_edges(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
     return is_edge
 
 
+def _padded(values: np.ndarray, offsets: np.ndarray, room: int) -> np.ndarray:
+    """Rows of equal width that end in their true length. That is ``room`` for any row that does not fit."""
+    lengths = np.minimum(np.diff(offsets), room).astype(np.uint8)
+    rows = sliding_window_view(np.pad(values, (0, room)), room)[offsets[:-1]]
+    rows *= np.arange(room, dtype=np.uint8) < lengths[:, None]
+    rows[:, -1] = lengths
+    return rows
+
+
+def _interleaved(is_first: np.ndarray, firsts: pa.Array, others: pa.Array) -> pa.Array:
+    """Put rows that were parted by ``is_first`` back in their order."""
+    places = np.where(is_first, np.cumsum(is_first), len(firsts) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([firsts, others]).take(places)
+
+
+class _WordMemory:
+    """The ids of recently met words, in arrays of fixed size.
+
+    A new word takes over the slot of its hash, so the memory follows a change of source or language.
+    Words are compared in full, and those too long for a slot are never remembered.
+    """
+
+    def __init__(self, slots: int):
+        self._words, self._ids = np.zeros((slots, _WORD_ROOM // 8), np.uint64), np.zeros((slots, _ID_ROOM), ID)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct ``words`` as a binary column. Only the unknown ones are passed to ``encode``."""
+        keys = _padded(*from_binary(words), _WORD_ROOM).view(np.uint64)
+        hashes = reduce(lambda mixed, part: scramble(mixed + part), keys.T, np.uint64(0))
+        slots = (hashes % np.uint64(len(self._words))).astype(np.int64)
+        is_known = (self._words.take(slots, axis=0) == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        held = self._ids.take(slots[known], axis=0)
+        recalled = to_binary(held[np.arange(_ID_ROOM, dtype=ID) < held[:, -1:]], offsets_of(held[:, -1]))
+        encoded = encode(words.take(new))
+        self._remember(slots[new], keys[new], _padded(*from_binary(encoded, ID), _ID_ROOM))
+        return _interleaved(is_known, recalled, encoded)
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> None:
+        fitting = np.flatnonzero((keys.view(np.uint8)[:, -1] < _WORD_ROOM) & (ids[:, -1] < _ID_ROOM))
+        taken, firsts = np.unique(slots[fitting], return_index=True)
+        self._words[taken], self._ids[taken] = keys[fitting[firsts]], ids[fitting[firsts]]
+
+
 class Encoder:
     """Gives exactly the library's ids, without added special tokens. Their strings in a text are ordinary text.
 
@@ -76,13 +142,14 @@ class Encoder:
     texts are cut into words and only new words go through it. Any other gets whole texts.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_words: int = _REMEMBERED_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _encodes_word_by_word(self.tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._marks = _word_marks(self.tokenizer) if self.by_word else None
+        self._memory = _WordMemory(remembered_words)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of the texts, with ``end_id`` after each if it is given. Null is empty."""
@@ -93,24 +160,38 @@ class Encoder:
             is_cut[:-1] |= _word_edges(data, starts_text=is_cut)
         cuts = np.flatnonzero(is_cut)
         words = to_binary(data, cuts).dictionary_encode()
-        ids, word_offsets = from_binary(self._encode_distinct(words.dictionary).take(words.indices), ID)
+        encoded = self._memory.ids_of(words.dictionary, self._encode_new)
+        ids, word_offsets = from_binary(encoded.take(words.indices), ID)
         offsets = word_offsets[np.searchsorted(cuts, offsets)]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets_of(np.diff(offsets) + 1)
 
-    def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        new = [place for place, found in enumerate(ids) if found is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids[place] = array("I", encoding.ids).tobytes()
-            if self.by_word and len(self._known) < _REMEMBERED_WORDS:
-                self._known.update((words[place], ids[place]) for place in places if len(words[place]) <= 32)
-        return pa.array(ids, pa.large_binary())
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        if not self._marks:
+            return self._encode_each(texts)
+        is_plain = np.array([text[0] == " " and text[1:].isalpha() for text in texts], bool)
+        plain, others = list(compress(texts, is_plain)), list(compress(texts, ~is_plain))
+        return _interleaved(is_plain, self._encode_as_phrases(plain), self._encode_each(others))
+
+    def _encode_as_phrases(self, words: list[str]) -> pa.Array:
+        """The library's cost per text is that of a word, so words go in together and are parted at their marks."""
+        phrases = ["".join(words[at : at + _WORDS_PER_PHRASE]) for at in range(0, len(words), _WORDS_PER_PHRASE)]
+        ids, _ = from_binary(self._encode_each(phrases), ID)
+        opens, closes = self._marks
+        offsets = np.flatnonzero(np.append(opens[ids], True) | np.append(True, closes[ids]))
+        # Normalising can split a word, which then shows several marks.
+        return to_binary(ids, offsets) if len(offsets) == len(words) + 1 else self._encode_each(words)
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        ids, offsets = array("I"), [0]
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return to_binary(np.array(ids, ID), offsets)
 
 
 @lru_cache(maxsize=1)

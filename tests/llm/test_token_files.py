@@ -1,4 +1,5 @@
 import zlib
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,14 @@ from salesgap.llm.tokens import Encoder, load_encoder, vocabulary_file
 from tests.llm.support import ODD_ROWS, documents, in_order, plain_ids, prose, unpacked
 
 FRAGMENTS = [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "́", "'s", "'", "a", "É", "Σ", "1", "."]
-FRAGMENTS += ["\r", "\x0b", "'ll", "<|endoftext|>"]
+FRAGMENTS += ["\r", "\x0b", "'ll", "<|endoftext|>", " İs", " word", " ΟΔΟΣ"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
 @search(deadline=None, max_examples=300)
 @example(texts=["ends in white space\n\n", "next"])
+@example(texts=["lower case splits İstanbul into three words"])
 @given(texts=st.lists(st.none() | TEXTS, max_size=5))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, texts):
     encoder = load_encoder(vocabulary_file(name))
@@ -31,6 +33,25 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, texts):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("remembered_words", [1, 7, 4096])
+def test_words_that_share_a_slot_or_outgrow_it_keep_their_own_ids(remembered_words):
+    encoder = Encoder(vocabulary_file(BYTE_VOCABULARY), remembered_words)
+    texts = [stem * length + end for stem in ("a", "\x00", "ж") for length in range(36) for end in ("", "b")]
+    for _ in range(2):
+        ids, offsets = encoder.encode(pa.array(texts))
+        for text, own_ids in zip(texts, np.split(ids, offsets[1:-1]), strict=True):
+            assert own_ids.tolist() == plain_ids(BYTE_VOCABULARY, text)
+
+
+def test_a_full_memory_still_learns_the_words_of_a_new_source():
+    encoder = Encoder(vocabulary_file(BYTE_VOCABULARY), remembered_words=64)
+    encoder.encode(pa.array([prose(0, 5000)]))
+    with mock.patch.object(encoder, "tokenizer", wraps=encoder.tokenizer) as tokenizer:
+        for _ in range(3):
+            assert encoder.encode(pa.array(["слово"]))[0].tolist() == plain_ids(BYTE_VOCABULARY, "слово")
+    assert tokenizer.encode_batch_fast.call_count == 1
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_file(BYTE_VOCABULARY))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
