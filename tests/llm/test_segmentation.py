@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter, defaultdict
 
 import pytest
@@ -31,6 +32,33 @@ def all_segmentations(model_file: str, text: str, alpha: float) -> dict[tuple, f
     return {way: mass / sum(masses.values()) for way, mass in masses.items()}
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file with made-up pieces and byte fallback, in the protocol-buffer wire format."""
+
+    def nested(field: int, content: bytes) -> bytes:
+        return bytes([field << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, byte, falls_back_to_bytes = 1, 2, 6, b"\x98\x02\x01"
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces += [piece(text, score, normal) for text, score in scores.items()]
+    return b"".join(pieces) + nested(2, falls_back_to_bytes)
+
+
+@pytest.mark.parametrize("text", ["abab ba", "ab 漢ab"])
+def test_a_unigram_model_gives_the_segmentations_and_odds_of_the_library(spark, tmp_path, text):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model({"▁": -2.25, "a": -1.5, "b": -1.75, "ab": -2.5, "ba": -3.125, "▁a": -2.75}))
+    library = SentencePieceProcessor(model_file=str(path))
+    masses = {tuple(ids): math.exp(sum(map(library.get_score, ids))) for ids in library.nbest_encode_as_ids(text, 100)}
+    rows = sample_segmentations(documents(spark, [(1, text)]), str(path), samples=100).collect()
+    assert 1 < len(rows) == len(masses) < 100
+    chances = {way: mass / sum(masses.values()) for way, mass in masses.items()}
+    assert {tuple(row.ids): math.exp(row.log_prob) for row in rows} == pytest.approx(chances)
+
+
 def test_asking_for_more_than_exist_gives_each_segmentation_once(spark, model_file):
     truth = all_segmentations(model_file, "there is", 1.0)
     rows = sample_segmentations(documents(spark, [(1, "there is")]), model_file, len(truth) + 5).collect()
