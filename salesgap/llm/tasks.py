@@ -100,13 +100,13 @@ def sorted_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(list(parts))
 
 
-def store_step(rows: DataFrame) -> DataFrame:
-    """``materialize``, which here also frees the shuffle files behind ``rows``, as nothing reads them again."""
+def store_step(rows: DataFrame, save: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """``save`` the rows in the shared folder, and free the shuffle files behind them, as nothing reads those again."""
     settings = rows.sparkSession.conf
     before = settings.get(_DROP_SHUFFLE_FILES)
     settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        return save(rows)
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
 
