@@ -14,6 +14,7 @@ from salesgap.llm.quality import drop_low_quality
 from salesgap.llm.queries import checked_pieces, quality_model
 from salesgap.llm.secret_scan import redact_secrets
 from salesgap.llm.tasks import store_step
+from salesgap.session import LoopState
 from salesgap.sources.inputs import read_input
 
 
@@ -55,8 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = read_input(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    A stage's result is freed once the next is stored, so the copies of the corpus do not pile up.
+    """
+    docs, results = read_input(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = store_step(stage(spark, docs, sf_dir))
+        docs = store_step(stage(spark, docs, sf_dir), results.save)
     return docs
