@@ -1,8 +1,11 @@
 import re
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from salesgap import session
 from salesgap.llm.queries import WORD_VOCABULARY
 from salesgap.llm.queries_sql import EXACT_COPIES, NEAR_COPY_CLASSES
 from salesgap.sources.inputs import read_input
@@ -42,3 +45,11 @@ def test_odd_rows_and_an_empty_table_run_through(spark, tmp_path, rows, kept):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()
     assert sorted((piece.doc_id for piece in first_pieces), key=str) == kept
+
+
+def test_a_run_leaves_no_copy_of_the_texts_behind(spark, small_dir, tmp_path):
+    with mock.patch.object(session, "shared_folder", return_value=str(tmp_path)):
+        pieces = corpus_pipeline.run(spark, small_dir)
+    stored = [pq.read_schema(path).names for path in tmp_path.rglob("*.parquet")]
+    assert pieces.columns in stored and not any("text" in columns for columns in stored)
+    assert pieces.count() > 0
