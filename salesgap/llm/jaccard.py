@@ -42,6 +42,7 @@ class JoinOptions:
         shard_shingles: The average number of shingles that one task counts.
         block_tokens: The most tokens in an average block.
         block_sets: The most sets in an average block.
+        filter_sets: The most sets that a broadcast filter picks, at two bytes each. More are found by a join.
     """
 
     words_per_shingle: int = 5
@@ -49,6 +50,7 @@ class JoinOptions:
     shard_shingles: int = 1 << 21
     block_tokens: int = 1 << 19
     block_sets: int = 1024
+    filter_sets: int = 1 << 24
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.words_per_shingle < 1:
@@ -65,7 +67,9 @@ DEFAULT_OPTIONS = JoinOptions()
 def _profiles_and_sets(docs: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
     """Each row's set, and the distinct sets that may link, with their ``prefix`` and ``group``."""
     texts, ratio = spread(ids_and_texts(docs, _ROW_HASH)), options.ratio
-    profiles, sets = profile_and_share(texts, options.words_per_shingle, ratio, options.shard_shingles)
+    profiles, sets = profile_and_share(
+        texts, options.words_per_shingle, ratio, options.shard_shingles, options.filter_sets
+    )
     least_overlap = f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}"
     rarity = f"shiftleft(shiftright(element_at(prefix, -1), {RARITY_SHIFT}), {RARITY_SHIFT})"
     # Near copies differ in their rarest tokens, but mostly agree on the first that is as common as their prefix's last.

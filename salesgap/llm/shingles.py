@@ -3,6 +3,10 @@
 Words are separated by ASCII white space, with A-Z in lower case. A text with fewer words than a shingle
 has them all as one shingle, and one without words has none. Shingles are compared by 64-bit hashes,
 and sets with the same size and 64-bit digest count as equal.
+
+A set cannot reach similarity ``t`` with another if over ``1 - t`` of its shingles are its alone. To prove
+that, it is enough to count a little more than that part of the hash range. So most sets are sieved out
+without a link being lost, and only the rest have all their shingles counted.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -32,6 +37,7 @@ from salesgap.llm.arrays import (
     to_binary,
     to_lists,
 )
+from salesgap.llm.bloom import EVERY_KEY, BloomFilter
 from salesgap.llm.frequent import MisraGries, merge_summaries
 from salesgap.llm.tasks import Batches, Columns, map_batches, shuffle_partitions, slices, sorted_groups, store_step
 
@@ -41,15 +47,19 @@ RARITY_SHIFT = 56
 
 _ENTRY = np.dtype([("digest", "<i8"), ("size", "<i4"), ("count", "<i4")])
 _BUNDLES = "shard int, entries binary, values binary"
+_PROFILES = "doc_id long, row_hash long, sieved long, digest long, size long"
+_SHARED_COUNTS = "digest long, size long, shared long"
 _SETS = "digest long, size long, tokens array<long>"
+# The part of the hash range that is sieved beyond the least that could rule a set out.
+_SIEVE_MARGIN = Fraction(1, 8)
 _TASKS_PER_PARTITION = 2
 _COUNTERS_PER_PARTITION = 64
 _MIN_HOT_COUNT = 64
-_NO_ID = 2**63 - 1
+_LAST_HASH = 2**63 - 1
 
 
 def shingle_sets(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text, and their offsets."""
+    """The distinct shingle hashes of each text in ascending order, and their offsets."""
     words, offsets = from_lists(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
     is_word = pc.binary_length(words).to_numpy() > 0
     counts = np.diff(offsets_of(is_word)[offsets])
@@ -71,8 +81,9 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, n
     return hashes[distinct], np.searchsorted(distinct, offsets)
 
 
-def _digests(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.diff(offsets_of(hashes)[offsets])
+def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each row's sum, wrapping around. That of a set's hashes is its digest."""
+    return np.diff(offsets_of(values)[offsets])
 
 
 def _first_of_each(digests: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -116,15 +127,18 @@ def _picked(entries: np.ndarray, values: np.ndarray, chosen: np.ndarray) -> tupl
     return entries[chosen], values[ranges(offsets_of(entries["count"])[chosen], entries["count"][chosen])]
 
 
-def _deal_shingles(batch: pa.RecordBatch, words: int, shards: int, hot: _Lookup, copied: _Lookup) -> Columns:
-    """Bundle the shingles by hash. Of a much copied set, only one row sends them."""
+def _deal_shingles(
+    batch: pa.RecordBatch, words: int, last_hash: int, shards: int, hot: _Lookup, copied: _Lookup
+) -> Columns:
+    """Bundle the shingles up to ``last_hash`` by hash. Of a much copied set, only one row sends them."""
     hashes, offsets = shingle_sets(batch["text"], words)
-    digests, sizes = _digests(hashes, offsets), np.diff(offsets)
+    digests, sizes = _sums(hashes, offsets), np.diff(offsets)
     copies, at = copied.find(digests)
-    is_sent_by_another = batch["doc_id"].fill_null(_NO_ID).to_numpy()[copies] != copied.values[at]
+    is_sent_by_another = batch["row_hash"].to_numpy()[copies] != copied.values[at]
     rows = np.delete(np.arange(len(sizes)), copies[is_sent_by_another])
     rows = rows[_first_of_each(digests[rows], sizes[rows])]
-    hashes, rows = hashes[ranges(offsets[rows], sizes[rows])], np.repeat(rows, sizes[rows])
+    counts = _sums(hashes <= last_hash, offsets)[rows]
+    hashes, rows = hashes[ranges(offsets[rows], counts)], np.repeat(rows, counts)
 
     # A frequent shingle is known to be shared, so it goes with its set instead of overloading its own shard.
     routes, frequent = hashes.copy(), hot.find(hashes)[0]
@@ -147,6 +161,14 @@ def _return_shared(bundles: pa.RecordBatch, shards: int, hot: _Lookup) -> Column
     return _bundled(tokens, sets, entries["digest"][sets], shards, (entries["digest"], entries["size"]))
 
 
+def _count_shared(bundles: pa.RecordBatch) -> Columns:
+    """The sets of one shard, with the number of tokens that each got back."""
+    entries = from_binary(bundles["entries"], _ENTRY)[0]
+    entries = entries[np.lexsort((entries["size"], entries["digest"]))]
+    runs = run_offsets(entries["digest"], entries["size"])
+    return *(entries[name][runs[:-1]].astype(np.int64) for name in SET_KEY), _sums(entries["count"], runs)
+
+
 def _gather_sets(bundles: pa.RecordBatch, threshold: Fraction) -> Columns:
     """The sets of one shard that got enough tokens back."""
     entries, tokens = _opened(bundles)
@@ -165,45 +187,71 @@ def _per_shard(bundles: DataFrame, shards: int, work: Callable[[pa.RecordBatch],
     return map_batches(dealt, lambda batches: map(work, sorted_groups(batches, "shard")), schema)
 
 
-def profile_and_share(
-    texts: DataFrame, words_per_shingle: int, threshold: Fraction, shard_shingles: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``digest`` and ``size``, and the distinct sets that share at least ``threshold`` of their shingles.
-
-    No other set can reach that similarity with a different one. Each comes with its shared shingles as
-    ``tokens``, rarest first; the rest need only be counted. ``texts`` holds ``doc_id``, ``row_hash`` and
-    ``text`` and is read twice. The first pass finds the frequent shingles and sets, which must not meet in
-    one task. The second deals all shingles into shards of about ``shard_shingles``, where they are counted.
-    """
-    capacity = _COUNTERS_PER_PARTITION * shuffle_partitions(texts)
+def _profile(texts: DataFrame, words_per_shingle: int, last_sieved: int, capacity: int) -> tuple[DataFrame, _Lookup]:
+    """Each row's set with its number of ``sieved`` shingles, and at most ``capacity`` frequent shingles."""
 
     def profile(batches: Batches) -> Iterator[Columns]:
         summary = MisraGries(capacity)
         for batch in slices(batches, "text"):
             hashes, offsets = shingle_sets(batch["text"], words_per_shingle)
             summary.add(hashes)
-            yield batch["doc_id"], batch["row_hash"], _digests(hashes, offsets), np.diff(offsets)
+            sieved = _sums(hashes <= last_sieved, offsets)
+            yield batch["doc_id"], batch["row_hash"], sieved, _sums(hashes, offsets), np.diff(offsets)
         # The summary rides along as rows without a row hash.
-        yield *[[None] * len(summary.keys)] * 2, summary.keys, summary.counts
+        yield *[[None] * len(summary.keys)] * 3, summary.keys, summary.counts
 
-    profiled = store_step(map_batches(texts, profile, "doc_id long, row_hash long, digest long, size long"))
-    profiles = profiled.where("row_hash IS NOT NULL")
+    profiled = store_step(map_batches(texts, profile, _PROFILES))
     summaries = profiled.where("row_hash IS NULL").selectExpr("digest AS key", "size AS count")
-    copies = profiles.groupBy(*SET_KEY).agg(*exprs("count(*) AS count", f"min(coalesce(doc_id, {_NO_ID})) AS sender"))
-    most_copied = copies.where(f"count >= {_MIN_HOT_COUNT}").orderBy(F.desc("count"), "digest").limit(capacity)
-    known = texts.sparkSession.sparkContext.broadcast(
-        (
-            _Lookup.collect(merge_summaries(summaries, capacity).where(f"count >= {_MIN_HOT_COUNT}")),
-            _Lookup.collect(most_copied.select("digest", "sender")),
-        )
-    )
-    shards = (profiles.selectExpr("sum(size)").first()[0] or 0) // shard_shingles + 1
+    frequent = merge_summaries(summaries, capacity).where(f"count >= {_MIN_HOT_COUNT}")
+    return profiled.where("row_hash IS NOT NULL"), _Lookup.collect(frequent)
+
+
+def _shared_tokens(
+    texts: DataFrame, senders: BloomFilter, words: int, last_hash: int, shards: int, known: Broadcast
+) -> DataFrame:
+    """Bundles, by set, of the shingles up to ``last_hash`` that the sets of several ``senders`` hold."""
+    sending = texts.sparkSession.sparkContext.broadcast(senders)
 
     def deal(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, "text"):
-            yield _deal_shingles(batch, words_per_shingle, shards, *known.value)
+        chosen = (batch.filter(sending.value.holds(batch["row_hash"].to_numpy())) for batch in batches)
+        for batch in slices(chosen, "text"):
+            yield _deal_shingles(batch, words, last_hash, shards, *known.value)
 
     dealt = map_batches(texts, deal, _BUNDLES)
-    shared = _per_shard(dealt, shards, lambda bundles: _return_shared(bundles, shards, known.value[0]), _BUNDLES)
+    return _per_shard(dealt, shards, lambda bundles: _return_shared(bundles, shards, known.value[0]), _BUNDLES)
+
+
+def profile_and_share(
+    texts: DataFrame, words_per_shingle: int, threshold: Fraction, shard_shingles: int, filter_sets: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``digest`` and ``size``, and the distinct sets that share at least ``threshold`` of their shingles.
+
+    No other set can reach that similarity with a different one. Each comes with its shared shingles as
+    ``tokens``, rarest first; the rest need only be counted. ``texts`` holds ``doc_id``, ``row_hash`` and
+    ``text`` and is read three times. The first pass finds the frequent shingles and sets, which must not
+    meet in one task. The second sieves, and the third deals all shingles of one row per remaining set.
+    Both count in shards of about ``shard_shingles``. Up to ``filter_sets`` remaining rows are picked by a
+    Bloom filter, so no text is shuffled; a row that it lets through by mistake only costs time.
+    """
+    capacity = _COUNTERS_PER_PARTITION * shuffle_partitions(texts)
+    last_sieved = _LAST_HASH - int(max(threshold - _SIEVE_MARGIN, 0) * 2**64)
+    profiles, hot = _profile(texts, words_per_shingle, last_sieved, capacity)
+    copies = profiles.groupBy(*SET_KEY, "sieved").agg(*exprs("count(*) AS count", "min(row_hash) AS row_hash"))
+    most_copied = copies.where(f"count >= {_MIN_HOT_COUNT}").orderBy(F.desc("count"), "digest").limit(capacity)
+    known = texts.sparkSession.sparkContext.broadcast((hot, _Lookup.collect(most_copied.select("digest", "row_hash"))))
+
+    shards = (profiles.selectExpr("sum(sieved)").first()[0] or 0) // shard_shingles + 1
+    entries = _shared_tokens(texts, EVERY_KEY, words_per_shingle, last_sieved, shards, known).drop("values")
+    counted = copies.join(_per_shard(entries, shards, _count_shared, _SHARED_COUNTS), SET_KEY, "left")
+    may_link = f"(size - sieved + coalesce(shared, 0)) * {threshold.denominator} >= size * {threshold.numerator}"
+    remaining = store_step(counted.where(f"size > 0 AND {may_link}").select("row_hash", "size"))
+
+    count, shingles = remaining.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    if count <= filter_sets:
+        senders = BloomFilter.of(remaining, "row_hash", count)
+    else:
+        texts, senders = texts.join(remaining, "row_hash", "left_semi"), EVERY_KEY
+    shards = shingles // shard_shingles + 1
+    shared = _shared_tokens(texts, senders, words_per_shingle, _LAST_HASH, shards, known)
     sets = _per_shard(shared, shards, partial(_gather_sets, threshold=threshold), _SETS)
-    return profiles, sets.withColumn("tokens", F.sort_array("tokens"))
+    return profiles.drop("sieved"), sets.withColumn("tokens", F.sort_array("tokens"))

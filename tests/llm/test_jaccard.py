@@ -1,15 +1,18 @@
 import random
+from dataclasses import replace
 from fractions import Fraction
 from itertools import combinations
 from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesgap.llm import jaccard, queries, queries_sql
+from salesgap.llm import jaccard, queries, queries_sql, shingles
 from salesgap.llm.arrays import offsets_of
+from salesgap.llm.bloom import BloomFilter
 from salesgap.llm.jaccard import JoinOptions, drop_near_copies, similar_pairs, similarity_classes
 from salesgap.llm.set_join import SetJoin
 from salesgap.llm.shingles import shingle_sets
@@ -44,10 +47,10 @@ def tangled_rows():
     return list(enumerate(texts))
 
 
-def plain_links(rows):
+def plain_links(rows, threshold=0.75):
     sets = {doc_id: plain_set(text) for doc_id, text in rows}
     pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
-    return [pair for pair in pairs if pair[2] >= 0.75]
+    return [pair for pair in pairs if pair[2] >= threshold]
 
 
 def join_of(sets, threshold=Fraction(3, 4)):
@@ -97,10 +100,43 @@ def test_classes_across_many_tiles_equal_brute_force(spark):
     assert_rows(similarity_classes(documents(spark, rows), SMALL_TASKS), expected)
 
 
-def test_pairs_across_many_tiles_equal_brute_force(spark):
+@pytest.mark.parametrize("threshold", [0.125, 0.75, 0.9])
+def test_pairs_across_many_tiles_equal_brute_force(spark, threshold):
     rows = tangled_rows()
     firsts = {plain_set(text): (doc_id, text) for doc_id, text in reversed(rows)}
-    assert_rows(similar_pairs(documents(spark, rows), SMALL_TASKS), plain_links(firsts.values()))
+    pairs = similar_pairs(documents(spark, rows), replace(SMALL_TASKS, threshold=threshold))
+    assert_rows(pairs, plain_links(firsts.values(), threshold))
+
+
+@pytest.mark.parametrize("filter_sets", [0, 100])
+def test_only_sets_that_may_link_have_all_their_shingles_counted(spark, filter_sets):
+    footer = numbered(0, 20)
+    unrelated = [(i, f"{numbered(1000 * i, 1000 * i + 500)} {footer}") for i in range(1, 100)]
+    rows = [*unrelated, (100, unrelated[0][1] + " more"), (101, unrelated[1][1])]
+    with mock.patch.object(shingles, "_shared_tokens", wraps=shingles._shared_tokens) as counts:
+        classes = similarity_classes(documents(spark, rows), JoinOptions(filter_sets=filter_sets)).collect()
+    assert {row.doc_id: row.component_id for row in classes if row.doc_id != row.component_id} == {100: 1, 101: 2}
+    texts, senders = counts.call_args.args[0].toArrow(), counts.call_args.args[1]
+    assert set(texts["doc_id"].to_numpy()[senders.holds(texts["row_hash"].to_numpy())]) == {1, 100}
+
+
+def test_a_bloom_filter_holds_its_keys_and_few_others(spark):
+    hashed = spark.range(40_000).selectExpr("id < 20000 AS is_given", "xxhash64(id) AS key")
+    is_given, keys = (column.to_numpy() for column in hashed.toArrow().columns)
+    is_held = BloomFilter.of(hashed.where("is_given"), "key", 20_000).holds(keys)
+    assert is_held[is_given].all() and is_held[~is_given].mean() < 0.01
+
+
+def test_a_link_at_the_threshold_stays_when_the_sieve_sees_every_shingle_that_differs(spark):
+    short = numbered(0, 13)
+    common = shingle_sets(pa.array([short]), 5)[0]
+
+    def largest_own_hash(text):
+        return np.setdiff1d(shingle_sets(pa.array([text]), 5)[0], common).max()
+
+    long = min((f"{short} x{number} y z" for number in range(1000)), key=largest_own_hash)
+    assert largest_own_hash(long) < -(2**62)
+    assert_rows(similar_pairs(documents(spark, [(1, short), (2, long)])), [(1, 2, 0.75)])
 
 
 def test_crowds_of_near_copies_and_of_templated_pages_travel_a_bounded_number_of_times(spark):
