@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,34 +15,71 @@ SAMPLE_FRACTION = 0.01
 HOT_PARTITION_SHARE = 0.5
 MIN_SAMPLED_ROWS = 10
 BLOCK_ROWS = 512
+# Grouping and sorting this many rows takes a task a few hundred megabytes.
+TASK_ROWS = 500_000
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_one_wave(rows: DataFrame, tasks: int) -> bool:
+    """Whether Spark gives a shuffle that many tasks by itself. It merges partitions down to one per core."""
+    return tasks <= min(_shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks share ``rows`` at ``TASK_ROWS`` each. This counts them, so pass them before costly parsing."""
+    return math.ceil(rows.count() / TASK_ROWS)
+
+
+def _sampled_counts(rows: DataFrame, key: str) -> DataFrame:
+    return rows.selectExpr(key).sample(fraction=SAMPLE_FRACTION, seed=1).groupBy(key).count()
+
+
+def _hot_count(rows: DataFrame, sampled: int) -> float:
+    return max(MIN_SAMPLED_ROWS, HOT_PARTITION_SHARE * sampled / _shuffle_partitions(rows))
+
+
 def has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether, going by a sample of that one column, some key has too many rows for one task.
 
     The answer only chooses between two plans that give the same result.
     """
-    counts = rows.selectExpr(key).sample(fraction=SAMPLE_FRACTION, seed=1).groupBy(key).count()
+    counts = _sampled_counts(rows, key)
     largest, sampled = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    return largest >= max(MIN_SAMPLED_ROWS, HOT_PARTITION_SHARE * sampled / _shuffle_partitions(rows))
+    return largest >= _hot_count(rows, sampled)
 
 
-def co_locate(rows: DataFrame, key: str, hot: bool) -> DataFrame:
-    """Shuffle by ``key`` once, so that later groupings and windows that include it need no shuffle.
+def reduce_hot_keys(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``reduce`` to the rows of the hot keys alone, of which there are at most two per shuffle partition."""
+    counts = _sampled_counts(rows, key)
+    (sampled,) = counts.selectExpr("coalesce(sum(count), 0)").first()
+    hot_keys = [row[key] for row in counts.where(F.col("count") >= _hot_count(rows, sampled)).collect()]
+    is_hot = F.col(key).isin(hot_keys).eqNullSafe(True)
+    return rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
 
-    With a ``hot`` key the rows are left as they are. Each later aggregation then reduces them
-    before a shuffle of its own, which moves more data but never overloads a task.
+
+def spread(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle by ``keys`` into at least ``tasks`` partitions.
+
+    Spark never adds partitions for a grouping, and merges them by their compressed size, which is a
+    small part of the memory that their rows take. So the number is left open only where that is safe.
     """
-    if hot:
-        return rows
     # Spark may merge small partitions only if their number is left open. With one per core, that would just idle cores.
     partitions = _shuffle_partitions(rows)
-    one_per_core = partitions <= rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(partitions, key) if one_per_core else rows.repartition(key)
+    if partitions > rows.sparkSession.sparkContext.defaultParallelism and _is_one_wave(rows, tasks):
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, partitions), *keys)
+
+
+def co_locate(rows: DataFrame, key: str, hot: bool, tasks: int = 1) -> DataFrame:
+    """``spread`` by ``key`` once, so that later groupings and windows that include it need no shuffle.
+
+    With a ``hot`` key the rows are left as they are. Each later aggregation then reduces them
+    before a shuffle of its own, which moves more data but never overloads a task.
+    """
+    return rows if hot else spread(rows, [key], tasks)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -12,7 +12,7 @@ from salesgap.functions import exprs
 from salesgap.functions.dates import date_literal, is_day_in, is_sunday, read_day
 from salesgap.functions.measures import read_measure
 from salesgap.operators.filters import where_computed
-from salesgap.operators.skew import co_locate, has_hot_key
+from salesgap.operators.skew import co_locate, has_hot_key, reduce_hot_keys, tasks_for
 from salesgap.operators.strict import require_readable, require_unique
 from salesgap.parameters import RunParameters
 from salesgap.sources.schemas import SALES_HISTORY, require_columns
@@ -62,10 +62,16 @@ def merge_repeated_sales(sales: DataFrame) -> DataFrame:
 
 
 def clean_snapshots(sales_history: DataFrame, weeks: Sequence[date], hot: bool | None = None) -> DataFrame:
-    """The given snapshots, typed, with one row per snapshot, product and period. Pass ``hot`` if it is known."""
+    """The given snapshots, typed, with one row per snapshot, product and period. Pass ``hot`` if it is known.
+
+    A product's rows lie together, in as many partitions as the number of rows calls for.
+    """
     rows = typed_snapshots(sales_history, weeks)
     hot = has_hot_key(rows, "product_id") if hot is None else hot
-    return merge_repeated_sales(co_locate(rows, "product_id", hot))
+    if hot:
+        rows = reduce_hot_keys(rows, "product_id", merge_repeated_sales)
+    tasks = tasks_for(rows_of_snapshots(sales_history, weeks))
+    return merge_repeated_sales(co_locate(rows, "product_id", hot=False, tasks=tasks))
 
 
 def latest_snapshot(sales_history: DataFrame, run: RunParameters) -> DataFrame:
