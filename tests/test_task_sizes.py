@@ -48,3 +48,8 @@ def test_cleaned_sales_lie_in_partitions_of_bounded_size(spark, inputs, products
 
 def test_versions_are_found_in_as_many_tasks_as_the_rows_need(spark, odd_dir):
     assert min(shuffle_sizes(spark, snapshots.sales_version_history, odd_dir)) > SESSION_PARTITIONS
+
+
+def test_revisions_are_found_in_one_shuffle_with_as_many_tasks_as_the_rows_need(spark, odd_dir):
+    (size,) = shuffle_sizes(spark, snapshots.snapshot_revisions, odd_dir)
+    assert size > SESSION_PARTITIONS
