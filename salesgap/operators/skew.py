@@ -82,14 +82,25 @@ def co_locate(rows: DataFrame, key: str, hot: bool, tasks: int = 1) -> DataFrame
     return rows if hot else spread(rows, [key], tasks)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", tasks: int = 1
+) -> DataFrame:
     """Join ``rows`` to a table with one row per key. A null key matches a null key.
 
     Spark broadcasts the lookup if it measures small enough, and otherwise splits the rows of a hot
     key over several tasks. It only splits a join that reads both sides straight from a shuffle,
     which a plain join to an aggregate on the same keys does not. The null-safe comparison gives
     the join a shuffle of its own. Two lookups on the same keys would share one, so combine them first.
+
+    If the rows need more ``tasks`` than Spark would use, and no key is hot, both sides are spread over that many.
     """
+    if not _is_one_wave(rows, tasks):
+        # Structs are equal even where their fields are null. Without one type for both, the join would shuffle again.
+        packed = F.struct(*keys).cast(rows.select(*keys).schema.simpleString())
+        left, right = (side.withColumn("_lookup_key", packed) for side in (rows, lookup))
+        if not has_hot_key(left, "_lookup_key"):
+            left, right = (spread(side, ["_lookup_key"], tasks) for side in (left, right.drop(*keys)))
+            return left.join(right, "_lookup_key", how).drop("_lookup_key")
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -11,7 +11,7 @@ from salesgap.functions.dates import add_weeks
 from salesgap.operators.allocation import allocate, as_report, impute_anchors, week_baseline, week_report
 from salesgap.operators.series import baseline, product_series
 from salesgap.operators.shares import IS_HELD, last_loaded, select_shares, share_loads
-from salesgap.operators.skew import lookup_join
+from salesgap.operators.skew import lookup_join, tasks_for
 from salesgap.operators.snapshots import clean_snapshots, snapshot_weeks
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize
@@ -61,7 +61,8 @@ def lost_sales_point_in_time(spark: SparkSession, data_dir: str, run: RunParamet
     reported_weeks = [day - timedelta(weeks=1) for day in snapshot_days if day.toordinal() > 7]
     shares = select_shares(read_buy_box(spark, data_dir), run, reported_weeks, with_load_time=True)
     arrived = shares.where(f"CAST(loaded_at AS DATE) <= {known_on}").drop("loaded_at")
-    return as_report(allocate(materialize(lookup_join(arrived, anchors, ["product_id", "period"]))), known_on)
+    anchored = lookup_join(arrived, anchors, ["product_id", "period"], tasks=tasks_for(arrived))
+    return as_report(allocate(materialize(anchored)), known_on)
 
 
 def lost_sales_normalised(spark: SparkSession, data_dir: str, run: RunParameters = DEFAULT_RUN) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from salesgap.operators import skew
 from salesgap.operators.snapshots import clean_snapshots
-from salesgap.plans import snapshots
+from salesgap.plans import report, snapshots
 from salesgap.sources.inputs import read_sales_history
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, sale, sunday, weekly_sales
+from tests.support import assert_matches_sql, sale, share, sunday, weekly_sales
 
 SESSION_PARTITIONS = 2
 TASK_ROWS = 100
@@ -53,3 +53,10 @@ def test_versions_are_found_in_as_many_tasks_as_the_rows_need(spark, odd_dir):
 def test_revisions_are_found_in_one_shuffle_with_as_many_tasks_as_the_rows_need(spark, odd_dir):
     (size,) = shuffle_sizes(spark, snapshots.snapshot_revisions, odd_dir)
     assert size > SESSION_PARTITIONS
+
+
+def test_past_reports_find_and_join_anchors_in_as_many_tasks_as_the_rows_need(spark, inputs):
+    sales = [row for product in range(200) for row in weekly_sales(str(product), [10, 20, product])]
+    shares = [share(product, seller, 50) for product in [None, *map(str, range(220))] for seller in "AB"]
+    data_dir = inputs(sales_history=sales, buy_box=shares)
+    assert sorted(shuffle_sizes(spark, report.lost_sales_point_in_time, data_dir, "product_id|_key")) == [5, 5, 6]
