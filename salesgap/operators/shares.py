@@ -20,6 +20,8 @@ from salesgap.sources.schemas import BUY_BOX, require_columns
 
 HAS_NAMES = "product_id <> '' AND seller_name <> ''"
 IS_HELD = "buy_box_percent > 0"
+# The date comes first, as stored shares are partitioned by it.
+SHARE_KEY = ("period", "product_id", "seller_name")
 
 # The row of the same product exactly seven days earlier, for tables with one row per product and date.
 WEEK_BEFORE = "PARTITION BY product_id ORDER BY period RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
@@ -106,6 +108,11 @@ def has_hot_product(buy_box: DataFrame, run: RunParameters) -> bool:
     return has_hot_key(marketplace_rows(buy_box, replace(run, strict=False)), "product_code")
 
 
+def has_hot_offer(feed: DataFrame) -> bool:
+    """Whether one seller on one product has too many of these stored rows for a single task."""
+    return has_hot_key(feed.selectExpr("xxhash64(product_code, buy_box_winning_seller) AS offer"), "offer")
+
+
 def current_shares(buy_box: DataFrame, run: RunParameters, hot: bool | None = None) -> DataFrame:
     """The corrected feed: one percent per product, seller and date. Pass ``hot`` if it is already measured."""
     hot = has_hot_product(buy_box, run) if hot is None else hot

@@ -82,6 +82,16 @@ def co_locate(rows: DataFrame, key: str, hot: bool, tasks: int = 1) -> DataFrame
     return rows if hot else spread(rows, [key], tasks)
 
 
+def in_key_ranges(rows: DataFrame, keys: Sequence[str], hot: bool, tasks: int) -> DataFrame:
+    """Shuffle into ranges of ``keys``, so that one shuffle serves a grouping and a write partitioned by the first key.
+
+    With a ``hot`` key the rows are left as they are, as in ``co_locate``.
+    """
+    if hot:
+        return rows
+    return rows.repartitionByRange(*keys) if _is_one_wave(rows, tasks) else rows.repartitionByRange(tasks, *keys)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", tasks: int = 1
 ) -> DataFrame:

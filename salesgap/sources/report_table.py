@@ -27,8 +27,8 @@ class ReportTable(StoredTable):
         # The last writer may have stopped between its commit and showing it under the table's name.
         self._point_view()
 
-    def stage(self, rows: DataFrame, expected: Collection[str] = ()) -> Staged:
-        staged = super().stage(rows, expected)
+    def stage(self, rows: DataFrame, expected: Collection[str] = (), clustered: bool = False) -> Staged:
+        staged = super().stage(rows, expected, clustered)
         for period in staged:
             if not _is_iso_date(period):
                 raise SchemaError(f"period must be a real day written YYYY-MM-DD, got {period!r}")

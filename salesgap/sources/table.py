@@ -97,8 +97,8 @@ class StoredTable:
     def read_staged(self, staged: Staged) -> DataFrame:
         return self._read_folders(staged.values())
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self.commit(self.stage(rows), notes=notes)
+    def append(self, rows: DataFrame, notes: Notes | None = None, clustered: bool = False) -> None:
+        self.commit(self.stage(rows, clustered=clustered), notes=notes)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, notes: Notes | None = None) -> None:
         """Put ``rows`` in the place of the named partitions, or of the whole table."""
@@ -116,10 +116,11 @@ class StoredTable:
         self.commit(staged, replacing=touched, notes=notes)
         return sorted({*touched, *staged})
 
-    def stage(self, rows: DataFrame, expected: Collection[str] = ()) -> Staged:
+    def stage(self, rows: DataFrame, expected: Collection[str] = (), clustered: bool = False) -> Staged:
         """Write ``rows`` where no reader sees them yet, and return the new folder of each partition.
 
-        Naming the ``expected`` partitions saves a shuffle if they are few.
+        Naming the ``expected`` partitions saves a shuffle if they are few. So does saying that the rows
+        are ``clustered``, which means that each task already holds rows of only a few partitions.
         """
         rows = conform(rows, self.schema)
         write = f"data/{uuid.uuid4().hex}"
@@ -129,7 +130,7 @@ class StoredTable:
             self._own_folders.add(write)
             return {_WHOLE_TABLE: write}
         labelled = rows.selectExpr("*", f"{self._label} AS part")
-        if not 0 < len(expected) <= _FEW_PARTITIONS:
+        if not clustered and not 0 < len(expected) <= _FEW_PARTITIONS:
             # Rebalancing packs small partitions into few files and spreads a large one over many tasks.
             labelled = labelled.hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(target.path)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 from salesgap.functions.dates import month_start
 from salesgap.operators.filters import where_computed
-from salesgap.operators.shares import share_moment, typed_feed
-from salesgap.operators.skew import lookup_join
+from salesgap.operators.shares import SHARE_KEY, has_hot_offer, share_moment, typed_feed
+from salesgap.operators.skew import in_key_ranges, lookup_join, tasks_for
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import output_path
 from salesgap.sources.schemas import BUY_BOX
@@ -45,7 +45,9 @@ def stream_buy_box_ingest(
         if batch.pending(shares):
             arrived = _readable(batch.rows, run)
             stored = shares.read(shares.partitions_of(arrived) if shares.partitions else [])
-            shares.append(lookup_join(arrived.distinct(), stored, arrived.columns, "left_anti"), batch.notes)
+            unseen, hot = lookup_join(arrived, stored, arrived.columns, "left_anti"), has_hot_offer(batch.rows)
+            new = in_key_ranges(unseen, SHARE_KEY, hot, tasks_for(batch.rows)).distinct()
+            shares.append(new, batch.notes, clustered=not hot)
 
     run_stream(feed, ingest, folder, options)
     return shares.read()

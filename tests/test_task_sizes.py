@@ -11,6 +11,7 @@ from salesgap.operators import skew
 from salesgap.operators.snapshots import clean_snapshots
 from salesgap.plans import report, snapshots
 from salesgap.sources.inputs import read_sales_history
+from salesgap.streaming.feed import stream_buy_box_ingest
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, sale, share, sunday, weekly_sales
 
@@ -60,3 +61,13 @@ def test_past_reports_find_and_join_anchors_in_as_many_tasks_as_the_rows_need(sp
     shares = [share(product, seller, 50) for product in [None, *map(str, range(220))] for seller in "AB"]
     data_dir = inputs(sales_history=sales, buy_box=shares)
     assert sorted(shuffle_sizes(spark, report.lost_sales_point_in_time, data_dir, "product_id|_key")) == [5, 5, 6]
+
+
+def test_arriving_shares_are_shuffled_once_to_drop_repeats_and_to_be_written(spark, odd_dir):
+    (size,) = shuffle_sizes(spark, stream_buy_box_ingest, odd_dir, "product_id|part")
+    assert size > SESSION_PARTITIONS
+
+
+def test_a_row_that_arrives_very_often_is_reduced_before_any_shuffle(spark, inputs):
+    data_dir = inputs(buy_box=[share("1", "A", 50)] * 5000 + [share("2", "A", 50)])
+    assert shuffle_sizes(spark, stream_buy_box_ingest, data_dir) == [SESSION_PARTITIONS]
