@@ -9,6 +9,7 @@ from salesgap.functions import exprs
 from salesgap.functions.dates import weeks_between
 from salesgap.operators.backtest import backtest_cases
 from salesgap.operators.series import PRODUCT_WEEKS, forecast_weeks, history_weeks, product_series, with_forecast
+from salesgap.operators.skew import spread, tasks_for
 from salesgap.operators.snapshots import clean_snapshots, observed_sales, snapshot_weeks
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.plans.series import latest_sales_snapshot, sales_series_filled
@@ -68,7 +69,8 @@ def forecast_vs_later_actuals(spark: SparkSession, data_dir: str, run: RunParame
     older = product_series(clean_snapshots(sales_history, weeks[:-1]), several=True)
     forecasts = forecast_weeks(with_forecast(older, run, as_of="week")).withColumnRenamed("sales", "forecast")
     actuals = observed_sales(clean_snapshots(sales_history, weeks[-1:])).withColumnRenamed("sales", "actual")
-    compared = forecasts.where("forecast IS NOT NULL").join(actuals, ["product_id", "period"])
+    key, tasks = ["product_id", "period"], tasks_for(sales_history)
+    compared = spread(forecasts.where("forecast IS NOT NULL"), key, tasks).join(spread(actuals, key, tasks), key)
     return compared.selectExpr(*forecasts.columns, "actual")
 
 

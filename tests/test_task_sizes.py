@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesgap.operators import skew
 from salesgap.operators.snapshots import clean_snapshots
-from salesgap.plans import report, snapshots
+from salesgap.plans import accuracy, report, snapshots
 from salesgap.sources.inputs import read_sales_history
 from salesgap.streaming.feed import stream_buy_box_ingest
 from tests.statements import STATEMENTS
@@ -71,3 +71,7 @@ def test_arriving_shares_are_shuffled_once_to_drop_repeats_and_to_be_written(spa
 def test_a_row_that_arrives_very_often_is_reduced_before_any_shuffle(spark, inputs):
     data_dir = inputs(buy_box=[share("1", "A", 50)] * 5000 + [share("2", "A", 50)])
     assert shuffle_sizes(spark, stream_buy_box_ingest, data_dir) == [SESSION_PARTITIONS]
+
+
+def test_old_forecasts_are_made_and_compared_in_as_many_tasks_as_the_rows_need(spark, odd_dir):
+    assert min(shuffle_sizes(spark, accuracy.forecast_vs_later_actuals, odd_dir)) > SESSION_PARTITIONS
