@@ -13,7 +13,7 @@ from salesgap.functions import exprs
 from salesgap.functions.dates import is_midnight_in, read_midnight, read_moment
 from salesgap.functions.measures import read_measure
 from salesgap.operators.filters import where_computed
-from salesgap.operators.skew import co_locate, has_hot_key
+from salesgap.operators.skew import co_locate, has_hot_key, tasks_for
 from salesgap.operators.strict import require_readable
 from salesgap.parameters import RunParameters
 from salesgap.sources.schemas import BUY_BOX, require_columns
@@ -108,6 +108,11 @@ def has_hot_product(buy_box: DataFrame, run: RunParameters) -> bool:
     return has_hot_key(marketplace_rows(buy_box, replace(run, strict=False)), "product_code")
 
 
+def share_tasks(buy_box: DataFrame, run: RunParameters) -> int:
+    """How many tasks the run's marketplace rows call for."""
+    return tasks_for(marketplace_rows(buy_box, replace(run, strict=False)))
+
+
 def has_hot_offer(feed: DataFrame) -> bool:
     """Whether one seller on one product has too many of these stored rows for a single task."""
     return has_hot_key(feed.selectExpr("xxhash64(product_code, buy_box_winning_seller) AS offer"), "offer")
@@ -116,7 +121,7 @@ def has_hot_offer(feed: DataFrame) -> bool:
 def current_shares(buy_box: DataFrame, run: RunParameters, hot: bool | None = None) -> DataFrame:
     """The corrected feed: one percent per product, seller and date. Pass ``hot`` if it is already measured."""
     hot = has_hot_product(buy_box, run) if hot is None else hot
-    return last_loaded(co_locate(share_loads(buy_box, run), "product_id", hot))
+    return last_loaded(co_locate(share_loads(buy_box, run), "product_id", hot, share_tasks(buy_box, run)))
 
 
 def held_shares(buy_box: DataFrame, run: RunParameters, hot: bool | None = None) -> DataFrame:

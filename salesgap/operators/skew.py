@@ -129,13 +129,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str,
     return lookup_join(rows, groups, keys)
 
 
-def match_sides(rows: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def match_sides(rows: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS, tasks: int = 1) -> DataFrame:
     """Within each key, let every non-null ``left`` value meet every non-null ``right`` value.
 
     Rows also carry ``left_rows`` and ``right_rows``, upper bounds on the size of their key's two
     sides. Each side is cut into blocks of about ``block_rows`` distinct values, and every meeting of
     two blocks is a tile with a shuffle key of its own. So a crowded key is spread over the whole
     cluster in lists of bounded size, while an ordinary key is a single tile and is not copied.
+    The tiles are dealt to at least ``tasks`` tasks.
     """
 
     def blocks(side: str) -> str:
@@ -155,7 +156,7 @@ def match_sides(rows: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_RO
     tile = [*keys, "tile_row", "tile_column"]
     # Spark sizes partitions by their input, which says little about this output, so their number is fixed.
     tiles = (
-        placed.repartition(_shuffle_partitions(rows), *tile)
+        placed.repartition(max(tasks, _shuffle_partitions(rows)), *tile)
         .groupBy(*tile)
         .agg(*exprs("collect_list(left) AS lefts", "collect_list(right) AS rights"))
     )

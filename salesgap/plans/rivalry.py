@@ -10,7 +10,7 @@ from salesgap.functions.dates import add_weeks
 from salesgap.functions.sets import SET_HASH, set_hash
 from salesgap.operators.components import connected_groups
 from salesgap.operators.overlap import overlapping_sellers
-from salesgap.operators.shares import has_hot_product, held_shares
+from salesgap.operators.shares import has_hot_product, held_shares, share_tasks
 from salesgap.operators.skew import has_hot_key, lookup_join, match_sides, with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.plans.report import lost_sales_normalised
@@ -75,7 +75,7 @@ def share_transfer_matrix(spark: SparkSession, data_dir: str, run: RunParameters
     Only a loser and a gainer that belong in the result ever meet, and crowded listings are tiled.
     """
     buy_box = read_buy_box(spark, data_dir)
-    hot = has_hot_product(buy_box, run)
+    hot, tasks = has_hot_product(buy_box, run), share_tasks(buy_box, run)
     transition = ["product_id", "period"]
     # A share is a gain in its own week and a loss in the next. Without both weeks a listing has only one side.
     ends = held_shares(buy_box, run, hot).selectExpr(
@@ -95,7 +95,7 @@ def share_transfer_matrix(spark: SparkSession, data_dir: str, run: RunParameters
         "if(move < 0, struct(seller_name, -move / greatest(total_loss, total_gain) AS part), NULL) AS left",
         "if(move > 0, struct(seller_name, move AS gain), NULL) AS right",
     )
-    transfers = match_sides(sides, transition).selectExpr(
+    transfers = match_sides(sides, transition, tasks=tasks).selectExpr(
         "left.seller_name AS from_seller", "right.seller_name AS to_seller", "left.part * right.gain AS points"
     )
     return transfers.groupBy("from_seller", "to_seller").agg(*exprs("count(*) AS transitions", "sum(points) AS points"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesgap.operators import skew
 from salesgap.operators.snapshots import clean_snapshots
-from salesgap.plans import accuracy, report, snapshots
+from salesgap.plans import accuracy, report, rivalry, snapshots
 from salesgap.sources.inputs import read_sales_history
 from salesgap.streaming.feed import stream_buy_box_ingest
 from tests.statements import STATEMENTS
@@ -75,3 +75,7 @@ def test_a_row_that_arrives_very_often_is_reduced_before_any_shuffle(spark, inpu
 
 def test_old_forecasts_are_made_and_compared_in_as_many_tasks_as_the_rows_need(spark, odd_dir):
     assert min(shuffle_sizes(spark, accuracy.forecast_vs_later_actuals, odd_dir)) > SESSION_PARTITIONS
+
+
+def test_share_moves_are_found_and_paired_in_as_many_tasks_as_the_rows_need(spark, odd_dir):
+    assert min(shuffle_sizes(spark, rivalry.share_transfer_matrix, odd_dir)) > SESSION_PARTITIONS
