@@ -12,7 +12,14 @@ from salesgap.functions import exprs
 from salesgap.functions.dates import is_sunday, month_start, read_day
 from salesgap.functions.measures import read_measure, total_to_cents
 from salesgap.operators.filters import where_computed
-from salesgap.operators.shares import current_shares, feed_columns, has_hot_product, select_shares, share_moment
+from salesgap.operators.shares import (
+    current_shares,
+    feed_columns,
+    has_hot_product,
+    select_shares,
+    share_moment,
+    share_tasks,
+)
 from salesgap.operators.skew import co_locate, lookup_join, with_group_totals
 from salesgap.operators.snapshots import sales_columns, typed_sales
 from salesgap.parameters import DEFAULT_RUN, RunParameters
@@ -135,7 +142,7 @@ def buy_box_share_audit(spark: SparkSession, data_dir: str, run: RunParameters =
     """
     buy_box = read_buy_box(spark, data_dir)
     named = select_shares(buy_box, run).where("product_id IS NOT NULL")
-    shares = co_locate(named, "product_id", has_hot_product(buy_box, run))
+    shares = co_locate(named, "product_id", has_hot_product(buy_box, run), share_tasks(buy_box, run))
     listings = shares.groupBy("product_id", "period").agg(
         *exprs(
             "count(*) AS row_count",

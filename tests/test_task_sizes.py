@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesgap.operators import skew
 from salesgap.operators.snapshots import clean_snapshots
 from salesgap.plans import accuracy, report, rivalry, snapshots
+from salesgap.plans.inputs import buy_box_share_audit
 from salesgap.sources.inputs import read_sales_history
 from salesgap.streaming.feed import stream_buy_box_ingest
 from tests.statements import STATEMENTS
@@ -79,3 +80,8 @@ def test_old_forecasts_are_made_and_compared_in_as_many_tasks_as_the_rows_need(s
 
 def test_share_moves_are_found_and_paired_in_as_many_tasks_as_the_rows_need(spark, odd_dir):
     assert min(shuffle_sizes(spark, rivalry.share_transfer_matrix, odd_dir)) > SESSION_PARTITIONS
+
+
+def test_listings_are_audited_in_one_shuffle_with_as_many_tasks_as_the_rows_need(spark, odd_dir):
+    (size,) = shuffle_sizes(spark, buy_box_share_audit, odd_dir)
+    assert size > SESSION_PARTITIONS
