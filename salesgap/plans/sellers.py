@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,19 @@ from pyspark.sql import functions as F
 from salesgap.functions import exprs
 from salesgap.functions.dates import add_weeks, date_literal, is_sunday
 from salesgap.functions.names import spelling_key
-from salesgap.operators.shares import IS_HELD, feed_columns, held_shares, last_loaded, leaders, share_loads, typed_feed
-from salesgap.operators.skew import lookup_join, with_group_totals
+from salesgap.operators.shares import (
+    IS_HELD,
+    SHARE_KEY,
+    feed_columns,
+    has_hot_offer,
+    held_shares,
+    last_loaded,
+    leaders,
+    marketplace_rows,
+    share_loads,
+    typed_feed,
+)
+from salesgap.operators.skew import in_key_ranges, lookup_join, tasks_for, with_group_totals
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize, output_path
 from salesgap.sources.inputs import read_buy_box
@@ -30,14 +42,21 @@ def buy_box_current_shares(
     A new table starts from the rows loaded before ``first_load_before``. All other rows are merged
     in, rewriting only the weeks that they touch. Merging a load again changes nothing.
     """
-    loads = share_loads(read_buy_box(spark, data_dir), run)
+    buy_box = read_buy_box(spark, data_dir)
+    loads = share_loads(buy_box, run)
     path = output_path(spark, output_dir, "current_shares")
     table = StoredTable(spark, path, last_loaded(loads).schema, partition_by="period")
+    feed = marketplace_rows(buy_box, replace(run, strict=False))
+    hot, tasks = has_hot_offer(feed), tasks_for(feed) + tasks_for(table.read())
+
+    def settle(rows: DataFrame) -> DataFrame:
+        return last_loaded(in_key_ranges(rows, SHARE_KEY, hot, tasks))
+
     if "first load before" not in table.notes:
         first_load = loads.where(f"loaded_at < {date_literal(first_load_before)}")
-        table.merge(first_load, last_loaded, notes={"first load before": first_load_before.isoformat()})
+        table.merge(first_load, settle, notes={"first load before": first_load_before.isoformat()}, clustered=not hot)
     cutoff = date_literal(date.fromisoformat(table.notes["first load before"]))
-    table.merge(loads.where(f"loaded_at >= {cutoff} OR loaded_at IS NULL"), last_loaded)
+    table.merge(loads.where(f"loaded_at >= {cutoff} OR loaded_at IS NULL"), settle, clustered=not hot)
     return table.read()
 
 

@@ -106,13 +106,20 @@ class StoredTable:
         self.commit(self.stage(rows, partitions or ()), replacing=replacing, notes=notes)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        notes: Notes | None = None,
+        clustered: bool = False,
     ) -> list[str]:
-        """Rewrite the partitions that ``rows`` touch as ``combine(their rows plus these)``, and name them."""
+        """Rewrite the partitions that ``rows`` touch as ``combine(their rows plus these)``, and name them.
+
+        ``clustered`` describes the result of ``combine``, as in ``stage``.
+        """
         if self._folders and self._label:
             rows = materialize(rows)
         touched = self.partitions_of(rows) if self._folders else []
-        staged = self.stage(combine(self.read(touched).unionByName(rows)), touched)
+        staged = self.stage(combine(self.read(touched).unionByName(rows)), touched, clustered)
         self.commit(staged, replacing=touched, notes=notes)
         return sorted({*touched, *staged})
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesgap.operators import skew
 from salesgap.operators.snapshots import clean_snapshots
-from salesgap.plans import accuracy, report, rivalry, snapshots
+from salesgap.plans import accuracy, report, rivalry, sellers, snapshots
 from salesgap.plans.inputs import buy_box_share_audit
 from salesgap.sources.inputs import read_sales_history
 from salesgap.streaming.feed import stream_buy_box_ingest
@@ -85,3 +85,8 @@ def test_share_moves_are_found_and_paired_in_as_many_tasks_as_the_rows_need(spar
 def test_listings_are_audited_in_one_shuffle_with_as_many_tasks_as_the_rows_need(spark, odd_dir):
     (size,) = shuffle_sizes(spark, buy_box_share_audit, odd_dir)
     assert size > SESSION_PARTITIONS
+
+
+def test_each_merge_of_shares_is_shuffled_once_to_be_settled_and_written(spark, odd_dir):
+    first_load, later_loads = shuffle_sizes(spark, sellers.buy_box_current_shares, odd_dir, "product_id|part")
+    assert min(first_load, later_loads) > SESSION_PARTITIONS
