@@ -20,7 +20,7 @@ from salesgap.operators.shares import (
     share_moment,
     share_tasks,
 )
-from salesgap.operators.skew import co_locate, lookup_join, with_group_totals
+from salesgap.operators.skew import co_locate, has_hot_key, lookup_join, tasks_for, with_group_totals
 from salesgap.operators.snapshots import sales_columns, typed_sales
 from salesgap.parameters import DEFAULT_RUN, RunParameters
 from salesgap.session import materialize, output_path
@@ -73,8 +73,15 @@ def _with_sales_faults(sales_history: DataFrame) -> DataFrame:
         f"{read_day(raw, 'period')} AS period_date",
     )
     key = ["product_id", "week_date", "period_date"]
-    repeated = materialize(rows.groupBy(*key).agg(*exprs("count(*) AS copies")).where("copies > 1"))
-    return lookup_join(rows, repeated, key).selectExpr(
+    tasks = tasks_for(raw)
+    keys = co_locate(rows.select(*key), "product_id", has_hot_key(rows, "product_id"), tasks)
+    repeated = materialize(keys.groupBy(*key).agg(*exprs("count(*) AS copies")).where("copies > 1"))
+    if tasks_for(repeated) <= 1:
+        # Any task can hold this few keys, so the rows need no shuffle.
+        marked = lookup_join(rows, F.broadcast(repeated), key)
+    else:
+        marked = lookup_join(rows, repeated, key, tasks=tasks)
+    return marked.selectExpr(
         *rows.columns,
         f"""CASE WHEN week_date IS NULL THEN 'bad_week'
                  WHEN period_date IS NULL THEN 'bad_period'

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesgap.operators import skew
 from salesgap.operators.snapshots import clean_snapshots
 from salesgap.plans import accuracy, report, rivalry, sellers, snapshots
-from salesgap.plans.inputs import buy_box_share_audit
+from salesgap.plans.inputs import buy_box_share_audit, sales_input_quarantine
 from salesgap.sources.inputs import read_sales_history
 from salesgap.streaming.feed import stream_buy_box_ingest
 from tests.statements import STATEMENTS
@@ -90,3 +90,11 @@ def test_listings_are_audited_in_one_shuffle_with_as_many_tasks_as_the_rows_need
 def test_each_merge_of_shares_is_shuffled_once_to_be_settled_and_written(spark, odd_dir):
     first_load, later_loads = shuffle_sizes(spark, sellers.buy_box_current_shares, odd_dir, "product_id|part")
     assert min(first_load, later_loads) > SESSION_PARTITIONS
+
+
+@pytest.mark.parametrize(("repeats", "shuffles"), [(TASK_ROWS // 2, 1), (3 * TASK_ROWS, 5)])
+def test_repeated_sales_are_found_and_marked_in_as_many_tasks_as_the_rows_need(spark, inputs, repeats, shuffles):
+    rows = [sale(None, sunday(0), 1), sale("0", None, 1)]
+    rows += [row for product in range(200) for row in weekly_sales(str(product), [1, 2, 3])]
+    sizes = shuffle_sizes(spark, sales_input_quarantine, inputs(sales_history=rows + rows[:repeats]), "product_id|_key")
+    assert len(sizes) == shuffles and min(sizes) > SESSION_PARTITIONS
